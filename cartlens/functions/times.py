@@ -13,13 +13,18 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_TIME_TEXT = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+
+
+def is_valid_time(text: Column) -> Column:
+    """Whether ``text`` is a real time written exactly ``yyyy-MM-dd HH:mm:ss``; never null."""
+    return text.try_cast("timestamp_ntz").isNotNull() & text.rlike(_TIME_TEXT)
 
 
 def epoch_seconds(text: Column) -> Column:
-    """Seconds since 1970 of a real time written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    instant = F.concat(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(text.rlike(_TIME_TEXT), F.unix_seconds(instant))
+    """Seconds since 1970 of a valid time."""
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return since_epoch.cast("interval second").cast("bigint")
 
 
 def start_of(day: str) -> int:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.functions.people import age_band
 from cartlens.functions.times import start_of
 from cartlens.sources.actions import is_order, is_payment, is_product_click, ordered_sessions, read_actions
 from cartlens.sources.tables import read_table
-from cartlens.workspace import checkpoint
+from cartlens.workspace import checkpoint, new_folder
 
 OPENING_ACTIONS = 5
 
@@ -33,7 +32,7 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
     def trait(name: str, *values: Column | str) -> Column:
         return F.concat_ws("=", F.lit(name), *values)
 
-    def earlier_actions(window) -> dict[str, Column]:
+    def earlier_actions(window: WindowSpec) -> dict[str, Column]:
         return {"step": sum(F.lag("second", step + 1).over(window).isNotNull().cast("int") for step in steps)}
 
     in_opening = F.col("step") < OPENING_ACTIONS
@@ -66,21 +65,26 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
     return sessions.select("session_id", at(0, "second").alias("start"), traits.alias("traits"), "ordered")
 
 
-def score_sessions(actions: DataFrame, users: DataFrame, from_day: str) -> DataFrame:
-    """Learn from the sessions that start before ``from_day``, and give the others their chance of ordering."""
+def score_sessions(actions: DataFrame, users: DataFrame, from_day: str, model_path: str | None = None) -> DataFrame:
+    """Learn from the sessions that start before ``from_day``, and give the others their chance of ordering.
+
+    The model is kept at ``model_path``. Without both outcomes to learn from there is none, and every score is
+    the smoothed training rate.
+    """
     sessions = checkpoint(session_openings(actions, users))
+    sessions = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES).transform(sessions)
     is_training = F.col("start") < start_of(from_day)
     training, wanted = sessions.where(is_training), sessions.where(~is_training)
     count, orders = training.agg(F.count("*"), F.count_if("ordered")).first()
     if orders in (0, count):
         return wanted.select("session_id", "ordered", F.lit((orders + 1) / (count + 2)).alias("score"))
-    model = Pipeline(
-        stages=[
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES),
-            LogisticRegression(regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=30, tol=1e-4),
-        ]
-    ).fit(training.withColumn("label", F.col("ordered").cast("double")))
-    return model.transform(wanted).select("session_id", "ordered", vector_to_array("probability")[1].alias("score"))
+
+    model_path = model_path or new_folder(actions.sparkSession, "propensity-model")
+    regression = LogisticRegression(regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=30, tol=1e-4)
+    regression.fit(training.withColumn("label", F.col("ordered").cast("double"))).save(model_path)
+    # The stored copy has no training summary, which would drag the whole session into every scoring task.
+    scored = LogisticRegressionModel.load(model_path).transform(wanted)
+    return scored.select("session_id", "ordered", vector_to_array("probability")[1].alias("score"))
 
 
 def session_order_propensity(spark: SparkSession, source: str, from_day: str = "2019-07-25") -> DataFrame:

@@ -66,7 +66,8 @@ def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
         .select("user_id", array_to_vector(dense).alias("features"))
     )
-    model = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
+    model = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

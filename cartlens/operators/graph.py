@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup, with_group_totals
@@ -65,16 +65,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
                     F.bool_or(own & F.col("linked")).alias("linked"),
                 )
             )
-        sums = Observation()
-        scores = checkpoint(
-            scores.observe(
-                sums,
-                F.sum("score").alias("mass"),
-                F.sum(F.col("score") * F.col("linked").cast("int")).alias("linked_mass"),
-                F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"),
-            )
-        )
-        mass, linked_mass = sums.get["mass"], sums.get["linked_mass"]
-        if 2 * damping / (1 - damping) * sums.get["change"] <= tolerance * mass:
+        scores = checkpoint(scores)
+        sums = scores.selectExpr("sum(score)", "sum(if(linked, score, 0))", "sum(abs(score - previous))")
+        mass, linked_mass, change = sums.first()
+        if 2 * damping / (1 - damping) * change <= tolerance * mass:
             break
     return scores.select("node", F.try_divide("score", F.lit(mass)).alias("score"))

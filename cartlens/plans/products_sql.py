@@ -15,11 +15,11 @@ counts AS (
 )
 SELECT *, order_count / nullif(click_count, 0) AS order_rate, pay_count / nullif(order_count, 0) AS pay_rate FROM counts"""
 
-HOT_PRODUCTS = """
+APPROX_HOT_PRODUCTS = """
 SELECT click_product_id AS product_id, count(*) AS click_estimate, sum(count(*)) OVER ()::BIGINT AS total_clicks
 FROM user_visit_action WHERE click_product_id > -1 GROUP BY 1 QUALIFY click_estimate * 500 >= total_clicks"""
 
-SIMILAR_PRODUCTS = """
+APPROX_SIMILAR_PRODUCTS = """
 WITH views AS (
     SELECT click_product_id AS product_id, session_id, count(*) OVER (PARTITION BY click_product_id) AS sessions
     FROM user_visit_action WHERE click_product_id > -1 AND session_id IS NOT NULL GROUP BY 1, 2 QUALIFY sessions >= 10

@@ -63,9 +63,6 @@ def parse_requests(conditions: DataFrame) -> DataFrame:
 
     Keys may lack quotes. Parameters that don't restrict are null, as are all those of an invalid request.
     """
-    fields = ", ".join(f"{key} string" for key in _PARAMETER_COLUMNS)
-    # The JSON reader stops after the first value; as an array's element, text behind the object is an error.
-    listed = F.from_json(F.concat(F.lit("["), "params", F.lit(",{}]")), f"array<struct<{fields}>>", _JSON_RULES)
     given = {key: F.nullif(F.col("_parsed")[key], F.lit("")) for key in _PARAMETER_COLUMNS}
     valid = F.col("_parsed").isNotNull()
     for key in _AGE_KEYS:
@@ -73,7 +70,7 @@ def parse_requests(conditions: DataFrame) -> DataFrame:
         valid &= given[key].isNull() | age.isNotNull()
         given[key] = F.when(age > 0, age)
     return (
-        conditions.withColumn("_parsed", F.when(F.size(listed) == 2, F.get(listed, 0)))
+        conditions.withColumn("_parsed", _json_object(F.col("params")))
         .withColumn("is_valid", valid)
         .select(
             "task_id",
@@ -83,6 +80,18 @@ def parse_requests(conditions: DataFrame) -> DataFrame:
     )
 
 
+def _json_object(text: Column) -> Column:
+    """The parameters as a struct of texts, or null unless the whole of ``text`` is one JSON object.
+
+    The JSON reader ignores whatever follows the first value. So the text is read as the first element of an
+    array, and the reader has to arrive at a second one that the text cannot contain: its own digest.
+    """
+    fields = ", ".join(f"{key} string" for key in (*_PARAMETER_COLUMNS, "digest"))
+    digest = F.sha2(text, 256)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{digest:"'), digest, F.lit('"}]')), f"array<struct<{fields}>>", _JSON_RULES)
+    return F.when(F.get(listed, 1)["digest"] == digest, F.get(listed, 0))
+
+
 def read_request(spark: SparkSession, parameters: str) -> Request:
     """One parameter text as a ``Request``, by the rules of ``parse_requests``."""
     row = parse_requests(parameter_table(spark, [("", parameters)], "task_id string, params string")).first()

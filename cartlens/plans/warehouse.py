@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlens.functions.times import epoch_seconds
+from cartlens.functions.times import is_valid_time
 from cartlens.plans.categories import count_categories
 from cartlens.sinks.daily import DailyTable, days_of
 from cartlens.sinks.incremental import KeyedTable
@@ -65,7 +65,7 @@ def with_reject_reason(actions: DataFrame, users: DataFrame, cities: DataFrame,
     kinds = any_given("search_keyword") + clicks + any_given(*_LISTS[:2]) + any_given(*_LISTS[2:])
     reason = (
         F.when(F.col("session_id").isNull(), "no_session")
-        .when(epoch_seconds(F.col("action_time")).isNull(), "bad_time")
+        .when(~is_valid_time(F.col("action_time")), "bad_time")
         .when(~F.col("action_date").eqNullSafe(F.substring_index("action_time", " ", 1)), "date_mismatch")
         .when(kinds != 1, "bad_kind")
         .when(reduce(or_, (~F.col(name).rlike(_CLEAN_LIST) for name in _LISTS)), "bad_list")
@@ -88,7 +88,7 @@ def daily_actions_table(spark: SparkSession, path: str) -> DailyTable:
 
 def merge_actions(table: DailyTable, delivery: DataFrame) -> None:
     """Add a delivery's new actions to their own days; those without a real time go to ``unknown``."""
-    day = F.when(epoch_seconds(F.col("action_time")).isNotNull(), F.substring_index("action_time", " ", 1))
+    day = F.when(is_valid_time(F.col("action_time")), F.substring_index("action_time", " ", 1))
     dated = delivery.withColumn("day", day.otherwise(UNKNOWN_DAY))
     table.append_new(dated.distinct(), "event_id", days_of(dated))
 

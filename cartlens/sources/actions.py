@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.times import epoch_seconds
+from cartlens.functions.times import epoch_seconds, is_valid_time
 from cartlens.operators.ordering import OrderedGroups, order_groups
 from cartlens.sources.tables import read_table
 
@@ -40,15 +40,9 @@ def is_payment() -> Column:
 
 def with_valid_time(actions: DataFrame) -> DataFrame:
     """The rows with a real ``action_time``, plus its epoch ``second``, its ``day`` and its ``day_number``."""
-    return (
-        actions.withColumn("second", epoch_seconds(F.col("action_time")))
-        .where(F.col("second").isNotNull())
-        .withColumns(
-            {
-                "day": F.substring_index("action_time", " ", 1),
-                "day_number": F.floor(F.col("second") / DAY_SECONDS).cast("int"),
-            }
-        )
+    time = F.col("action_time")
+    return actions.where(is_valid_time(time)).withColumns(
+        {"second": epoch_seconds(time), "day": F.substring_index(time, " ", 1), "day_number": F.unix_date(time.try_cast("date"))}
     )
 
 
