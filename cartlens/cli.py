@@ -55,7 +55,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    stored = open_results(spark, options.output).recreate(options.job, available_jobs()[options.job](spark, options.input))
+    stored = (
+        open_results(spark, options.output).recreate(options.job, available_jobs()[options.job](spark, options.input))
+    )
     print(f"{options.job}: {stored.count()} rows")
 
 

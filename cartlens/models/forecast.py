@@ -25,7 +25,12 @@ def forecast_day(actions: DataFrame, day: str) -> DataFrame:
     hour = (F.pmod("second", F.lit(DAY_SECONDS)) / 3_600).cast("int")
     clicks = with_valid_time(actions.where(is_category_click())).where(days_before >= 0)
     counts = checkpoint(
-        each_once(clicks, F.col("click_category_id").alias("category_id"), days_before.alias("days_before"), hour.alias("hour"))
+        each_once(
+            clicks,
+            F.col("click_category_id").alias("category_id"),
+            days_before.alias("days_before"),
+            hour.alias("hour"),
+        )
         .groupBy("category_id", "days_before", "hour")
         .count()
     )
@@ -45,6 +50,7 @@ def forecast_day(actions: DataFrame, day: str) -> DataFrame:
 
     shop_rhythm = training.groupBy(F.col("hour").alias("hour_of_day")).agg(F.sum("count").alias("clicks"))
     shop_rhythm = shop_rhythm.selectExpr("hour_of_day", "clicks / sum(clicks) OVER () AS shop_share")
+    rhythm = f"(past[hour_of_day] + {_PRIOR_CLICKS} * coalesce(shop_share, 0)) / (clicks + {_PRIOR_CLICKS})"
     return (
         counts.join(days, "days_before", "left")
         .groupBy("category_id")
@@ -61,7 +67,7 @@ def forecast_day(actions: DataFrame, day: str) -> DataFrame:
             "category_id",
             "hour_of_day",
             "actual",
-            f"level * (past[hour_of_day] + {_PRIOR_CLICKS} * coalesce(shop_share, 0)) / (clicks + {_PRIOR_CLICKS}) AS forecast",
+            f"level * {rhythm} AS forecast",
         )
     )
 

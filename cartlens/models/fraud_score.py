@@ -19,10 +19,11 @@ from cartlens.sources.actions import is_payment, read_actions
 from cartlens.sources.ad_log import read_clicks
 from cartlens.workspace import checkpoint
 
-SIGNALS = ("peak_minute_clicks", "active_hours", "city_count", "quick_gaps", "steady_gaps", "clicks_per_shop_action")
+TIMING_SIGNALS = ("peak_minute_clicks", "quick_gaps", "steady_gaps")
+SIGNALS = (*TIMING_SIGNALS, "active_hours", "city_count", "clicks_per_shop_action")
 
-# Roughly four signals that each put a user among the most extreme percent.
-PROPOSAL_SCORE = 18.0
+# Roughly all three timing signals among the most extreme two percent. Spread alone also marks keen humans.
+PROPOSAL_TIMING_SCORE = 12.0
 
 _QUICK_GAP_MS = 5 * SECOND_MS
 _STEADY_TOLERANCE = 0.1
@@ -75,7 +76,11 @@ def _timing(clicks: DataFrame) -> DataFrame:
     time, before, after = F.col("ts_ms"), F.col("gap_before"), F.col("gap_after")
     return (
         order_groups(clicks.select("user_id", time), ["user_id"], ["ts_ms"])
-        .with_neighbours(lambda window: {"gap_before": time - F.lag(time).over(window), "gap_after": F.lead(time).over(window) - time})
+        .with_neighbours(
+            lambda window: {
+                "gap_before": time - F.lag(time).over(window), "gap_after": F.lead(time).over(window) - time
+            }
+        )
         .rows()
         .groupBy("user_id")
         .agg(
@@ -85,8 +90,13 @@ def _timing(clicks: DataFrame) -> DataFrame:
     )
 
 
-def score_clickers(signals: DataFrame, limit: int = CLICK_LIMIT, min_score: float = PROPOSAL_SCORE) -> DataFrame:
-    """Add ``score``, ``main_signal`` and ``proposed``: a high score, never paid, and not caught by the click limit."""
+def score_clickers(
+    signals: DataFrame, limit: int = CLICK_LIMIT, min_timing: float = PROPOSAL_TIMING_SCORE
+) -> DataFrame:
+    """Add ``score``, its part ``timing_score``, the ``main_signal`` and ``proposed``.
+
+    Proposed for the blacklist are users with robot-like timing who never paid and whom the click limit misses.
+    """
     signals = checkpoint(signals)
     levels = signals.unpivot("user_id", SIGNALS, "signal", "value").withColumn(
         "level", F.floor(_BINS_PER_DOUBLING * F.log2(1 + F.col("value")))
@@ -94,12 +104,17 @@ def score_clickers(signals: DataFrame, limit: int = CLICK_LIMIT, min_score: floa
     signal = Window.partitionBy("signal")
     rarity = F.sum("count").over(signal) / F.sum("count").over(signal.orderBy(F.desc("level")))
     surprises = levels.groupBy("signal", "level").count().select("signal", "level", F.ln(rarity).alias("surprise"))
+    timing = F.sum(F.when(F.col("signal").isin(*TIMING_SIGNALS), F.col("surprise")))
     scores = (
         lookup(levels, surprises, ["signal", "level"])
         .groupBy("user_id")
-        .agg(F.round(F.sum("surprise"), 6).alias("score"), most_counted("signal", F.col("surprise")).alias("main_signal"))
+        .agg(
+            F.round(F.sum("surprise"), 6).alias("score"),
+            F.round(timing, 6).alias("timing_score"),
+            most_counted("signal", F.col("surprise")).alias("main_signal"),
+        )
     )
-    proposed = (F.col("score") >= min_score) & ~F.col("has_paid") & (F.col("daily_peak") <= limit)
+    proposed = (F.col("timing_score") >= min_timing) & ~F.col("has_paid") & (F.col("daily_peak") <= limit)
     return signals.join(scores, "user_id").withColumn("proposed", proposed)
 
 

@@ -43,17 +43,22 @@ def predict_next_pages(actions: DataFrame, from_day: str) -> DataFrame:
             page, "next_page", (_PRIOR_MOVES * F.col("moves") / F.col("total")).alias("prior")
         )
     )
-    after_page = priors.groupBy(page).agg(most_counted("next_page", F.col("prior")).alias("usual"), F.max("prior").alias("bar"))
+    after_page = (
+        priors.groupBy(page).agg(most_counted("next_page", F.col("prior")).alias("usual"), F.max("prior").alias("bar"))
+    )
     evidence = F.col("count") + F.col("prior")
     after_pair = (
         moves.join(priors, ["page_id", "next_page"])
         .groupBy("previous_page", page)
         .agg(most_counted("next_page", evidence).alias("particular"), F.max(evidence).alias("evidence"))
     )
-    most_visited = seen.groupBy(page).agg(F.sum("count").alias("visits")).agg(most_counted(page, F.col("visits"))).scalar()
+    most_visited = (
+        seen.groupBy(page).agg(F.sum("count").alias("visits")).agg(most_counted(page, F.col("visits"))).scalar()
+    )
     predicted = F.coalesce(F.when(F.col("evidence") > F.col("bar"), F.col("particular")), "usual", most_visited)
     wanted = steps.where("NOT is_training AND next_page IS NOT NULL")
-    return lookup(lookup(wanted, after_pair, ["previous_page", "page_id"], "left"), after_page, ["page_id"], "left").select(
+    wanted = lookup(wanted, after_pair, ["previous_page", "page_id"], "left")
+    return lookup(wanted, after_page, ["page_id"], "left").select(
         "event_id", page, "next_page", predicted.alias("predicted_page")
     )
 

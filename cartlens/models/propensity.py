@@ -22,7 +22,7 @@ _PRIOR_PRECISION = 20.0
 
 
 def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
-    """Per session with a full opening: its ``start``, text ``traits`` of the opening, and whether it ``ordered`` later."""
+    """Per session with a full opening: its ``start``, the opening's ``traits``, and whether it ``ordered`` later."""
     kind = F.when(is_order(), "order").when(is_payment(), "pay").when(is_product_click(), "click").otherwise("other")
     steps = range(OPENING_ACTIONS)
 

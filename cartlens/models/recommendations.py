@@ -30,7 +30,8 @@ def recommend(actions: DataFrame, before_day: str, places: int = 10) -> DataFram
     """The best ``places`` products, or all if fewer, that others clicked before ``before_day`` but the user didn't."""
     clicks = with_valid_time(actions.where(is_product_click())).where(F.col("second") < start_of(before_day))
     seen = checkpoint(
-        clicks.groupBy("user_id", F.col("click_product_id").alias("product_id")).agg(F.max("click_category_id").alias("named"))
+        clicks.groupBy("user_id", F.col("click_product_id").alias("product_id"))
+        .agg(F.max("click_category_id").alias("named"))
     )
     products = checkpoint(
         seen.groupBy("product_id", "named")
@@ -45,18 +46,24 @@ def recommend(actions: DataFrame, before_day: str, places: int = 10) -> DataFram
     )
     # Every product is in its category's chart and in the overall chart, whose category is null.
     charted = products.withColumn("category_id", F.explode(F.array("category_id", F.lit(None))))
-    charts = with_position(with_group_totals(charted, ["category_id"], total=F.sum("users")), ["category_id"], "users", "product_id")
+    charts = with_position(
+        with_group_totals(charted, ["category_id"], total=F.sum("users")), ["category_id"], "users", "product_id"
+    )
 
     everyone = F.col("users") / products.agg(F.sum("users")).scalar()
     own = F.when(F.col("category_id").isNotNull(), F.col("seen") * F.col("users") / F.col("total")).otherwise(0)
-    candidates = lookup(_chart_positions(tastes, places, ["user_id", "category_id"]), checkpoint(charts), ["category_id", "position"])
+    candidates = lookup(
+        _chart_positions(tastes, places, ["user_id", "category_id"]), checkpoint(charts), ["category_id", "position"]
+    )
     scored = (
         candidates.select("user_id", "product_id", (own + _PRIOR_PRODUCTS * everyone).alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
     )
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], places).select("user_id", PLACE, "product_id", "score")
+    return top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], places).select(
+        "user_id", PLACE, "product_id", "score"
+    )
 
 
 def _chart_positions(tastes: DataFrame, places: int, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +71,9 @@ def _chart_positions(tastes: DataFrame, places: int, keys: Sequence[str]) -> Dat
     depth = F.col("seen") + places
     blocks = tastes.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_BLOCK))))
     last = F.least(F.col("block") + _POSITIONS_PER_BLOCK - 1, depth)
-    return blocks.repartition(task_count(tastes.sparkSession), *keys, "block").withColumn("position", F.explode(F.sequence("block", last)))
+    return blocks.repartition(task_count(tastes.sparkSession), *keys, "block").withColumn(
+        "position", F.explode(F.sequence("block", last))
+    )
 
 
 def product_recommendations(spark: SparkSession, source: str, before_day: str = "2019-07-25") -> DataFrame:

@@ -18,7 +18,9 @@ _SHARED_AXES = 100
 def category_mixes(actions: DataFrame, min_clicks: int) -> DataFrame:
     """For users with at least ``min_clicks`` clicks, each category's ``share`` of their ``click_count``."""
     clicks = each_once(actions.where(is_category_click()), "user_id", F.col("click_category_id").alias("category_id"))
-    counts = with_group_totals(clicks.groupBy("user_id", "category_id").count(), ["user_id"], click_count=F.sum("count"))
+    counts = with_group_totals(
+        clicks.groupBy("user_id", "category_id").count(), ["user_id"], click_count=F.sum("count")
+    )
     return counts.where(F.col("click_count") >= min_clicks).selectExpr(
         "user_id", "click_count", "category_id", "count / click_count AS share"
     )
@@ -42,7 +44,9 @@ def segment_users(actions: DataFrame, segments: int = 6, min_clicks: int = 10) -
         .groupBy("user_id", "click_count", "segment")
         .agg(F.expr("sum(share * (share - 2 * mean)) AS own"))
     )
-    return lookup(own_terms, norms, ["segment"]).selectExpr("user_id", "click_count", "segment", "greatest(norm + own, 0D) AS distance")
+    return lookup(own_terms, norms, ["segment"]).selectExpr(
+        "user_id", "click_count", "segment", "greatest(norm + own, 0D) AS distance"
+    )
 
 
 def _cluster(mixes: DataFrame, segments: int) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import lookup, with_group_totals
-from cartlens.workspace import checkpoint, stage
+from cartlens.operators.joins import with_group_totals
+from cartlens.workspace import cached, checkpoint, stage, task_count
 
 _STEPS_PER_CHECKPOINT = 6
+_LINKS_PER_PART = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` of the undirected ``edges`` (columns ``a``, ``b``), the smallest connected one as ``component``.
+    """Every ``node`` of the undirected ``edges`` (``a``, ``b``) with the smallest connected one as ``component``.
 
     Large-star and small-star steps (Kiveris et al., SoCC 2014) rewire the edges until each component is a
     star around its smallest node. Even a long chain takes only a logarithmic number of passes.
@@ -21,7 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both_ways = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
         lowered = with_group_totals(both_ways, ["a"], low=F.min(F.least("a", "b"))).where("b > a")
-        lowered = with_group_totals(checkpoint(lowered.selectExpr("b AS a", "low AS b").distinct()), ["a"], low=F.min("b"))
+        lowered = with_group_totals(
+            checkpoint(lowered.selectExpr("b AS a", "low AS b").distinct()), ["a"], low=F.min("b")
+        )
         moved = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
         edges = stage(lowered.select(moved.alias("a"), F.col("low").alias("b")).distinct(), "components")
         if _are_stars(edges):
@@ -40,34 +45,53 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """The PageRank ``score`` of every ``node``, given ``links`` of ``source``, ``target`` and positive ``weight``.
 
     A walker without a link to follow jumps to any node. Scores add up to 1, and the iteration ends when
-    their errors provably add up to less than ``tolerance``.
+    their errors provably add up to less than ``tolerance``. The links are partitioned once, a hub's into
+    several parts, and only scores are shuffled from step to step.
     """
-    shares = with_group_totals(links, ["source"], total=F.sum("weight"))
-    shares = shares.select("source", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
-    # A link of no weight from each node to itself keeps unlinked nodes in every step's result.
-    flows = checkpoint(shares.unionByName(nodes.selectExpr("node AS source", "node AS target", "0D AS share")))
-    linked = flows.groupBy(F.col("source").alias("node")).agg((F.max("share") > 0).alias("linked"))
-    scores = checkpoint(linked.withColumn("score", F.lit(1.0)))
-    count, linked_mass = scores.agg(F.count("*"), F.count_if("linked")).first()
-    mass = count
-
-    while count:
-        # The jumping mass is measured at checkpoints only; the limit is the same and steps need no action.
-        jump = (mass - damping * linked_mass) / count
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            own = F.col("source") == F.col("target")
-            scores = (
-                lookup(flows, scores.withColumnRenamed("node", "source"), ["source"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (F.sum(F.col("score") * F.col("share")) + jump).alias("score"),
-                    F.max(F.when(own, F.col("score"))).alias("previous"),
-                    F.bool_or(own & F.col("linked")).alias("linked"),
-                )
-            )
-        scores = checkpoint(scores)
-        sums = scores.selectExpr("sum(score)", "sum(if(linked, score, 0))", "sum(abs(score - previous))")
-        mass, linked_mass, change = sums.first()
-        if 2 * damping / (1 - damping) * change <= tolerance * mass:
-            break
-    return scores.select("node", F.try_divide("score", F.lit(mass)).alias("score"))
+    flows = checkpoint(_flows(nodes, links, damping))
+    scores = flows.where("share = 0").selectExpr("source", "parts", "linked", "1D AS score")
+    count, linked_mass, most_parts = scores.agg(F.count("*"), F.count_if("linked"), F.max("parts")).first()
+    if count == 0:
+        return scores.selectExpr("source AS node", "score")
+
+    mass, change = count, math.inf
+    keys = ["source", "part"] if most_parts > 1 else ["source"]
+    with cached(flows.repartition(task_count(nodes.sparkSession), *keys)) as placed:
+        placed.count()
+        while 2 * damping / (1 - damping) * change > tolerance * mass:
+            # The jumping mass is measured at checkpoints only; the limit is the same and steps need no action.
+            jump = (mass - damping * linked_mass) / count
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = _step(placed, scores, keys, jump)
+            scores = checkpoint(scores)
+            sums = scores.selectExpr("sum(score)", "sum(if(linked, score, 0))", "sum(abs(score - previous))")
+            mass, linked_mass, change = sums.first()
+    return scores.select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
+
+
+def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Each link's ``share`` of its source's score. A link without weight to itself keeps every node in the result."""
+    links = links.unionByName(nodes.selectExpr("node AS source", "node AS target", "0 AS weight"))
+    totals = with_group_totals(links, ["source"], total=F.sum("weight"), parts=F.ceil(F.count("*") / _LINKS_PER_PART))
+    return totals.select(
+        "source",
+        "target",
+        "parts",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        F.when(F.col("weight") > 0, damping * F.col("weight") / F.col("total")).otherwise(0).alias("share"),
+        (F.col("total") > 0).alias("linked"),
+    )
+
+
+def _step(flows: DataFrame, scores: DataFrame, keys: list[str], jump: float) -> DataFrame:
+    if "part" in keys:
+        scores = scores.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    own = {"previous": "score", "parts": "parts", "linked": "linked"}
+    return (
+        flows.join(scores.select(*keys, "score").hint("shuffle_hash"), keys)
+        .groupBy(F.col("target").alias("source"))
+        .agg(
+            (F.expr("sum(score * share)") + jump).alias("score"),
+            *(F.expr(f"max(if(share = 0, {column}, NULL)) AS {name}") for name, column in own.items()),
+        )
+    )

@@ -28,7 +28,9 @@ def absorption(moves: DataFrame, most_solved_states: int = MOST_SOLVED_STATES) -
 
 
 def _solve(moves: DataFrame) -> DataFrame:
-    table = moves.selectExpr("state", "coalesce(next_state, state)", "next_state IS NULL", "success", "weight").toArrow()
+    table = (
+        moves.selectExpr("state", "coalesce(next_state, state)", "next_state IS NULL", "success", "weight").toArrow()
+    )
     state, next_state, ends, success, weight = (column.to_numpy() for column in table.columns)
     states, origin = np.unique(state, return_inverse=True)
     totals = np.zeros(len(states), dtype=np.int64)
@@ -54,7 +56,11 @@ def _solve(moves: DataFrame) -> DataFrame:
 
 def _iterate(moves: DataFrame) -> DataFrame:
     chances = checkpoint(with_group_totals(moves, ["state"], total=F.sum("weight")))
-    values = chances.select("state").distinct().selectExpr("state", "0D AS success_chance", "0D AS expected_steps", "1D AS unfinished")
+    values = (
+        chances.select("state")
+        .distinct()
+        .selectExpr("state", "0D AS success_chance", "0D AS expected_steps", "1D AS unfinished")
+    )
 
     def mean(value: str) -> str:
         return f"sum(weight * {value}) / total"

@@ -28,9 +28,9 @@ COPIES = "copies"
 SLICE_ROWS_SETTING = "spark.cartlens.sliceRows"
 """Fixes the most rows of one group that a task may hold; unset, it follows the input and the cluster."""
 
-_FEWEST_SLICE_ROWS = 20_000
-_MOST_SLICE_ROWS = 1_000_000
-_SAMPLED_PER_SLICE = 50
+_HARMLESS_GROUP_ROWS = 20_000
+_MOST_GROUP_ROWS = 1_000_000
+_SAMPLED_PER_GROUP = 50
 _MOST_LISTED_GROUPS = 10_000
 
 
@@ -60,7 +60,7 @@ class OrderedGroups:
 
         def across_slices(rows: DataFrame) -> DataFrame:
             marks = {"_open": beyond_slice(reach), "_border": beyond_slice(2 * reach)}
-            inside = rows.withColumns({**columns(self._window(SLICE)), **marks})
+            inside = _dealt_out(rows).withColumns({**columns(self._window(SLICE)), **marks})
             repaired = inside.where("_border").withColumns(columns(self._window())).where("_open")
             return inside.where("NOT _open").unionByName(repaired).drop(*marks)
 
@@ -84,7 +84,7 @@ class OrderedGroups:
             carried = F.struct(*(last_before(name, slices).alias(name) for name in values))
             found = {name: F.coalesce(last_before(value, window), f"_carried.{name}") for name, value in values.items()}
             starts = ends.select(*self.keys, SLICE, carried.alias("_carried"))
-            return lookup(rows, starts, [*self.keys, SLICE]).withColumns(found).drop("_carried")
+            return _dealt_out(lookup(rows, starts, [*self.keys, SLICE])).withColumns(found).drop("_carried")
 
         return self._apply(inside_groups, across_slices)
 
@@ -96,7 +96,7 @@ class OrderedGroups:
         """
         if self.sliced is None:
             return self.whole
-        survivors = thin_out(self.sliced, [*self.keys, SLICE]).drop(SLICE)
+        survivors = thin_out(_dealt_out(self.sliced), [*self.keys, SLICE]).drop(SLICE)
         return self.whole.unionByName(thin_out(survivors, self.keys))
 
     def _window(self, *extra_keys: str) -> WindowSpec:
@@ -136,17 +136,23 @@ def order_groups(
     merged = rows.where(oversized).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     # After a global sort the generated ids rise with the order. They differ from one evaluation to the
     # next, so the slices are written down before anything reads them twice.
-    slice_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows))
-    sliced = merged.select(*whole.columns).orderBy(*keys, *order).withColumn(SLICE, slice_no)
+    slice_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows)).cast("int")
+    ranges = merged.select(*whole.columns).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    sliced = ranges.sortWithinPartitions(*keys, *order).withColumn(SLICE, slice_no)
     return OrderedGroups(keys, order, whole, stage(sliced, "slices"))
 
 
+def _dealt_out(sliced: DataFrame) -> DataFrame:
+    """Give the slices to the tasks in turn; hashing or adaptive merging could reunite a group in one task."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+
+
 def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
     """A test for the rows of groups too large for one task (``None`` if there are none), and a slice size."""
     spark = rows.sparkSession
     fixed = int(spark.conf.get(SLICE_ROWS_SETTING, "0"))
-    smallest = fixed or _FEWEST_SLICE_ROWS
-    fraction = min(1.0, _SAMPLED_PER_SLICE / smallest)
+    smallest = fixed or _HARMLESS_GROUP_ROWS
+    fraction = min(1.0, _SAMPLED_PER_GROUP / smallest)
     group = F.xxhash64(*keys)
     largest = (
         rows.select(group.alias("group"))
@@ -159,8 +165,9 @@ def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | No
         .collect()
     )
     total = largest[0].size if largest else 0
-    slice_rows = fixed or min(_MOST_SLICE_ROWS, max(smallest, math.ceil(total / task_count(spark))))
-    if len(largest) == _MOST_LISTED_GROUPS and largest[-1].size > slice_rows:
-        return F.lit(True), slice_rows
-    listed = [row.group for row in largest if row.group is not None and row.size > slice_rows]
-    return (group.isin(listed) if listed else None), slice_rows
+    most_rows = fixed or min(_MOST_GROUP_ROWS, max(smallest, math.ceil(total / task_count(spark))))
+    if len(largest) == _MOST_LISTED_GROUPS and largest[-1].size > most_rows:
+        return F.lit(True), most_rows
+    sizes = {row.group: row.size for row in largest if row.group is not None and row.size > most_rows}
+    even_share = math.ceil(sum(sizes.values()) / task_count(spark))
+    return (group.isin(*sizes) if sizes else None), fixed or min(most_rows, even_share)

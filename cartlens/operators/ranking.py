@@ -53,12 +53,15 @@ def with_position(rows: DataFrame, keys: Sequence[str], count: str, tie: str) ->
     the shares before it give the offset.
     """
     spread = checkpoint(
-        rows.orderBy(*keys, F.desc(count), tie).withColumns({"_task": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+        rows.orderBy(*keys, F.desc(count), tie)
+        .withColumns({"_task": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
     )
     before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_task")) - F.col("_rows")
     shares = spread.groupBy(*keys, "_task").agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
     offsets = shares.select(*keys, "_task", (before + 1 - F.col("_first")).alias("_offset"))
-    return lookup(spread, offsets, [*keys, "_task"]).select(*rows.columns, (F.col("_at") + F.col("_offset")).alias("position"))
+    return lookup(spread, offsets, [*keys, "_task"]).select(
+        *rows.columns, (F.col("_at") + F.col("_offset")).alias("position")
+    )
 
 
 def most_counted(value: Column | str, count: Column) -> Column:

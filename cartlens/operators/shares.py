@@ -30,7 +30,9 @@ def share_summary(
     """
     weights = rows.groupBy(*keys, label).agg((F.sum(weight) if weight else F.count("*")).alias("_weight"))
     labelled = F.col(label).isNotNull()
-    leaders = top_per_group(weights, keys, [labelled.desc(), F.desc("_weight"), label], shown, place="_place").where(labelled)
+    leaders = (
+        top_per_group(weights, keys, [labelled.desc(), F.desc("_weight"), label], shown, place="_place").where(labelled)
+    )
     leader = F.struct("_place", F.col(label).cast("string").alias("label"), F.col("_weight").alias("weight"))
     groups = (
         weights.unionByName(leaders.select(*keys, leader.alias("_leader")), allowMissingColumns=True)

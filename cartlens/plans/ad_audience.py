@@ -42,7 +42,9 @@ def attribute_orders(actions: DataFrame, clicks: DataFrame, within_ms: int = DAY
 
 def audience_profile(clicks: DataFrame, users: DataFrame) -> DataFrame:
     """Each ad's clicks and users by registration, age band and gender."""
-    people = users.select(F.col("user_id").cast("string"), F.lit(True).alias("known"), age_band(F.col("age")).alias("age_band"), "gender")
+    people = users.select(
+        F.col("user_id").cast("string"), F.lit(True).alias("known"), age_band(F.col("age")).alias("age_band"), "gender"
+    )
     groups = (
         count_clicks(clicks, "ads_id", "user_id")
         .join(people, "user_id", "left")
@@ -58,7 +60,9 @@ def reach_sketches(clicks: DataFrame) -> DataFrame:
 
     A sketch keeps the smallest hashes of a set, so neither the order nor repeats of the clicks change it.
     """
-    return clicks.groupBy("ads_id", "day").agg(F.count("*").alias("click_count"), F.theta_sketch_agg("user_id").alias("users"))
+    return clicks.groupBy("ads_id", "day").agg(
+        F.count("*").alias("click_count"), F.theta_sketch_agg("user_id").alias("users")
+    )
 
 
 def reach_per_period(sketches: DataFrame, period: Column) -> DataFrame:

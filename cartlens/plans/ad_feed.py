@@ -38,7 +38,9 @@ def feed_health(records: DataFrame, late_after_ms: int = MINUTE_MS) -> DataFrame
         records_with(lag > late_after_ms).alias("late_count"),
         F.max(lag).alias("max_lag_ms"),
     )
-    tail = values_at(lags.where(lag.isNotNull()), ["hour"], "lag", "count", {"p95_lag_ms": lambda n: F.ceil(n * 19 / 20)})
+    tail = values_at(
+        lags.where(lag.isNotNull()), ["hour"], "lag", "count", {"p95_lag_ms": lambda n: F.ceil(n * 19 / 20)}
+    )
     originals = (
         records.where(is_click_line())
         .groupBy("log_line")
@@ -69,8 +71,10 @@ def ads_log_parse(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ads_log_rejects(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Quarantine the lines that can't be read, each with its reason. With ``strict``, any such line then fails the job."""
-    quarantine = open_results(spark, output).recreate(QUARANTINE_TABLE, rejected_lines(read_table(spark, source, "ads_log")))
+    """Quarantine the lines that can't be read, with their reasons. With ``strict``, any then fails the job."""
+    quarantine = (
+        open_results(spark, output).recreate(QUARANTINE_TABLE, rejected_lines(read_table(spark, source, "ads_log")))
+    )
     if strict and (bad := quarantine.select("record_id", "reason").first()):
         raise BadAdLine(f"record {bad.record_id} is not a click: {bad.reason}")
     return quarantine

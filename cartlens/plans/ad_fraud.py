@@ -19,8 +19,7 @@ from cartlens.workspace import checkpoint
 def click_bursts(clicks: DataFrame, min_clicks: int = 20, span_ms: int = MINUTE_MS) -> DataFrame:
     """The users and ads with at least ``min_clicks`` in less than ``span_ms``, and their densest such stretch."""
     keys = ["user_id", "ads_id"]
-    frequent = count_clicks(clicks, *keys).where(F.col("click_count") >= min_clicks)
-    instants = count_clicks(lookup(clicks, frequent, keys, "left_semi"), *keys, "ts_ms")
+    instants = count_clicks(clicks, *keys, "ts_ms")
     return (
         with_sliding_sum(instants, keys, "ts_ms", "click_count", 0, span_ms - 1, "burst")
         .groupBy(*keys)
@@ -56,7 +55,12 @@ def lockstep_rings(clicks: DataFrame, min_slots: int = 3) -> DataFrame:
     linked = (
         teams.join(partners, "team", "left")
         .join(connected_components(links).withColumnRenamed("node", "team"), "team", "left")
-        .selectExpr("team", "team_size", "coalesce(component, team) AS ring_id", "team_size - 1 + coalesce(partners, 0) AS link_count")
+        .selectExpr(
+            "team",
+            "team_size",
+            "coalesce(component, team) AS ring_id",
+            "team_size - 1 + coalesce(partners, 0) AS link_count",
+        )
         .where("link_count > 0")
     )
     rings = with_group_totals(checkpoint(linked), ["ring_id"], ring_size=F.sum("team_size"))

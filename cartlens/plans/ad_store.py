@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.plans.ad_totals import CITY_GRAIN, count_clicks, last_hour_ads_click_json
-from cartlens.sinks.store import CITY_TOTALS_KEY, LAST_HOUR_KEY, TOP_ADS_KEY_PREFIX, DashboardStore, entries, joined_field
+from cartlens.sinks.store import (
+    CITY_TOTALS_KEY,
+    LAST_HOUR_KEY,
+    TOP_ADS_KEY_PREFIX,
+    DashboardStore,
+    entries,
+    joined_field,
+)
 from cartlens.sources.ad_log import read_clicks
 from cartlens.sources.tables import read_table
 from cartlens.workspace import new_folder
@@ -65,7 +72,9 @@ def last_hour_ads_replace(
 ) -> DataFrame:
     """Rebuild the last-hour dashboard by click time and replace its entries, so that idle ads disappear."""
     store = _open_store(spark, source, store_path)
-    rebuilt = entries(last_hour_ads_click_json(spark, source, as_of_ms), LAST_HOUR_KEY, F.col("ads_id"), F.col("minutes_json"))
+    rebuilt = entries(
+        last_hour_ads_click_json(spark, source, as_of_ms), LAST_HOUR_KEY, F.col("ads_id"), F.col("minutes_json")
+    )
     store.replace_key(f"last-hour-{uuid.uuid4()}", LAST_HOUR_KEY, rebuilt)
     return store.read()
 

@@ -129,7 +129,9 @@ def day_area_ads_top3_json(spark: SparkSession, source: str) -> DataFrame:
 
 def last_hour_ads_click(spark: SparkSession, source: str, as_of_ms: int | None = None) -> DataFrame:
     """Each ad's clicks per minute in the hour of click time before ``as_of_ms``, by default the log's end."""
-    return last_hour_counts(read_clicks(spark, source), _final_refresh_ms(spark, source) if as_of_ms is None else as_of_ms)
+    return last_hour_counts(
+        read_clicks(spark, source), _final_refresh_ms(spark, source) if as_of_ms is None else as_of_ms
+    )
 
 
 def last_hour_ads_click_json(spark: SparkSession, source: str, as_of_ms: int | None = None) -> DataFrame:

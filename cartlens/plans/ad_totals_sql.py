@@ -16,7 +16,8 @@ FROM {clicks} GROUP BY day, area, ads_id QUALIFY place <= 3"""
 def top_json_of(clicks: str) -> str:
     """``top_ads_of`` as JSON."""
     return f"""
-SELECT day, area, {json_counts("ads_id", "click_count", "place")} AS top_json FROM ({top_ads_of(clicks)}) GROUP BY ALL"""
+SELECT day, area, {json_counts("ads_id", "click_count", "place")} AS top_json
+FROM ({top_ads_of(clicks)}) GROUP BY ALL"""
 
 
 DAY_AREA_CITY_ADS = f"""

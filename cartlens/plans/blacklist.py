@@ -26,49 +26,45 @@ CANDIDATE_LIMITS = (3, 10, 30, 100, 1_000, 100_000)
 COUNTER_GRAIN = ("day", "user_id", "ads_id")
 
 
-def find_blocks(
-    clicks: DataFrame, limit: int, carried: DataFrame | None = None, step_ms: int = BLOCK_INTERVAL_MS
-) -> DataFrame:
-    """Each ``user_id`` with a click that leaves its ``counter`` above ``limit``, and its ``listed_from_ms``.
+def tally_clicks(clicks: DataFrame, counter: Column, step_ms: int = BLOCK_INTERVAL_MS) -> DataFrame:
+    """The ``click_count`` per ``counter``, user and step of ``received_ms``: one row, however fast a robot clicks."""
+    step = round_down(F.col("received_ms"), step_ms).alias("received_ms")
+    return count_clicks(clicks, counter.alias("counter"), "user_id", step)
 
-    A counter belongs to one user; ``carried`` may give it an earlier ``click_count``. Only counters that end
-    above the limit are followed through time, as one row per ``step_ms``, however fast a robot clicks.
+
+def find_blocks(tally: DataFrame, limit: int) -> DataFrame:
+    """Each ``user_id`` with a click that leaves a counter above ``limit``, and its ``listed_from_ms``.
+
+    Every counter of ``tally`` belongs to one user and starts from the value in the column ``earlier``.
     """
-    totals = count_clicks(clicks, "counter")
-    if carried is None:
-        totals = totals.withColumn("earlier", F.lit(0))
-    else:
-        totals = totals.join(carried.selectExpr("counter", "click_count AS earlier"), "counter", "left").fillna(0, "earlier")
-    excessive = totals.where(F.col("earlier") > limit - F.col("click_count")).select("counter", "earlier")
-    so_far = F.sum("clicks").over(Window.partitionBy("counter").orderBy("step"))
+    added = F.sum("click_count").over(Window.partitionBy("counter").orderBy("received_ms"))
     return (
-        lookup(clicks, excessive, ["counter"])
-        .groupBy("counter", "earlier", "user_id", round_down(F.col("received_ms"), step_ms).alias("step"))
-        .agg(F.count("*").alias("clicks"))
-        .withColumn("is_over", F.col("earlier") > limit - so_far)
+        tally.withColumn("is_over", F.col("earlier") > limit - added)
         .where("is_over")
         .groupBy("user_id")
-        .agg(next_boundary(F.min("step"), BLOCK_INTERVAL_MS).alias("listed_from_ms"))
+        .agg(next_boundary(F.min("received_ms"), BLOCK_INTERVAL_MS).alias("listed_from_ms"))
     )
 
 
-def settle_blocks(clicks: DataFrame, limit: int, carried: DataFrame | None = None) -> DataFrame:
+def settle_blocks(tally: DataFrame, limit: int) -> DataFrame:
     """``find_blocks`` for counters that users share, where blocking one user delays or spares another.
 
     The blocks are found again without the clicks that they block. Each pass is right up to a later time than
     the one before, so the passes end up agreeing.
     """
-    blocks = stage(find_blocks(clicks, limit, carried, step_ms=1), "blocks")
+    blocks = stage(find_blocks(tally, limit), "blocks")
     while True:
-        passed = with_blocked_flag(clicks, blocks).where("NOT blocked")
-        blocks, before = stage(find_blocks(passed, limit, carried, step_ms=1), "blocks"), blocks
+        passed = with_blocked_flag(tally, blocks).where("NOT blocked")
+        blocks, before = stage(find_blocks(passed, limit), "blocks"), blocks
         if blocks.exceptAll(before).union(before.exceptAll(blocks)).isEmpty():
             return blocks
 
 
 def with_blocked_flag(clicks: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``blocked``: whether the user was listed when the click arrived. A null ``listed_from_ms`` means always."""
-    listed = lookup(clicks, blocks.select("user_id", "listed_from_ms", F.lit(True).alias("blocked")), ["user_id"], "left")
+    listed = lookup(
+        clicks, blocks.select("user_id", "listed_from_ms", F.lit(True).alias("blocked")), ["user_id"], "left"
+    )
     blocked = F.coalesce(F.col("received_ms") >= F.col("listed_from_ms"), "blocked", F.lit(False))
     return listed.withColumn("blocked", blocked).drop("listed_from_ms")
 
@@ -92,7 +88,9 @@ def offenders(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
 
 def billable_clicks(clicks: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
     """Per day and ad, the clicks that the rule passes and blocks when it starts with nobody listed."""
-    blocks = find_blocks(clicks.withColumn("counter", F.concat_ws(",", *COUNTER_GRAIN)), limit)
+    tally = tally_clicks(clicks, F.concat_ws(",", *COUNTER_GRAIN)).withColumn("earlier", F.lit(0))
+    # Written down, the blocks have a known size, and a short list is broadcast before any click is shuffled.
+    blocks = stage(find_blocks(tally, limit), "blocks")
     blocked = F.col("blocked")
     return (
         with_blocked_flag(clicks, blocks)

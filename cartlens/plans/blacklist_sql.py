@@ -14,9 +14,12 @@ FROM ({DAY_USER_ADS_COUNT}) WHERE click_count > 100 GROUP BY user_id"""
 
 BLACKLIST_REPLAY = f"""
 WITH {CLICKS},
-numbered AS (SELECT *, row_number() OVER (PARTITION BY day, user_id, ads_id ORDER BY received_at) AS number FROM clicks),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY day, user_id, ads_id ORDER BY received_at) AS number FROM clicks
+),
 judged AS (
-    SELECT *, received_ms // 2000 > min(received_ms // 2000) FILTER (number > 100) OVER (PARTITION BY user_id) AS blocked
+    SELECT *, received_ms // 2000 > min(received_ms // 2000) FILTER (number > 100)
+                                    OVER (PARTITION BY user_id) AS blocked
     FROM numbered
 )
 SELECT day, ads_id, count(*) FILTER (blocked IS NOT true) AS passed_count, count(*) FILTER (blocked) AS blocked_count,

@@ -77,7 +77,10 @@ def segment_favourites(actions: DataFrame, users: DataFrame, places: int = 3) ->
     )
     clicks = F.sum("click_count")
     leaders = top_per_group(
-        with_group_totals(counts, segment, segment_clicks=clicks), segment, [F.desc("click_count"), "category_id"], places
+        with_group_totals(counts, segment, segment_clicks=clicks),
+        segment,
+        [F.desc("click_count"), "category_id"],
+        places,
     )
     share = F.col("click_count") / F.col("segment_clicks")
     lift = share / (F.col("category_clicks") / counts.agg(clicks).scalar())

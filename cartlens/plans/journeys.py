@@ -73,7 +73,9 @@ def page_dwells(actions: DataFrame) -> DataFrame:
     return (
         ordered_sessions(actions, "page_id")
         .with_neighbours(
-            lambda window: {"dwell": F.lead(second).over(window) - second, "is_entry": F.lag(second).over(window).isNull()}
+            lambda window: {
+                "dwell": F.lead(second).over(window) - second, "is_entry": F.lag(second).over(window).isNull()
+            }
         )
         .rows()
     )
@@ -83,7 +85,9 @@ def entries_exits_and_dwell(actions: DataFrame) -> DataFrame:
     """Per page: entries, exits, bounces, and the mean and exact median dwell."""
     dwell, count, is_exit = F.col("dwell"), F.col("count"), F.col("dwell").isNull().cast("int")
     histogram = checkpoint(
-        page_dwells(actions).groupBy("page_id", dwell).agg(F.count("*").alias("count"), F.count_if("is_entry").alias("entries"))
+        page_dwells(actions)
+        .groupBy("page_id", dwell)
+        .agg(F.count("*").alias("count"), F.count_if("is_entry").alias("entries"))
     )
     totals = histogram.groupBy("page_id").agg(
         F.sum(count).alias("action_count"),
@@ -117,7 +121,11 @@ def order_probabilities(actions: DataFrame) -> DataFrame:
         .with_neighbours(lambda window: {"next_page": F.lead("page_id").over(window)})
         .rows()
         .where(F.col("has_ordered").isNull())
-        .groupBy(F.col("page_id").alias("state"), F.when(~orders, F.col("next_page")).alias("next_state"), orders.alias("success"))
+        .groupBy(
+            F.col("page_id").alias("state"),
+            F.when(~orders, F.col("next_page")).alias("next_state"),
+            orders.alias("success"),
+        )
         .agg(F.count("*").alias("weight"))
     )
     return absorption(moves).toDF("page_id", "action_count", "order_probability", "expected_steps")

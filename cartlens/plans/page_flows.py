@@ -49,7 +49,7 @@ def count_moves(
 
 
 def flow_rates(moves: DataFrame, flows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``keys`` and flow (``page_id`` to ``to_page``), the share of the first page's actions that go on to the second."""
+    """Per ``keys`` and flow (``page_id`` to ``to_page``), the share of the first page's actions that take it."""
     converted = F.when(F.col("next_page") == F.col("to_page"), F.col("actions")).otherwise(0)
     return (
         moves.join(flows, [column for column in flows.columns if column != "to_page"])
@@ -97,7 +97,9 @@ def conversion_rates_per_task(actions: DataFrame, users: DataFrame, tasks: DataF
         .select("task_id", "page_id", F.get("path", F.col("at") + 1).alias("to_page"))
         .distinct()
     )
-    chosen = actions.join(users.select("user_id", "age"), "user_id").join(targets, "page_id").where(within_task_bounds())
+    chosen = (
+        actions.join(users.select("user_id", "age"), "user_id").join(targets, "page_id").where(within_task_bounds())
+    )
     return flow_rates(count_moves(chosen, apart_by=["task_id"], log=actions), flows, ["task_id"]).where("numerator > 0")
 
 
@@ -115,14 +117,20 @@ def all_flows(actions: DataFrame) -> DataFrame:
         .withColumn("page_count", F.sum("actions").over(Window.partitionBy("page_id")))
         .where(F.col("next_page").isNotNull())
         .selectExpr(
-            "page_id AS from_page", "next_page AS to_page", "actions AS flow_count", "page_count", "actions / page_count AS rate"
+            "page_id AS from_page",
+            "next_page AS to_page",
+            "actions AS flow_count",
+            "page_count",
+            "actions / page_count AS rate",
         )
     )
 
 
 def page_counts(spark: SparkSession, source: str, path: Sequence[int] = PURCHASE_PATH) -> DataFrame:
     """The actions of any kind on each page of a path: the denominators of its conversion rates."""
-    return read_actions(spark, source).where(is_on_path(path)).groupBy("page_id").agg(F.count("*").alias("action_count"))
+    return (
+        read_actions(spark, source).where(is_on_path(path)).groupBy("page_id").agg(F.count("*").alias("action_count"))
+    )
 
 
 def page_flow_counts(spark: SparkSession, source: str) -> DataFrame:

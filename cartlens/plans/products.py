@@ -21,7 +21,12 @@ def conversion_by_product(actions: DataFrame, products: DataFrame) -> DataFrame:
     counts = ["click_count", "order_count", "pay_count"]
     clicked = F.when(is_product_click(), F.col("click_product_id").cast("string")).alias("clicked")
     activity = (
-        each_once(actions.where(is_product_click() | is_order() | is_payment()), clicked, "order_product_ids", "pay_product_ids")
+        each_once(
+            actions.where(is_product_click() | is_order() | is_payment()),
+            clicked,
+            "order_product_ids",
+            "pay_product_ids",
+        )
         .select(F.posexplode(F.array("clicked", "order_product_ids", "pay_product_ids")).alias("kind", "ids"))
         .select("kind", F.explode(id_set("ids")).alias("id"))
         .groupBy(plain_number(F.col("id")).alias("product_id"))

@@ -13,7 +13,8 @@ counts AS (
            (SELECT count(*) FROM paid WHERE id = product_id::VARCHAR) AS pay_count
     FROM product_info
 )
-SELECT *, order_count / nullif(click_count, 0) AS order_rate, pay_count / nullif(order_count, 0) AS pay_rate FROM counts"""
+SELECT *, order_count / nullif(click_count, 0) AS order_rate, pay_count / nullif(order_count, 0) AS pay_rate
+FROM counts"""
 
 APPROX_HOT_PRODUCTS = """
 SELECT click_product_id AS product_id, count(*) AS click_estimate, sum(count(*)) OVER ()::BIGINT AS total_clicks
@@ -33,7 +34,8 @@ PRODUCT_LINKS = f"""
 WITH {SESSION_STEPS}
 SELECT nullif(previous, product_id) AS source, product_id AS target, count(*) AS weight
 FROM (
-    SELECT click_product_id AS product_id, lag(click_product_id) OVER (PARTITION BY session_id ORDER BY step) AS previous
+    SELECT click_product_id AS product_id,
+           lag(click_product_id) OVER (PARTITION BY session_id ORDER BY step) AS previous
     FROM steps WHERE click_product_id > -1
 )
 GROUP BY ALL"""

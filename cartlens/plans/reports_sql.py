@@ -36,7 +36,8 @@ flows AS (
 SELECT {_TASK_ID}, *, numerator / denominator AS rate, {percent("numerator", "denominator")} AS rate_text
 FROM flows WHERE numerator > 0"""
 
-AREA_PRODUCT_TOP3 = f"SELECT area, place, product_name, click_count, remark FROM ({AREA_PRODUCT_REMARK}) WHERE place <= 3"
+AREA_PRODUCT_TOP3 = f"""
+SELECT area, place, product_name, click_count, remark FROM ({AREA_PRODUCT_REMARK}) WHERE place <= 3"""
 
 OFFLINE_REPORT_RUN = f"""
 SELECT 'category_top10' AS report, category_id AS subject, NULL::VARCHAR AS item, click_count AS amount,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.text import id_list
+from cartlens.operators.joins import lookup
 from cartlens.sources.actions import read_actions
 from cartlens.sources.tables import parameter_table, read_table
 
@@ -88,7 +89,9 @@ def _json_object(text: Column) -> Column:
     """
     fields = ", ".join(f"{key} string" for key in (*_PARAMETER_COLUMNS, "digest"))
     digest = F.sha2(text, 256)
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{digest:"'), digest, F.lit('"}]')), f"array<struct<{fields}>>", _JSON_RULES)
+    listed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',{digest:"'), digest, F.lit('"}]')), f"array<struct<{fields}>>", _JSON_RULES
+    )
     return F.when(F.get(listed, 1)["digest"] == digest, F.get(listed, 0))
 
 
@@ -137,7 +140,12 @@ def join_tasks(rows: DataFrame, tasks: DataFrame) -> DataFrame:
     youngest = decade(F.coalesce("start_age", F.lit(0)))
     oldest = decade(F.coalesce("end_age", F.lit(10 * _OLDEST_AGE_BIN)))
     listed = tasks.withColumn("_decade", F.explode(F.sequence(youngest, oldest)))
-    return rows.withColumn("_decade", decade(F.col("age"))).join(listed, "_decade").where(within_task_bounds()).drop("_decade")
+    return (
+        rows.withColumn("_decade", decade(F.col("age")))
+        .join(listed, "_decade")
+        .where(within_task_bounds())
+        .drop("_decade")
+    )
 
 
 def audience_counts(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -149,7 +157,9 @@ def audience_counts(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> D
         "category_ids": F.col("click_category_id").cast("string"),
     }
     people = users.select("user_id", "age", "professional", F.col("gender").alias("user_gender"))
-    matches = join_tasks(actions.join(people, "user_id"), tasks.withColumns({name: id_list(name) for name in lists}))
+    matches = join_tasks(
+        lookup(actions, people, ["user_id"]), tasks.withColumns({name: id_list(name) for name in lists})
+    )
     matches = matches.where(_unless_unset("gender", F.col("user_gender") == F.col("gender")))
     for name, value in lists.items():
         matches = matches.where(_unless_unset(name, F.array_contains(name, value)))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.text import keyword
 from cartlens.operators.ranking import PLACE, most_counted, top_per_group
-from cartlens.sources.actions import each_once, is_order, is_product_click, ordered_sessions, read_actions, with_valid_time
+from cartlens.sources.actions import (
+    each_once,
+    is_order,
+    is_product_click,
+    ordered_sessions,
+    read_actions,
+    with_valid_time,
+)
 
 
 def top_keywords(actions: DataFrame, places: int = 10) -> DataFrame:
@@ -36,15 +43,22 @@ def click_through(actions: DataFrame) -> DataFrame:
         "ordered_searches": orders & F.col("unordered"),
     }
     return (
-        ordered_sessions(actions, keyword("search_keyword").alias("typed"), "click_product_id", is_order().alias("orders"))
-        .with_last_before(owner=F.col("typed"), unclicked=none_since_search(clicks), unordered=none_since_search(orders))
+        ordered_sessions(
+            actions, keyword("search_keyword").alias("typed"), "click_product_id", is_order().alias("orders")
+        )
+        .with_last_before(
+            owner=F.col("typed"), unclicked=none_since_search(clicks), unordered=none_since_search(orders)
+        )
         .rows()
         .withColumns({"keyword": F.coalesce("typed", "owner"), "product_id": F.when(clicks, F.col("click_product_id"))})
         .where(F.col("keyword").isNotNull())
         .groupBy("keyword", "product_id")
         .agg(F.count("*").alias("clicks"), *(F.count_if(counted).alias(name) for name, counted in counts.items()))
         .groupBy("keyword")
-        .agg(*(F.sum(name).alias(name) for name in counts), most_counted("product_id", F.col("clicks")).alias("top_product_id"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            most_counted("product_id", F.col("clicks")).alias("top_product_id"),
+        )
     )
 
 

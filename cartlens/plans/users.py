@@ -59,7 +59,10 @@ def retention_cohorts(actions: DataFrame) -> DataFrame:
         .select("user_id", "day_number")
         .distinct()
         .withColumn("first_day", F.min("day_number").over(Window.partitionBy("user_id")))
-        .groupBy(day_text(F.col("first_day")).alias("cohort_day"), (F.col("day_number") - F.col("first_day")).alias("days_since"))
+        .groupBy(
+            day_text(F.col("first_day")).alias("cohort_day"),
+            (F.col("day_number") - F.col("first_day")).alias("days_since"),
+        )
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_size", F.max("active_users").over(cohort))
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))

@@ -33,5 +33,6 @@ WITH {TIMED_ACTIONS},
 active AS (SELECT DISTINCT area, day, user_id FROM timed LEFT JOIN city_info USING (city_id)),
 days AS (SELECT area, day, count(*) AS day_users FROM active GROUP BY ALL)
 SELECT days.*, count(DISTINCT user_id) AS week_users, day_users / week_users AS stickiness
-FROM days JOIN active ON active.area IS NOT DISTINCT FROM days.area AND days.day::DATE - active.day::DATE BETWEEN 0 AND 6
+FROM days
+JOIN active ON active.area IS NOT DISTINCT FROM days.area AND days.day::DATE - active.day::DATE BETWEEN 0 AND 6
 GROUP BY 1, 2, 3"""

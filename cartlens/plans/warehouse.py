@@ -105,7 +105,9 @@ def merge_category_counts(table: KeyedTable, name: str, delivery: DataFrame) ->
         table.add(name, counts)
 
 
-def warehouse_load(spark: SparkSession, source: str, database: str = "cartlens", location: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, source: str, database: str = "cartlens", location: str | None = None
+) -> DataFrame:
     """Replace the action log and its lookup tables in a catalog database, and account for what they now hold.
 
     Nothing is replaced unless all four inputs have their declared columns. A missing database is created at
@@ -120,14 +122,15 @@ def warehouse_load(spark: SparkSession, source: str, database: str = "cartlens",
 def actions_validate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check the action log against its format and lookup tables, and list the actions that fail.
 
-    One pass writes every row to one of the tables ``<output>/verdict=accepted`` and ``verdict=quarantined``.
+    One pass writes every row to one of the tables ``verdict=accepted`` and ``verdict=quarantined`` in
+    ``<output>/checked_actions``.
     """
-    output = output or new_folder(spark, "validated-actions")
+    path = f"{output or new_folder(spark, 'results')}/checked_actions"
     lookups = (read_table(spark, source, name) for name in ("user_info", "city_info", "product_info"))
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     checked = with_reject_reason(read_actions(spark, source), *lookups).withColumn("verdict", verdict)
-    checked.write.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("verdict").parquet(output)
-    quarantine = spark.read.schema(checked.schema).parquet(output).where("verdict = 'quarantined'")
+    checked.write.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("verdict").parquet(path)
+    quarantine = spark.read.schema(checked.schema).parquet(path).where("verdict = 'quarantined'")
     return quarantine.groupBy("event_id", "reason").agg(F.count("*").alias("copies"))
 
 

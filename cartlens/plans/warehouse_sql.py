@@ -30,7 +30,8 @@ checked AS (
         ) THEN 'bad_list'
         WHEN user_id NOT IN (SELECT user_id FROM user_info) THEN 'unknown_user'
         WHEN city_id NOT IN (SELECT city_id FROM city_info) THEN 'unknown_city'
-        WHEN click_product_id <> -1 AND click_product_id NOT IN (SELECT product_id FROM product_info) THEN 'unknown_product'
+        WHEN click_product_id <> -1 AND click_product_id NOT IN (SELECT product_id FROM product_info)
+            THEN 'unknown_product'
     END AS reason
     FROM user_visit_action
 )

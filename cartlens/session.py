@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth it even when the next step has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream that runs for months must not pile up the checkpoints of finished batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state that outgrows an executor's memory has to live on its disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -42,7 +42,7 @@ class _DeliveryFolders:
         self.path = path
         self._stored_schema = StructType.fromDDL(stored_columns)
         self._folders: dict[int, _Folder] = {}
-        self._deliveries: set[str] = set()
+        self._deliveries: dict[str, _Folder] = {}
         for match in filter(None, map(_COMPLETE_FOLDER.fullmatch, matching_paths(spark, f"{path}/*/_SUCCESS"))):
             self._note(match["delivery"], _Folder(match["path"], int(match["first"]), int(match["last"])))
 
@@ -59,7 +59,7 @@ class _DeliveryFolders:
         return sorted(folder.path for folder in set(self._folders.values()) - set(self._live()))
 
     def _note(self, delivery: str, folder: _Folder) -> None:
-        self._deliveries.add(delivery)
+        self._deliveries[delivery] = folder
         self._folders[folder.last] = folder
 
     def _next_number(self) -> int:
@@ -135,6 +135,13 @@ class KeyedTable(_DeliveryFolders):
             rows = lookup(rows, touched.select(*keys).distinct(), keys, "left_semi")
         return (self._latest(rows) if len(live) > 1 else rows).where("_present").select(*self.columns)
 
+    def set_by(self, delivery: str) -> DataFrame:
+        """The rows that an applied delivery set, read from its own folder alone."""
+        folder = self._deliveries[delivery]
+        return (
+            self._scan([folder]).where(F.col("_present") & (F.col("_delivery_no") == folder.last)).select(*self.columns)
+        )
+
     def upsert(self, delivery: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """In one step, remove the keys of ``remove`` and then set ``rows``, which hold each key once."""
         changes = rows.withColumn("_present", F.lit(True))

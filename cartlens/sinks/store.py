@@ -33,7 +33,9 @@ class DashboardStore(KeyedTable):
 
 def entries(rows: DataFrame, key: Column | str, field: Column, value: Column) -> DataFrame:
     """``rows`` as store entries; a plain string as ``key`` is that constant key."""
-    return rows.select(F.lit(key).alias("store_key"), field.alias("store_field"), value.cast("string").alias("store_value"))
+    return rows.select(
+        F.lit(key).alias("store_key"), field.alias("store_field"), value.cast("string").alias("store_value")
+    )
 
 
 def joined_field(*columns: str) -> Column:

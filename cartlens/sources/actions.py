@@ -42,7 +42,11 @@ def with_valid_time(actions: DataFrame) -> DataFrame:
     """The rows with a real ``action_time``, plus its epoch ``second``, its ``day`` and its ``day_number``."""
     time = F.col("action_time")
     return actions.where(is_valid_time(time)).withColumns(
-        {"second": epoch_seconds(time), "day": F.substring_index(time, " ", 1), "day_number": F.unix_date(time.try_cast("date"))}
+        {
+            "second": epoch_seconds(time),
+            "day": F.substring_index(time, " ", 1),
+            "day_number": F.unix_date(time.try_cast("date")),
+        }
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import day_of
+from cartlens.operators.joins import lookup
 from cartlens.sources.tables import read_table
 
 CLICK_FIELDS = ["ts_ms", "area", "city", "user_id", "ads_id"]
@@ -61,7 +62,7 @@ def rejected_lines(records: DataFrame) -> DataFrame:
 
 def without_listed_users(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Drop the clicks of blacklisted users. The list grows, so Spark decides by size whether to broadcast it."""
-    return clicks.join(blacklist.select("user_id"), "user_id", "left_anti")
+    return lookup(clicks, blacklist, ["user_id"], "left_anti")
 
 
 def read_clicks(spark: SparkSession, source: str) -> DataFrame:

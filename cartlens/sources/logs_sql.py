@@ -40,7 +40,8 @@ def listed_ids(column: str) -> str:
 def percent(part: str, whole: str) -> str:
     """An exact fraction as a percentage with two decimals, halves to even."""
     floor, twice_rest = f"({part}) * 10000 // ({whole})", f"({part}) * 10000 % ({whole}) * 2"
-    points = f"({floor} + CASE WHEN {twice_rest} > {whole} THEN 1 WHEN {twice_rest} = {whole} THEN {floor} % 2 ELSE 0 END)"
+    up = f"CASE WHEN {twice_rest} > {whole} THEN 1 WHEN {twice_rest} = {whole} THEN {floor} % 2 ELSE 0 END"
+    points = f"({floor} + {up})"
     return f"printf('%d.%02d%%', {points}::BIGINT // 100, {points}::BIGINT % 100)"
 
 

@@ -44,7 +44,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)).limit(0)
+    return (
+        spark.range(1)
+        .selectExpr(*(f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema))
+        .limit(0)
+    )
 
 
 def parameter_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -27,7 +27,9 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = DailyTable(spark, f"{folder}/archive", StructType.fromDDL(f"{CLICK_COLUMNS}, day string, log_line string"))
+        self.table = DailyTable(
+            spark, f"{folder}/archive", StructType.fromDDL(f"{CLICK_COLUMNS}, day string, log_line string")
+        )
 
     def update(self, batch: ClickBatch) -> None:
         firsts = batch.records.groupBy("log_line").agg(F.min(F.struct("received_at", "record_id")).alias("first"))
@@ -67,7 +69,9 @@ class ClickSessions:
     spares a robot's endless session an ever growing set of ads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_ms: int = 30 * MINUTE_MS, skew_ms: int = 10 * MINUTE_MS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_ms: int = 30 * MINUTE_MS, skew_ms: int = 10 * MINUTE_MS
+    ) -> None:
         self.gap_ms, self.skew_ms = gap_ms, skew_ms
         columns = "user_id string, start_ms bigint, end_ms bigint, click_count bigint"
         self.closed = RowTable(spark, f"{folder}/closed_sessions", f"{columns}, ad_count bigint")
@@ -84,9 +88,15 @@ class ClickSessions:
         per_ad = (
             with_run_numbers(spans, ["user_id"], "start_ms", "end_ms", self.gap_ms)
             .groupBy("user_id", RUN_NO, "ads_id")
-            .agg(F.min("start_ms").alias("first"), F.max("end_ms").alias("last"), F.sum("click_count").alias("click_count"))
+            .agg(
+                F.min("start_ms").alias("first"),
+                F.max("end_ms").alias("last"),
+                F.sum("click_count").alias("click_count"),
+            )
+        )
+        merged = checkpoint(
+            with_group_totals(per_ad, ["user_id", RUN_NO], start_ms=F.min("first"), end_ms=F.max("last"))
         )
-        merged = checkpoint(with_group_totals(per_ad, ["user_id", RUN_NO], start_ms=F.min("first"), end_ms=F.max("last")))
         is_final = F.col("end_ms") + self.gap_ms + self.skew_ms < batch.latest_arrival_ms
         self.closed.append(batch.name, self._sessions(merged.where(is_final)))
         self.open.replace(batch.name, merged.where(~is_final))

@@ -22,5 +22,6 @@ paused AS (
 numbered AS (
     SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY user_id ORDER BY ts_ms) AS session_no FROM paused
 )
-SELECT user_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS click_count, count(DISTINCT ads_id) AS ad_count
+SELECT user_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS click_count,
+       count(DISTINCT ads_id) AS ad_count
 FROM numbered GROUP BY user_id, session_no"""

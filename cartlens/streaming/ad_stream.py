@@ -58,9 +58,16 @@ class StoreChanges(NamedTuple):
     stale: DataFrame | None = None
 
 
+class Screening(NamedTuple):
+    """A batch's clicks with a column ``blocked``, and what screening them changes in the store."""
+
+    clicks: DataFrame
+    changes: StoreChanges | None = None
+
+
 class Gate(Protocol):
-    def screen(self, batch: ClickBatch) -> DataFrame:
-        """The batch's clicks with a column ``blocked``."""
+    def screen(self, batch: ClickBatch) -> Screening:
+        """Decide which of the batch's clicks pass."""
 
 
 class View(Protocol):
@@ -95,9 +102,9 @@ class AdStream(StreamJob):
             if latest_ms is None:
                 return
             batch = ClickBatch(delivery, records, clicks, sorted(days), latest_ms, has_colon_users, self.store)
-            screened = self.gate.screen(batch) if self.gate else clicks.withColumn("blocked", F.lit(False))
-            updates = (partial(view.update, replace(batch, clicks=screened)) for view in self.views)
-            self._publish(delivery, [changes for changes in side_by_side(self.spark, *updates) if changes])
+            screened = self.gate.screen(batch) if self.gate else Screening(clicks.withColumn("blocked", F.lit(False)))
+            updates = (partial(view.update, replace(batch, clicks=screened.clicks)) for view in self.views)
+            self._publish(delivery, list(filter(None, [screened.changes, *side_by_side(self.spark, *updates)])))
 
     def _publish(self, delivery: str, changes: Sequence[StoreChanges]) -> None:
         """The store is written last, so a repeated batch either finds it unchanged or has nothing left to do."""

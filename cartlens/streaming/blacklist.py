@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.plans.ad_totals import count_clicks
-from cartlens.plans.blacklist import CLICK_LIMIT, COUNTER_GRAIN, find_blocks, settle_blocks, with_blocked_flag
+from cartlens.operators.joins import lookup
+from cartlens.plans.blacklist import (
+    BLOCK_INTERVAL_MS,
+    CLICK_LIMIT,
+    COUNTER_GRAIN,
+    find_blocks,
+    settle_blocks,
+    tally_clicks,
+    with_blocked_flag,
+)
 from cartlens.sinks.incremental import KeyedTable, RowTable
 from cartlens.sinks.store import BLACKLIST_KEY, USER_COUNTERS_KEY, DashboardStore, entries, joined_field
-from cartlens.sources.ad_log import CLICK_COLUMNS
+from cartlens.sources.ad_log import CLICK_COLUMNS, without_listed_users
 from cartlens.sources.tables import read_table
-from cartlens.streaming.ad_stream import AdStream, ClickBatch, StoreChanges, View
-from cartlens.workspace import new_folder
+from cartlens.streaming.ad_stream import AdStream, ClickBatch, Screening, StoreChanges, View
+from cartlens.workspace import checkpoint, new_folder
 
 
 class ClickLimit:
-    """The gate that applies the rule of ``cartlens.plans.blacklist``, and the view that keeps its counters.
+    """The gate that applies the rule of ``cartlens.plans.blacklist`` and keeps its counters.
 
     ``blocks`` says from when each user is listed. The store holds the counters and a copy of the list.
     """
@@ -35,32 +43,33 @@ class ClickLimit:
             counted = entries(counters, USER_COUNTERS_KEY, F.col("counter_field"), F.col("click_count"))
             store.upsert("initial", counted.unionByName(_blacklist_entries(blacklist)))
 
-    def screen(self, batch: ClickBatch) -> DataFrame:
+    def screen(self, batch: ClickBatch) -> Screening:
+        # User "a:b" on ad "c" and user "a" on ad "b:c" share a counter; without colons nobody can.
+        find, step_ms = (settle_blocks, 1) if batch.has_colon_users else (find_blocks, BLOCK_INTERVAL_MS)
+        tally = checkpoint(_tally_with_stored_counters(batch, step_ms))
         if not self.blocks.has(batch.name):
-            unlisted = batch.clicks.join(self.blocks.read(), "user_id", "left_anti").withColumn("counter", _counter())
-            # User "a:b" on ad "c" and user "a" on ad "b:c" share a counter; without colons nobody can.
-            find = settle_blocks if batch.has_colon_users else find_blocks
-            found = find(unlisted, self.limit, _stored_counters(batch))
-            self.blocks.append(batch.name, found.withColumn("listed_by", F.lit(batch.name)))
-        return with_blocked_flag(batch.clicks, self.blocks.read())
-
-    def update(self, batch: ClickBatch) -> StoreChanges:
-        earlier = _stored_counters(batch).withColumnRenamed("click_count", "earlier")
-        counters = count_clicks(batch.passed(), _counter().alias("counter")).join(earlier, "counter", "left")
-        counted = entries(counters, USER_COUNTERS_KEY, F.col("counter"), F.expr("click_count + coalesce(earlier, 0)"))
-        newly_listed = self.blocks.read().where(F.col("listed_by") == batch.name)
-        return StoreChanges(counted.unionByName(_blacklist_entries(newly_listed)))
-
-
-def _counter() -> Column:
-    return joined_field(*COUNTER_GRAIN)
+            unlisted = without_listed_users(tally, self.blocks.read())
+            self.blocks.append(batch.name, find(unlisted, self.limit).withColumn("listed_by", F.lit(batch.name)))
+        blocks = self.blocks.read()
+        counters = (
+            with_blocked_flag(tally, blocks)
+            .where("NOT blocked")
+            .groupBy("counter")
+            .agg((F.max("earlier") + F.sum("click_count")).alias("total"))
+        )
+        counted = entries(counters, USER_COUNTERS_KEY, F.col("counter"), F.col("total"))
+        listed = _blacklist_entries(blocks.where(F.col("listed_by") == batch.name))
+        return Screening(with_blocked_flag(batch.clicks, blocks), StoreChanges(counted.unionByName(listed)))
 
 
-def _stored_counters(batch: ClickBatch) -> DataFrame:
-    stored = batch.store.under(USER_COUNTERS_KEY, touched=batch.clicks.select(_counter().alias("store_field")))
-    return stored.where(batch.on_its_days("store_field")).selectExpr(
-        "store_field AS counter", "try_cast(store_value AS bigint) AS click_count"
+def _tally_with_stored_counters(batch: ClickBatch, step_ms: int) -> DataFrame:
+    counter = joined_field(*COUNTER_GRAIN)
+    stored = (
+        batch.store.under(USER_COUNTERS_KEY, touched=batch.clicks.select(counter.alias("store_field")))
+        .where(batch.on_its_days("store_field"))
+        .selectExpr("store_field AS counter", "try_cast(store_value AS bigint) AS earlier")
     )
+    return lookup(tally_clicks(batch.clicks, counter, step_ms), stored, ["counter"], "left").fillna(0, "earlier")
 
 
 def _blacklist_entries(users: DataFrame) -> DataFrame:
@@ -73,8 +82,9 @@ class OutsideBlacklist:
     def __init__(self, read_blacklist: Callable[[], DataFrame]) -> None:
         self.read_blacklist = read_blacklist
 
-    def screen(self, batch: ClickBatch) -> DataFrame:
-        return with_blocked_flag(batch.clicks, self.read_blacklist().selectExpr("user_id", "bigint(NULL) AS listed_from_ms"))
+    def screen(self, batch: ClickBatch) -> Screening:
+        blocks = self.read_blacklist().selectExpr("user_id", "bigint(NULL) AS listed_from_ms")
+        return Screening(with_blocked_flag(batch.clicks, blocks))
 
 
 class PassedClicks:
@@ -116,9 +126,11 @@ def screening_stream(spark: SparkSession, folder: str, blacklist_path: str) -> t
 def limited_stream(spark: SparkSession, folder: str, limit: int, start_from: str | None, *views: View) -> AdStream:
     """An ad stream behind a ``ClickLimit``, which may ``start_from`` a source's blacklist and counters."""
     gate = ClickLimit(spark, folder, limit)
-    stream = AdStream(spark, folder, [gate, *views], gate)
+    stream = AdStream(spark, folder, views, gate)
     if start_from is not None:
-        gate.start_from(stream.store, *(read_table(spark, start_from, name) for name in ("ads_blacklist", "ads_user_counters")))
+        gate.start_from(
+            stream.store, *(read_table(spark, start_from, name) for name in ("ads_blacklist", "ads_user_counters"))
+        )
     return stream
 
 

@@ -40,16 +40,23 @@ class CategoryLeaderboard(StreamJob):
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         relevant = actions.where(is_category_click() | F.coalesce("order_category_ids", "pay_category_ids").isNotNull())
-        # A stream drops repeats only after the shuffle. The salted first pass spreads a flood of copies over many tasks.
+        # A stream drops repeats only after the shuffle. The salted first pass spreads out a flood of copies.
         salted = relevant.select(*self.INPUT, F.spark_partition_id().alias("salt"))
-        return count_categories(salted.dropDuplicates(["event_id", "salt"]).dropDuplicates(["event_id"]), ["action_date"])
+        return count_categories(
+            salted.dropDuplicates(["event_id", "salt"]).dropDuplicates(["event_id"]), ["action_date"]
+        )
 
     def process(self, changed: DataFrame, delivery: str) -> None:
         # Evaluated in full even for a repeated batch: that is what commits the state store.
         with cached(changed):
             changed.count()
             leaders = self.table.read(touched=changed.select("action_date"))
-            latest = leaders.drop(PLACE).unionByName(changed).groupBy(*self.table.keys).agg(*(F.max(c).alias(c) for c in COUNTS))
+            latest = (
+                leaders.drop(PLACE)
+                .unionByName(changed)
+                .groupBy(*self.table.keys)
+                .agg(*(F.max(c).alias(c) for c in COUNTS))
+            )
             self.table.upsert(delivery, hottest_categories(latest, ["action_date"], self.places), remove=leaders)
 
 
@@ -65,15 +72,21 @@ class PathConversion(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, path: Sequence[int] = PURCHASE_PATH) -> None:
         super().__init__(spark, folder)
         self.path = path
-        self.steps = RowTable(spark, f"{folder}/steps", "session_id string, second bigint, event_id bigint, page_id bigint")
-        self.rates = RowTable(spark, f"{folder}/rates", "flow string, numerator bigint, denominator bigint, rate double")
+        self.steps = RowTable(
+            spark, f"{folder}/steps", "session_id string, second bigint, event_id bigint, page_id bigint"
+        )
+        self.rates = RowTable(
+            spark, f"{folder}/rates", "flow string, numerator bigint, denominator bigint, rate double"
+        )
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         return in_sessions(actions.where(is_on_path(self.path))).select("session_id", "second", "event_id", "page_id")
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         arrived = checkpoint(batch.distinct())
-        known = checkpoint(lookup(self.steps.read(), arrived.select("session_id").distinct(), ["session_id"], "left_semi"))
+        known = checkpoint(
+            lookup(self.steps.read(), arrived.select("session_id").distinct(), ["session_id"], "left_semi")
+        )
         new = arrived.join(known, "event_id", "left_anti")
         flows = path_flows(self.spark, self.path)
         every_flow = flows.select(page_path("page_id", "to_page").alias("flow"))

@@ -27,17 +27,12 @@ class CityTotals:
 
     def update(self, batch: ClickBatch) -> StoreChanges:
         self.table.add(batch.name, count_clicks(batch.passed(), *CITY_GRAIN), batch.on_its_days("day"))
-        # Names may hold colons, so several totals can make up one field.
         field = joined_field(*CITY_GRAIN).alias("field")
-        touched = (
-            self.table.read()
-            .where(batch.on_its_days("day"))
-            .select(field, "click_count")
-            .join(batch.passed().select(field).distinct(), "field", "left_semi")
-            .groupBy("field")
-            .agg(F.sum("click_count").alias("total"))
-        )
-        return StoreChanges(entries(touched, CITY_TOTALS_KEY, F.col("field"), F.col("total")))
+        is_ambiguous = F.concat(*CITY_GRAIN).contains(":")
+        plain = self.table.set_by(batch.name).where(~is_ambiguous).select(field, "click_count")
+        # Where names hold colons, several totals can make up one field.
+        shared = self.table.read().where(batch.on_its_days("day") & is_ambiguous).groupBy(field).sum("click_count")
+        return StoreChanges(entries(plain.union(shared), CITY_TOTALS_KEY, F.col("field"), F.col("click_count")))
 
 
 class TopAds:
@@ -49,7 +44,8 @@ class TopAds:
 
     def update(self, batch: ClickBatch) -> StoreChanges:
         self.table.add(batch.name, count_clicks(batch.passed(), *AREA_GRAIN), batch.on_its_days("day"))
-        totals = self.table.read(touched=batch.passed().select("day", "area")).where(batch.on_its_days("day"))
+        touched = self.table.set_by(batch.name).select("day", "area")
+        totals = self.table.read(touched).where(batch.on_its_days("day"))
         key = F.concat(F.lit(TOP_ADS_KEY_PREFIX), "day")
         return StoreChanges(entries(top_ads_json(totals), key, F.col("area"), F.col("top_json")))
 
@@ -73,7 +69,9 @@ class LastHour:
             "ads_id",
             hour_minute_of(F.col("ts_ms")).alias("hour_minute"),
         )
-        self.panes.replace(batch.name, self.panes.read().unionByName(arrived).where(F.col("pane_end_ms") > refresh_ms - HOUR_MS))
+        self.panes.replace(
+            batch.name, self.panes.read().unionByName(arrived).where(F.col("pane_end_ms") > refresh_ms - HOUR_MS)
+        )
         minutes = self.panes.read().groupBy("ads_id", "hour_minute").agg(F.sum("click_count").alias("click_count"))
         current = entries(minutes_json(minutes), LAST_HOUR_KEY, F.col("ads_id"), F.col("minutes_json"))
         return StoreChanges(current, stale=batch.store.under(LAST_HOUR_KEY))
@@ -95,7 +93,9 @@ def realtime_ads_run(spark: SparkSession, source: str, limit: int = CLICK_LIMIT)
 def _replayed(spark: SparkSession, source: str, view: type[View]) -> AdStream:
     """One view after the stored log, without the clicks of the users on the stored blacklist."""
     folder = new_folder(spark, "dashboard")
-    job = AdStream(spark, folder, [view(spark, folder)], OutsideBlacklist(partial(read_table, spark, source, "ads_blacklist")))
+    job = AdStream(
+        spark, folder, [view(spark, folder)], OutsideBlacklist(partial(read_table, spark, source, "ads_blacklist"))
+    )
     job.replay(source)
     return job
 
@@ -109,9 +109,18 @@ def stream_day_area_city_ads(spark: SparkSession, source: str) -> DataFrame:
 def stream_day_area_ads_top3(spark: SparkSession, source: str) -> DataFrame:
     """Each day's three most clicked ads per area, as the JSON that the dashboard reads from the store."""
     day = F.substr("store_key", F.lit(len(TOP_ADS_KEY_PREFIX) + 1))
-    return _replayed(spark, source, TopAds).store.read().select(day, "store_field", "store_value").toDF("day", "area", "top_json")
+    return (
+        _replayed(spark, source, TopAds)
+        .store.read()
+        .select(day, "store_field", "store_value")
+        .toDF("day", "area", "top_json")
+    )
 
 
 def stream_last_hour_ads_click(spark: SparkSession, source: str) -> DataFrame:
     """Each ad's clicks per minute over the last hour of arrivals, as the JSON of the final refresh."""
-    return _replayed(spark, source, LastHour).store.read().selectExpr("store_field AS ads_id", "store_value AS minutes_json")
+    return (
+        _replayed(spark, source, LastHour)
+        .store.read()
+        .selectExpr("store_field AS ads_id", "store_value AS minutes_json")
+    )

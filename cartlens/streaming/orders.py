@@ -53,7 +53,9 @@ class AdConversions(StreamJob):
         events = checkpoint(lookup(nearby, arrived.select("user_id").distinct(), ["user_id"], "left_semi"))
         clicks, orders = events.where("ads_id IS NOT NULL"), events.where("ads_id IS NULL").drop("ads_id")
         matched = asof_join(clicks, orders, ["user_id"], self.within_ms, forward=True).where(F.col(MATCH).isNotNull())
-        conversions = matched.selectExpr("*", "id AS record_id", "match.id AS order_event_id", "match.time - time AS delay_ms")
+        conversions = matched.selectExpr(
+            "*", "id AS record_id", "match.id AS order_event_id", "match.time - time AS delay_ms"
+        )
         self.table.upsert(delivery, conversions)
 
 
@@ -71,7 +73,9 @@ class UnpaidOrders(StreamJob):
         self.within_seconds = within_seconds
         columns = "time bigint, user_id bigint, id bigint, products string"
         self.payments = RowTable(spark, f"{folder}/payments", columns)
-        self.unpaid = KeyedTable(spark, f"{folder}/unpaid", f"{columns}, is_overdue boolean", keys=["time", "user_id", "id"])
+        self.unpaid = KeyedTable(
+            spark, f"{folder}/unpaid", f"{columns}, is_overdue boolean", keys=["time", "user_id", "id"]
+        )
         self.clock = RowTable(spark, f"{folder}/clock", "time bigint")
 
     def alerts(self) -> DataFrame:
@@ -89,24 +93,26 @@ class UnpaidOrders(StreamJob):
         with cached(batch):
             orders, payments = listing("order_product_ids"), listing("pay_product_ids")
             times = self.clock.read().selectExpr("time", "time AS before").unionByName(batch, allowMissingColumns=True)
-            (before, now), _ = side_by_side(
-                self.spark, times.agg(F.max("before"), F.max("time")).first, partial(self.payments.append, delivery, payments.distinct())
-            )
+            first, before, now = times.agg(F.min("time"), F.max("before"), F.max("time")).first()
             if now is None:
                 return
+            self.payments.append(delivery, payments.distinct())
+            in_reach = F.col("time") >= first - self.within_seconds
             if before is not None:
                 waiting = self.unpaid.read().where(F.col("time") >= before - self.within_seconds)
-                of_payers = self.unpaid.read(touched=payments.select("user_id"))
+                of_payers = self.unpaid.read(touched=payments.select("user_id")).where(in_reach)
                 orders = orders.unionByName(waiting.unionByName(of_payers).drop("is_overdue"))
-            self._review(checkpoint(orders), now, delivery)
+            self._review(checkpoint(orders), self.payments.read().where(in_reach), now, delivery)
         self.clock.replace(delivery, parameter_table(self.spark, [(now,)], "time bigint"))
 
-    def _review(self, orders: DataFrame, now: int, delivery: str) -> None:
+    def _review(self, orders: DataFrame, payments: DataFrame, now: int, delivery: str) -> None:
         keys = ["user_id", "products"]
-        recent = self.payments.read().where(F.col("time") >= orders.agg(F.min("time")).scalar())
-        payments = checkpoint(lookup(recent, orders.select(*keys).distinct(), keys, "left_semi"))
-        unpaid = asof_join(orders, payments, keys, self.within_seconds, forward=True, skip_same_id=True).where(F.col(MATCH).isNull())
-        self.unpaid.upsert(delivery, unpaid.withColumn("is_overdue", F.col("time") < now - self.within_seconds), remove=orders)
+        fitting = checkpoint(lookup(payments, orders.select(*keys).distinct(), keys, "left_semi"))
+        matched = asof_join(orders, fitting, keys, self.within_seconds, forward=True, skip_same_id=True)
+        unpaid = (
+            matched.where(F.col(MATCH).isNull()).withColumn("is_overdue", F.col("time") < now - self.within_seconds)
+        )
+        self.unpaid.upsert(delivery, unpaid, remove=orders)
 
 
 def stream_ad_conversions(spark: SparkSession, source: str) -> DataFrame:

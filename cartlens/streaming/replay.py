@@ -40,7 +40,9 @@ class Replay:
     @contextmanager
     def running(self, job: StreamJob) -> Iterator[Callable[[], None]]:
         """Run ``job``, and give a function that releases each log's next delivery and waits until it is processed."""
-        streams = (read_folder_stream(self.spark, f"{folder}/inbox", log[0].schema) for folder, log in self._logs.items())
+        streams = (
+            read_folder_stream(self.spark, f"{folder}/inbox", log[0].schema) for folder, log in self._logs.items()
+        )
         query = job.start(*streams)
 
         def deliver() -> None:

@@ -24,20 +24,39 @@ BAD_TIMES = [
 ]
 FAR_TIMES = ["1969-12-31 23:59:59", "2019-03-10 02:30:00", "1582-10-10 12:00:00"]
 ODD_LISTS = ["", ",", "1,", ",2,,2", "07,7", " 1", "x,１", "-1", "99999999999999999999", "1,2,3,4,5,6,7,8,9,10,11,12"]
-KEYWORDS = ["pen", " Pen ", "PEN", "ink", "in k", "", "  ", "\tpen", "É", "e\u0301", "墨", 'a"b', "🛒", "\uffee", "z", "y"]
-BAD_LINES = [None, "", "1,a,b,c", ",,,,", "x,a,b,c,d", "1,a,,c,d", "1,a,b,c,", "-1,a,b,c,d", "12345678901234,a,b,c,d", "１,a,b,c,d"]
+KEYWORDS = [
+    "pen", " Pen ", "PEN", "ink", "in k", "", "  ", "\tpen", "É", "e\u0301", "墨", 'a"b', "🛒", "\uffee", "z", "y"
+]
+BAD_LINES = [
+    None,
+    "",
+    "1,a,b,c",
+    ",,,,",
+    "x,a,b,c,d",
+    "1,a,,c,d",
+    "1,a,b,c,",
+    "-1,a,b,c,d",
+    "12345678901234,a,b,c,d",
+    "１,a,b,c,d",
+]
 PLACES = [("north", "c1"), ("north", "c2"), ("南", "null"), ("a:b", "c"), ("a", "b:c"), (" north", "c\n1")]
 ADS = ["1", "2", "10", "9", 'q"\\', "广告", "01"]
 
 
 def _actions(rng):
     def ids():
-        return rng.choice(ODD_LISTS) if rng.random() < 0.3 else ",".join(map(str, sorted(rng.sample(range(1, 5), rng.randint(1, 3)))))
+        return (
+            rng.choice(ODD_LISTS)
+            if rng.random() < 0.3
+            else ",".join(map(str, sorted(rng.sample(range(1, 5), rng.randint(1, 3)))))
+        )
 
     rows, starts = [], {}
     for event_id in rng.sample(range(-50, 5_000), 1_200):
         session = "hot" if rng.random() < 0.33 else rng.choice([None, "", "S1", *(f"s{n}" for n in range(90))])
-        start = starts.setdefault(session, rng.choice(["2019-07-16 23:00", "2019-07-24 23:00", "2019-07-25 23:30", "2019-07-27 23:30"]))
+        start = starts.setdefault(
+            session, rng.choice(["2019-07-16 23:00", "2019-07-24 23:00", "2019-07-25 23:30", "2019-07-27 23:30"])
+        )
         seconds = rng.choice([0, 1, 1_800, 1_801, 3_600, 3_601, 5_402, 86_400, 86_401, rng.randrange(4_000)])
         time = str(EPOCH + timedelta(milliseconds=ms(start), seconds=seconds))
         row = action(
@@ -61,7 +80,11 @@ def _actions(rng):
     rows += [action(9_001, session_id=None, page_id=2, order_product_ids="5", pay_product_ids="5")] * 20
     # Products whose audiences overlap by exactly 30 percent, by a little less, and by more.
     audiences = {20: range(13), 21: range(7, 20), 22: range(8, 21), 23: range(9)}
-    rows += [action(100 * product + n + 9_000, session_id=f"s{n}", click_product_id=product) for product in audiences for n in audiences[product]]
+    rows += [
+        action(100 * product + n + 9_000, session_id=f"s{n}", click_product_id=product)
+        for product in audiences
+        for n in audiences[product]
+    ]
     rng.shuffle(rows)
     return rows
 
@@ -71,13 +94,19 @@ def _ad_log(rng):
     for start in map(ms, ["2019-07-24 23:00", "2019-07-25 23:00", "2019-07-26 23:00"]):
         for _ in range(500):
             received = start + rng.randrange(12) * 600_000 + rng.choice([0, 0, 1_999, 2_000, 6_000, 59_999, 60_000])
-            own = received - rng.choice([0] * 12 + [-1, 60_001, 600_000, -600_000, 600_001, 660_000, 86_400_000, received])
+            own = received - rng.choice(
+                [0] * 12 + [-1, 60_001, 600_000, -600_000, 600_001, 660_000, 86_400_000, received]
+            )
             hot = rng.random() < 0.5
             user = "1" if hot else rng.choice(["2", "3", "4", "5", "6", "-1", "07", " 2", "v1", "listed"])
-            line = ",".join([str(own), *rng.choice(PLACES), user, "1" if hot else rng.choice(ADS)]) + rng.choice(["", "", ",", ",x,y"])
+            line = ",".join(
+                [str(own), *rng.choice(PLACES), user, "1" if hot else rng.choice(ADS)]
+            ) + rng.choice(["", "", ",", ",x,y"])
             lines.append((received + rng.choice([0, 0.999]), rng.choice(BAD_LINES) if rng.random() < 0.06 else line))
     # A chain of accounts in lockstep, three twins at its end, and a crowd that meets only twice.
-    groups = [[f"ring{n}", f"ring{n + 1}"] for n in range(12)] + [["ring12", "twin1", "twin2", "twin3"], ["pair1", "pair2"]]
+    groups = (
+        [[f"ring{n}", f"ring{n + 1}"] for n in range(12)] + [["ring12", "twin1", "twin2", "twin3"], ["pair1", "pair2"]]
+    )
     for number, group in enumerate(groups * 3 + [[f"crowd{n}" for n in range(20)]] * 2):
         time = ms("2019-07-26 12:00") + number * 1_000
         lines += [(time + 900, f"{time + rng.randrange(1_000)},north,c1,{user},2") for user in group]
@@ -96,7 +125,10 @@ def write_awkward_source(folder):
             (user_id, "login", None, age, rng.choice(["cook", "Cook", "", None]), rng.choice(["F", "M", " F", None]))
             for user_id, age in enumerate(ages, 1)
         ],
-        product_info=[(n, name, None) for n, name in enumerate(["none", "pen", "pen", "Pen", "pen ", None, "墨" * 3_000, "", None], -1)],
+        product_info=[
+            (n, name, None)
+            for n, name in enumerate(["none", "pen", "pen", "Pen", "pen ", None, "墨" * 3_000, "", None], -1)
+        ],
         city_info=[
             (1, "c1", "north"),
             (2, "c2", "north"),
@@ -113,7 +145,10 @@ def write_awkward_source(folder):
             ("loop", '{"startAge": 20, "endAge": "50", "targetPageFlow": "2,2,,3,2,2,-3"}'),
             ("old", '{"startAge": 120, "endAge": 2147483647, "targetPageFlow": "1,02,2, 3,x,2,1"}'),
             ("reversed", '{"startAge": 50, "endAge": 20, "targetPageFlow": "1,2"}'),
-            ("dated", '{"startDate": "2019-07-25", "endDate": "2019-07-26", "targetPageFlow": "99,1", "city": "1,,02,3"}'),
+            (
+                "dated",
+                '{"startDate": "2019-07-25", "endDate": "2019-07-26", "targetPageFlow": "99,1", "city": "1,,02,3"}',
+            ),
             ("narrow", '{"keywords": "pen,墨", "professionals": "cook,Cook", "targetPageFlow": "1"}'),
             ("women", '{"gender": "F", "categoryIds": "-1,3"}'),
             ("nobody", '{"city": ","}'),

@@ -31,7 +31,9 @@ def ms(text):
 
 def action(event_id, time="2019-07-18 10:00:00", **values):
     """A row of the action log, with defaults for whatever isn't given."""
-    defaults = {"user_id": 1, "session_id": "s", "page_id": 1, "click_category_id": -1, "click_product_id": -1, "city_id": 1}
+    defaults = {
+        "user_id": 1, "session_id": "s", "page_id": 1, "click_category_id": -1, "click_product_id": -1, "city_id": 1
+    }
     return {**defaults, "event_id": event_id, "action_time": time, "action_date": time and time[:10], **values}
 
 
@@ -49,7 +51,10 @@ def frame(spark, rows, columns):
     """Rows (tuples or dicts) as a DataFrame; ``columns`` is DDL or the name of an input table."""
     schema = SCHEMAS.get(columns) or StructType.fromDDL(columns)
     table = _arrow(rows, schema)
-    zoned = (column.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table.schema)
+    zoned = (
+        column.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        for column in table.schema
+    )
     return spark.createDataFrame(table.cast(pa.schema(zoned)), schema)
 
 
@@ -72,7 +77,9 @@ def run_sql(source, sql):
 def rows_of(result):
     """A DataFrame, an Arrow table or any rows as tuples in a fixed order."""
     result = result.toArrow() if hasattr(result, "toArrow") else result
-    rows = zip(*(column.to_pylist() for column in result.columns)) if isinstance(result, pa.Table) else map(tuple, result)
+    rows = (
+        zip(*(column.to_pylist() for column in result.columns)) if isinstance(result, pa.Table) else map(tuple, result)
+    )
     return sorted(rows, key=lambda row: [(v is not None, round(v, 7) if isinstance(v, float) else v) for v in row])
 
 

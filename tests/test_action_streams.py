@@ -23,7 +23,9 @@ def test_a_category_falls_off_the_leaderboard_and_comes_back(spark, tmp_path):
         return CategoryLeaderboard(spark, str(tmp_path), places=1)
 
     other_day = action(99, pay_category_ids="5,5")
-    replay = Replay(spark, _log(spark, [*clicks(7, 1), other_day], clicks(8, 2, 3) + clicks(7, 1, 1), clicks(7, 4, 5, 1)))
+    replay = Replay(
+        spark, _log(spark, [*clicks(7, 1), other_day], clicks(8, 2, 3) + clicks(7, 1, 1), clicks(7, 4, 5, 1))
+    )
     with replay.running(restarted()) as deliver:
         deliver()
     stop_before_progress_is_saved(replay, restarted())
@@ -54,7 +56,12 @@ def test_conversions_are_found_and_corrected_whichever_stream_runs_ahead(spark,
         return _at(event_id, clock, user_id=user, order_product_ids="")
 
     clicks = [click(1, "10:00:00", "1"), click(2, "20:00:00", "2"), click(3, "20:00:00", "02")]
-    orders = _log(spark, [order(11, "11:00:00", 1), order(12, "20:00:00", 2)], [], [order(13, "10:30:00", 1), order(14, "09:59:59", 1)])
+    orders = _log(
+        spark,
+        [order(11, "11:00:00", 1), order(12, "20:00:00", 2)],
+        [],
+        [order(13, "10:30:00", 1), order(14, "09:59:59", 1)],
+    )
     job = AdConversions(spark, str(tmp_path))
     with Replay(spark, clicks, orders).running(job) as deliver:
         deliver()
@@ -68,7 +75,9 @@ def test_an_alert_is_raised_when_due_and_withdrawn_by_a_late_payment(spark, tmp_
     def restarted():
         return UnpaidOrders(spark, str(tmp_path))
 
-    order, pays_itself = _at(1, "10:00:00", order_product_ids="1,2"), _at(2, "10:00:00", order_product_ids="7", pay_product_ids="7")
+    order, pays_itself = (
+        _at(1, "10:00:00", order_product_ids="1,2"), _at(2, "10:00:00", order_product_ids="7", pay_product_ids="7")
+    )
     log = _log(
         spark,
         [order, pays_itself, _at(3, "10:30:00", pay_product_ids="2,1")],

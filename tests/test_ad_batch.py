@@ -71,7 +71,17 @@ def test_the_rebuilt_hour_runs_across_midnight_and_drops_idle_ads(spark, tmp_pat
 
 
 def test_any_flaw_drops_a_whole_store_entry(spark):
-    flawed = ["[]", "{}", '{"a":1}', '[{"a":1}] x', '[{"a":1},]', '[{"a":1,"b":2}]', '[{"a":1},{}]', '[{"a":1},null]', "[{a:1}]"]
+    flawed = [
+        "[]",
+        "{}",
+        '{"a":1}',
+        '[{"a":1}] x',
+        '[{"a":1},]',
+        '[{"a":1,"b":2}]',
+        '[{"a":1},{}]',
+        '[{"a":1},null]',
+        "[{a:1}]",
+    ]
     flawed += [f'[{{"a":1}},{{"b":{count}}}]' for count in ('"1"', "-1", "1.0", "1e2", "01", "null", "1" * 19)]
     stored = [("last:hour:clcik", str(number), value) for number, value in enumerate(flawed)] + [
         ("day:area:city:ads", "d:a:c:1", "1\n"),
@@ -94,11 +104,15 @@ def test_any_flaw_drops_a_whole_store_entry(spark):
 
 def test_a_very_long_list_is_decoded_whole(spark):
     value = "[" + ",".join(f'{{"{number}":1}}' for number in range(20_000)) + "]"
-    assert ad_store.decode_entries(frame(spark, [("last:hour:clcik", "1", value)], "ads_result_store")).count() == 20_000
+    assert (
+        ad_store.decode_entries(frame(spark, [("last:hour:clcik", "1", value)], "ads_result_store")).count() == 20_000
+    )
 
 
 def test_a_huge_botnet_is_one_ring_without_listing_its_pairs(spark):
     clicks = spark.range(150_000).selectExpr(
         "concat('bot', id div 3) AS user_id", "id % 3 * 1000 AS ts_ms", "'1' AS ads_id", "'a' AS area", "'b' AS city"
     )
-    assert_rows(lockstep_rings(clicks).groupBy("ring_id", "ring_size", "link_count").count(), [("bot0", 50_000, 49_999, 50_000)])
+    assert_rows(
+        lockstep_rings(clicks).groupBy("ring_id", "ring_size", "link_count").count(), [("bot0", 50_000, 49_999, 50_000)]
+    )

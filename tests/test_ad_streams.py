@@ -60,11 +60,17 @@ def _simulated_store(lines, blacklist, counters, limit):
 def test_the_live_job_equals_a_simulation_although_cut_inside_intervals_and_crashed(spark, tmp_path):
     rng, midnight = random.Random(1), ms("2019-07-25")
     # Users "a:b" and "a" share one counter, and two places share one field.
-    clickers = [("a:b", "c"), ("a", "b:c"), ("a", "1"), ("listed", "1"), *((f"u{n}", ad) for n in range(6) for ad in ("1", "2", "10"))]
-    lines = [
-        (received, f"{received - rng.choice([0, 0, 20_000])},{rng.choice(['n,c1', 'n:x,y', 'n,x:y'])},{','.join(rng.choice(clickers))}")
-        for received in range(midnight - 14_000, midnight + 14_000, 140)
+    clickers = [
+        ("a:b", "c"),
+        ("a", "b:c"),
+        ("a", "1"),
+        ("listed", "1"),
+        *((f"u{n}", ad) for n in range(6) for ad in ("1", "2", "10")),
     ]
+    places, lines = ["n,c1", "n:x,y", "n,x:y"], []
+    for received in range(midnight - 14_000, midnight + 14_000, 140):
+        own = received - rng.choice([0, 0, 20_000])
+        lines.append((received, ",".join([str(own), rng.choice(places), *rng.choice(clickers)])))
     counters = {"2019-07-24:u0:1": 4, "2019-07-24:a:1": 4, "2019-07-01:u1:1": 99}
     source = write_source(tmp_path / "in", ads_blacklist=[("listed",)], ads_user_counters=counters.items())
 
@@ -96,7 +102,11 @@ def test_a_batch_that_failed_between_its_writes_is_completed_not_doubled(spark,
 def test_the_last_hour_follows_arrivals_and_forgets(spark, tmp_path):
     view = LastHour(spark, str(tmp_path))
     job = AdStream(spark, str(tmp_path), [view])
-    log = _deliveries(spark, [(5_999, "0,n,c,u,old"), (6_000, f"{ms('2019-07-20 23:50')},n,c,u,1"), (6_000, "0,n,c,u,1")], [(60 * MINUTE, None)])
+    log = _deliveries(
+        spark,
+        [(5_999, "0,n,c,u,old"), (6_000, f"{ms('2019-07-20 23:50')},n,c,u,1"), (6_000, "0,n,c,u,1")],
+        [(60 * MINUTE, None)],
+    )
     with Replay(spark, log).running(job) as deliver:
         deliver()
         assert job.store.read().count() == 2
@@ -140,10 +150,15 @@ def test_archive_and_minute_counts_survive_a_crash(spark, tmp_path):
         return AdStream(spark, str(tmp_path), [Archive(spark, str(tmp_path)), MinuteCounts(spark, str(tmp_path))])
 
     line, ahead = "0,n,c,u,1", f"{ms('2030-01-01')},n,c,u,1"
-    replay = Replay(spark, _deliveries(spark, [(1, line), (0.5, line), (2, ahead)], [(11 * MINUTE - 1, line), (11 * MINUTE, f"{line},x")]))
+    replay = Replay(
+        spark,
+        _deliveries(spark, [(1, line), (0.5, line), (2, ahead)], [(11 * MINUTE - 1, line), (11 * MINUTE, f"{line},x")]),
+    )
     stop_before_progress_is_saved(replay, restarted())
     replay.finish(restarted())
     archive, counts = restarted().views
-    assert_rows(archive.table.read().select("record_id", "day"), [(1, "1970-01-01"), (2, "2030-01-01"), (1_001, "1970-01-01")])
+    assert_rows(
+        archive.table.read().select("record_id", "day"), [(1, "1970-01-01"), (2, "2030-01-01"), (1_001, "1970-01-01")]
+    )
     assert_rows(counts.table.read().drop("day"), [("1", 0, 3, 1), ("1", ms("2030-01-01"), 1, 0)])
     assert_rows(counts.late_clicks.read().select("record_id"), [(1_001,)])

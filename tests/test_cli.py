@@ -75,6 +75,8 @@ def _cluster_session(settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert new_folder(_cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/cartlens/x-")
+    assert new_folder(_cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"}), "x").startswith(
+        "hdfs:///shared/cartlens/x-"
+    )
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(_cluster_session({}))

@@ -22,7 +22,9 @@ def source(request, awkward, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"), [(approx_ad_reach, EXACT_AD_REACH), (approx_category_visitors_week, EXACT_CATEGORY_VISITORS_WEEK)], ids=["reach", "visitors"]
+    ("job", "sql"),
+    [(approx_ad_reach, EXACT_AD_REACH), (approx_category_visitors_week, EXACT_CATEGORY_VISITORS_WEEK)],
+    ids=["reach", "visitors"],
 )
 def test_distinct_counts_are_within_five_percent(spark, source, job, sql):
     estimated, exact = rows_of(job(spark, source)), rows_of(run_sql(source, sql))
@@ -59,4 +61,6 @@ def test_browse_rank_is_the_limit_of_the_walk(spark, awkward):
     exact = exact_page_rank(sorted({target for _, target, _ in arrivals}), links)
     ranked = rows_of(product_browse_rank(spark, awkward))
     assert {product: score for product, score, _ in ranked} == pytest.approx(exact, abs=1e-9)
-    assert [weight for _, _, weight in ranked] == [sum(w for _, target, w in links if target == product) for product in exact]
+    assert [weight for _, _, weight in ranked] == [
+        sum(w for _, target, w in links if target == product) for product in exact
+    ]

@@ -32,7 +32,10 @@ def _actions(spark, rows):
 
 
 def _session(name, day, pages, first_event, **values):
-    return [action(first_event + at, f"{day} 10:00:{at:02}", session_id=name, page_id=page, **values) for at, page in enumerate(pages)]
+    return [
+        action(first_event + at, f"{day} 10:00:{at:02}", session_id=name, page_id=page, **values)
+        for at, page in enumerate(pages)
+    ]
 
 
 def test_propensity_ranks_and_is_calibrated_on_later_sessions(spark, sample):
@@ -51,7 +54,10 @@ def test_propensity_sees_only_the_opening(spark, awkward):
     twins = _session("leaves", "2019-07-26", opening, 20_000) + _session("orders", "2019-07-26", opening, 20_010)
     twins.append(action(20_020, "2019-07-26 11:00:00", session_id="orders", user_id=2, order_product_ids="1"))
     actions = read_actions(spark, awkward).union(_actions(spark, twins))
-    scored = {row[0]: row[1:] for row in rows_of(score_sessions(actions, read_table(spark, awkward, "user_info"), "2019-07-25"))}
+    scored = {
+        row[0]: row[1:]
+        for row in rows_of(score_sessions(actions, read_table(spark, awkward, "user_info"), "2019-07-25"))
+    }
     assert scored["orders"] == (True, scored["leaves"][1]) and not scored["leaves"][0]
     assert all(0 <= score <= 1 for _, score in scored.values())
 
@@ -64,7 +70,8 @@ def test_propensity_without_training_sessions_is_even(spark):
 def _clicked_products(source):
     """Each user's products before and from the first held-out day."""
     earlier, later = defaultdict(set), defaultdict(set)
-    sql = f"WITH {TIMED_ACTIONS} SELECT DISTINCT user_id, click_product_id, day < '2019-07-25' FROM timed WHERE click_product_id > -1"
+    sql = f"""WITH {TIMED_ACTIONS}
+              SELECT DISTINCT user_id, click_product_id, day < '2019-07-25' FROM timed WHERE click_product_id > -1"""
     for user, product, is_earlier in rows_of(run_sql(source, sql)):
         (earlier if is_earlier else later)[user].add(product)
     return earlier, later
@@ -87,7 +94,9 @@ def test_recommendations_beat_the_bestsellers(spark, sample):
     rows = rows_of(product_recommendations(spark, sample))
     _check_recommendations(rows, earlier)
     chart = [product for product, _ in Counter(product for seen in earlier.values() for product in seen).most_common()]
-    bestseller_hits = sum(not later[user].isdisjoint(islice((p for p in chart if p not in seen), 10)) for user, seen in earlier.items())
+    bestseller_hits = sum(
+        not later[user].isdisjoint(islice((p for p in chart if p not in seen), 10)) for user, seen in earlier.items()
+    )
     assert len({user for user, _, product, _ in rows if product in later[user]}) > bestseller_hits
 
 
@@ -107,14 +116,17 @@ def _check_segments(rows, clicks):
     mixes = np.array([[counts[user][category] / total for category in categories] for user, total, _, _ in rows])
     segments, distances = (np.array(column) for column in list(zip(*rows))[2:])
     assert set(segments) <= set(range(6))
-    to_mean = {segment: ((mixes - mixes[segments == segment].mean(axis=0)) ** 2).sum(axis=1) for segment in set(segments)}
+    to_mean = {
+        segment: ((mixes - mixes[segments == segment].mean(axis=0)) ** 2).sum(axis=1) for segment in set(segments)
+    }
     assert distances == pytest.approx([to_mean[segment][at] for at, segment in enumerate(segments)], abs=1e-9)
     assert (distances <= np.min(list(to_mean.values()), axis=0) + 1e-9).mean() >= 0.95
     return distances.sum() / max(((mixes - mixes.mean(axis=0)) ** 2).sum(), 1e-9)
 
 
 def test_segments_explain_a_good_part_of_the_spread(spark, sample):
-    sql = "SELECT user_id, click_category_id, count(DISTINCT event_id) FROM user_visit_action WHERE click_category_id <> -1 GROUP BY ALL"
+    sql = """SELECT user_id, click_category_id, count(DISTINCT event_id)
+             FROM user_visit_action WHERE click_category_id <> -1 GROUP BY ALL"""
     assert _check_segments(rows_of(user_segments(spark, sample)), rows_of(run_sql(sample, sql))) <= 0.8
 
 
@@ -128,14 +140,18 @@ def test_segments_explain_a_good_part_of_the_spread(spark, sample):
 )
 def test_equal_mixes_share_a_segment(spark, clicks):
     single = [(user, category) for user, category, count in clicks for _ in range(count)]
-    actions = _actions(spark, [action(n, None, user_id=user, click_category_id=category) for n, (user, category) in enumerate(single)] * 2)
+    actions = _actions(
+        spark,
+        [action(n, None, user_id=user, click_category_id=category) for n, (user, category) in enumerate(single)] * 2,
+    )
     rows = rows_of(segment_users(actions))
     _check_segments(rows, clicks)
     assert rows[0][2] == rows[1][2]
 
 
 def test_next_pages_are_predicted_as_well_as_by_the_usual_successor(spark, sample):
-    sql = f"""WITH {SESSION_STEPS} SELECT event_id, page_id, next_page, min(day) OVER (PARTITION BY session_id) < '2019-07-25'
+    sql = f"""WITH {SESSION_STEPS}
+              SELECT event_id, page_id, next_page, min(day) OVER (PARTITION BY session_id) < '2019-07-25'
               FROM steps QUALIFY next_page IS NOT NULL"""
     moves, successors = rows_of(run_sql(sample, sql)), defaultdict(Counter)
     for _, page, next_page, is_training in moves:
@@ -157,12 +173,16 @@ def test_next_page_uses_the_page_before_and_falls_back_step_by_step(spark):
 
 
 def test_the_forecast_beats_a_flat_one(spark, sample):
-    sql = f"""WITH {TIMED_ACTIONS}, clicks AS (FROM timed WHERE click_category_id <> -1), past AS (FROM clicks WHERE day < '2019-07-28')
-              SELECT click_category_id AS category, hour,
-                     (SELECT count(*) FROM clicks WHERE click_category_id = category AND day = '2019-07-28' AND second // 3600 % 24 = hour),
-                     flat
-              FROM (SELECT click_category_id, unnest(range(24)) AS hour, count(*) / 24 / (SELECT count(DISTINCT day) FROM past) AS flat
-                    FROM past GROUP BY 1)"""
+    sql = f"""
+        WITH {TIMED_ACTIONS},
+        clicks AS (SELECT click_category_id AS category, day, second // 3600 % 24 AS hour FROM timed),
+        past AS (FROM clicks WHERE category <> -1 AND day < '2019-07-28'),
+        flat AS (
+            SELECT category, unnest(range(24)) AS hour, count(*) / 24 / (SELECT count(DISTINCT day) FROM past) AS mean
+            FROM past GROUP BY 1
+        )
+        SELECT category, hour, count(day), mean
+        FROM flat LEFT JOIN (FROM clicks WHERE day = '2019-07-28') USING (category, hour) GROUP BY ALL"""
     forecast, flat = rows_of(category_click_forecast(spark, sample)), rows_of(run_sql(sample, sql))
     assert [row[:3] for row in forecast] == [row[:3] for row in flat]
     errors = [math.dist(*list(zip(*rows))[2:]) for rows in (forecast, flat)]
@@ -178,10 +198,18 @@ def test_the_forecast_ignores_its_own_day(spark, awkward):
 
 def test_robots_below_the_click_limit_are_proposed_unless_they_pay(spark):
     rng = random.Random(1)
-    lines = [f"{rng.randrange(10**8)},n,c,v{user},{rng.randrange(9)}" for user in range(1_000) for _ in range(rng.randint(1, 9))]
+    lines = [
+        f"{rng.randrange(10**8)},n,c,v{user},{rng.randrange(9)}"
+        for user in range(1_000)
+        for _ in range(rng.randint(1, 9))
+    ]
     for robot in ("robot", "7"):
-        lines += [f"{hour * 3_600_000 + tick * 2_000},n,c{tick},{robot},{hour}" for hour in range(20) for tick in range(15)]
-    clicks = parse_clicks(frame(spark, [record(n, 0, line) for n, line in enumerate([*lines, lines[0], None])], "ads_log"))
+        lines += [
+            f"{hour * 3_600_000 + tick * 2_000},n,c{tick},{robot},{hour}" for hour in range(20) for tick in range(15)
+        ]
+    clicks = parse_clicks(
+        frame(spark, [record(n, 0, line) for n, line in enumerate([*lines, lines[0], None])], "ads_log")
+    )
     scored = score_clickers(clicker_signals(clicks, _actions(spark, [action(1, user_id=7, pay_product_ids="1")])))
     ranked = scored.orderBy(F.desc("score")).collect()
     assert len(ranked) == 1_002 and {row.user_id for row in ranked[:2]} == {"robot", "7"}

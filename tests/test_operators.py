@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.operators import overlap
+from cartlens.operators import graph, overlap
 from cartlens.operators.gaps import with_run_numbers
 from cartlens.operators.graph import connected_components, page_rank
 from cartlens.operators.itemsets import frequent_sets
@@ -57,8 +57,12 @@ def test_values_at_positions_are_exact(spark, bin_bits):
     rng = random.Random(1)
     values = {"wide": sorted(rng.randrange(-60, 60) for _ in range(301)) + [10**13], None: [5], "same": [7] * 20}
     histogram = [(key, value, n) for key, group in values.items() for value, n in Counter(group).items()]
-    positions = {"first": lambda size: size - size + 1, "middle": lambda size: F.ceil(size / 2), "last": lambda size: size}
-    result = values_at(frame(spark, histogram, "key string, value bigint, n bigint"), ["key"], "value", "n", positions, bin_bits)
+    positions = {
+        "first": lambda size: size - size + 1, "middle": lambda size: F.ceil(size / 2), "last": lambda size: size
+    }
+    result = values_at(
+        frame(spark, histogram, "key string, value bigint, n bigint"), ["key"], "value", "n", positions, bin_bits
+    )
     assert_rows(result, [(key, group[0], group[(len(group) - 1) // 2], group[-1]) for key, group in values.items()])
 
 
@@ -72,7 +76,15 @@ def test_sliding_sums_see_across_blocks(spark, first, last):
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_run(spark):
-    expected = [("a", -10, -10, 1), ("a", 0, 0, 1), ("a", 11, 95, 2), ("a", 40, 41, 2), ("a", 105, 105, 2), ("a", 116, 116, 3), ("b", 7, 7, 1)]
+    expected = [
+        ("a", -10, -10, 1),
+        ("a", 0, 0, 1),
+        ("a", 11, 95, 2),
+        ("a", 40, 41, 2),
+        ("a", 105, 105, 2),
+        ("a", 116, 116, 3),
+        ("b", 7, 7, 1),
+    ]
     spans = frame(spark, [row[:3] for row in expected], "key string, start bigint, end bigint")
     assert_rows(with_run_numbers(spans, ["key"], "start", "end", 10), expected)
 
@@ -120,7 +132,9 @@ def test_frequent_sets_stop_at_the_size_limit(spark):
     rng = random.Random(4)
     baskets = [rng.sample("abcdefg", rng.randint(1, 4)) for _ in range(95)] + [list("abchijklmnopqrstuvwxyz")] * 5
     counts = Counter(items for basket in baskets for size in (1, 2, 3) for items in combinations(sorted(basket), size))
-    result = frequent_sets(frame(spark, [(basket,) for basket in baskets], "items array<string>"), 3, 2, Fraction(1, 20))
+    result = frequent_sets(
+        frame(spark, [(basket,) for basket in baskets], "items array<string>"), 3, 2, Fraction(1, 20)
+    )
     assert_rows(result, [(list(items), n, n / 100) for items, n in counts.items() if n >= 5])
 
 
@@ -131,7 +145,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_rows(connected_components(frame(spark, edges, "a bigint, b bigint")), expected)
 
 
-def test_page_rank_with_dead_ends_a_trap_and_an_unlinked_node(spark):
+def test_page_rank_with_split_hubs_dead_ends_a_trap_and_an_unlinked_node(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_LINKS_PER_PART", 2)
     links = [(1, 2, 3), (1, 3, 1), (2, 3, 1), (3, 1, 2), (3, 4, 1), (2, 5, 1), (5, 6, 1), (6, 5, 1)]
     nodes = frame(spark, [(node,) for node in range(1, 8)], "node bigint")
     scores = dict(rows_of(page_rank(nodes, frame(spark, links, "source bigint, target bigint, weight bigint"))))
@@ -140,7 +155,18 @@ def test_page_rank_with_dead_ends_a_trap_and_an_unlinked_node(spark):
 
 @pytest.mark.parametrize("most_solved_states", [100, 0], ids=["solved", "iterated"])
 def test_absorption_of_a_chain_with_a_loop_and_a_hopeless_state(spark, most_solved_states):
-    moves = [(1, 1, False, 1), (1, 2, False, 6), (1, 3, False, 3), (2, None, True, 1), (2, None, False, 3), (3, None, False, 2)]
-    result = rows_of(absorption(frame(spark, moves, "state bigint, next_state bigint, success boolean, weight bigint"), most_solved_states))
+    moves = [
+        (1, 1, False, 1),
+        (1, 2, False, 6),
+        (1, 3, False, 3),
+        (2, None, True, 1),
+        (2, None, False, 3),
+        (3, None, False, 2),
+    ]
+    result = rows_of(
+        absorption(
+            frame(spark, moves, "state bigint, next_state bigint, success boolean, weight bigint"), most_solved_states
+        )
+    )
     assert_rows(result, [(1, 10, 1 / 6, 19 / 9), (2, 4, 0.25, 1.0), (3, 2, 0.0, 1.0)])
     assert result[2][2] == 0

@@ -26,7 +26,9 @@ def any_slices(request, spark):
 def groups():
     rng = random.Random(1)
     sizes = {"hot": 90, None: 25, "": 10, "pair": 2, "single": 1}
-    return {key: [(key, at - 5, rng.choice([None] * 6 + [1, 2, 3])) for at in range(size)] for key, size in sizes.items()}
+    return {
+        key: [(key, at - 5, rng.choice([None] * 6 + [1, 2, 3])) for at in range(size)] for key, size in sizes.items()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -95,12 +97,20 @@ def test_asof_join_finds_the_nearest_event(spark, any_slices, forward, skip_same
     sign = 1 if forward else -1
 
     def nearest(key, time, number):
-        found = [e for e in events if e[0] == key and 0 <= sign * (e[1] - time) <= 2 and not (skip_same_id and e[2] == number)]
+        found = [
+            e
+            for e in events
+            if e[0] == key and 0 <= sign * (e[1] - time) <= 2 and not (skip_same_id and e[2] == number)
+        ]
         return min(found, key=lambda event: (sign * event[1], sign * event[2]))[2] if found else None
 
     columns = "key string, time bigint, id bigint"
-    joined = asof_join(frame(spark, rows * 2, columns), frame(spark, events * 2, columns), ["key"], 2, forward, skip_same_id)
-    assert_rows(joined.select("key", "time", "id", F.col("match.id").alias("found")), [(*row, nearest(*row)) for row in rows])
+    joined = asof_join(
+        frame(spark, rows * 2, columns), frame(spark, events * 2, columns), ["key"], 2, forward, skip_same_id
+    )
+    assert_rows(
+        joined.select("key", "time", "id", F.col("match.id").alias("found")), [(*row, nearest(*row)) for row in rows]
+    )
 
 
 def test_short_sequences_keep_exactly_the_short_subsequences(spark):

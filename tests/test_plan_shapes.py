@@ -39,7 +39,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(busiest_sessions(actions, count_categories(actions))))
 
 
-@pytest.mark.parametrize("name", ["task_audience_counts", "task_category_top10", "page_conversion_by_task", "ad_order_attribution"])
+@pytest.mark.parametrize(
+    "name", ["task_audience_counts", "task_category_top10", "page_conversion_by_task", "ad_order_attribution"]
+)
 def test_range_conditions_never_become_nested_loops(spark, awkward, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(available_jobs()[name](spark, awkward)))
 
@@ -53,7 +55,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, thresholds):
-        rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+        rows = spark.range(0, 30_000, numPartitions=8).selectExpr(
+            "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
+        )
         joined = with_group_totals(rows, ["key"], size=F.count("*"))
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)

@@ -78,7 +78,15 @@ def test_hottest_categories_count_a_repeated_id_twice(spark, shop):
 def test_busiest_sessions_count_a_repeated_id_once(spark, shop):
     assert_rows(
         reports.category_session_top10(spark, shop).drop("task_id"),
-        [("1", 1, "s1", 3), ("1", 2, "s2", 1), ("1", 3, "s3", 1), ("2", 1, "s2", 3), ("2", 2, "s1", 1), ("3", 1, "s3", 3), ("3", 2, "s2", 1)],
+        [
+            ("1", 1, "s1", 3),
+            ("1", 2, "s2", 1),
+            ("1", 3, "s3", 1),
+            ("2", 1, "s2", 3),
+            ("2", 2, "s1", 1),
+            ("3", 1, "s3", 3),
+            ("3", 2, "s2", 1),
+        ],
     )
 
 
@@ -108,7 +116,9 @@ def test_areas_rank_products_by_name(spark, shop):
 
 def test_remarks_can_be_queried_by_name(spark, shop):
     area_product_remark(spark, shop)
-    assert_rows(spark.sql("SELECT area, click_count FROM area_product_remark WHERE place = 1"), [("north", 6), ("south", 2)])
+    assert_rows(
+        spark.sql("SELECT area, click_count FROM area_product_remark WHERE place = 1"), [("north", 6), ("south", 2)]
+    )
 
 
 def test_a_funnel_of_any_length_may_repeat_pages(spark, shop):
@@ -145,7 +155,9 @@ def test_only_json_objects_with_whole_ages_are_valid(spark):
         '{"startAge": -3, "endAge": ""}': None,
         '{"StartAge": "ten"}': None,
     }
-    invalid = [None, "", "null", "7", '"{}"', "[]", "[{}]", "{} {}", "{},{}", "{}]", "{},{}] x", "{'startAge': 1}", '{"a": 1,}']
+    invalid = [
+        None, "", "null", "7", '"{}"', "[]", "[{}]", "{} {}", "{},{}", "{}]", "{},{}] x", "{'startAge': 1}", '{"a": 1,}'
+    ]
     invalid += [f'{{"endAge": {age}}}' for age in ("2147483648", "1.5", '" 5"', '"5\\n"', "true", "[5]", "{}", "NaN")]
     conditions = frame(spark, [(text, text) for text in [*valid, *invalid]], "task_conditions")
     expected = [(text, True, age) for text, age in valid.items()] + [(text, False, None) for text in invalid]

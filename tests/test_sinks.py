@@ -66,7 +66,15 @@ def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, monkeypatch):
 
 def test_a_keyed_table_follows_a_dict_through_folds_and_reopening(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "_FOLD_EVERY", 2)
-    steps = [({"a": 1, None: 2}, ["x"]), ({"b": 3}, []), ({"a": 4}, ["a", None]), ({}, []), ({}, ["b"]), ({"c": 5}, []), ({None: 6}, [])]
+    steps = [
+        ({"a": 1, None: 2}, ["x"]),
+        ({"b": 3}, []),
+        ({"a": 4}, ["a", None]),
+        ({}, []),
+        ({}, ["b"]),
+        ({"c": 5}, []),
+        ({None: 6}, []),
+    ]
     expected = {}
     for number, (upserts, removals) in enumerate(steps):
         table = KeyedTable(spark, str(tmp_path), COLUMNS, ["name"])
@@ -80,7 +88,9 @@ def test_a_keyed_table_follows_a_dict_through_folds_and_reopening(spark, tmp_pat
 
 def test_a_delivery_offered_twice_is_added_once(spark, tmp_path):
     for delivery in ("tuesday", "monday", "tuesday"):
-        KeyedTable(spark, str(tmp_path), COLUMNS, ["name"]).add(delivery, frame(spark, [(None, 1), (delivery, 5)], COLUMNS))
+        KeyedTable(spark, str(tmp_path), COLUMNS, ["name"]).add(
+            delivery, frame(spark, [(None, 1), (delivery, 5)], COLUMNS)
+        )
     assert_rows(KeyedTable(spark, str(tmp_path), COLUMNS, ["name"]).read(), [(None, 2), ("monday", 5), ("tuesday", 5)])
 
 
@@ -88,7 +98,9 @@ def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = RowTable(spark, str(tmp_path), COLUMNS)
     table.append("first", frame(spark, [("a", 1)], COLUMNS))
     with pytest.raises(Exception, match="lost on the way"):
-        table.append("second", spark.range(2).selectExpr("'b' AS name", "if(id = 0, id, raise_error('lost on the way')) AS n"))
+        table.append(
+            "second", spark.range(2).selectExpr("'b' AS name", "if(id = 0, id, raise_error('lost on the way')) AS n")
+        )
     reopened = RowTable(spark, str(tmp_path), COLUMNS)
     assert not reopened.has("second")
     reopened.append("second", frame(spark, [("b", 2)], COLUMNS))

@@ -54,7 +54,9 @@ def test_an_input_with_other_columns_stops_the_whole_load(spark, tmp_path, colum
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward, tmp_path):
     warehouse.actions_validate(spark, awkward, str(tmp_path))
-    accepted, quarantined = (spark.read.parquet(f"{tmp_path}/verdict={verdict}") for verdict in ("accepted", "quarantined"))
+    accepted, quarantined = (
+        spark.read.parquet(f"{tmp_path}/checked_actions/verdict={verdict}") for verdict in ("accepted", "quarantined")
+    )
     assert accepted.where("reason IS NOT NULL").isEmpty() and quarantined.where("reason IS NULL").isEmpty()
     assert_rows(accepted.union(quarantined).drop("reason"), read_actions(spark, awkward))
 
