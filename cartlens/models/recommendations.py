@@ -1,17 +1,15 @@
 """Recommending products that a user hasn't clicked, from their taste in categories.
 
-A product's score is the chance that the user picks its category, times the chance that a visitor of that
-category picks the product. The user's category mix is smoothed towards everyone's.
+A product's score is proportional to the chance that the user picks its category, times the chance that a visitor
+of that category picks the product. The user's category mix is smoothed towards everyone's.
 
-Within a category all users rank products alike, and so they do across the categories they never clicked.
-A user's exact best products are therefore among the first unseen ones of a few shared charts, and no user is
-ever scored against the whole catalogue.
+Within a category all users rank products alike, and so they do across the categories they never clicked. A user's
+exact best products are therefore among the first unseen ones of a few shared charts, and no user is ever scored
+against the whole catalogue.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from cartlens.functions.times import start_of
 from cartlens.operators.joins import lookup, with_group_totals
 from cartlens.operators.ranking import PLACE, most_counted, top_per_group, with_position
 from cartlens.sources.actions import is_product_click, read_actions, with_valid_time
-from cartlens.workspace import checkpoint, task_count
+from cartlens.workspace import checkpoint, stage, task_count
 
 # How many clicked products it takes for a user's own taste to weigh as much as everyone's.
 _PRIOR_PRODUCTS = 10
@@ -44,35 +42,34 @@ def recommend(actions: DataFrame, before_day: str, places: int = 10) -> DataFram
         .groupingSets([("user_id", "category_id"), ("user_id",)], "user_id", "category_id")
         .agg(F.count("*").alias("seen"))
     )
-    # Every product is in its category's chart and in the overall chart, whose category is null.
-    charted = products.withColumn("category_id", F.explode(F.array("category_id", F.lit(None))))
-    charts = with_position(
-        with_group_totals(charted, ["category_id"], total=F.sum("users")), ["category_id"], "users", "product_id"
-    )
-
     everyone = F.col("users") / products.agg(F.sum("users")).scalar()
     own = F.when(F.col("category_id").isNotNull(), F.col("seen") * F.col("users") / F.col("total")).otherwise(0)
-    candidates = lookup(
-        _chart_positions(tastes, places, ["user_id", "category_id"]), checkpoint(charts), ["category_id", "position"]
-    )
     scored = (
-        candidates.select("user_id", "product_id", (own + _PRIOR_PRODUCTS * everyone).alias("score"))
+        lookup(_chart_positions(tastes, places), _charts(products), ["category_id", "position"])
+        .select("user_id", "product_id", (own + _PRIOR_PRODUCTS * everyone).alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
     )
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], places).select(
-        "user_id", PLACE, "product_id", "score"
-    )
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], places)
+    return best.select("user_id", PLACE, "product_id", "score")
+
+
+def _charts(products: DataFrame) -> DataFrame:
+    """Every product's ``position`` in its category's chart and in the overall chart, whose category is null."""
+    charted = products.withColumn("category_id", F.explode(F.array("category_id", F.lit(None))))
+    charted = with_group_totals(charted, ["category_id"], total=F.sum("users"))
+    return stage(with_position(charted, ["category_id"], "users", "product_id"), "charts")
 
 
-def _chart_positions(tastes: DataFrame, places: int, keys: Sequence[str]) -> DataFrame:
+def _chart_positions(tastes: DataFrame, places: int) -> DataFrame:
     """The chart positions that must hold ``places`` unseen products. A crawler's many are made in separate blocks."""
     depth = F.col("seen") + places
-    blocks = tastes.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_BLOCK))))
     last = F.least(F.col("block") + _POSITIONS_PER_BLOCK - 1, depth)
-    return blocks.repartition(task_count(tastes.sparkSession), *keys, "block").withColumn(
-        "position", F.explode(F.sequence("block", last))
+    return (
+        tastes.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_BLOCK))))
+        .repartition(task_count(tastes.sparkSession), "user_id", "category_id", "block")
+        .withColumn("position", F.explode(F.sequence("block", last)))
     )
 
 

@@ -2,7 +2,8 @@
 
 MLlib's FP-growth cannot stop at a size, and a few hundred copies of one giant basket make every subset
 of it frequent. The sets are therefore grown one item at a time, each level only from the frequent sets
-of the level before (Agrawal and Srikant, VLDB 1994).
+of the level before (Agrawal and Srikant, VLDB 1994). Baskets first lose their rare items; however long one
+was, at most the mean basket size divided by the minimum share remain.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup
-from cartlens.workspace import checkpoint
+from cartlens.workspace import checkpoint, stage
 
 
 def frequent_sets(baskets: DataFrame, largest: int, min_count: int, min_share: Fraction) -> DataFrame:
@@ -23,20 +24,34 @@ def frequent_sets(baskets: DataFrame, largest: int, min_count: int, min_share: F
 
     ``baskets`` has an array ``items`` without repeats. Equal baskets are handled once, with a weight.
     """
-    weighted = checkpoint(baskets.groupBy(F.sort_array("items").alias("rest")).agg(F.count("*").alias("weight")))
+    weighted = checkpoint(_merge_equal(baskets.withColumn("weight", F.lit(1))))
     total = weighted.agg(F.sum("weight")).first()[0] or 0
     needed = max(min_count, math.ceil(min_share * total))
 
-    # Each row is a frequent set found in a basket, with the basket's later items as ``rest``.
-    found = weighted.withColumn("items", F.slice("rest", 1, 0))
-    levels = []
-    for _ in range(largest):
-        grown = found.select("*", F.posexplode("rest").alias("at", "item")).select(
-            F.array_append("items", F.col("item")).alias("items"), "rest", "at", "weight"
-        )
-        counts = grown.groupBy("items").agg(F.sum("weight").alias("basket_count"))
-        levels.append(checkpoint(counts.where(F.col("basket_count") >= needed)))
-        found = lookup(grown, levels[-1], ["items"], "left_semi").select(
-            "items", F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "weight"
-        )
+    def frequent(occurrences: DataFrame) -> DataFrame:
+        counts = occurrences.groupBy("items").agg(F.sum("weight").alias("basket_count"))
+        return stage(counts.where(F.col("basket_count") >= needed), "frequent-sets")
+
+    singles = weighted.selectExpr("sha2(to_json(items), 256) AS basket", "weight", "explode(items) AS item")
+    singles = singles.withColumn("items", F.array("item"))
+    levels = [frequent(singles)]
+    kept = lookup(singles, levels[0], ["items"], "left_semi").groupBy("basket", "weight")
+    pruned = checkpoint(_merge_equal(kept.agg(F.collect_list("item").alias("items"))))
+
+    found = _grow(pruned.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "weight"))
+    for _ in range(largest - 1):
+        candidates = _grow(found)
+        levels.append(frequent(candidates))
+        found = lookup(candidates, levels[-1], ["items"], "left_semi")
     return reduce(DataFrame.unionByName, levels).withColumn("support", F.try_divide("basket_count", F.lit(total)))
+
+
+def _merge_equal(baskets: DataFrame) -> DataFrame:
+    return baskets.groupBy(F.sort_array("items").alias("items")).agg(F.sum("weight").alias("weight"))
+
+
+def _grow(found: DataFrame) -> DataFrame:
+    """Extend each set found in a basket by one of the basket's later items, which are its ``rest``."""
+    return found.selectExpr("*", "posexplode(rest) AS (at, item)").selectExpr(
+        "array_append(items, item) AS items", "slice(rest, at + 2, size(rest)) AS rest", "weight"
+    )

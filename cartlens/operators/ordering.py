@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from cartlens.operators.joins import lookup
 from cartlens.workspace import stage, task_count
 
-SLICE = "slice_no"
+SLICE = ("task_no", "slice_no")
 COPIES = "copies"
 
 SLICE_ROWS_SETTING = "spark.cartlens.sliceRows"
@@ -45,7 +46,7 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """All rows as one ordinary DataFrame."""
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(*SLICE))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Drop rows, so that the remaining ones become neighbours."""
@@ -55,12 +56,12 @@ class OrderedGroups:
         """Add new ``columns`` made of ``lead`` and ``lag`` calls that look at most ``reach`` rows away."""
 
         def beyond_slice(rows_away: int) -> Column:
-            present, window = F.col(SLICE), self._window(SLICE)
+            present, window = F.col("slice_no"), self._window(*SLICE)
             return F.lag(present, rows_away).over(window).isNull() | F.lead(present, rows_away).over(window).isNull()
 
         def across_slices(rows: DataFrame) -> DataFrame:
             marks = {"_open": beyond_slice(reach), "_border": beyond_slice(2 * reach)}
-            inside = _dealt_out(rows).withColumns({**columns(self._window(SLICE)), **marks})
+            inside = _dealt_out(rows).withColumns({**columns(self._window(*SLICE)), **marks})
             repaired = inside.where("_border").withColumns(columns(self._window())).where("_open")
             return inside.where("NOT _open").unionByName(repaired).drop(*marks)
 
@@ -76,15 +77,15 @@ class OrderedGroups:
             return rows.withColumns({name: last_before(value, self._window()) for name, value in values.items()})
 
         def across_slices(rows: DataFrame) -> DataFrame:
-            position, window = F.struct(*self.order), self._window(SLICE)
-            ends = rows.groupBy(*self.keys, SLICE).agg(
+            position, window = F.struct(*self.order), self._window(*SLICE)
+            ends = rows.groupBy(*self.keys, *SLICE).agg(
                 *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in values.items())
             )
-            slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+            slices = Window.partitionBy(*self.keys).orderBy(*SLICE)
             carried = F.struct(*(last_before(name, slices).alias(name) for name in values))
             found = {name: F.coalesce(last_before(value, window), f"_carried.{name}") for name, value in values.items()}
-            starts = ends.select(*self.keys, SLICE, carried.alias("_carried"))
-            return _dealt_out(lookup(rows, starts, [*self.keys, SLICE])).withColumns(found).drop("_carried")
+            starts = ends.select(*self.keys, *SLICE, carried.alias("_carried"))
+            return _dealt_out(lookup(rows, starts, [*self.keys, *SLICE])).withColumns(found).drop("_carried")
 
         return self._apply(inside_groups, across_slices)
 
@@ -96,7 +97,7 @@ class OrderedGroups:
         """
         if self.sliced is None:
             return self.whole
-        survivors = thin_out(_dealt_out(self.sliced), [*self.keys, SLICE]).drop(SLICE)
+        survivors = thin_out(_dealt_out(self.sliced), [*self.keys, *SLICE]).drop(*SLICE)
         return self.whole.unionByName(thin_out(survivors, self.keys))
 
     def _window(self, *extra_keys: str) -> WindowSpec:
@@ -122,8 +123,8 @@ def order_groups(
     from which the group sizes are estimated instead, by those of the ``keys`` that it has.
     """
     sized_by = rows if sized_by is None else sized_by
-    oversized, slice_rows = _oversized_groups(sized_by, [key for key in keys if key in sized_by.columns])
-    whole = rows if oversized is None else rows.where(~oversized)
+    oversized = _find_oversized(sized_by, [key for key in keys if key in sized_by.columns])
+    whole = rows if oversized is None else rows.where(~oversized.contains_row)
     if keep_copies:
         whole = whole.withColumn(COPIES, F.lit(1).cast("bigint"))
     else:
@@ -133,41 +134,54 @@ def order_groups(
     if oversized is None:
         return OrderedGroups(keys, order, whole, None)
 
-    merged = rows.where(oversized).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-    # After a global sort the generated ids rise with the order. They differ from one evaluation to the
-    # next, so the slices are written down before anything reads them twice.
-    slice_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows)).cast("int")
-    ranges = merged.select(*whole.columns).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
-    sliced = ranges.sortWithinPartitions(*keys, *order).withColumn(SLICE, slice_no)
+    slice_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(oversized.slice_rows))
+    sliced = (
+        rows.where(oversized.contains_row)
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias(COPIES))
+        .select(*whole.columns)
+        .repartitionByRange(oversized.tasks, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"task_no": F.spark_partition_id(), "slice_no": slice_no})
+    )
+    # The ranges differ from one evaluation to the next, so they are written down before anything reads them twice.
     return OrderedGroups(keys, order, whole, stage(sliced, "slices"))
 
 
 def _dealt_out(sliced: DataFrame) -> DataFrame:
-    """Give the slices to the tasks in turn; hashing or adaptive merging could reunite a group in one task."""
-    return sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+    """Give each range its own task again; hashing or adaptive merging could reunite a group in one."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), "task_no")
+
+
+class _Oversized(NamedTuple):
+    """The groups that are too large for one task, and how finely to cut them."""
+
+    contains_row: Column
+    tasks: int
+    slice_rows: int
 
 
-def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
-    """A test for the rows of groups too large for one task (``None`` if there are none), and a slice size."""
-    spark = rows.sparkSession
-    fixed = int(spark.conf.get(SLICE_ROWS_SETTING, "0"))
-    smallest = fixed or _HARMLESS_GROUP_ROWS
-    fraction = min(1.0, _SAMPLED_PER_GROUP / smallest)
+def _find_oversized(rows: DataFrame, keys: Sequence[str]) -> _Oversized | None:
+    tasks = task_count(rows.sparkSession)
+    fixed = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
+    harmless = fixed or _HARMLESS_GROUP_ROWS
+    fraction = min(1.0, _SAMPLED_PER_GROUP / harmless)
     group = F.xxhash64(*keys)
     largest = (
         rows.select(group.alias("group"))
         .sample(fraction, seed=0)
         .rollup("group")
         .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > smallest)
+        .where(F.col("size") > harmless)
         .orderBy(F.desc("size"))
         .limit(_MOST_LISTED_GROUPS)
         .collect()
     )
-    total = largest[0].size if largest else 0
-    most_rows = fixed or min(_MOST_GROUP_ROWS, max(smallest, math.ceil(total / task_count(spark))))
+    all_rows = largest[0].size if largest else 0
+    most_rows = fixed or min(_MOST_GROUP_ROWS, max(harmless, math.ceil(all_rows / tasks)))
     if len(largest) == _MOST_LISTED_GROUPS and largest[-1].size > most_rows:
-        return F.lit(True), most_rows
+        return _Oversized(F.lit(True), tasks, most_rows)
     sizes = {row.group: row.size for row in largest if row.group is not None and row.size > most_rows}
-    even_share = math.ceil(sum(sizes.values()) / task_count(spark))
-    return (group.isin(*sizes) if sizes else None), fixed or min(most_rows, even_share)
+    if not sizes:
+        return None
+    return _Oversized(group.isin(*sizes), min(tasks, math.ceil(sum(sizes.values()) / harmless)), most_rows)

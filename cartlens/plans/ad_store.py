@@ -62,7 +62,7 @@ def ads_store_upsert(spark: SparkSession, source: str, store_path: str | None =
     """Recount the totals per day, area, city and ad, upsert them, and show the store beside its ``old_value``."""
     store = _open_store(spark, source, store_path)
     totals = count_clicks(read_clicks(spark, source), joined_field(*CITY_GRAIN).alias("field"))
-    store.upsert(f"recount-{uuid.uuid4()}", entries(totals, CITY_TOTALS_KEY, F.col("field"), F.col("click_count")))
+    store.upsert(f"recount-{uuid.uuid4()}", entries(totals, CITY_TOTALS_KEY, "field", "click_count"))
     before = read_table(spark, source, "ads_result_store").withColumnRenamed("store_value", "old_value")
     return store.read().join(before, store.keys, "left")
 
@@ -73,7 +73,7 @@ def last_hour_ads_replace(
     """Rebuild the last-hour dashboard by click time and replace its entries, so that idle ads disappear."""
     store = _open_store(spark, source, store_path)
     rebuilt = entries(
-        last_hour_ads_click_json(spark, source, as_of_ms), LAST_HOUR_KEY, F.col("ads_id"), F.col("minutes_json")
+        last_hour_ads_click_json(spark, source, as_of_ms), LAST_HOUR_KEY, "ads_id", "minutes_json"
     )
     store.replace_key(f"last-hour-{uuid.uuid4()}", LAST_HOUR_KEY, rebuilt)
     return store.read()

@@ -27,7 +27,7 @@ _GRAINS = {"city": CITY_GRAIN, "area": AREA_GRAIN, "ad": ("day", "ads_id"), "day
 
 def count_clicks(clicks: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``click_count`` per ``keys``."""
-    return clicks.groupBy(*keys).agg(F.count("*").alias("click_count"))
+    return clicks.groupBy(*keys).agg(F.expr("count(*) AS click_count"))
 
 
 def rollup_clicks(clicks: DataFrame) -> DataFrame:

@@ -62,10 +62,8 @@ def settle_blocks(tally: DataFrame, limit: int) -> DataFrame:
 
 def with_blocked_flag(clicks: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``blocked``: whether the user was listed when the click arrived. A null ``listed_from_ms`` means always."""
-    listed = lookup(
-        clicks, blocks.select("user_id", "listed_from_ms", F.lit(True).alias("blocked")), ["user_id"], "left"
-    )
-    blocked = F.coalesce(F.col("received_ms") >= F.col("listed_from_ms"), "blocked", F.lit(False))
+    listed = lookup(clicks, blocks.selectExpr("user_id", "listed_from_ms", "true AS blocked"), ["user_id"], "left")
+    blocked = F.expr("coalesce(received_ms >= listed_from_ms, blocked, false)")
     return listed.withColumn("blocked", blocked).drop("listed_from_ms")
 
 

@@ -13,7 +13,7 @@ from cartlens.operators.joins import with_group_totals
 from cartlens.operators.overlap import similar_pairs
 from cartlens.sources.actions import each_once, is_order, is_payment, is_product_click, ordered_sessions, read_actions
 from cartlens.sources.tables import read_table
-from cartlens.workspace import checkpoint
+from cartlens.workspace import checkpoint, task_count
 
 
 def conversion_by_product(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -48,7 +48,9 @@ def hot_products(actions: DataFrame, min_share: Fraction = Fraction(2, 1_000)) -
     so nothing of the size of the catalogue is ever shuffled.
     """
     clicks = actions.where(is_product_click()).select(_clicked_product())
-    candidates = clicks.stat.freqItems(["product_id"], float(min_share / 2)).first()[0]
+    # The summaries of all tasks are merged in one, so their number follows the cluster and not the input files.
+    summary = clicks.coalesce(task_count(actions.sparkSession)).stat.freqItems(["product_id"], float(min_share / 2))
+    candidates = summary.first()[0]
     return (
         clicks.groupBy(F.when(F.col("product_id").isin(candidates), F.col("product_id")).alias("product_id"))
         .agg(F.count("*").alias("click_estimate"))

@@ -90,7 +90,7 @@ def merge_actions(table: DailyTable, delivery: DataFrame) -> None:
     """Add a delivery's new actions to their own days; those without a real time go to ``unknown``."""
     day = F.when(is_valid_time(F.col("action_time")), F.substring_index("action_time", " ", 1))
     dated = delivery.withColumn("day", day.otherwise(UNKNOWN_DAY))
-    table.append_new(dated.distinct(), "event_id", days_of(dated))
+    table.append_new(dated.dropDuplicates(["event_id"]), "event_id", days_of(dated))
 
 
 def daily_category_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -138,9 +138,7 @@ class KeyedTable(_DeliveryFolders):
     def set_by(self, delivery: str) -> DataFrame:
         """The rows that an applied delivery set, read from its own folder alone."""
         folder = self._deliveries[delivery]
-        return (
-            self._scan([folder]).where(F.col("_present") & (F.col("_delivery_no") == folder.last)).select(*self.columns)
-        )
+        return self._scan([folder]).where(f"_present AND _delivery_no = {folder.last}").select(*self.columns)
 
     def upsert(self, delivery: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """In one step, remove the keys of ``remove`` and then set ``rows``, which hold each key once."""

@@ -31,11 +31,10 @@ class DashboardStore(KeyedTable):
         self.upsert(delivery, new_entries, remove=self.under(key))
 
 
-def entries(rows: DataFrame, key: Column | str, field: Column, value: Column) -> DataFrame:
-    """``rows`` as store entries; a plain string as ``key`` is that constant key."""
-    return rows.select(
-        F.lit(key).alias("store_key"), field.alias("store_field"), value.cast("string").alias("store_value")
-    )
+def entries(rows: DataFrame, key: Column | str, field: str, value: Column | str) -> DataFrame:
+    """``rows`` as store entries. A string as ``key`` is that very key; as ``field`` or ``value`` it names a column."""
+    named = rows.select(F.lit(key), field, value).toDF("store_key", "store_field", "store_value")
+    return named.selectExpr("store_key", "store_field", "string(store_value) AS store_value")
 
 
 def joined_field(*columns: str) -> Column:

@@ -31,33 +31,38 @@ def received_ms() -> Column:
     return F.unix_millis("received_at")
 
 
-def parse_clicks(records: DataFrame) -> DataFrame:
-    """The readable records with their five fields, the click's own ``day`` and ``received_ms``."""
-    fields = [F.get("fields", position) for position in range(len(CLICK_FIELDS))]
-    fields[0] = fields[0].try_cast("bigint")
+def reject_reason() -> Column:
+    """The first reason why ``log_line`` isn't a click; null if it is one."""
+    line = F.coalesce("log_line", F.lit(""))
+    return (
+        F.when(is_click_line(), None)
+        .when(line == "", "no_line")
+        .when(F.size(F.split(line, ",", len(CLICK_FIELDS))) < len(CLICK_FIELDS), "too_few_fields")
+        .when(~line.rlike(_TIME_FIELD), "bad_time")
+        .otherwise("empty_field")
+    )
+
+
+def with_click_fields(records: DataFrame) -> DataFrame:
+    """Add ``received_ms``, and the five fields and own ``day``, which mean something only for clicks."""
+    fields = {name: F.get("fields", position) for position, name in enumerate(CLICK_FIELDS)}
+    fields["ts_ms"] = fields["ts_ms"].try_cast("bigint")
     return (
-        records.where(is_click_line())
-        .withColumn("fields", F.split("log_line", ",", len(CLICK_FIELDS) + 1))
-        .select(
-            "record_id",
-            "log_line",
-            received_ms().alias("received_ms"),
-            *(field.alias(name) for field, name in zip(fields, CLICK_FIELDS)),
-        )
+        records.withColumn("fields", F.split("log_line", ",", len(CLICK_FIELDS) + 1))
+        .withColumns({"received_ms": received_ms(), **fields})
         .withColumn("day", day_of(F.col("ts_ms")))
+        .drop("fields")
     )
 
 
+def parse_clicks(records: DataFrame) -> DataFrame:
+    """The records that are clicks, with their fields."""
+    return with_click_fields(records.where(is_click_line()))
+
+
 def rejected_lines(records: DataFrame) -> DataFrame:
-    """The records that ``parse_clicks`` leaves out, each with the first reason that applies."""
-    line = F.coalesce("log_line", F.lit(""))
-    reason = (
-        F.when(line == "", "no_line")
-        .when(F.size(F.split(line, ",", len(CLICK_FIELDS))) < len(CLICK_FIELDS), "too_few_fields")
-        .when(~line.rlike(_TIME_FIELD), "bad_time")
-        .otherwise("empty_field")
-    )
-    return records.where(~line.rlike(_CLICK_LINE)).select("record_id", "log_line", reason.alias("reason"))
+    """The records that ``parse_clicks`` leaves out, with their ``reason``."""
+    return records.select("record_id", "log_line", reject_reason().alias("reason")).where("reason IS NOT NULL")
 
 
 def without_listed_users(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:

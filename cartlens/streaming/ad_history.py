@@ -32,7 +32,7 @@ class Archive:
         )
 
     def update(self, batch: ClickBatch) -> None:
-        firsts = batch.records.groupBy("log_line").agg(F.min(F.struct("received_at", "record_id")).alias("first"))
+        firsts = batch.passed().groupBy("log_line").agg(F.min(F.struct("received_at", "record_id")).alias("first"))
         self.table.append_new(parse_clicks(firsts.select("log_line", "first.*")), "log_line", batch.days)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from operator import or_
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlens.sinks.incremental import RowTable
 from cartlens.sinks.store import DashboardStore
-from cartlens.sources.ad_log import REJECT_COLUMNS, parse_clicks, received_ms, rejected_lines
+from cartlens.sources.ad_log import REJECT_COLUMNS, reject_reason, with_click_fields
 from cartlens.sources.deliveries import ad_deliveries
 from cartlens.sources.tables import read_table
 from cartlens.streaming.job import StreamJob
@@ -33,7 +32,6 @@ class ClickBatch:
     """One micro-batch of the ad log. After screening, ``clicks`` has a column ``blocked``."""
 
     name: str
-    records: DataFrame
     clicks: DataFrame
     days: Sequence[str]
     latest_arrival_ms: int
@@ -48,7 +46,7 @@ class ClickBatch:
         """A filter on text that starts with a day, which lets a scan skip stored days that this batch doesn't touch."""
         if len(self.days) > _MOST_LISTED_DAYS:
             return F.col(column) >= min(self.days)
-        return reduce(or_, (F.col(column).startswith(day) for day in self.days), F.lit(False))
+        return F.expr(" OR ".join(f"{column} LIKE '{day}%'" for day in self.days) or "false")
 
 
 class StoreChanges(NamedTuple):
@@ -85,26 +83,31 @@ class AdStream(StreamJob):
         self.store = DashboardStore(spark, f"{folder}/store")
         self.quarantine = RowTable(spark, f"{folder}/quarantine", REJECT_COLUMNS)
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return with_click_fields(records).withColumn("reason", reject_reason())
+
     def process(self, records: DataFrame, delivery: str) -> None:
-        quarantine = partial(self.quarantine.append, delivery, rejected_lines(records))
-        side_by_side(self.spark, quarantine, partial(self._update, records, delivery))
+        with cached(records):
+            days, latest_ms, has_colon_users = records.selectExpr(
+                "sort_array(collect_set(day) FILTER (WHERE reason IS NULL))",
+                "max(received_ms)",
+                "count_if(reason IS NULL AND contains(user_id, ':')) > 0",
+            ).first()
+            if latest_ms is not None:
+                batch = ClickBatch(
+                    delivery, records.where("reason IS NULL"), days, latest_ms, has_colon_users, self.store
+                )
+                quarantine = partial(self.quarantine.append, delivery, records.where("reason IS NOT NULL"))
+                side_by_side(self.spark, partial(self._update, batch), quarantine)
 
     def replay(self, source: str) -> None:
         """Run over the stored ad log of ``source``."""
         replay(self, ad_deliveries(read_table(self.spark, source, "ads_log")))
 
-    def _update(self, records: DataFrame, delivery: str) -> None:
-        with cached(parse_clicks(records).drop("log_line")) as clicks:
-            arrivals = records.select(received_ms().alias("received_ms")).unionByName(clicks, allowMissingColumns=True)
-            days, latest_ms, has_colon_users = arrivals.agg(
-                F.collect_set("day"), F.max("received_ms"), F.count_if(F.col("user_id").contains(":")) > 0
-            ).first()
-            if latest_ms is None:
-                return
-            batch = ClickBatch(delivery, records, clicks, sorted(days), latest_ms, has_colon_users, self.store)
-            screened = self.gate.screen(batch) if self.gate else Screening(clicks.withColumn("blocked", F.lit(False)))
-            updates = (partial(view.update, replace(batch, clicks=screened.clicks)) for view in self.views)
-            self._publish(delivery, list(filter(None, [screened.changes, *side_by_side(self.spark, *updates)])))
+    def _update(self, batch: ClickBatch) -> None:
+        screened = self.gate.screen(batch) if self.gate else Screening(batch.clicks.withColumn("blocked", F.lit(False)))
+        updates = (partial(view.update, replace(batch, clicks=screened.clicks)) for view in self.views)
+        self._publish(batch.name, list(filter(None, [screened.changes, *side_by_side(self.spark, *updates)])))
 
     def _publish(self, delivery: str, changes: Sequence[StoreChanges]) -> None:
         """The store is written last, so a repeated batch either finds it unchanged or has nothing left to do."""

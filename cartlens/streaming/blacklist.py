@@ -40,7 +40,7 @@ class ClickLimit:
         if store.is_new():
             listed = blacklist.selectExpr("user_id", "NULL AS listed_from_ms", "NULL AS listed_by")
             self.blocks.append("initial", listed)
-            counted = entries(counters, USER_COUNTERS_KEY, F.col("counter_field"), F.col("click_count"))
+            counted = entries(counters, USER_COUNTERS_KEY, "counter_field", "click_count")
             store.upsert("initial", counted.unionByName(_blacklist_entries(blacklist)))
 
     def screen(self, batch: ClickBatch) -> Screening:
@@ -57,7 +57,7 @@ class ClickLimit:
             .groupBy("counter")
             .agg((F.max("earlier") + F.sum("click_count")).alias("total"))
         )
-        counted = entries(counters, USER_COUNTERS_KEY, F.col("counter"), F.col("total"))
+        counted = entries(counters, USER_COUNTERS_KEY, "counter", "total")
         listed = _blacklist_entries(blocks.where(F.col("listed_by") == batch.name))
         return Screening(with_blocked_flag(batch.clicks, blocks), StoreChanges(counted.unionByName(listed)))
 
@@ -73,7 +73,7 @@ def _tally_with_stored_counters(batch: ClickBatch, step_ms: int) -> DataFrame:
 
 
 def _blacklist_entries(users: DataFrame) -> DataFrame:
-    return entries(users, BLACKLIST_KEY, F.col("user_id"), F.lit(1))
+    return entries(users, BLACKLIST_KEY, "user_id", F.lit(1))
 
 
 class OutsideBlacklist:

@@ -32,7 +32,7 @@ class CityTotals:
         plain = self.table.set_by(batch.name).where(~is_ambiguous).select(field, "click_count")
         # Where names hold colons, several totals can make up one field.
         shared = self.table.read().where(batch.on_its_days("day") & is_ambiguous).groupBy(field).sum("click_count")
-        return StoreChanges(entries(plain.union(shared), CITY_TOTALS_KEY, F.col("field"), F.col("click_count")))
+        return StoreChanges(entries(plain.union(shared), CITY_TOTALS_KEY, "field", "click_count"))
 
 
 class TopAds:
@@ -47,7 +47,7 @@ class TopAds:
         touched = self.table.set_by(batch.name).select("day", "area")
         totals = self.table.read(touched).where(batch.on_its_days("day"))
         key = F.concat(F.lit(TOP_ADS_KEY_PREFIX), "day")
-        return StoreChanges(entries(top_ads_json(totals), key, F.col("area"), F.col("top_json")))
+        return StoreChanges(entries(top_ads_json(totals), key, "area", "top_json"))
 
 
 class LastHour:
@@ -69,11 +69,10 @@ class LastHour:
             "ads_id",
             hour_minute_of(F.col("ts_ms")).alias("hour_minute"),
         )
-        self.panes.replace(
-            batch.name, self.panes.read().unionByName(arrived).where(F.col("pane_end_ms") > refresh_ms - HOUR_MS)
-        )
+        panes = self.panes.read().unionByName(arrived)
+        self.panes.replace(batch.name, panes.where(F.col("pane_end_ms") > refresh_ms - HOUR_MS))
         minutes = self.panes.read().groupBy("ads_id", "hour_minute").agg(F.sum("click_count").alias("click_count"))
-        current = entries(minutes_json(minutes), LAST_HOUR_KEY, F.col("ads_id"), F.col("minutes_json"))
+        current = entries(minutes_json(minutes), LAST_HOUR_KEY, "ads_id", "minutes_json")
         return StoreChanges(current, stale=batch.store.under(LAST_HOUR_KEY))
 
 
@@ -93,9 +92,8 @@ def realtime_ads_run(spark: SparkSession, source: str, limit: int = CLICK_LIMIT)
 def _replayed(spark: SparkSession, source: str, view: type[View]) -> AdStream:
     """One view after the stored log, without the clicks of the users on the stored blacklist."""
     folder = new_folder(spark, "dashboard")
-    job = AdStream(
-        spark, folder, [view(spark, folder)], OutsideBlacklist(partial(read_table, spark, source, "ads_blacklist"))
-    )
+    gate = OutsideBlacklist(partial(read_table, spark, source, "ads_blacklist"))
+    job = AdStream(spark, folder, [view(spark, folder)], gate)
     job.replay(source)
     return job
 
@@ -108,19 +106,12 @@ def stream_day_area_city_ads(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_day_area_ads_top3(spark: SparkSession, source: str) -> DataFrame:
     """Each day's three most clicked ads per area, as the JSON that the dashboard reads from the store."""
-    day = F.substr("store_key", F.lit(len(TOP_ADS_KEY_PREFIX) + 1))
-    return (
-        _replayed(spark, source, TopAds)
-        .store.read()
-        .select(day, "store_field", "store_value")
-        .toDF("day", "area", "top_json")
-    )
+    stored = _replayed(spark, source, TopAds).store.read()
+    day = f"substr(store_key, {len(TOP_ADS_KEY_PREFIX) + 1}) AS day"
+    return stored.selectExpr(day, "store_field AS area", "store_value AS top_json")
 
 
 def stream_last_hour_ads_click(spark: SparkSession, source: str) -> DataFrame:
     """Each ad's clicks per minute over the last hour of arrivals, as the JSON of the final refresh."""
-    return (
-        _replayed(spark, source, LastHour)
-        .store.read()
-        .selectExpr("store_field AS ads_id", "store_value AS minutes_json")
-    )
+    stored = _replayed(spark, source, LastHour).store.read()
+    return stored.selectExpr("store_field AS ads_id", "store_value AS minutes_json")

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from cartlens.streaming.ad_history import Archive, ClickSessions, MinuteCounts
 from cartlens.streaming.ad_stream import AdStream
-from cartlens.streaming.blacklist import editable_blacklist, screening_stream
+from cartlens.streaming.blacklist import PassedClicks, editable_blacklist, screening_stream
 from cartlens.streaming.dashboard import LastHour, realtime_job
 from cartlens.streaming.recovery import stop_before_progress_is_saved
 from cartlens.streaming.replay import Replay
@@ -92,13 +92,20 @@ def test_a_batch_that_failed_between_its_writes_is_completed_not_doubled(spark,
     (records,) = _deliveries(spark, [*lines, (5_000, "broken")])
     interrupted = realtime_job(spark, str(tmp_path), limit=2)
     monkeypatch.setattr(interrupted.store, "upsert", lambda *arguments, **options: None)
-    interrupted.process(records, "batch-0")
+    interrupted.process(interrupted.prepare(records), "batch-0")
     resumed = realtime_job(spark, str(tmp_path), limit=2)
-    resumed.process(records, "batch-0")
+    resumed.process(resumed.prepare(records), "batch-0")
     assert_rows(resumed.store.read(), _simulated_store(lines, [], {}, 2))
     assert_rows(resumed.quarantine.read(), [(6, "broken", "too_few_fields")])
 
 
+def test_a_new_progress_folder_does_not_mistake_its_batches_for_applied_ones(spark, tmp_path):
+    passed = PassedClicks(spark, str(tmp_path))
+    for number, records in enumerate(_deliveries(spark, [(0, "0,n,c,u,1")], [(1, "0,n,c,u,2")])):
+        Replay(spark, [records]).finish(AdStream(spark, f"{tmp_path}/{number}", [passed]))
+    assert_rows(passed.table.read().select("ads_id"), [("1",), ("2",)])
+
+
 def test_the_last_hour_follows_arrivals_and_forgets(spark, tmp_path):
     view = LastHour(spark, str(tmp_path))
     job = AdStream(spark, str(tmp_path), [view])

@@ -2,28 +2,45 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cartlens.cli import available_jobs
-from tests.support import assert_matches_sql, run_sql
+from cartlens.operators.ordering import SLICE_ROWS_SETTING
+from tests.support import assert_rows, run_sql, settings
 
+JOBS = available_jobs()
 
-def _statement(name, job):
-    module = f"{job.__module__}_sql"
+
+def _statement(name):
+    module = f"{JOBS[name].__module__}_sql"
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-STATED = [pytest.param(job, sql, id=name) for name, job in available_jobs().items() if (sql := _statement(name, job))]
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def running(request, spark, data_dir, awkward):
+    """A source and the selected jobs' coming results. Small jobs mostly wait, so several run at a time.
+
+    On the awkward rows, every group of more than seven is sliced.
+    """
+    source, slice_rows = {"sample": (f"{data_dir}/sf0.01", "0"), "awkward": (awkward, "7")}[request.param]
+    selected = dict.fromkeys(
+        test.callspec.params["name"] for test in request.session.items if test.module is request.module
+    )
 
+    def run(name):
+        return JOBS[name](spark, source).toArrow()
 
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_the_sample_shop(spark, data_dir, job, sql):
-    source = f"{data_dir}/sf0.01"
-    assert_matches_sql(job(spark, source), source, sql)
+    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}), ThreadPoolExecutor(5) as pool:
+        yield source, {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_awkward_rows_with_sliced_groups(spark, awkward, tiny_slices, job, sql):
-    assert run_sql(awkward, sql).num_rows > 0
-    assert_matches_sql(job(spark, awkward), awkward, sql)
+@pytest.mark.parametrize("name", list(filter(_statement, JOBS)))
+def test_the_job_returns_what_its_sql_states(running, name):
+    source, results = running
+    actual, expected = results[name].result(), run_sql(source, _statement(name))
+    assert expected.num_rows > 0
+    assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
+    assert_rows(actual, expected)

@@ -76,7 +76,7 @@ def test_kept_copies_add_up_to_the_input(spark, any_slices, with_copies):
 def test_a_group_with_a_third_of_the_rows_is_sliced_without_any_setting(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id div 10) AS key", "id AS at")
     arranged = order_groups(rows, ["key"], ["at"])
-    slices = arranged.sliced.groupBy("key", SLICE).count().collect()
+    slices = arranged.sliced.groupBy("key", *SLICE).count().collect()
     assert {row.key for row in slices} == {-1}
     assert max(row["count"] for row in slices) < 100_000
     assert order_groups(rows.where("key >= 0"), ["key"], ["at"]).sliced is None
