@@ -10,27 +10,27 @@ from pyspark.sql import functions as F
 from cartlens.functions.times import round_down
 from cartlens.operators.joins import lookup
 
-RUN_NO = "run_no"
-
 
 def gap_cell(time: Column, gap: int) -> Column:
     """A stretch of time too short to hold a pause, within which rows can be pre-aggregated freely."""
     return round_down(time, gap)
 
 
-def with_run_numbers(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
-    """Add ``run_no``, counted from 1 per group; a pause of more than ``gap`` starts the next run.
+def with_runs(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
+    """Add ``run_no`` (from 1 per group), ``run_start`` and ``run_end``; a pause above ``gap`` starts the next run.
 
     Each row of ``spans`` is activity without such a pause from ``start`` to ``end``. Only one row per
     group and ``gap_cell`` is sorted, so the largest window depends on the calendar, not on traffic.
     """
     spans = spans.withColumn("_cell", gap_cell(F.col(start), gap))
-    in_time = Window.partitionBy(*keys).orderBy("_cell")
+    in_time, run = Window.partitionBy(*keys).orderBy("_cell"), Window.partitionBy(*keys, "run_no")
     active_until = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     cells = (
         spans.groupBy(*keys, "_cell")
         .agg(F.min(start).alias(start), F.max(end).alias(end))
         .withColumn("_opens", F.coalesce(F.col(start) - active_until > gap, F.lit(True)))
-        .select(*keys, "_cell", F.count_if("_opens").over(in_time).alias(RUN_NO))
+        .withColumn("run_no", F.count_if("_opens").over(in_time))
+        .withColumns({"run_start": F.min(start).over(run), "run_end": F.max(end).over(run)})
+        .drop(start, end, "_opens")
     )
     return lookup(spans, cells, [*keys, "_cell"]).drop("_cell")

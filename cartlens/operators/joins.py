@@ -7,18 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_lookup_key"
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``keys``, where null is a value like any other.
+    """Join ``rows`` to ``table`` on ``keys`` of equal types, where null is a value like any other.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle, which a table just aggregated by the same keys does not. Joining on the keys packed into
-    one struct gives both sides that shuffle. A ``table`` that proves small is still broadcast.
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle and no
+    later step relies on its layout; an aggregation by the same keys, before or after, prevents it. Joining on a
+    hash of the keys as well gives the join a shuffle of its own, and makes its sort cheap. A ``table`` that
+    proves small is still broadcast.
     """
-    key = F.struct(*keys)
-    return rows.withColumn(_KEY, key).join(table.withColumn(_KEY, key).drop(*keys), _KEY, how).drop(_KEY)
+    if differing := [key for key in keys if dict(rows.dtypes)[key] != dict(table.dtypes)[key]]:
+        raise TypeError(f"the keys {differing} have different types on the two sides, so they would hash differently")
+    theirs = {key: f"_their_{key}" for key in keys}
+    left, right = ([f"`{name}`" for name in names] for names in (keys, theirs.values()))
+    same_hash = f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})"
+    condition = " AND ".join([same_hash, *map("{} <=> {}".format, left, right)])
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

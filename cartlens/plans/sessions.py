@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import time_text
-from cartlens.operators.gaps import RUN_NO, gap_cell, with_run_numbers
+from cartlens.operators.gaps import gap_cell, with_runs
 from cartlens.sinks.results import open_results
 from cartlens.sources.actions import (
     each_once,
@@ -74,8 +74,8 @@ def visits(actions: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFram
         .agg(F.min("second").alias("start"), F.max("second").alias("end"), F.count("*").alias("actions"))
     )
     return (
-        with_run_numbers(spans, ["user_id"], "start", "end", gap_seconds)
-        .groupBy("user_id", F.col(RUN_NO).alias("visit_no"))
+        with_runs(spans, ["user_id"], "start", "end", gap_seconds)
+        .groupBy("user_id", F.col("run_no").alias("visit_no"))
         .agg(
             time_text(F.min("start")).alias("start_time"),
             time_text(F.max("end")).alias("end_time"),

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.functions.times import MINUTE_MS
-from cartlens.operators.gaps import RUN_NO, gap_cell, with_run_numbers
-from cartlens.operators.joins import with_group_totals
+from cartlens.operators.gaps import gap_cell, with_runs
 from cartlens.plans.ad_totals import click_minute
 from cartlens.sinks.daily import DailyTable
 from cartlens.sinks.incremental import KeyedTable, RowTable
@@ -85,17 +84,10 @@ class ClickSessions:
             .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count("*").alias("click_count"))
         )
         spans = checkpoint(self.open.read().unionByName(arrived.drop("cell")))
-        per_ad = (
-            with_run_numbers(spans, ["user_id"], "start_ms", "end_ms", self.gap_ms)
-            .groupBy("user_id", RUN_NO, "ads_id")
-            .agg(
-                F.min("start_ms").alias("first"),
-                F.max("end_ms").alias("last"),
-                F.sum("click_count").alias("click_count"),
-            )
-        )
         merged = checkpoint(
-            with_group_totals(per_ad, ["user_id", RUN_NO], start_ms=F.min("first"), end_ms=F.max("last"))
+            with_runs(spans, ["user_id"], "start_ms", "end_ms", self.gap_ms)
+            .groupBy("user_id", F.col("run_start").alias("start_ms"), F.col("run_end").alias("end_ms"), "ads_id")
+            .agg(F.sum("click_count").alias("click_count"))
         )
         is_final = F.col("end_ms") + self.gap_ms + self.skew_ms < batch.latest_arrival_ms
         self.closed.append(batch.name, self._sessions(merged.where(is_final)))

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.operators import graph, overlap
-from cartlens.operators.gaps import with_run_numbers
+from cartlens.operators.gaps import with_runs
 from cartlens.operators.graph import connected_components, page_rank
 from cartlens.operators.itemsets import frequent_sets
-from cartlens.operators.joins import with_group_totals
+from cartlens.operators.joins import lookup, with_group_totals
 from cartlens.operators.markov import absorption
 from cartlens.operators.quantiles import values_at
 from cartlens.operators.ranking import top_per_group, with_place, with_position
@@ -26,6 +26,11 @@ def test_null_is_a_group_like_any_other(spark):
     assert_rows(with_group_totals(rows, ["key"], total=F.sum("n")), [(None, 1, 3), (None, 2, 3), ("", 4, 4)])
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="key"):
+        lookup(frame(spark, [(1,)], "key int"), frame(spark, [(1,)], "key bigint"), ["key"])
+
+
 def test_ties_share_a_place_and_may_add_rows(spark):
     rows = frame(spark, [("a", n) for n in (3, 3, 2, 1)] + [(None, n) for n in (3, 2, 2, 2)], "key string, n bigint")
     places = [("a", 3, 1), ("a", 3, 1), ("a", 2, 3), (None, 3, 1)] + [(None, 2, 2)] * 3
@@ -76,17 +81,15 @@ def test_sliding_sums_see_across_blocks(spark, first, last):
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_run(spark):
-    expected = [
-        ("a", -10, -10, 1),
-        ("a", 0, 0, 1),
-        ("a", 11, 95, 2),
-        ("a", 40, 41, 2),
-        ("a", 105, 105, 2),
-        ("a", 116, 116, 3),
-        ("b", 7, 7, 1),
-    ]
+    runs = {
+        ("a", 1): [(-10, -10), (0, 0)],
+        ("a", 2): [(11, 95), (40, 41), (105, 105)],
+        ("a", 3): [(116, 116)],
+        ("b", 1): [(7, 7)],
+    }
+    expected = [(key, *span, number, run[0][0], run[-1][1]) for (key, number), run in runs.items() for span in run]
     spans = frame(spark, [row[:3] for row in expected], "key string, start bigint, end bigint")
-    assert_rows(with_run_numbers(spans, ["key"], "start", "end", 10), expected)
+    assert_rows(with_runs(spans, ["key"], "start", "end", 10), expected)
 
 
 @pytest.fixture(scope="module")
