@@ -9,6 +9,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import models, plans, streaming
@@ -24,6 +25,7 @@ from cartlens.streaming.dashboard import realtime_job
 
 _SOURCE_HELP = "a folder of <table>.parquet, or catalog:<database>"
 _OUTPUT_HELP = "a folder, catalog:<database> or a jdbc: address"
+_MISSING_INPUT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -108,7 +110,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         options.action(build_session(f"cartlens {options.command}", hive=options.hive), options)
-    except (UnreadableRequest, SchemaMismatch) as refusal:
+    except (UnreadableRequest, SchemaMismatch, AnalysisException) as refusal:
+        if isinstance(refusal, AnalysisException) and refusal.getCondition() not in _MISSING_INPUT:
+            raise
         print(f"cartlens: {refusal}", file=sys.stderr)
         return 2
     return 0

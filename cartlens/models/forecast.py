@@ -9,7 +9,6 @@ from cartlens.functions.times import start_of
 from cartlens.sources.actions import DAY_SECONDS, each_once, is_category_click, read_actions, with_valid_time
 from cartlens.workspace import checkpoint
 
-_HOURS = range(24)
 _HALF_LIFE_DAYS = 7
 # How many clicks it takes for a category's own rhythm to weigh as much as the whole shop's.
 _PRIOR_CLICKS = 20_000
@@ -21,57 +20,46 @@ def forecast_day(actions: DataFrame, day: str) -> DataFrame:
     The level is the category's mean over the days with traffic, recent ones weighing more. The rhythm is each
     hour's share of its clicks, pulled towards the whole shop's while the category has few.
     """
-    days_before = start_of(day) // DAY_SECONDS - F.col("day_number")
-    hour = (F.pmod("second", F.lit(DAY_SECONDS)) / 3_600).cast("int")
-    clicks = with_valid_time(actions.where(is_category_click())).where(days_before >= 0)
-    counts = checkpoint(
-        each_once(
-            clicks,
-            F.col("click_category_id").alias("category_id"),
-            days_before.alias("days_before"),
-            hour.alias("hour"),
-        )
-        .groupBy("category_id", "days_before", "hour")
-        .count()
+    counts = checkpoint(_hourly_clicks(actions, day))
+    past = counts.where("days_before > 0")
+    categories = (
+        past.join(_day_weights(past), "days_before")
+        .groupBy("category_id")
+        .agg(F.expr("sum(weight * count) AS level"), F.expr("sum(count) AS all_hours"))
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
-    training = counts.where("days_before > 0")
-
-    # Days are aged by rank, so that a stray click years back doesn't make everything before it look idle.
-    weight = F.pow(0.5, F.row_number().over(Window.orderBy("days_before")) / _HALF_LIFE_DAYS)
-    days = (
-        training.select("days_before")
-        .distinct()
-        .withColumn("weight", weight)
-        .withColumn("weight", F.col("weight") / F.sum("weight").over(Window.partitionBy()))
+    hours = counts.groupBy("category_id", "hour_of_day").agg(
+        F.expr("sum(if(days_before > 0, count, 0)) AS this_hour"),
+        F.expr("sum(if(days_before = 0, count, 0)) AS actual"),
     )
-
-    def by_hour(condition: str) -> str:
-        return "array({})".format(", ".join(f"sum(if(hour = {at} AND {condition}, count, 0))" for at in _HOURS))
-
-    shop_rhythm = training.groupBy(F.col("hour").alias("hour_of_day")).agg(F.sum("count").alias("clicks"))
-    shop_rhythm = shop_rhythm.selectExpr("hour_of_day", "clicks / sum(clicks) OVER () AS shop_share")
-    rhythm = f"(past[hour_of_day] + {_PRIOR_CLICKS} * coalesce(shop_share, 0)) / (clicks + {_PRIOR_CLICKS})"
+    shop = past.groupBy("hour_of_day").agg(F.expr("sum(count) / sum(sum(count)) OVER () AS shop_share"))
+    rhythm = (F.col("this_hour") + _PRIOR_CLICKS * F.col("shop_share")) / (F.col("all_hours") + _PRIOR_CLICKS)
     return (
-        counts.join(days, "days_before", "left")
-        .groupBy("category_id")
-        .agg(
-            F.expr("sum(weight * count) AS level"),
-            F.expr("sum(if(days_before > 0, count, 0)) AS clicks"),
-            F.expr(f"{by_hour('days_before > 0')} AS past"),
-            F.expr(f"{by_hour('days_before = 0')} AS actuals"),
-        )
-        .where("clicks > 0")
-        .select("*", F.posexplode("actuals").alias("hour_of_day", "actual"))
-        .join(shop_rhythm, "hour_of_day", "left")
-        .selectExpr(
-            "category_id",
-            "hour_of_day",
-            "actual",
-            f"level * {rhythm} AS forecast",
-        )
+        categories.join(hours, ["category_id", "hour_of_day"], "left")
+        .join(shop, "hour_of_day", "left")
+        .fillna(0)
+        .select("category_id", "hour_of_day", "actual", (F.col("level") * rhythm).alias("forecast"))
     )
 
 
+def _hourly_clicks(actions: DataFrame, day: str) -> DataFrame:
+    """The ``count`` of clicks per category and hour, on ``day`` and on each of the ``days_before`` it."""
+    grain = {
+        "category_id": F.col("click_category_id"),
+        "days_before": start_of(day) // DAY_SECONDS - F.col("day_number"),
+        "hour_of_day": (F.pmod("second", F.lit(DAY_SECONDS)) / 3_600).cast("int"),
+    }
+    clicks = with_valid_time(actions.where(is_category_click())).withColumns(grain).where("days_before >= 0")
+    return each_once(clicks, *grain).groupBy(*grain).count()
+
+
+def _day_weights(past: DataFrame) -> DataFrame:
+    """Weights of the days with traffic, which halve with age and add up to 1. Days without any don't count."""
+    age = F.row_number().over(Window.orderBy("days_before"))
+    days = past.select("days_before").distinct().withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS))
+    return days.selectExpr("days_before", "weight / sum(weight) OVER () AS weight")
+
+
 def category_click_forecast(spark: SparkSession, source: str, day: str = "2019-07-28") -> DataFrame:
     """Each category's forecast clicks for every hour of ``day``, beside those that really came."""
     return forecast_day(read_actions(spark, source), day)

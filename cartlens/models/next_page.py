@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import start_of
 from cartlens.operators.joins import lookup, with_group_totals
 from cartlens.operators.ranking import most_counted
 from cartlens.sources.actions import ordered_sessions, read_actions
-from cartlens.workspace import checkpoint
+from cartlens.workspace import checkpoint, stage
 
 # How many moves of evidence a pair of pages needs to weigh as much as the current page's own statistics.
 _PRIOR_MOVES = 100
@@ -21,46 +21,52 @@ def predict_next_pages(actions: DataFrame, from_day: str) -> DataFrame:
     The prediction follows the previous and the current page where they have been seen together often enough,
     else the current page alone, else the most visited page.
     """
-    page, is_training = F.col("page_id"), F.coalesce("started", "opening") < start_of(from_day)
-    steps = checkpoint(
-        ordered_sessions(actions, page)
-        .with_neighbours(
-            lambda window: {
-                "previous_page": F.lag(page).over(window),
-                "next_page": F.lead(page).over(window),
-                "opening": F.when(F.lag(page).over(window).isNull(), F.col("second")),
-            }
-        )
+    steps = checkpoint(_steps(actions))
+    is_training = F.col("session_start") < start_of(from_day)
+    seen = checkpoint(steps.where(is_training).groupBy("previous_page", "page_id", "next_page").count())
+    after_page, after_pair = _best_successors(seen.where("next_page IS NOT NULL"))
+    visits = seen.groupBy("page_id").agg(F.sum("count").alias("visits"))
+    most_visited = visits.agg(most_counted("page_id", F.col("visits"))).scalar()
+
+    moves = steps.where(~is_training & F.col("next_page").isNotNull())
+    moves = lookup(lookup(moves, after_pair, ["previous_page", "page_id"], "left"), after_page, ["page_id"], "left")
+    predicted = F.coalesce(F.when(F.col("evidence") > F.col("bar"), F.col("particular")), "usual", most_visited)
+    return moves.select("event_id", "page_id", "next_page", predicted.alias("predicted_page"))
+
+
+def _steps(actions: DataFrame) -> DataFrame:
+    """Each action's page with the pages before and after it, and the second of its ``session_start``."""
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        previous = F.lag("page_id").over(window)
+        opening = F.when(previous.isNull(), F.col("second"))
+        return {"previous_page": previous, "next_page": F.lead("page_id").over(window), "opening": opening}
+
+    return (
+        ordered_sessions(actions, "page_id")
+        .with_neighbours(neighbours)
         .with_last_before(started=F.col("opening"))
         .rows()
-        .select("event_id", "previous_page", page, "next_page", is_training.alias("is_training"))
-    )
-    seen = checkpoint(steps.where("is_training").groupBy("previous_page", page, "next_page").count())
-    moves = seen.where(F.col("next_page").isNotNull())
-    successors = moves.groupBy(page, "next_page").agg(F.sum("count").alias("moves"))
-    priors = checkpoint(
-        with_group_totals(successors, ["page_id"], total=F.sum("moves")).select(
-            page, "next_page", (_PRIOR_MOVES * F.col("moves") / F.col("total")).alias("prior")
-        )
+        .selectExpr("event_id", "previous_page", "page_id", "next_page", "coalesce(started, opening) AS session_start")
     )
+
+
+def _best_successors(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each page's ``usual`` successor and ``bar`` to beat, and each pair's ``particular`` one and ``evidence``."""
+    successors = moves.groupBy("page_id", "next_page").agg(F.sum("count").alias("moves"))
+    priors = with_group_totals(successors, ["page_id"], total=F.sum("moves"))
+    priors = checkpoint(priors.withColumn("prior", _PRIOR_MOVES * F.col("moves") / F.col("total")))
+    prior, evidence = F.col("prior"), F.col("count") + F.col("prior")
     after_page = (
-        priors.groupBy(page).agg(most_counted("next_page", F.col("prior")).alias("usual"), F.max("prior").alias("bar"))
+        priors.groupBy("page_id").agg(most_counted("next_page", prior).alias("usual"), F.max(prior).alias("bar"))
     )
-    evidence = F.col("count") + F.col("prior")
     after_pair = (
         moves.join(priors, ["page_id", "next_page"])
-        .groupBy("previous_page", page)
+        .groupBy("previous_page", "page_id")
         .agg(most_counted("next_page", evidence).alias("particular"), F.max(evidence).alias("evidence"))
     )
-    most_visited = (
-        seen.groupBy(page).agg(F.sum("count").alias("visits")).agg(most_counted(page, F.col("visits"))).scalar()
-    )
-    predicted = F.coalesce(F.when(F.col("evidence") > F.col("bar"), F.col("particular")), "usual", most_visited)
-    wanted = steps.where("NOT is_training AND next_page IS NOT NULL")
-    wanted = lookup(wanted, after_pair, ["previous_page", "page_id"], "left")
-    return lookup(wanted, after_page, ["page_id"], "left").select(
-        "event_id", page, "next_page", predicted.alias("predicted_page")
-    )
+    # Written down, the tables have a known size, so small ones are broadcast before any move is shuffled.
+    return stage(after_page, "successors"), stage(after_pair, "successors")
 
 
 def next_page_prediction(spark: SparkSession, source: str, from_day: str = "2019-07-25") -> DataFrame:

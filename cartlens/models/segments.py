@@ -30,7 +30,7 @@ def segment_users(actions: DataFrame, segments: int = 6, min_clicks: int = 10) -
     """Each user's ``segment``, and the squared ``distance`` from their mix to the segment's mean mix."""
     mixes = checkpoint(category_mixes(actions, min_clicks))
     members = checkpoint(_cluster(mixes, segments))
-    placed = lookup(mixes, members, ["user_id"])
+    placed = checkpoint(lookup(mixes, members, ["user_id"]))
     means = checkpoint(
         placed.groupBy("segment", "category_id")
         .agg(F.sum("share").alias("sum"))

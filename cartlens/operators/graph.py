@@ -22,18 +22,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
     while True:
-        both_ways = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
-        lowered = with_group_totals(both_ways, ["a"], low=F.min(F.least("a", "b"))).where("b > a")
-        lowered = with_group_totals(
-            checkpoint(lowered.selectExpr("b AS a", "low AS b").distinct()), ["a"], low=F.min("b")
-        )
-        moved = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
-        edges = stage(lowered.select(moved.alias("a"), F.col("low").alias("b")).distinct(), "components")
+        edges = stage(_small_star(checkpoint(_large_star(edges))), "components")
         if _are_stars(edges):
             centres = edges.selectExpr("b AS node", "b AS component").distinct()
             return edges.selectExpr("a AS node", "b AS component").unionByName(centres)
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours to the smallest node around it."""
+    both_ways = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
+    around = with_group_totals(both_ways, ["a"], smallest=F.min(F.least("a", "b")))
+    return around.where("b > a").selectExpr("b AS a", "smallest AS b").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours to the smallest of these."""
+    around = with_group_totals(edges, ["a"], smallest=F.min("b"))
+    return around.selectExpr("if(b = smallest, a, b) AS a", "smallest AS b").distinct()
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that points to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, a, true, b, false) AS (node, points_down)")

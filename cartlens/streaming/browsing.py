@@ -42,9 +42,8 @@ class CategoryLeaderboard(StreamJob):
         relevant = actions.where(is_category_click() | F.coalesce("order_category_ids", "pay_category_ids").isNotNull())
         # A stream drops repeats only after the shuffle. The salted first pass spreads out a flood of copies.
         salted = relevant.select(*self.INPUT, F.spark_partition_id().alias("salt"))
-        return count_categories(
-            salted.dropDuplicates(["event_id", "salt"]).dropDuplicates(["event_id"]), ["action_date"]
-        )
+        once = salted.dropDuplicates(["event_id", "salt"]).dropDuplicates(["event_id"])
+        return count_categories(once, ["action_date"])
 
     def process(self, changed: DataFrame, delivery: str) -> None:
         # Evaluated in full even for a repeated batch: that is what commits the state store.
@@ -63,8 +62,8 @@ class CategoryLeaderboard(StreamJob):
 class PathConversion(StreamJob):
     """The conversion rate of each hop of a page path.
 
-    A late action may fall between two that were neighbours. The sessions that a batch touches are therefore
-    paired up with and without its actions, and the stored totals move by the difference.
+    A late action may fall between two that were neighbours. The stretches of sessions that a batch touches
+    are therefore paired up with and without its actions, and the stored totals move by the difference.
     """
 
     INPUT = ("event_id", "session_id", "action_time", "page_id")
@@ -72,21 +71,16 @@ class PathConversion(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, path: Sequence[int] = PURCHASE_PATH) -> None:
         super().__init__(spark, folder)
         self.path = path
-        self.steps = RowTable(
-            spark, f"{folder}/steps", "session_id string, second bigint, event_id bigint, page_id bigint"
-        )
-        self.rates = RowTable(
-            spark, f"{folder}/rates", "flow string, numerator bigint, denominator bigint, rate double"
-        )
+        step = "session_id string, second bigint, event_id bigint, page_id bigint"
+        rate = "flow string, numerator bigint, denominator bigint, rate double"
+        self.steps, self.rates = RowTable(spark, f"{folder}/steps", step), RowTable(spark, f"{folder}/rates", rate)
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         return in_sessions(actions.where(is_on_path(self.path))).select("session_id", "second", "event_id", "page_id")
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         arrived = checkpoint(batch.distinct())
-        known = checkpoint(
-            lookup(self.steps.read(), arrived.select("session_id").distinct(), ["session_id"], "left_semi")
-        )
+        known = checkpoint(self._known_around(arrived))
         new = arrived.join(known, "event_id", "left_anti")
         flows = path_flows(self.spark, self.path)
         every_flow = flows.select(page_path("page_id", "to_page").alias("flow"))
@@ -101,6 +95,20 @@ class PathConversion(StreamJob):
         self.rates.replace(delivery, totals.withColumn("rate", F.try_divide("numerator", "denominator")))
         self.steps.append(delivery, new)
 
+    def _known_around(self, arrived: DataFrame) -> DataFrame:
+        """The stored steps within each session's newly arrived stretch of time, and the nearest on either side."""
+        stretches = arrived.groupBy("session_id").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+        step = F.struct("second", "event_id", "page_id")
+        return (
+            lookup(self.steps.read(), stretches, ["session_id"])
+            .selectExpr(
+                "*", "second < first AS is_before", "if(second BETWEEN first AND last, event_id, NULL) AS within"
+            )
+            .groupBy("session_id", "is_before", "within")
+            .agg(F.when(F.col("is_before"), F.max(step)).otherwise(F.min(step)).alias("step"))
+            .select("session_id", "step.*")
+        )
+
     @staticmethod
     def _changed_moves(known: DataFrame, new: DataFrame, arrived: DataFrame) -> DataFrame:
         """Every step's move as it is now, counted +1, and every known step's move as it was, counted -1."""

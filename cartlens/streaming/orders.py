@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.times import HOUR_MS, time_text
+from cartlens.functions.times import HOUR_MS, round_down, time_text
 from cartlens.operators.asof import MATCH, asof_join
 from cartlens.operators.joins import lookup
 from cartlens.plans.ad_audience import timed_clicks, timed_orders
@@ -49,15 +49,23 @@ class AdConversions(StreamJob):
         )
         if first is None:
             return
-        nearby = self.history.read().where(F.col("time").between(first - self.within_ms, last + self.within_ms))
-        events = checkpoint(lookup(nearby, arrived.select("user_id").distinct(), ["user_id"], "left_semi"))
+        recent = self.history.read().where(F.col("time").between(first - self.within_ms, last + self.within_ms))
+        events = checkpoint(self._near(recent, arrived))
         clicks, orders = events.where("ads_id IS NOT NULL"), events.where("ads_id IS NULL").drop("ads_id")
-        matched = asof_join(clicks, orders, ["user_id"], self.within_ms, forward=True).where(F.col(MATCH).isNotNull())
-        conversions = matched.selectExpr(
-            "*", "id AS record_id", "match.id AS order_event_id", "match.time - time AS delay_ms"
+        conversions = (
+            asof_join(clicks, orders, ["user_id"], self.within_ms, forward=True)
+            .where(F.col(MATCH).isNotNull())
+            .selectExpr("*", "id AS record_id", "match.id AS order_event_id", "match.time - time AS delay_ms")
         )
         self.table.upsert(delivery, conversions)
 
+    def _near(self, events: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The ``events`` whose user has an arrival in the same or an adjacent period of ``within_ms``."""
+        period = round_down(F.col("time"), self.within_ms)
+        adjacent = F.explode(F.array(period - self.within_ms, period, period + self.within_ms))
+        touched = arrived.select("user_id", adjacent.alias("period")).distinct()
+        return lookup(events.withColumn("period", period), touched, ["user_id", "period"], "left_semi").drop("period")
+
 
 class UnpaidOrders(StreamJob):
     """Alerts for orders whose user doesn't pay for the same product list within ``within_seconds``.
@@ -81,10 +89,15 @@ class UnpaidOrders(StreamJob):
     def alerts(self) -> DataFrame:
         """The open alerts."""
         overdue = self.unpaid.read().where("is_overdue")
-        return overdue.select("id", "user_id", time_text(F.col("time")), "products").toDF(*self.INPUT[:4])
+        time = time_text(F.col("time")).alias("action_time")
+        return overdue.select(
+            F.col("id").alias("event_id"), "user_id", time, F.col("products").alias("order_product_ids")
+        )
 
     def prepare(self, actions: DataFrame) -> DataFrame:
-        return with_valid_time(actions).selectExpr("second AS time", "user_id", "event_id AS id", *self.INPUT[3:])
+        return with_valid_time(actions).selectExpr(
+            "second AS time", "user_id", "event_id AS id", "order_product_ids", "pay_product_ids"
+        )
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         def listing(column: str) -> DataFrame:
@@ -108,9 +121,10 @@ class UnpaidOrders(StreamJob):
     def _review(self, orders: DataFrame, payments: DataFrame, now: int, delivery: str) -> None:
         keys = ["user_id", "products"]
         fitting = checkpoint(lookup(payments, orders.select(*keys).distinct(), keys, "left_semi"))
-        matched = asof_join(orders, fitting, keys, self.within_seconds, forward=True, skip_same_id=True)
         unpaid = (
-            matched.where(F.col(MATCH).isNull()).withColumn("is_overdue", F.col("time") < now - self.within_seconds)
+            asof_join(orders, fitting, keys, self.within_seconds, forward=True, skip_same_id=True)
+            .where(F.col(MATCH).isNull())
+            .withColumn("is_overdue", F.col("time") < now - self.within_seconds)
         )
         self.unpaid.upsert(delivery, unpaid, remove=orders)
 

@@ -26,6 +26,11 @@ def test_offline_writes_four_tables_or_refuses(run, awkward, tmp_path, capsys):
     assert {folder.name for folder in tmp_path.iterdir()} == tables
 
 
+def test_a_missing_input_is_refused_in_plain_words(run, tmp_path, capsys):
+    assert run("offline", "--input", tmp_path / "typo", "--output", tmp_path) == 2
+    assert "Path does not exist" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
 def test_realtime_resumes_with_the_files_it_has_not_seen(spark, run, tmp_path):
     for first in (0, 5_000):
         records = frame(spark, [record(first + n, first + n, "0,n,c,u,1") for n in range(2)], "ads_log")
