@@ -1,4 +1,4 @@
-"""The command line: the batch reports, the live ad job, the warehouse load, and any other job by name."""
+"""The command line: the batch reports, the live jobs, warehouse loads and merges, and any other job by name."""
 
 from __future__ import annotations
 
@@ -8,25 +8,45 @@ import inspect
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import models, plans, streaming
+from cartlens.plans import warehouse
 from cartlens.plans.blacklist import CLICK_LIMIT
 from cartlens.plans.reports import offline_report_run
 from cartlens.plans.requests import STANDARD_PARAMETERS, UnreadableRequest
-from cartlens.plans.warehouse import warehouse_load
 from cartlens.session import build_session
 from cartlens.sinks.results import open_results
+from cartlens.sources.schemas import SCHEMAS
 from cartlens.sources.tables import SchemaMismatch
-from cartlens.sources.topic import read_ad_stream
+from cartlens.sources.topic import read_ad_stream, read_folder_stream
+from cartlens.streaming.ad_history import history_job
+from cartlens.streaming.browsing import CategoryLeaderboard, PathConversion
 from cartlens.streaming.dashboard import realtime_job
+from cartlens.streaming.job import StreamJob
+from cartlens.streaming.orders import AdConversions, UnpaidOrders
 
 _SOURCE_HELP = "a folder of <table>.parquet, or catalog:<database>"
 _OUTPUT_HELP = "a folder, catalog:<database> or a jdbc: address"
 _MISSING_INPUT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
 
+_LOG_HELP = {
+    "ads": "the ad log: a folder of Parquet files, or kafka://host:port/topic",
+    "actions": "the action log: a folder of Parquet files",
+}
+
+# The further live jobs, and the logs that each one reads.
+_STREAMS = {
+    "ad-history": (history_job, ["ads"]),
+    "ad-conversions": (AdConversions, ["ads", "actions"]),
+    "leaderboard": (CategoryLeaderboard, ["actions"]),
+    "path-conversion": (PathConversion, ["actions"]),
+    "unpaid-orders": (UnpaidOrders, ["actions"]),
+}
+
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The library's jobs: its public functions that need only ``(spark, source)`` and aren't mere readers."""
@@ -41,6 +61,10 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(jobs.items()))
 
 
+def _purpose(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+
+
 def _offline(spark: SparkSession, options: argparse.Namespace) -> None:
     overview = offline_report_run(spark, options.input, options.params, options.output, options.task_id)
     overview.groupBy("report").count().orderBy("report").show(truncate=False)
@@ -48,12 +72,29 @@ def _offline(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _realtime(spark: SparkSession, options: argparse.Namespace) -> None:
     job = realtime_job(spark, options.store, options.click_limit, options.start_from)
+    _keep_running(job, [read_ad_stream(spark, options.source)], options)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    readers = {"ads": read_ad_stream, "actions": partial(read_folder_stream, schema=SCHEMAS["user_visit_action"])}
+    make_job, logs = _STREAMS[options.stream]
+    _keep_running(make_job(spark, options.store), [readers[log](spark, getattr(options, log)) for log in logs], options)
+
+
+def _keep_running(job: StreamJob, streams: Sequence[DataFrame], options: argparse.Namespace) -> None:
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.every}
-    job.start(read_ad_stream(spark, options.source), progress=options.progress, **trigger).awaitTermination()
+    job.start(*streams, progress=options.progress, **trigger).awaitTermination()
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    delivery = spark.read.schema(SCHEMAS["user_visit_action"]).parquet(options.delivery)
+    counts = warehouse.daily_category_table(spark, f"{options.output}/daily_categories")
+    warehouse.merge_category_counts(counts, options.name, delivery)
+    warehouse.merge_actions(warehouse.daily_actions_table(spark, f"{options.output}/daily_actions"), delivery)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse_load(spark, options.input, options.database, options.location).show(100, truncate=False)
+    warehouse.warehouse_load(spark, options.input, options.database, options.location).show(100, truncate=False)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,16 +116,31 @@ def _parser() -> argparse.ArgumentParser:
     offline.add_argument("--task-id", help="the id stamped on the reports (default: a random one)")
     offline.set_defaults(action=_offline)
 
-    realtime = commands.add_parser("realtime", help="block abusers and keep the ad dashboard current")
-    realtime.add_argument("--source", required=True, help="a folder of Parquet files, or kafka://host:port/topic")
-    realtime.add_argument("--store", required=True, help="the folder of the store and the job's other tables")
-    realtime.add_argument("--progress", help="the folder of the stream's position (default: <store>/progress)")
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--store", required=True, help="the folder of the job's tables")
+    live.add_argument("--progress", help="the folder of the stream's position (default: <store>/progress)")
+    live.add_argument("--every", default="2 seconds", help="the time between micro-batches")
+    live.add_argument("--drain", action="store_true", help="process what has arrived, then stop")
+
+    realtime = commands.add_parser("realtime", parents=[live], help="block abusers and keep the ad dashboard current")
+    realtime.add_argument("--source", required=True, help=_LOG_HELP["ads"])
     realtime.add_argument("--click-limit", type=int, default=CLICK_LIMIT, help="clicks per day, user and ad")
     realtime.add_argument("--start-from", help=f"where a new store finds its blacklist and counters: {_SOURCE_HELP}")
-    realtime.add_argument("--every", default="2 seconds", help="the time between micro-batches")
-    realtime.add_argument("--drain", action="store_true", help="process what has arrived, then stop")
     realtime.set_defaults(action=_realtime)
 
+    streams = commands.add_parser("stream", help="run another live job").add_subparsers(dest="stream", required=True)
+    for name, (make_job, logs) in _STREAMS.items():
+        stream = streams.add_parser(name, parents=[live], help=_purpose(make_job))
+        for log in logs:
+            stream.add_argument(f"--{log}", required=True, help=_LOG_HELP[log])
+        stream.set_defaults(action=_stream)
+
+    merge = commands.add_parser("merge", help="merge a delivery of actions into the tables kept by day")
+    merge.add_argument("--delivery", required=True, help="the delivery's Parquet file or folder")
+    merge.add_argument("--name", required=True, help="the name by which a repeat of this delivery is recognised")
+    merge.add_argument("--output", required=True, help="the folder of the tables")
+    merge.set_defaults(action=_merge)
+
     load = commands.add_parser("load", help="replace the warehouse tables")
     load.add_argument("--input", required=True, help=_SOURCE_HELP)
     load.add_argument("--database", required=True)
@@ -106,7 +162,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in available_jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name}: {_purpose(job)}")
         return 0
     try:
         options.action(build_session(f"cartlens {options.command}", hive=options.hive), options)

@@ -103,6 +103,11 @@ class ClickSessions:
         return sessions.agg(F.sum("click_count").alias("click_count"), F.count("*").alias("ad_count"))
 
 
+def history_job(spark: SparkSession, folder: str) -> AdStream:
+    """The archive, the final minute counts and the click sessions, from one read of the ad stream."""
+    return AdStream(spark, folder, [view(spark, folder) for view in (Archive, MinuteCounts, ClickSessions)])
+
+
 def _replayed(spark: SparkSession, source: str, view_type: type[View]) -> View:
     folder = new_folder(spark, "ad-history")
     view = view_type(spark, folder)

@@ -5,7 +5,7 @@ import pytest
 from cartlens.operators.ordering import SLICE_ROWS_SETTING
 from cartlens.session import build_session
 from tests.awkward import write_awkward_source
-from tests.support import settings
+from tests.support import settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,12 @@ def awkward(tmp_path_factory):
     return write_awkward_source(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A source whose tables have no rows."""
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Treat every group of more than seven rows as too large for one task."""

@@ -18,13 +18,14 @@ def _statement(name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def running(request, spark, data_dir, awkward):
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def running(request, spark, data_dir, awkward, empty):
     """A source and the selected jobs' coming results. Small jobs mostly wait, so several run at a time.
 
     On the awkward rows, every group of more than seven is sliced.
     """
-    source, slice_rows = {"sample": (f"{data_dir}/sf0.01", "0"), "awkward": (awkward, "7")}[request.param]
+    source = {"sample": f"{data_dir}/sf0.01", "awkward": awkward, "empty": empty}[request.param]
+    slice_rows = "7" if source == awkward else "0"
     selected = dict.fromkeys(
         test.callspec.params["name"] for test in request.session.items if test.module is request.module
     )
@@ -38,9 +39,9 @@ def running(request, spark, data_dir, awkward):
 
 
 @pytest.mark.parametrize("name", list(filter(_statement, JOBS)))
-def test_the_job_returns_what_its_sql_states(running, name):
+def test_the_job_returns_what_its_sql_states(running, empty, name):
     source, results = running
     actual, expected = results[name].result(), run_sql(source, _statement(name))
-    assert expected.num_rows > 0
+    assert expected.num_rows > 0 or source == empty
     assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     assert_rows(actual, expected)

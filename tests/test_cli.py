@@ -5,11 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from cartlens import cli
+from cartlens.plans.warehouse import daily_actions_table, daily_category_table
 from cartlens.sinks.store import BLACKLIST_KEY, CITY_TOTALS_KEY, DashboardStore
 from cartlens.sources.ad_log import parse_clicks
 from cartlens.sources.topic import topic_options, topic_records
+from cartlens.streaming.ad_history import ClickSessions
+from cartlens.streaming.orders import AdConversions
 from cartlens.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
-from tests.support import assert_rows, frame, record
+from tests.support import action, assert_rows, frame, record
 
 
 @pytest.fixture
@@ -42,6 +45,25 @@ def test_realtime_resumes_with_the_files_it_has_not_seen(spark, run, tmp_path):
     assert_rows(store.under(BLACKLIST_KEY).drop("store_key"), [("u", "1")])
 
 
+def test_further_live_jobs_read_the_logs_they_need(spark, run, tmp_path):
+    frame(spark, [record(1, 0, "0,n,c,1,9")], "ads_log").write.parquet(f"{tmp_path}/ads")
+    order = action(7, "1970-01-01 00:00:05", order_product_ids="1")
+    frame(spark, [order], "user_visit_action").write.parquet(f"{tmp_path}/actions")
+    ads, actions = ("--ads", tmp_path / "ads"), ("--actions", tmp_path / "actions")
+    assert run("stream", "ad-conversions", *ads, *actions, "--store", tmp_path / "a", "--drain") == 0
+    assert run("stream", "ad-history", *ads, "--store", tmp_path / "b", "--drain") == 0
+    assert_rows(AdConversions(spark, f"{tmp_path}/a").table.read(), [(1, "9", "1", 7, 5_000)])
+    assert_rows(ClickSessions(spark, f"{tmp_path}/b").read(), [("1", 0, 0, 1, 1)])
+
+
+def test_merging_a_delivery_twice_counts_it_once(spark, run, tmp_path):
+    frame(spark, [action(1, click_category_id=4)] * 2, "user_visit_action").write.parquet(f"{tmp_path}/drop")
+    for _ in range(2):
+        assert run("merge", "--delivery", tmp_path / "drop", "--name", "monday", "--output", tmp_path) == 0
+    assert daily_actions_table(spark, f"{tmp_path}/daily_actions").read().count() == 1
+    assert_rows(daily_category_table(spark, f"{tmp_path}/daily_categories").read(), [("2019-07-18", "4", 2, 0, 0)])
+
+
 def test_load_and_run_work_through_the_catalog(spark, run, awkward, tmp_path, capsys):
     assert run("load", "--input", awkward, "--database", "loaded", "--location", tmp_path) == 0
     assert run("run", "page_counts", "--input", "catalog:loaded", "--output", "catalog:loaded") == 0
