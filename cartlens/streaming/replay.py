@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -12,6 +13,8 @@ from cartlens.sources.topic import read_folder_stream
 from cartlens.streaming.job import StreamJob
 from cartlens.workspace import make_folder, move_folder, new_folder, side_by_side
 
+_FEWEST_ROWS_PER_FILE = 16_000
+
 
 class Replay:
     """One stream per log, into which the logs' deliveries are released one after another.
@@ -25,7 +28,7 @@ class Replay:
         self._logs = {new_folder(spark, "replay"): deliveries for deliveries in logs}
         self._released = 0
         writes = (
-            partial(delivery.write.parquet, f"{folder}/waiting/{number}")
+            partial(_write_delivery, delivery, f"{folder}/waiting/{number}")
             for folder, deliveries in self._logs.items()
             for number, delivery in enumerate(deliveries)
         )
@@ -64,6 +67,13 @@ class Replay:
                 deliver()
 
 
+def _write_delivery(delivery: DataFrame, path: str) -> None:
+    """Cut the files so that every core gets one to read, even if the log is stored in a single file."""
+    cores = delivery.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(_FEWEST_ROWS_PER_FILE, math.ceil(delivery.count() / cores))
+    delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+
+
 def replay(job: StreamJob, *logs: Sequence[DataFrame]) -> None:
     """Run ``job`` over the deliveries of one log per input stream."""
     Replay(job.spark, *logs).finish(job)

@@ -1,7 +1,7 @@
 """A small source that leans on every rule. All of it, the corrupted text included, is made up for the tests.
 
 Values come from small pools and times from coarse grids, so ties and exact boundaries are common. One
-session, one user and one ad clicker each hold about a third of their log.
+session, one user and one ad clicker each hold a third or more of their log.
 """
 
 import random
