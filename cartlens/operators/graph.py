@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import with_group_totals
-from cartlens.workspace import cached, checkpoint, stage, task_count
+from cartlens.workspace import cached, checkpoint, in_session, session_with, stage, task_count
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 10
+_FEWEST_LINKS_PER_TASK = 50_000
 _LINKS_PER_PART = 100_000
 
 
@@ -55,16 +56,20 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     their errors provably add up to less than ``tolerance``. The links are partitioned once, a hub's into
     several parts, and only scores are shuffled from step to step.
     """
+    spark = nodes.sparkSession
     flows = checkpoint(_flows(nodes, links, damping))
+    sizes = flows.selectExpr("count(*)", "count_if(share = 0)", "count_if(share = 0 AND linked)", "max(parts)")
+    flow_count, count, linked_mass, most_parts = sizes.first()
     scores = flows.where("share = 0").selectExpr("source", "parts", "linked", "1D AS score")
-    count, linked_mass, most_parts = scores.agg(F.count("*"), F.count_if("linked"), F.max("parts")).first()
     if count == 0:
         return scores.selectExpr("source AS node", "score")
 
+    # Every step has the same known size, so one layout is fixed for all instead of being adapted each time.
+    tasks = min(task_count(spark), math.ceil(flow_count / _FEWEST_LINKS_PER_TASK))
+    fixed = session_with(spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"})
     mass, change = count, math.inf
     keys = ["source", "part"] if most_parts > 1 else ["source"]
-    with cached(flows.repartition(task_count(nodes.sparkSession), *keys)) as placed:
-        placed.count()
+    with cached(in_session(fixed, flows).repartition(tasks, *keys)) as placed:
         while 2 * damping / (1 - damping) * change > tolerance * mass:
             # The jumping mass is measured at checkpoints only; the limit is the same and steps need no action.
             jump = (mass - damping * linked_mass) / count
@@ -73,7 +78,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
             scores = checkpoint(scores)
             sums = scores.selectExpr("sum(score)", "sum(if(linked, score, 0))", "sum(abs(score - previous))")
             mass, linked_mass, change = sums.first()
-    return scores.select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
+    return in_session(spark, scores).select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
 
 
 def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:

@@ -18,7 +18,7 @@ from cartlens.sources.actions import NO_ID, read_actions
 from cartlens.sources.deliveries import action_deliveries
 from cartlens.sources.schemas import SCHEMAS
 from cartlens.sources.tables import check_table, parameter_table, read_table
-from cartlens.workspace import cached, new_folder, side_by_side
+from cartlens.workspace import checkpoint, new_folder, side_by_side
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 UNKNOWN_DAY = "unknown"
@@ -101,8 +101,8 @@ def daily_category_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_category_counts(table: KeyedTable, name: str, delivery: DataFrame) -> None:
     """Add the counts of the delivery called ``name``, unless they have been added before."""
-    with cached(count_categories(delivery, ["action_date"])) as counts:
-        table.add(name, counts)
+    if not table.has(name):
+        table.add(name, checkpoint(count_categories(delivery, ["action_date"])))
 
 
 def warehouse_load(

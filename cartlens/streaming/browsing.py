@@ -19,7 +19,7 @@ from cartlens.sources.actions import in_sessions, is_category_click, read_action
 from cartlens.sources.deliveries import action_deliveries
 from cartlens.streaming.job import StreamJob
 from cartlens.streaming.replay import replay
-from cartlens.workspace import cached, checkpoint, new_folder
+from cartlens.workspace import cached, checkpoint, in_session, new_folder, session_with
 
 
 class CategoryLeaderboard(StreamJob):
@@ -124,9 +124,11 @@ class PathConversion(StreamJob):
 
 def stream_category_top10(spark: SparkSession, source: str) -> DataFrame:
     """The live daily leaderboard of the ten hottest categories, after the whole log."""
-    job = CategoryLeaderboard(spark, new_folder(spark, "leaderboard"))
+    # Every state partition commits files in every batch and none are ever merged, so there is one per core.
+    live = session_with(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    job = CategoryLeaderboard(live, new_folder(spark, "leaderboard"))
     replay(job, action_deliveries(read_actions(spark, source).select(*job.INPUT)))
-    return job.table.read()
+    return in_session(spark, job.table.read())
 
 
 def stream_page_conversion(spark: SparkSession, source: str, path: Sequence[int] = PURCHASE_PATH) -> DataFrame:

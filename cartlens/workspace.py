@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.sources.tables import no_rows
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -68,6 +70,20 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that a job never changes the caller's own."""
+    other = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
+        if name.startswith("spark.cartlens.") or other.conf.isModifiable(name):
+            other.conf.set(name, value)
+    return other
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be planned and run with the settings of ``spark``."""
+    return no_rows(spark, rows.schema).union(rows)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern on any file system Spark can read."""
     file_system, path = _locate(spark, pattern)

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cartlens import cli
 from cartlens.plans.warehouse import daily_actions_table, daily_category_table
@@ -11,8 +12,8 @@ from cartlens.sources.ad_log import parse_clicks
 from cartlens.sources.topic import topic_options, topic_records
 from cartlens.streaming.ad_history import ClickSessions
 from cartlens.streaming.orders import AdConversions
-from cartlens.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
-from tests.support import action, assert_rows, frame, record
+from cartlens.workspace import CHECKPOINT_SETTING, in_session, new_folder, session_with, shared_folder
+from tests.support import action, assert_rows, frame, record, settings
 
 
 @pytest.fixture
@@ -96,6 +97,17 @@ def test_messages_of_different_partitions_get_different_record_ids(spark):
     assert_rows(clicks.select("record_id", "received_ms", "area"), [(9, 77, "北"), (2**48 + 9, 77, "北")])
 
 
+def test_a_tuned_session_inherits_settings_and_leaves_the_original_alone(spark):
+    with settings(spark, {"spark.cartlens.jdbc.batchsize": "5"}):
+        tuned = session_with(spark, {"spark.sql.shuffle.partitions": "1"})
+    assert (
+        (tuned.conf.get("spark.cartlens.jdbc.batchsize"), tuned.conf.get("spark.sql.shuffle.partitions")) == ("5", "1")
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert SparkSession.getActiveSession() is spark
+    assert in_session(spark, tuned.range(2)).sparkSession is spark
+
+
 def _cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
