@@ -1,0 +1,181 @@
+"""Interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), counted by Spark over whole corpora.
+
+A token is a word as it stands between white space. The most frequent words have numbers and all others share one.
+The hash of an n-gram is its numbers packed into 64 bits, so hashes never collide, and dropping the first or last
+word is a mask or a shift that Spark can group by. A model is a table of ``hash``, ``mass`` and ``total``:
+
+* for an n-gram, ``mass`` is its discounted count;
+* for a context, stored under the complement of its hash, ``total`` is the count of all that follows it, and ``mass``
+  is the part of this that is left to the next shorter context.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlens.llm.arrays import Ragged, count_distinct, find_sorted
+from cartlens.llm.frames import bounded_slices, store
+from cartlens.llm.words import LETTER_OR_DIGIT, hash_words, split_words
+
+START, UNKNOWN, FIRST_WORD = 1, 2, 3
+LARGEST_VOCABULARY = 2**16 - FIRST_WORD
+
+_COUNTING_BYTES = 4 << 20
+
+
+class Vocabulary(NamedTuple):
+    """The sorted ``hashes`` of the numbered words, how many ``others`` were seen, and the n-grams' ``order``."""
+
+    hashes: np.ndarray
+    others: int
+    order: int
+
+    @property
+    def bits(self) -> int:
+        """The width of a word's number in the hash of an n-gram."""
+        return (len(self.hashes) + FIRST_WORD - 1).bit_length()
+
+    def number(self, word_hashes: np.ndarray) -> np.ndarray:
+        return (find_sorted(self.hashes, word_hashes) + FIRST_WORD).astype(np.uint16)
+
+    def tokens(self, texts: Ragged) -> Ragged:
+        words = split_words(texts)
+        return Ragged(self.number(hash_words(texts, words)), words.offsets)
+
+    def ngrams(self, tokens: Ragged) -> np.ndarray:
+        """The hash of the n-gram that ends at each token; ``START`` stands for whatever precedes a text."""
+        earlier = hashes = tokens.values.astype(np.int64)
+        firsts = tokens.offsets[:-1][tokens.lengths > 0]
+        for back in range(1, self.order):
+            earlier = np.roll(earlier, 1)
+            earlier[firsts] = START
+            hashes = hashes | earlier << back * self.bits
+        return hashes
+
+    def parts(self, ngrams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The hashes of the n-grams' endings and of their contexts, from one word up to all."""
+        for length in range(1, self.order + 1):
+            endings = ngrams & (1 << length * self.bits) - 1
+            yield endings, ~(endings >> self.bits)
+
+
+def fit_vocabulary(docs: DataFrame, size: int, order: int) -> Vocabulary:
+    """Number the ``size`` most frequent words that begin with a letter or digit; ties go by hash."""
+    if not 0 < size <= LARGEST_VOCABULARY or not 0 < order * (size + FIRST_WORD - 1).bit_length() < 64:
+        raise ValueError(f"n-grams of {order} out of {size} words don't fit into 64-bit hashes")
+
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [np.empty(0, np.uint64)]
+            for part in bounded_slices(batch["text"]):
+                texts = Ragged.from_arrow(batch["text"][part])
+                words = split_words(texts)
+                hashes.append(hash_words(texts, words)[LETTER_OR_DIGIT[texts.values[words.starts]]])
+            yield _counted(np.concatenate(hashes).view(np.int64))
+
+    counts = store(_add_counts(docs.select("text").mapInArrow(count_words, "hash long, count long")), "word-counts")
+    chosen = counts.orderBy(F.desc("count"), "hash").limit(size).toArrow()["hash"].to_numpy()
+    return Vocabulary(np.sort(chosen.view(np.uint64)), counts.count() - len(chosen), order)
+
+
+def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows with ``tokens``, two bytes for each word, in place of ``text``."""
+
+    def number_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = (Ragged.from_arrow(batch["text"][part]) for part in bounded_slices(batch["text"]))
+            tokens = pa.concat_arrays([vocabulary.tokens(texts).to_binary() for texts in parts])
+            yield batch.drop_columns("text").append_column("tokens", tokens)
+
+    return docs.mapInArrow(number_words, docs.drop("text").withColumn("tokens", F.lit(b"")).schema)
+
+
+def fit_model(tokenized: DataFrame, vocabulary: Vocabulary, max_ngrams: int | None = None) -> DataFrame:
+    """The model of all ``tokens``, as a table.
+
+    With ``max_ngrams``, all n-grams are still counted, but the rarest pass their counts on to the shorter context,
+    so that the table provably has at most twice that many rows. Either way the probabilities add up to one.
+    """
+
+    def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch["tokens"], _COUNTING_BYTES):
+                yield _counted(vocabulary.ngrams(Ragged.from_arrow(batch["tokens"][part], np.uint16)))
+
+    longest = _add_counts(tokenized.select("tokens").mapInArrow(count_ngrams, "hash long, count long"))
+    levels = {vocabulary.order: store(longest, "ngram-counts")}
+    for length in range(vocabulary.order - 1, 0, -1):
+        # A shorter n-gram counts the different words that were seen before it.
+        ending = F.col("hash").bitwiseAND((1 << length * vocabulary.bits) - 1).alias("hash")
+        levels[length] = store(levels[length + 1].groupBy(ending).count(), "ngram-counts")
+    counts = reduce(DataFrame.unionByName, (rows.withColumn("length", F.lit(n)) for n, rows in levels.items()))
+
+    count = F.col("count")
+    rounded = F.when(count <= 5, count).otherwise(F.greatest(F.pow(2, F.floor(F.log2(count))).cast("long"), F.lit(5)))
+    histogram = {(length, at): n for length, at, n in counts.groupBy("length", rounded.alias("at")).count().collect()}
+    discounts = F.array(*(F.lit(_discounts(histogram, length)) for length in sorted(levels)))
+    discounted = count - discounts[F.col("length") - 1][F.least(count, F.lit(3)).cast("int") - 1]
+    counts = counts.withColumn("mass", F.when(count >= _least_count(histogram, max_ngrams), discounted))
+
+    contexts = counts.groupBy(F.bitwise_not(F.shiftright("hash", vocabulary.bits)).alias("hash")).agg(
+        (F.sum("count") - F.sum("mass")).alias("mass"), F.sum("count").alias("total")
+    )
+    entries = counts.select("hash", "mass", F.lit(0).alias("total")).unionByName(contexts).where("mass IS NOT NULL")
+    return store(entries.select("hash", F.col("mass").cast("float"), F.col("total").cast("float")), "ngram-model")
+
+
+def _counted(hashes: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(count_distinct(hashes)), ["hash", "count"])
+
+
+def _add_counts(partial_counts: DataFrame) -> DataFrame:
+    return partial_counts.groupBy("hash").agg(F.sum("count").alias("count"))
+
+
+def _discounts(histogram: Mapping[tuple[int, int], int], length: int) -> list[float]:
+    """What is taken off counts of one, two and more; half of each where the corpus is too small to tell."""
+    n = {count: histogram.get((length, count), 0) for count in range(1, 5)}
+    if all(n.values()):
+        scale = n[1] / (n[1] + 2 * n[2])
+        estimates = [count - (count + 1) * scale * n[count + 1] / n[count] for count in (1, 2, 3)]
+        if min(estimates) > 0:
+            # Sums of multiples of a power of two are exact, so the model doesn't depend on the order of rows.
+            return [math.ceil(estimate * 2**16) / 2**16 for estimate in estimates]
+    return [0.5, 1.0, 1.5]
+
+
+def _least_count(histogram: Mapping[tuple[int, int], int], max_ngrams: int | None) -> float:
+    """The smallest count from which at most ``max_ngrams`` n-grams remain."""
+    for least in sorted({count for _, count in histogram}):
+        if max_ngrams is None or sum(n for (_, count), n in histogram.items() if count >= least) <= max_ngrams:
+            return least
+    return math.inf
+
+
+def sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a model as sorted hashes, with masses and totals that end in a 0 for the hashes that are absent."""
+    hashes, mass, total = (entries[name].to_numpy() for name in ("hash", "mass", "total"))
+    order = np.argsort(hashes)
+    return hashes[order], np.append(mass[order], np.float32(0)), np.append(total[order], np.float32(0))
+
+
+def losses(model: tuple[np.ndarray, np.ndarray, np.ndarray], vocabulary: Vocabulary, ngrams: np.ndarray) -> np.ndarray:
+    """Minus the natural logarithm of the probability of each n-gram's last word, from ``sorted_arrays``.
+
+    The words without a number share their probability equally, so that gibberish doesn't look predictable.
+    """
+    hashes, mass, total = model
+    probability = np.full(len(ngrams), 1 / (len(vocabulary.hashes) + 1))
+    for endings, contexts in vocabulary.parts(ngrams):
+        ending, context = find_sorted(hashes, endings), find_sorted(hashes, contexts)
+        np.divide(mass[ending] + mass[context] * probability, total[context], out=probability, where=context >= 0)
+    unknown = ngrams & (1 << vocabulary.bits) - 1 == UNKNOWN
+    return unknown * math.log(vocabulary.others + 1) - np.log(probability)
