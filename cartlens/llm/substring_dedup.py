@@ -33,13 +33,18 @@ def remove_repeated_words(docs: DataFrame, width: int = 13, shard_bytes: int = 1
     """
     shards = Shards(docs, shard_bytes)
     schema = result_schema(shards.packed, _RESULTS)
-    borrowed = borrowed_passages(shards, Windows(width, _hashed_words))
+    borrowed = borrowed_passages(shards, word_windows(width))
     return unpack(shards.deliver(borrowed, partial(_cut_repeats, width, schema), schema))
 
 
-def _hashed_words(texts: Ragged) -> tuple[Runs, np.ndarray]:
-    words = split_words(texts)
-    return words, hash_words(texts, words)
+def word_windows(width: int) -> Windows:
+    """Windows of ``width`` words."""
+
+    def hashed_words(texts: Ragged) -> tuple[Runs, np.ndarray]:
+        words = split_words(texts)
+        return words, hash_words(texts, words)
+
+    return Windows(width, hashed_words)
 
 
 def _cut_repeats(width: int, schema: StructType, shard: Shard, borrowed: pa.Table) -> pa.Table:

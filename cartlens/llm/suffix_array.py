@@ -61,10 +61,11 @@ class SuffixArray:
     def find(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For the string at each start of other ``data``, the slot of a suffix that begins with it, or -1."""
         octets = _octets(data, self._width)
-        prefixes = octets[starts].byteswap()
+        prefixes, beyond_width = octets[starts].byteswap(), np.uint64(2**64 - 1 >> 8 * self._width)
         found = np.full(len(starts), -1)
         searching = np.argsort(prefixes)
-        low, high = (np.searchsorted(self._prefixes, prefixes[searching], side) for side in ("left", "right"))
+        low = np.searchsorted(self._prefixes, prefixes[searching] & ~beyond_width, "left")
+        high = np.searchsorted(self._prefixes, prefixes[searching] | beyond_width, "right")
         while len(going := np.flatnonzero(low < high)):
             searching, low, high = searching[going], low[going], high[going]
             middle = (low + high) // 2
