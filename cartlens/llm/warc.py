@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlens.files import make_folder, matching_paths
 from cartlens.llm.frames import BATCH_BYTES, bounded_slices
 from cartlens.llm.warc_format import Archive, Record, gzip_record, message, split_message
 from cartlens.operators.joins import lookup
-from cartlens.workspace import make_folder, matching_paths, task_count
+from cartlens.workspace import task_count
 
 # Extension headers that tie records to the rows they were written from.
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
