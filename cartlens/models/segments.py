@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup, with_group_totals
+from cartlens.operators.kmeans import sparse_k_means
 from cartlens.sources.actions import each_once, is_category_click, read_actions
-from cartlens.workspace import checkpoint
-
-_OWN_AXES = 500
-_SHARED_AXES = 100
+from cartlens.workspace import stage
 
 
 def category_mixes(actions: DataFrame, min_clicks: int) -> DataFrame:
@@ -28,51 +24,10 @@ def category_mixes(actions: DataFrame, min_clicks: int) -> DataFrame:
 
 def segment_users(actions: DataFrame, segments: int = 6, min_clicks: int = 10) -> DataFrame:
     """Each user's ``segment``, and the squared ``distance`` from their mix to the segment's mean mix."""
-    mixes = checkpoint(category_mixes(actions, min_clicks))
-    members = checkpoint(_cluster(mixes, segments))
-    placed = checkpoint(lookup(mixes, members, ["user_id"]))
-    means = checkpoint(
-        placed.groupBy("segment", "category_id")
-        .agg(F.sum("share").alias("sum"))
-        .join(members.groupBy("segment").count(), "segment")
-        .selectExpr("segment", "category_id", "sum / count AS mean")
-    )
-    # |mix - mean|² = |mean|² + Σ share · (share - 2 · mean), a sum over just the user's own categories.
-    norms = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS norm"))
-    own_terms = (
-        lookup(placed, means, ["segment", "category_id"])
-        .groupBy("user_id", "click_count", "segment")
-        .agg(F.expr("sum(share * (share - 2 * mean)) AS own"))
-    )
-    return lookup(own_terms, norms, ["segment"]).selectExpr(
-        "user_id", "click_count", "segment", "greatest(norm + own, 0D) AS distance"
-    )
-
-
-def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
-    """Rows of ``user_id`` and ``segment``.
-
-    The heaviest categories get an axis each and any others share a few by hash, which bounds the size of a
-    user's vector and of the centres that k-means broadcasts.
-    """
-    weights = mixes.groupBy("category_id").agg(F.round(F.sum("share"), 6).alias("weight"))
-    heaviest = [row.category_id for row in weights.orderBy(F.desc("weight"), "category_id").limit(_OWN_AXES).collect()]
-    if len(heaviest) < 2:
-        return mixes.select("user_id", F.lit(0).alias("segment"))
-    axes = len(heaviest) + (_SHARED_AXES if len(heaviest) == _OWN_AXES else 0)
-    own_axis = F.nullif(F.array_position(F.lit(heaviest).cast("array<bigint>"), F.col("category_id")), F.lit(0))
-    axis = F.coalesce(own_axis, _OWN_AXES + 1 + F.pmod(F.xxhash64("category_id"), F.lit(_SHARED_AXES))).cast("int")
-    dense = F.transform(F.sequence(F.lit(1), F.lit(axes)), lambda at: F.coalesce(F.col("shares")[at], F.lit(0.0)))
-    points = checkpoint(
-        mixes.groupBy("user_id", axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .select("user_id", array_to_vector(dense).alias("features"))
-    )
-    # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
-    model = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3, solver="row", predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    mixes = stage(category_mixes(actions, min_clicks), "mixes")
+    vectors = mixes.selectExpr("user_id AS point", "category_id AS axis", "share AS value")
+    members = sparse_k_means(vectors, segments).toDF("user_id", "segment", "distance")
+    return lookup(mixes.select("user_id", "click_count").distinct(), members, ["user_id"])
 
 
 def user_segments(spark: SparkSession, source: str) -> DataFrame:

@@ -136,7 +136,7 @@ def test_segments_explain_a_good_part_of_the_spread(spark, sample):
         [(1, 5, 10), (2, 5, 30), (3, 6, 9)],
         [(1, -2, 3), (1, 2**40, 7), (2, -2, 9), (2, 2**40, 21), *((3, category, 1) for category in range(700))],
     ],
-    ids=["one category", "more categories than axes"],
+    ids=["one category", "many categories"],
 )
 def test_equal_mixes_share_a_segment(spark, clicks):
     single = [(user, category) for user, category, count in clicks for _ in range(count)]
@@ -149,6 +149,14 @@ def test_equal_mixes_share_a_segment(spark, clicks):
     assert rows[0][2] == rows[1][2]
 
 
+def test_every_one_of_thousands_of_categories_counts(spark):
+    rng = random.Random(0)
+    clicks = [(user, category, rng.randint(1, 3)) for user in range(1_200) for category in rng.sample(range(3_000), 10)]
+    single = [(user, category) for user, category, count in clicks for _ in range(count)]
+    rows = [action(n, None, user_id=user, click_category_id=category) for n, (user, category) in enumerate(single)]
+    _check_segments(rows_of(segment_users(_actions(spark, rows))), clicks)
+
+
 def test_next_pages_are_predicted_as_well_as_by_the_usual_successor(spark, sample):
     sql = f"""WITH {SESSION_STEPS}
               SELECT event_id, page_id, next_page, min(day) OVER (PARTITION BY session_id) < '2019-07-25'
