@@ -1,82 +1,132 @@
-"""Where the walks of an absorbing Markov chain end, and how long they take."""
+"""Where the walks of an absorbing Markov chain end, and how long they take.
+
+Both are solutions of x = gain + P · x. A chain of any size is solved in the same way, by joins on its table of moves.
+"""
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup, with_group_totals
-from cartlens.workspace import checkpoint
-
-MOST_SOLVED_STATES = 1_000
+from cartlens.workspace import checkpoint, stage
 
-_STEPS_PER_CHECKPOINT = 8
-_TOLERANCE = 1e-12
+# What a walk gains on its way: one for a successful end, and one for each step.
+_GAINS = ("success", "steps")
+_STEPS_PER_CYCLE = 8
+_MOST_DOUBLINGS = 40
+_TOLERANCE = 1e-13
 
 
-def absorption(moves: DataFrame, most_solved_states: int = MOST_SOLVED_STATES) -> DataFrame:
+def absorption(moves: DataFrame) -> DataFrame:
     """Per ``state``: its total ``weight``, the ``success_chance`` of a walk from it, and its ``expected_steps``.
 
     ``moves`` has one row per whole-number ``state``, ``next_state`` and ``success``, with a ``weight``.
     A null ``next_state`` ends the walk, successfully or not; an end must be reachable from every state.
-    A chain of few states is solved as a linear system, a larger one by distributed iteration.
+
+    Long walks cost few passes. Moves from a state to itself are summed up in closed form. Two moves are joined into
+    one for as long as that leaves the table about as small, which disposes of long corridors. What remains is solved by
+    a restarted Krylov method, which recognises a cycle that holds walks for long after a few steps.
     """
-    moves = checkpoint(moves)
-    return _solve(moves) if moves.select("state").distinct().count() <= most_solved_states else _iterate(moves)
+    moves = stage(moves, "moves")
+    chain = _without_loops(
+        moves.selectExpr("state", "next_state", "weight AS chance", "if(success, weight, 0) AS success", "weight AS steps")
+    )
+    most_moves = 2 * chain.count()
+    for _ in range(_MOST_DOUBLINGS):
+        if not 0 < _two_move_paths(chain) <= most_moves:
+            break
+        chain = _without_loops(_two_moves(chain))
+    return lookup(moves.groupBy("state").agg(F.sum("weight").alias("weight")), _solve(chain), ["state"]).selectExpr(
+        "state", "weight", "greatest(least(success, 1D), 0D) AS success_chance", "greatest(steps, 1D) AS expected_steps"
+    )
 
 
-def _solve(moves: DataFrame) -> DataFrame:
-    table = (
-        moves.selectExpr("state", "coalesce(next_state, state)", "next_state IS NULL", "success", "weight").toArrow()
+def _without_loops(moves: DataFrame) -> DataFrame:
+    """The same chain with one row per move to another state, and one for ending, which holds all the state's gains.
+
+    A walk that leaves with chance q stays 1 / q times. Summing q up, rather than subtracting from 1, loses no digits.
+    """
+    leaves = ~F.col("state").eqNullSafe(F.col("next_state"))
+    moves = checkpoint(moves.groupBy("state", "next_state").agg(*(F.sum(c).alias(c) for c in ("chance", *_GAINS))))
+    scaled = with_group_totals(moves, ["state"], leaving=F.sum(F.when(leaves, F.col("chance"))))
+    onward = scaled.where("next_state != state").selectExpr("state", "next_state", "chance / leaving AS chance")
+    ends = scaled.groupBy("state").agg(
+        F.expr("sum(if(next_state IS NULL, chance, 0) / leaving) AS chance"),
+        *(F.expr(f"sum({gain} / leaving) AS {gain}") for gain in _GAINS),
     )
-    state, next_state, ends, success, weight = (column.to_numpy() for column in table.columns)
-    states, origin = np.unique(state, return_inverse=True)
-    totals = np.zeros(len(states), dtype=np.int64)
-    np.add.at(totals, origin, weight)
-    chance = weight / totals[origin]
-    onward = np.zeros((len(states), len(states)))
-    np.add.at(onward, (origin, np.searchsorted(states, next_state)), chance * ~ends)
-    direct = np.bincount(origin, chance * (ends & success), len(states))
-    solution = np.linalg.solve(np.eye(len(states)) - onward, np.column_stack([direct, np.ones(len(states))]))
-
-    # Rounding must not give a chance to a state from which no walk succeeds.
-    possible = direct > 0
-    while (wider := possible | (onward @ possible > 0)).sum() > possible.sum():
-        possible = wider
-    result = {
-        "state": states,
-        "weight": totals,
-        "success_chance": np.where(possible, solution[:, 0].clip(0, 1), 0.0),
-        "expected_steps": solution[:, 1].clip(min=1),
-    }
-    return moves.sparkSession.createDataFrame(pa.table(result))
-
-
-def _iterate(moves: DataFrame) -> DataFrame:
-    chances = checkpoint(with_group_totals(moves, ["state"], total=F.sum("weight")))
-    values = (
-        chances.select("state")
-        .distinct()
-        .selectExpr("state", "0D AS success_chance", "0D AS expected_steps", "1D AS unfinished")
+    return stage(onward.where("chance > 0").unionByName(ends, allowMissingColumns=True).fillna(0, _GAINS), "chain")
+
+
+def _two_move_paths(chain: DataFrame) -> float:
+    ends = chain.where("next_state IS NOT NULL").selectExpr("stack(2, state, 0D, next_state, 1D) AS (state, arriving)")
+    paths = ends.groupBy("state").agg(F.expr("sum(arriving) * sum(1 - arriving) AS paths"))
+    return paths.agg(F.sum("paths")).first()[0] or 0
+
+
+def _two_moves(chain: DataFrame) -> DataFrame:
+    first = chain.where("next_state IS NOT NULL").selectExpr("state AS origin", "next_state AS state", "chance AS first")
+    onward = lookup(first, chain, ["state"]).selectExpr(
+        "origin AS state", "next_state", *(f"first * {column} AS {column}" for column in ("chance", *_GAINS))
     )
+    return onward.unionByName(chain.where("next_state IS NULL"))
 
-    def mean(value: str) -> str:
-        return f"sum(weight * {value}) / total"
 
+def _solve(chain: DataFrame) -> DataFrame:
+    """Take a few steps, jump to their combination with the least residual (reduced rank extrapolation), and repeat."""
+    values = gains = chain.where("next_state IS NULL").select("state", *_GAINS)
+    onward = chain.where("next_state IS NOT NULL").select("state", "next_state", "chance")
+    least_residuals = dict.fromkeys(_GAINS, math.inf)
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            onward = values.selectExpr("state AS next_state", "success_chance", "expected_steps", "unfinished")
-            values = (
-                lookup(chances, onward, ["next_state"], "left")
-                .groupBy("state", "total")
-                .agg(
-                    F.expr(mean("coalesce(success_chance, double(success))")).alias("success_chance"),
-                    F.expr(mean("coalesce(expected_steps + 1, 1D)")).alias("expected_steps"),
-                    F.expr(mean("coalesce(unfinished, 0D)")).alias("unfinished"),
-                )
-            )
-        values = checkpoint(values)
-        if values.where(F.col("unfinished") > _TOLERANCE).isEmpty():
-            return values.selectExpr("state", "total AS weight", "success_chance", "expected_steps")
+        trail = [values]
+        for _ in range(_STEPS_PER_CYCLE):
+            reached = lookup(onward, trail[-1].withColumnRenamed("state", "next_state"), ["next_state"])
+            terms = reached.selectExpr("state", *(f"chance * {gain} AS {gain}" for gain in _GAINS)).unionByName(gains)
+            trail.append(checkpoint(terms.groupBy("state").agg(*(F.sum(gain).alias(gain) for gain in _GAINS))))
+        trails = _side_by_side(trail)
+        products = _change_products(trails)
+        if all(products[gain][-1, -1] <= _TOLERANCE**2 for gain in _GAINS):
+            return trail[-1]
+        combined = []
+        for gain in _GAINS:
+            weights, least_residuals[gain] = _best_weights(products[gain], least_residuals[gain])
+            jumps = (f"{weight!r}D * ({gain}{n} - {gain}{_STEPS_PER_CYCLE})" for n, weight in enumerate(weights, 1))
+            combined.append(f"greatest({gain}{_STEPS_PER_CYCLE} + ({' + '.join(jumps)}), 0D) AS {gain}")
+        values = trails.selectExpr("state", *combined)
+
+
+def _side_by_side(trail: list[DataFrame]) -> DataFrame:
+    """One row per state, with each gain after each step as the columns ``success0``, ``success1`` and so on."""
+    numbered = reduce(DataFrame.unionByName, (values.withColumn("n", F.lit(n)) for n, values in enumerate(trail)))
+    columns = (f"max(if(n = {n}, {gain}, NULL)) AS {gain}{n}" for gain in _GAINS for n in range(len(trail)))
+    return checkpoint(numbered.groupBy("state").agg(*map(F.expr, columns)))
+
+
+def _change_products(trails: DataFrame) -> dict[str, np.ndarray]:
+    """For each gain, the mean products of the relative changes that any two of the steps made."""
+    steps = range(_STEPS_PER_CYCLE)
+    changes = trails.selectExpr(
+        *(
+            f"({gain}{n + 1} - {gain}{n}) / greatest({gain}0, {gain}{_STEPS_PER_CYCLE}, 1e-300) AS {gain}{n}"
+            for gain in _GAINS
+            for n in steps
+        )
+    )
+    means = changes.selectExpr(*(f"avg({gain}{a} * {gain}{b})" for gain in _GAINS for a in steps for b in steps)).first()
+    return dict(zip(_GAINS, np.nan_to_num(np.array(means, float)).reshape(-1, len(steps), len(steps))))
+
+
+def _best_weights(products: np.ndarray, least_residual: float) -> tuple[list[float], float]:
+    """Weights for all steps but the last, which takes the rest, and the least squared residual so far.
+
+    A combination that doesn't halve that record is passed over. So at worst plain steps remain, which always converge.
+    """
+    against_last = np.vstack([np.eye(len(products) - 1), -np.ones(len(products) - 1)])
+    weights = np.linalg.lstsq(against_last.T @ products @ against_last, -against_last.T @ products[-1], rcond=1e-14)[0]
+    combination = np.append(weights, 1 - weights.sum())
+    residual = abs(combination @ products @ combination)
+    return (weights.tolist(), residual) if residual <= least_residual / 2 else ([0.0] * len(weights), least_residual)

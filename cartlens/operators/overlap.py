@@ -2,13 +2,14 @@
 
 This is prefix filtering (Chaudhuri et al., ICDE 2006). Two items that share n groups also share one
 outside each item's n - 1 widest groups. So every item sets its widest groups aside, and candidates come
-only from the rest: a crawler's session or a giant order pairs up nothing by itself. The groups set
+only from the rest. The smaller item of a pair sets more aside, since a partner of at least its own size
+needs more shared groups; so crawlers' sessions pair up only items that they could make similar. The groups set
 aside are then looked up for just those candidates that they could still lift over the threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,20 +28,21 @@ def overlapping_pairs(
     """Rows of ``item_a`` < ``item_b``, their numbers of groups ``size_a`` and ``size_b``, and ``shared``.
 
     ``members`` holds distinct rows of ``item`` and ``group``. A pair qualifies if it shares at least
-    ``needed_by_pair(size, size)`` groups, which must be symmetric. ``needed_by_item(size)`` is the least
-    that an item of that size shares with any partner that qualifies.
+    ``needed_by_pair(size, size)`` groups, which must be symmetric and never fall as a size grows.
+    ``needed_by_item(size)`` is the least that an item of that size shares with any partner that qualifies.
     """
-    placed = checkpoint(_with_cutoffs(checkpoint(members), needed_by_item))
+    needs = {"larger": needed_by_item, "smaller": lambda size: needed_by_pair(size, size)}
+    placed = checkpoint(_with_cutoffs(checkpoint(members), needs))
     needed = needed_by_pair(F.col("size"), F.col("other_size"))
-    hopeful = _narrow_overlaps(placed, needed).where(F.col("shared") + F.col("set_aside") >= needed)
+    hopeful = _narrow_overlaps(placed, needed).where(F.col("shared") + F.col("cutoff.set_aside") >= needed)
 
-    # ``item`` has the lower cutoff of the two, so all shared groups not yet counted are among those it set aside.
-    aside = placed.where(F.col("width") > F.col("cutoff")).select("item", "group")
+    # All shared groups not yet counted are wider than the lower cutoff of the two, which is that of ``item``.
+    aside = placed.where(F.col("width") > F.least("smaller.width", "larger.width")).select("item", "group", "width")
     present = placed.select(F.col("item").alias("other"), "group", F.lit(True).alias("_found"))
     totals = (
         lookup(lookup(hopeful, aside, ["item"], "left"), present, ["other", "group"], "left")
         .groupBy("item", "other", "size", "other_size", F.col("shared").alias("_narrow"))
-        .agg(F.count("_found").alias("_wide"))
+        .agg(F.count_if(F.col("_found") & (F.col("width") > F.col("cutoff.width"))).alias("_wide"))
         .withColumn("shared", F.col("_narrow") + F.col("_wide"))
         .where(F.col("shared") >= needed)
     )
@@ -73,45 +75,51 @@ def similar_pairs(members: DataFrame, jaccard: float) -> DataFrame:
     )
 
 
-def _with_cutoffs(members: DataFrame, needed_by_item: Callable[[Column], Column]) -> DataFrame:
-    """Add each group's ``width`` and each item's ``size``, ``cutoff`` width and number of groups ``set_aside``."""
+def _with_cutoffs(members: DataFrame, needs: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Add each group's ``width``, each item's ``size``, and its cutoff as the ``smaller`` and ``larger`` of a pair.
+
+    A cutoff is the greatest ``width`` that the item keeps and the number of groups that it has ``set_aside``.
+    """
     sized = with_group_totals(members, ["group"], width=F.count("*"))
     item = Window.partitionBy("item")
-    needed = needed_by_item(F.col("size"))
+
+    def cutoff(needed: Column) -> Column:
+        return F.min(F.when(F.col("set_aside") < needed, F.struct("width", "set_aside")))
+
     cutoffs = (
-        sized.groupBy("item", F.col("width").alias("cutoff"))
+        sized.groupBy("item", "width")
         .agg(F.count("*").alias("_groups"))
         .withColumns(
             {
                 "size": F.sum("_groups").over(item),
-                "set_aside": F.sum("_groups").over(item.orderBy(F.desc("cutoff"))) - F.col("_groups"),
+                "set_aside": F.sum("_groups").over(item.orderBy(F.desc("width"))) - F.col("_groups"),
             }
         )
-        .where((F.col("set_aside") < needed) & (F.col("set_aside") + F.col("_groups") >= needed))
-        .where(F.col("cutoff") > 1)
-        .drop("_groups")
+        .where(F.col("size") >= needs["larger"](F.col("size")))
+        .groupBy("item", "size")
+        .agg(*(cutoff(needed(F.col("size"))).alias(role) for role, needed in needs.items()))
+        .where(F.col("larger.width") > 1)
     )
     return lookup(sized.where(F.col("width") > 1), cutoffs, ["item"])
 
 
 def _narrow_overlaps(placed: DataFrame, needed: Column) -> DataFrame:
     """Count the groups that both items kept. A wide group is cut into tiles, which go to different tasks."""
-    kept = placed.where(F.col("width") <= F.col("cutoff"))
+
+    def kept_as(role: str, tile: Column) -> DataFrame:
+        side = F.struct(F.col(role).alias("cutoff"), "size", "item").alias(role)
+        kept = placed.where(F.col("width") <= F.col(role)["width"]).select("group", tile.alias("_tile"), side)
+        return kept.repartition(task_count(placed.sparkSession), "group", "_tile")
+
     tiles = F.ceil(F.col("width") / _ITEMS_PER_TILE)
-    tasks = task_count(placed.sparkSession)
-    left = kept.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("width")
-    right = kept.select(
-        "group",
-        F.pmod(F.xxhash64("item"), tiles).alias("_tile"),
-        F.col("item").alias("other"),
-        F.col("size").alias("other_size"),
-        F.col("cutoff").alias("other_cutoff"),
-    )
-    tie = (F.col("cutoff") == F.col("other_cutoff")) & (F.col("item") < F.col("other"))
+    lower, higher = F.least("smaller", "larger"), F.greatest("smaller", "larger")
     return (
-        left.repartition(tasks, "group", "_tile")
-        .join(right.repartition(tasks, "group", "_tile"), ["group", "_tile"])
-        .where(((F.col("cutoff") < F.col("other_cutoff")) | tie) & (F.least("size", "other_size") >= needed))
-        .groupBy("item", "other", "size", "other_size", "set_aside")
+        kept_as("smaller", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .join(kept_as("larger", F.pmod(F.xxhash64("item"), tiles)), ["group", "_tile"])
+        .where("(smaller.size, smaller.item) < (larger.size, larger.item)")
+        .select(lower["item"], higher["item"], lower["size"], higher["size"], lower["cutoff"])
+        .toDF("item", "other", "size", "other_size", "cutoff")
+        .where(F.least("size", "other_size") >= needed)
+        .groupBy("item", "other", "size", "other_size", "cutoff")
         .agg(F.count("*").alias("shared"))
     )

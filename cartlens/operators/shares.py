@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.text import percent_text
@@ -13,6 +13,40 @@ from cartlens.operators.ranking import top_per_group
 # The label under which reports show everything outside the leading labels ("others").
 REST_LABEL = "其他"
 
+_SQL_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION share_summary(
+    counts ARRAY<STRUCT<label: STRING, weight: BIGINT>>, total BIGINT DEFAULT NULL
+) RETURNS STRING
+RETURN aggregate(
+    transform(
+        array(array_sort(transform(filter(counts, c -> c.label IS NOT NULL), c -> struct(-c.weight AS rank, c.label)))),
+        ranked -> struct(
+            transform(slice(ranked, 1, 2), c -> struct(c.label AS label, -c.rank AS part)) AS leaders,
+            greatest(coalesce(total, aggregate(ranked, 0L, (so_far, c) -> so_far - c.rank)), 1L) AS whole
+        )
+    ),
+    '',
+    (_, g) -> array_join(
+        transform(
+            array_append(
+                coalesce(g.leaders, array()),
+                struct('{REST_LABEL}' AS label, aggregate(g.leaders, g.whole, (rest, c) -> rest - c.part) AS part)
+            ),
+            c -> c.label || ':' || bround(CAST(c.part * 100 AS DECIMAL(19)) / g.whole, 2) || '%'
+        ),
+        ', '
+    )
+)"""
+
+
+def register_share_summary(spark: SparkSession) -> None:
+    """Make ``share_summary(counts, total)`` callable in the session's SQL; it gives the text of the function below.
+
+    ``counts`` is an array of (label, weight) with each label once, such as ``collect_list(struct(label, n))``. It
+    may be cut down to the two leading labels if ``total``, the weight of all non-null labels, is given.
+    """
+    spark.sql(_SQL_FUNCTION)
+
 
 def share_summary(
     rows: DataFrame,

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from cartlens.operators.joins import lookup, with_group_totals
 from cartlens.operators.markov import absorption
 from cartlens.operators.quantiles import values_at
 from cartlens.operators.ranking import top_per_group, with_place, with_position
-from cartlens.operators.shares import share_summary
+from cartlens.operators.shares import register_share_summary, share_summary
 from cartlens.operators.sliding import with_sliding_sum
 from tests.support import assert_rows, exact_page_rank, frame, rows_of, settings
 
@@ -156,8 +157,11 @@ def test_page_rank_with_split_hubs_dead_ends_a_trap_and_an_unlinked_node(spark,
     assert scores == pytest.approx(exact_page_rank(range(1, 8), links), abs=1e-9)
 
 
-@pytest.mark.parametrize("most_solved_states", [100, 0], ids=["solved", "iterated"])
-def test_absorption_of_a_chain_with_a_loop_and_a_hopeless_state(spark, most_solved_states):
+def _absorbed(spark, moves):
+    return rows_of(absorption(frame(spark, moves, "state bigint, next_state bigint, success boolean, weight bigint")))
+
+
+def test_absorption_of_a_chain_with_a_loop_and_a_hopeless_state(spark):
     moves = [
         (1, 1, False, 1),
         (1, 2, False, 6),
@@ -166,10 +170,55 @@ def test_absorption_of_a_chain_with_a_loop_and_a_hopeless_state(spark, most_solv
         (2, None, False, 3),
         (3, None, False, 2),
     ]
-    result = rows_of(
-        absorption(
-            frame(spark, moves, "state bigint, next_state bigint, success boolean, weight bigint"), most_solved_states
-        )
-    )
+    result = _absorbed(spark, moves)
     assert_rows(result, [(1, 10, 1 / 6, 19 / 9), (2, 4, 0.25, 1.0), (3, 2, 0.0, 1.0)])
     assert result[2][2] == 0
+
+
+def test_a_corridor_of_1001_states_that_ends_in_a_tight_loop(spark):
+    moves = [(n, n + 1, False, 1) for n in range(1_000)] + [(1_000, 1_000, False, 1_000), (1_000, None, True, 1)]
+    assert_rows(_absorbed(spark, moves), [(n, 1 if n < 1_000 else 1_001, 1.0, 2_001.0 - n) for n in range(1_001)])
+
+
+def test_1001_states_that_lead_into_a_sticky_cycle(spark):
+    moves = [(0, 1, False, 999), (0, None, True, 1), (1, 0, False, 999), (1, None, False, 1)]
+    moves += [(n, 0, False, 1) for n in range(2, 1_001)]
+    cycle = [(0, 1_000, 1_000 / 1_999, 1_000.0), (1, 1_000, 999 / 1_999, 1_000.0)]
+    assert_rows(_absorbed(spark, moves), cycle + [(n, 1, 1_000 / 1_999, 1_001.0) for n in range(2, 1_001)])
+
+
+def test_a_tangled_chain_with_a_sticky_cycle_equals_its_linear_system(spark):
+    rng, size = np.random.default_rng(0), 1_001
+    weights = rng.integers(1, 5, (size, size)) * (rng.random((size, size)) < 0.01)
+    weights[0, 1] = weights[1, 0] = 30_000
+    ends = rng.integers(1, 3, (size, 2))
+    moves = [(a, b, False, weights[a, b]) for a, b in np.argwhere(weights)]
+    moves += [(state, None, bool(success), weight) for (state, success), weight in np.ndenumerate(ends)]
+    totals = weights.sum(axis=1) + ends.sum(axis=1)
+    chances, steps = np.linalg.solve(np.diag(totals) - weights, np.column_stack([ends[:, 1], totals])).T
+    assert_rows(_absorbed(spark, moves), zip(range(size), totals, chances, steps))
+
+
+def test_three_crawlers_that_see_everything_make_no_candidates(spark, monkeypatch):
+    candidates, narrow_overlaps = [], overlap._narrow_overlaps
+
+    def counting(*arguments):
+        candidates.append(narrow_overlaps(*arguments).count())
+        return narrow_overlaps(*arguments)
+
+    monkeypatch.setattr(overlap, "_narrow_overlaps", counting)
+    sessions = "explode(concat(array(-1L, -2L, -3L), sequence(7 * greatest(id, 1), 7 * greatest(id, 1) + 6))) AS group"
+    assert_rows(overlap.similar_pairs(spark.range(50_000).selectExpr("id AS item", sessions), 0.3), [(0, 1, 10, 10, 10)])
+    assert candidates == [1]
+
+
+def test_the_share_summary_can_be_called_from_sql(spark):
+    register_share_summary(spark)
+    summaries = spark.sql(
+        """SELECT shop, share_summary(collect_list(struct(colour, n)))
+           FROM VALUES (1, 'red', 4), (1, 'tan', 1), (1, '', 1), (1, NULL, 9), (2, NULL, 3), (3, 'red', 1), (3, 'tan', 799)
+                AS sales(shop, colour, n)
+           GROUP BY shop"""
+    )
+    expected = [(1, "red:66.67%, :16.67%, 其他:16.67%"), (2, "其他:100.00%"), (3, "tan:99.88%, red:0.12%, 其他:0.00%")]
+    assert_rows(summaries, expected)
