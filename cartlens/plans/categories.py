@@ -61,7 +61,7 @@ def busiest_sessions(actions: DataFrame, categories: DataFrame, places: int = 10
 
 def hottest_per_task(actions: DataFrame, users: DataFrame, tasks: DataFrame, places: int = 10) -> DataFrame:
     """Every task's leading categories. The log is counted once, by date and age, whatever the number of tasks."""
-    cells = count_categories(actions.join(users.select("user_id", "age"), "user_id"), ["action_date", "age"])
+    cells = count_categories(lookup(actions, users.select("user_id", "age"), ["user_id"]), ["action_date", "age"])
     counts = join_tasks(cells, tasks).groupBy("task_id", "category_id").agg(*(F.sum(c).alias(c) for c in COUNTS))
     return hottest_categories(counts, ["task_id"], places)
 
@@ -70,8 +70,7 @@ def segment_favourites(actions: DataFrame, users: DataFrame, places: int = 3) ->
     """The most clicked categories per age band, gender and occupation, with their lift over everyone's share."""
     segment = ["age_band", "gender", "professional"]
     counts = checkpoint(
-        actions.where(is_category_click())
-        .join(users.withColumn("age_band", age_band(F.col("age"))), "user_id")
+        lookup(actions.where(is_category_click()), users.withColumn("age_band", age_band(F.col("age"))), ["user_id"])
         .groupBy(*segment, _clicked_category())
         .agg(F.count("*").alias("click_count"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.text import id_list, page_path, percent_text, plain_number
+from cartlens.operators.joins import lookup
 from cartlens.operators.ordering import COPIES, order_groups
 from cartlens.plans.requests import PURCHASE_PATH, read_valid_tasks, within_task_bounds
 from cartlens.sources.actions import read_actions
@@ -97,9 +98,8 @@ def conversion_rates_per_task(actions: DataFrame, users: DataFrame, tasks: DataF
         .select("task_id", "page_id", F.get("path", F.col("at") + 1).alias("to_page"))
         .distinct()
     )
-    chosen = (
-        actions.join(users.select("user_id", "age"), "user_id").join(targets, "page_id").where(within_task_bounds())
-    )
+    aged = lookup(actions, users.select("user_id", "age"), ["user_id"])
+    chosen = aged.join(targets, "page_id").where(within_task_bounds())
     return flow_rates(count_moves(chosen, apart_by=["task_id"], log=actions), flows, ["task_id"]).where("numerator > 0")
 
 

@@ -104,17 +104,22 @@ def read_request(spark: SparkSession, parameters: str) -> Request:
     return Request(row.start_date, row.end_date, row.start_age, row.end_age, pages)
 
 
-def select_actions(actions: DataFrame, users: DataFrame, request: Request) -> DataFrame:
-    """The actions of registered users within the request's dates (compared as text) and ages."""
+def within_dates(actions: DataFrame, request: Request) -> DataFrame:
+    """The actions within the request's dates, compared as text."""
     if request.start_date:
         actions = actions.where(F.col("action_date") >= request.start_date)
     if request.end_date:
         actions = actions.where(F.col("action_date") <= request.end_date)
+    return actions
+
+
+def select_actions(actions: DataFrame, users: DataFrame, request: Request) -> DataFrame:
+    """The actions of registered users within the request's dates and ages."""
     if (request.start_age or 0) > 0:
         users = users.where(F.col("age") >= request.start_age)
     if (request.end_age or 0) > 0:
         users = users.where(F.col("age") <= request.end_age)
-    return actions.join(users.select("user_id"), "user_id", "left_semi").select(*actions.columns)
+    return lookup(within_dates(actions, request), users.select("user_id"), ["user_id"], "left_semi")
 
 
 def within_task_bounds() -> Column:
