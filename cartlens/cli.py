@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens import models, plans, streaming
 from cartlens.plans import warehouse
@@ -22,12 +23,13 @@ from cartlens.session import build_session
 from cartlens.sinks.results import open_results
 from cartlens.sources.schemas import SCHEMAS
 from cartlens.sources.tables import SchemaMismatch
-from cartlens.sources.topic import read_ad_stream, read_folder_stream
+from cartlens.sources.topic import read_ad_stream, read_clock, read_folder_stream
 from cartlens.streaming.ad_history import history_job
 from cartlens.streaming.browsing import CategoryLeaderboard, PathConversion
 from cartlens.streaming.dashboard import realtime_job
 from cartlens.streaming.job import StreamJob
 from cartlens.streaming.orders import AdConversions, UnpaidOrders
+from cartlens.streaming.publishing import PublishedDashboard
 
 _SOURCE_HELP = "a folder of <table>.parquet, or catalog:<database>"
 _OUTPUT_HELP = "a folder, catalog:<database> or a jdbc: address"
@@ -72,11 +74,19 @@ def _offline(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _realtime(spark: SparkSession, options: argparse.Namespace) -> None:
     job = realtime_job(spark, options.store, options.click_limit, options.start_from)
-    _keep_running(job, [read_ad_stream(spark, options.source)], options)
+    # A progress folder is tied to its sources, so a run that only drains keeps the clock and ignores its ticks.
+    clock = read_clock(spark).where(F.lit(not options.drain))
+    streams = [read_ad_stream(spark, options.source, "realtime"), clock]
+    if options.from_latest:
+        job.skip_backlog(*streams, progress=options.progress)
+    _keep_running(PublishedDashboard(job, options.publish) if options.publish else job, streams, options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    readers = {"ads": read_ad_stream, "actions": partial(read_folder_stream, schema=SCHEMAS["user_visit_action"])}
+    readers = {
+        "ads": partial(read_ad_stream, group=options.stream),
+        "actions": partial(read_folder_stream, schema=SCHEMAS["user_visit_action"]),
+    }
     make_job, logs = _STREAMS[options.stream]
     _keep_running(make_job(spark, options.store), [readers[log](spark, getattr(options, log)) for log in logs], options)
 
@@ -126,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     realtime.add_argument("--source", required=True, help=_LOG_HELP["ads"])
     realtime.add_argument("--click-limit", type=int, default=CLICK_LIMIT, help="clicks per day, user and ad")
     realtime.add_argument("--start-from", help=f"where a new store finds its blacklist and counters: {_SOURCE_HELP}")
+    realtime.add_argument("--from-latest", action="store_true", help="on the first start, skip the folder's backlog")
+    realtime.add_argument("--publish", metavar="DATABASE", help="keep the results current as views of this database")
     realtime.set_defaults(action=_realtime)
 
     streams = commands.add_parser("stream", help="run another live job").add_subparsers(dest="stream", required=True)

@@ -47,6 +47,7 @@ def percent_text(part: Column, whole: Column) -> Column:
 
 
 def counts_json(order: Column, name: Column, count: Column) -> Column:
-    """Aggregate a group of known small size into ``[{"name":count},...]``, ascending by ``order``."""
-    entries = F.sort_array(F.collect_list(F.struct(order.alias("order"), name.alias("name"), count.alias("count"))))
+    """Aggregate a group of known small size into ``[{"name":count},...]``, ascending by ``order``, without zeros."""
+    entry = F.when(count != 0, F.struct(order.alias("order"), name.alias("name"), count.alias("count")))
+    entries = F.sort_array(F.collect_list(entry))
     return F.to_json(F.transform(entries, lambda entry: F.create_map(entry["name"], entry["count"])))

@@ -32,7 +32,7 @@ def start_of(day: str) -> int:
     return calendar.timegm(date.fromisoformat(day).timetuple())
 
 
-def round_down(value: Column, step: int) -> Column:
+def round_down(value: Column, step: Column | int) -> Column:
     """The largest multiple of ``step`` that is not above ``value``."""
     return value - F.pmod(value, F.lit(step))
 

@@ -34,8 +34,9 @@ def rollup_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks and distinct users at city, area, ad and day grain, from one scan."""
     grain = F.coalesce(*(F.when(F.concat(*keys).isNotNull(), name) for name, keys in _GRAINS.items()))
     return (
-        clicks.groupingSets(list(_GRAINS.values()), *CITY_GRAIN)
-        .agg(F.count("*").alias("click_count"), F.count_distinct("user_id").alias("user_count"))
+        count_clicks(clicks, *CITY_GRAIN, "user_id")
+        .groupingSets(list(_GRAINS.values()), *CITY_GRAIN)
+        .agg(F.sum("click_count").alias("click_count"), F.count_distinct("user_id").alias("user_count"))
         .select(grain.alias("grain"), "*")
     )
 
@@ -68,7 +69,7 @@ def last_hour_counts(clicks: DataFrame, as_of_ms: int) -> DataFrame:
     return count_clicks(recent, "ads_id", click_minute(), hour_minute_of(F.col("ts_ms")).alias("hour_minute"))
 
 
-def _final_refresh_ms(spark: SparkSession, source: str) -> int:
+def final_refresh_ms(spark: SparkSession, source: str) -> int:
     """The first dashboard refresh after the stored log's last arrival."""
     return read_table(spark, source, "ads_log").agg(next_boundary(F.max(received_ms()), REFRESH_MS)).first()[0] or 0
 
@@ -130,7 +131,7 @@ def day_area_ads_top3_json(spark: SparkSession, source: str) -> DataFrame:
 def last_hour_ads_click(spark: SparkSession, source: str, as_of_ms: int | None = None) -> DataFrame:
     """Each ad's clicks per minute in the hour of click time before ``as_of_ms``, by default the log's end."""
     return last_hour_counts(
-        read_clicks(spark, source), _final_refresh_ms(spark, source) if as_of_ms is None else as_of_ms
+        read_clicks(spark, source), final_refresh_ms(spark, source) if as_of_ms is None else as_of_ms
     )
 
 
@@ -142,7 +143,7 @@ def last_hour_ads_click_json(spark: SparkSession, source: str, as_of_ms: int | N
 def ads_click_rollup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Backfill the totals at every grain into a table kept by day; days outside the log stay as they are."""
     totals = rollup_clicks(read_unlisted_clicks(spark, source))
-    table = DailyTable(spark, output or new_folder(spark, "ad-rollup"), totals.schema)
+    table = DailyTable(spark, output or new_folder(spark, "ad-rollup"), totals.schema, order="click_count")
     table.replace_days(totals)
     return table.read()
 

@@ -26,7 +26,7 @@ CANDIDATE_LIMITS = (3, 10, 30, 100, 1_000, 100_000)
 COUNTER_GRAIN = ("day", "user_id", "ads_id")
 
 
-def tally_clicks(clicks: DataFrame, counter: Column, step_ms: int = BLOCK_INTERVAL_MS) -> DataFrame:
+def tally_clicks(clicks: DataFrame, counter: Column, step_ms: Column | int = BLOCK_INTERVAL_MS) -> DataFrame:
     """The ``click_count`` per ``counter``, user and step of ``received_ms``: one row, however fast a robot clicks."""
     step = round_down(F.col("received_ms"), step_ms).alias("received_ms")
     return count_clicks(clicks, counter.alias("counter"), "user_id", step)

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlens.functions.text import id_list, plain_number
 from cartlens.functions.times import is_valid_time
+from cartlens.operators.joins import lookup
 from cartlens.plans.categories import count_categories
 from cartlens.sinks.daily import DailyTable, days_of
-from cartlens.sinks.incremental import KeyedTable
-from cartlens.sinks.results import CatalogTables
-from cartlens.sources.actions import NO_ID, read_actions
+from cartlens.sinks.incremental import KeyedTable, Layout
+from cartlens.sinks.results import CatalogTables, FolderTables
+from cartlens.sources.actions import NO_ID, each_once, is_product_click, read_actions
 from cartlens.sources.deliveries import action_deliveries
 from cartlens.sources.schemas import SCHEMAS
 from cartlens.sources.tables import check_table, parameter_table, read_table
@@ -24,6 +26,10 @@ WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info
 UNKNOWN_DAY = "unknown"
 
 _LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
+_FACT_COLUMNS = (
+    "event_id", "kind", "item_no", "day", "user_id", "session_id", "product_id", "product_name", "extend_info", "age",
+    "gender", "professional", "city_name", "area",
+)
 _CLEAN_LIST = r"\A[0-9]++(?:,[0-9]++)*+\z"
 
 
@@ -54,9 +60,6 @@ def profile_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
 def with_reject_reason(actions: DataFrame, users: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Every row unchanged, plus the first rule it breaks as ``reason``, or null."""
 
-    def known(table: DataFrame, key: str, action_column: str) -> DataFrame:
-        return table.select(F.col(key).alias(action_column), F.lit(True).alias(f"_known_{key}"))
-
     def any_given(*columns: str) -> Column:
         return F.coalesce(*columns).isNotNull().cast("int")
 
@@ -73,30 +76,58 @@ def with_reject_reason(actions: DataFrame, users: DataFrame, cities: DataFrame,
         .when(F.col("_known_city_id").isNull(), "unknown_city")
         .when(has_product & F.col("_known_product_id").isNull(), "unknown_product")
     )
-    return (
-        actions.join(known(users, "user_id", "user_id"), "user_id", "left")
-        .join(known(cities, "city_id", "city_id"), "city_id", "left")
-        .join(known(products, "product_id", "click_product_id"), "click_product_id", "left")
-        .select(*actions.columns, reason.alias("reason"))
+    # Actions without a product would all meet in one task; they look up their own number, and the answer is ignored.
+    checked = actions.withColumn("product_id", F.coalesce(F.when(has_product, F.col("click_product_id")), "event_id"))
+    for key, table in {"user_id": users, "city_id": cities, "product_id": products}.items():
+        checked = lookup(checked, table.select(key, F.lit(True).alias(f"_known_{key}")), [key], "left")
+    return checked.select(*actions.columns, reason.alias("reason"))
+
+
+def product_facts(actions: DataFrame, products: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
+    """One row per product that an action clicks, orders or pays, with what is known of its product, user and city."""
+    lists = {
+        "click": F.when(is_product_click(), F.col("click_product_id").cast("string")),
+        "order": F.col("order_product_ids"),
+        "pay": F.col("pay_product_ids"),
+    }
+    named = each_once(
+        actions.where(F.coalesce(*lists.values()).isNotNull()),
+        _own_day().alias("day"),
+        "user_id",
+        "session_id",
+        "city_id",
+        *(ids.alias(kind) for kind, ids in lists.items()),
+    )
+    # Users and cities are joined while an action is still one row.
+    named = lookup(named, users.select("user_id", "age", "gender", "professional"), ["user_id"], "left")
+    named = lookup(named, cities, ["city_id"], "left")
+    items = (
+        named.unpivot([name for name in named.columns if name not in lists], list(lists), "kind", "ids")
+        .select("*", F.posexplode(id_list("ids")).alias("position", "product_id"))
+        .withColumns({"item_no": F.col("position") + 1, "number": plain_number(F.col("product_id"))})
     )
+    return lookup(items, products.withColumnRenamed("product_id", "number"), ["number"], "left").select(*_FACT_COLUMNS)
+
+
+def _own_day() -> Column:
+    return F.when(is_valid_time(F.col("action_time")), F.substring_index("action_time", " ", 1)).otherwise(UNKNOWN_DAY)
 
 
 def daily_actions_table(spark: SparkSession, path: str) -> DailyTable:
     """The table that holds each action once, in the folder of the day on which it happened."""
-    return DailyTable(spark, path, StructType(list(SCHEMAS["user_visit_action"])).add("day", "string"))
+    return DailyTable(spark, path, StructType(list(SCHEMAS["user_visit_action"])).add("day", "string"), order="event_id")
 
 
 def merge_actions(table: DailyTable, delivery: DataFrame) -> None:
     """Add a delivery's new actions to their own days; those without a real time go to ``unknown``."""
-    day = F.when(is_valid_time(F.col("action_time")), F.substring_index("action_time", " ", 1))
-    dated = delivery.withColumn("day", day.otherwise(UNKNOWN_DAY))
+    dated = delivery.withColumn("day", _own_day())
     table.append_new(dated.dropDuplicates(["event_id"]), "event_id", days_of(dated))
 
 
 def daily_category_table(spark: SparkSession, path: str) -> KeyedTable:
     """Counts per filing date and category, from which any date range can be reported without the log."""
     columns = "action_date string, category_id string, click_count bigint, order_count bigint, pay_count bigint"
-    return KeyedTable(spark, path, columns, keys=["action_date", "category_id"])
+    return KeyedTable(spark, path, columns, ["action_date", "category_id"], Layout("category_id", "action_date"))
 
 
 def merge_category_counts(table: KeyedTable, name: str, delivery: DataFrame) -> None:
@@ -122,18 +153,25 @@ def warehouse_load(
 def actions_validate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check the action log against its format and lookup tables, and list the actions that fail.
 
-    One pass writes every row to one of the tables ``verdict=accepted`` and ``verdict=quarantined`` in
-    ``<output>/checked_actions``.
+    The failing rows go to ``<output>/quarantine`` with their ``reason``. The others go, unchanged, to
+    ``<output>/user_visit_action.parquet``, where any job can read them.
     """
-    path = f"{output or new_folder(spark, 'results')}/checked_actions"
+    results, actions = FolderTables(spark, output or new_folder(spark, "results")), read_actions(spark, source)
     lookups = (read_table(spark, source, name) for name in ("user_info", "city_info", "product_info"))
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    checked = with_reject_reason(read_actions(spark, source), *lookups).withColumn("verdict", verdict)
-    checked.write.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("verdict").parquet(path)
-    quarantine = spark.read.schema(checked.schema).parquet(path).where("verdict = 'quarantined'")
+    quarantine = results.recreate("quarantine", with_reject_reason(actions, *lookups).where("reason IS NOT NULL"))
+    results.recreate("user_visit_action.parquet", lookup(actions, quarantine.select("event_id"), ["event_id"], "left_anti"))
     return quarantine.groupBy("event_id", "reason").agg(F.count("*").alias("copies"))
 
 
+def product_action_facts(
+    spark: SparkSession, source: str, database: str = "cartlens", location: str | None = None
+) -> DataFrame:
+    """Replace the warehouse's wide fact table, which has one row per product clicked, ordered or paid."""
+    lookups = (read_table(spark, source, name) for name in ("product_info", "user_info", "city_info"))
+    warehouse = CatalogTables(spark, database, location or new_folder(spark, "warehouse"))
+    return warehouse.recreate("product_action_facts", product_facts(read_actions(spark, source), *lookups))
+
+
 def actions_daily_partitions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the log, delivery by delivery, into a table kept by day, and summarise each stored day."""
     table = daily_actions_table(spark, output or new_folder(spark, "daily-actions"))

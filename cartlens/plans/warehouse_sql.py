@@ -2,7 +2,7 @@
 
 from cartlens.plans.categories_sql import KIND_COUNTS, mentions_in
 from cartlens.plans.warehouse import WAREHOUSE_TABLES
-from cartlens.sources.logs_sql import TIMED_ACTIONS
+from cartlens.sources.logs_sql import TIMED_ACTIONS, listed_ids
 from cartlens.sources.schemas import SCHEMAS
 
 WAREHOUSE_LOAD = "\nUNION ALL".join(
@@ -46,3 +46,20 @@ FROM user_visit_action a LEFT JOIN timed USING (event_id) GROUP BY 1"""
 CATEGORY_DAILY_MERGE = f"""
 WITH {mentions_in("user_visit_action")}
 SELECT action_date, category_id, {KIND_COUNTS} FROM mentions GROUP BY ALL"""
+
+PRODUCT_ACTION_FACTS = f"""
+WITH {TIMED_ACTIONS},
+actions AS (SELECT DISTINCT * FROM user_visit_action),
+lists AS (
+    SELECT *, 'click' AS kind, [click_product_id::VARCHAR] AS ids FROM actions WHERE click_product_id > -1
+    UNION ALL SELECT *, 'order', {listed_ids("order_product_ids")} FROM actions
+    UNION ALL SELECT *, 'pay', {listed_ids("pay_product_ids")} FROM actions
+),
+items AS (SELECT *, unnest(ids) AS id, generate_subscripts(ids, 1)::INT AS item_no FROM lists)
+SELECT event_id, kind, item_no, coalesce(day, 'unknown') AS day, user_id, session_id, id AS product_id, product_name,
+       extend_info, age, gender, professional, city_name, area
+FROM items
+LEFT JOIN (SELECT event_id, day FROM timed) USING (event_id)
+LEFT JOIN product_info ON id = product_info.product_id::VARCHAR
+LEFT JOIN user_info USING (user_id)
+LEFT JOIN city_info USING (city_id)"""

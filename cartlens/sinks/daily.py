@@ -8,17 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from cartlens.files import matching_paths
+from cartlens.sinks.pruning import SHORT_PAGES, touched_ranges
 from cartlens.sources.tables import conform, no_rows
-from cartlens.workspace import matching_paths
+
+_CELL_BITS = 20
 
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table whose writes open only the folders of the days they touch."""
+    """A table whose writes open only the folders of the days they touch.
+
+    Files are sorted by the whole-number column ``order``, so that a part of a day can be read by itself.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    order: str
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all days."""
@@ -34,15 +41,19 @@ class DailyTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: str, days: Collection[str]) -> None:
-        """Append the ``rows`` whose ``key`` isn't stored yet. The key must fix the day; ``days`` are those of ``rows``.
+        """Append the ``rows`` whose ``key`` isn't stored yet. It must fix the day and the order; ``days`` are theirs.
 
         No stored file is rewritten. Repeating a finished or an interrupted call adds just what is missing.
         """
-        self._writer(rows.join(self.read(days).select(key), key, "left_anti")).mode("append").parquet(self.path)
+        nearby = self.read(days).where(touched_ranges(rows, self.order, _CELL_BITS)).select(key)
+        # Either join has its small side on the right, where it can be broadcast.
+        known = nearby.join(rows.select(key), key, "left_semi")
+        self._writer(rows.join(known, key, "left_anti")).mode("append").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives quiet days one file and splits a busy day over many tasks.
-        return conform(rows, self.schema).hint("rebalance", "day").write.partitionBy("day")
+        ordered = conform(rows, self.schema).hint("rebalance", "day").sortWithinPartitions("day", self.order)
+        return ordered.write.options(**SHORT_PAGES).partitionBy("day")
 
 
 def days_of(rows: DataFrame) -> set[str]:

@@ -1,164 +1,287 @@
-"""Parquet tables that change delivery by delivery, exactly once.
+"""Parquet tables that change delivery by delivery, exactly once, at a cost that follows the delivery.
 
-Every delivery (a micro-batch, a file drop) writes only its changes, to a new folder that counts once
-Spark has marked it complete. Readers thus see whole deliveries, an interrupted write is ignored, and
-a delivery that is offered again is recognised by its name and skipped. Now and then a write folds
-recent folders into its own, so a read opens few folders however long a stream has run.
+Every delivery (a micro-batch, a file drop) writes only its changes to a new folder, and commits them with a small
+manifest that lists the table's current folders and the deliveries applied. Readers thus see whole deliveries, an
+interrupted write is ignored, and a delivery that is offered again is skipped. Rows are stored in the order of a
+``Layout``, so that a batch reads only the pages of the keys it touches.
 
-A table has one writer at a time. Nothing is deleted here; ``superseded`` lists what can be expired.
+Now and then a write folds the latest small folders into its own, never more than ``_LARGEST_FOLD`` bytes. A table has
+one writer at a time. It removes the superseded folders that it wrote itself, once readers have had ``KEEP_SETTING``
+further deliveries to finish; ``superseded`` lists what earlier runs left behind.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlens.files import folder_bytes, matching_paths, read_text, remove_own_folder, write_text
 from cartlens.operators.joins import lookup
+from cartlens.sinks.pruning import SHORT_PAGES, touched_ranges
 from cartlens.sources.tables import conform, no_rows
-from cartlens.workspace import matching_paths
+
+KEEP_SETTING = "spark.cartlens.keepDeliveries"
 
 _FOLD_EVERY = 8
-_DELIVERY_NAME = r"[\w.-]+"
-_COMPLETE_FOLDER = re.compile(rf"(?P<path>.*/(?P<last>\d+)-(?P<first>\d+)-\w+-(?P<delivery>{_DELIVERY_NAME}))/_SUCCESS")
+_SMALL_FOLDER = 1 << 16
+_LARGEST_FOLD = 1 << 28
+_KEY_BITS = 40
+_MANIFEST = "_manifest.json"
+_DELIVERY_NAME = re.compile(r"(?=.)(?P<series>[\w.-]*?)(?P<number>0|[1-9][0-9]*)?")
+
+
+class Layout(NamedTuple):
+    """The order of a table's rows, as two SQL expression lists.
+
+    Rows of one ``period``, such as a day, lie together, and within it those of one ``key``. A batch of few keys reads
+    a page for each, and a large one reads the periods that it touches.
+    """
+
+    key: str = "0"
+    period: str = "0"
+
+    def slot(self) -> str:
+        return f"shiftleft(xxhash64({self.period}), {_KEY_BITS}) | xxhash64({self.key}) & {2**_KEY_BITS - 1} AS _slot"
 
 
 class _Folder(NamedTuple):
-    """Holds the changes of the deliveries numbered ``first`` to ``last``."""
+    name: str
+    size: int
+    latest: int = 0
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """A table after its ``number``-th delivery. Names that end in a number are remembered as ranges of these."""
+
+    number: int = 0
+    folders: Sequence[_Folder] = ()
+    applied: Mapping[str, Sequence[Sequence[int]]] = field(default_factory=dict)
+    notes: Mapping[str, int] = field(default_factory=dict)
+
+    def has(self, delivery: str) -> bool:
+        series, number = _split_name(delivery)
+        return any(low <= number <= high for low, high in self.applied.get(series, ()))
+
+    def after(self, delivery: str, folders: Sequence[_Folder], notes: Mapping[str, int]) -> _Manifest:
+        series, number = _split_name(delivery)
+        ranges = {high: low for low, high in self.applied.get(series, ())}
+        ranges[number] = ranges.pop(number - 1, number)
+        applied = {**self.applied, series: [(low, high) for high, low in ranges.items()]}
+        return _Manifest(self.number + 1, folders, applied, {**self.notes, **notes})
+
 
-    path: str
-    first: int
-    last: int
+def _split_name(delivery: str) -> tuple[str, int]:
+    if not (name := _DELIVERY_NAME.fullmatch(delivery)):
+        raise ValueError(f"a delivery name holds only letters, digits, '_', '.' and '-', unlike {delivery!r}")
+    return name["series"], int(name["number"] or -1)
 
 
 class _DeliveryFolders:
-    def __init__(self, spark: SparkSession, path: str, stored_columns: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: str, layout: Layout = Layout()) -> None:
         self.spark = spark
         self.path = path
-        self._stored_schema = StructType.fromDDL(stored_columns)
-        self._folders: dict[int, _Folder] = {}
-        self._deliveries: dict[str, _Folder] = {}
-        for match in filter(None, map(_COMPLETE_FOLDER.fullmatch, matching_paths(spark, f"{path}/*/_SUCCESS"))):
-            self._note(match["delivery"], _Folder(match["path"], int(match["first"]), int(match["last"])))
+        self._layout = layout
+        self._schema = StructType.fromDDL(columns)
+        self._stored_schema = StructType(list(self._schema)).add("_slot", "long")
+        self._manifest = _Manifest()
+        # The folders that this object wrote, each with the last delivery that still listed it.
+        self._written: dict[str, int] = {}
+        if latest := max(matching_paths(spark, f"{path}/*/{_MANIFEST}"), default=None):
+            saved = json.loads(read_text(spark, latest))
+            self._manifest = _Manifest(**{**saved, "folders": [_Folder(*folder) for folder in saved["folders"]]})
+
+    @property
+    def notes(self) -> Mapping[str, int]:
+        """Numbers, such as a job's clock, that were committed together with a delivery."""
+        return self._manifest.notes
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._folders
+        return self._manifest.number == 0
 
     def has(self, delivery: str) -> bool:
-        """Whether the delivery has been applied."""
-        return delivery in self._deliveries
+        """Whether the delivery has been applied, however long ago."""
+        return self._manifest.has(delivery)
 
     def superseded(self) -> list[str]:
-        """The folders that later ones have absorbed. Expiring one also forgets its delivery's name."""
-        return sorted(folder.path for folder in set(self._folders.values()) - set(self._live()))
-
-    def _note(self, delivery: str, folder: _Folder) -> None:
-        self._deliveries[delivery] = folder
-        self._folders[folder.last] = folder
-
-    def _next_number(self) -> int:
-        return max(self._folders, default=0) + 1
-
-    def _live(self) -> list[_Folder]:
-        live, number = [], self._next_number() - 1
-        while number:
-            live.append(self._folders[number])
-            number = live[-1].first - 1
-        return live
+        """The folders that the table no longer reads, and that may be expired."""
+        current = {folder.name for folder in self._manifest.folders}
+        found = {path.rpartition("/")[2]: path for path in matching_paths(self.spark, f"{self.path}/[0-9]*-*")}
+        return [found[name] for name in sorted(found.keys() - current) if name < max(current, default="")]
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(folder.path for folder in folders))
+        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name, *_ in folders))
+
+    def _stored(self, touched: DataFrame | None) -> DataFrame:
+        rows = self._scan(self._manifest.folders)
+        if touched is None or self.is_new():
+            return rows
+        slots = conform(touched, StructType([c for c in self._schema if c.name in touched.columns]))
+        slots = slots.selectExpr(self._layout.slot())
+        if sum(folder.size for folder in self._manifest.folders) > _SMALL_FOLDER:
+            rows = rows.where(touched_ranges(slots, "_slot", _KEY_BITS))
+        return lookup(rows, slots.distinct(), ["_slot"], "left_semi")
 
     def _fold(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         return rows.hint("rebalance")
 
-    def _write(self, delivery: str, changes: DataFrame, replaces_all: bool = False) -> None:
-        if not re.fullmatch(_DELIVERY_NAME, delivery):
-            raise ValueError(f"a delivery name holds only letters, digits, '_', '.' and '-', unlike {delivery!r}")
+    def _write(
+        self, delivery: str, changes: DataFrame, kept: Sequence[_Folder], notes: Mapping[str, int], latest: int = 0
+    ) -> None:
+        """Commit ``changes`` on top of the ``kept`` folders."""
         if self.has(delivery):
             return
-        last, covered = self._next_number(), 1
-        while last % (covered * _FOLD_EVERY) == 0:
-            covered *= _FOLD_EVERY
-        first = 1 if replaces_all else last - covered + 1
-        rows = conform(changes, self._stored_schema)
-        if first < last and not replaces_all:
-            recent = self._scan([folder for folder in self._live() if folder.first >= first])
-            rows = self._fold(rows.unionByName(recent), is_whole_table=first == 1)
-        path = f"{self.path}/{last:09d}-{first:09d}-{uuid.uuid4().hex[:8]}-{delivery}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._note(delivery, _Folder(path, first, last))
+        rows = conform(changes, self._schema).selectExpr("*", self._layout.slot())
+        is_large = not kept or kept[-1].size > _SMALL_FOLDER
+        if folded := _due_for_folding(kept):
+            kept = kept[: -len(folded)]
+            rows = self._fold(rows.unionByName(self._scan(folded)), is_whole_table=not kept)
+        name = f"{self._manifest.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+        if self._layout == Layout():
+            rows.write.parquet(f"{self.path}/{name}")
+        else:
+            # A full sort leaves each key in one file. It is skipped where the last delivery suggests a tiny one.
+            rows = rows.orderBy("_slot") if is_large or folded else rows.sortWithinPartitions("_slot")
+            rows.write.options(**SHORT_PAGES).parquet(f"{self.path}/{name}")
+        size = folder_bytes(self.spark, f"{self.path}/{name}")
+        written = _Folder(name, size, max([latest, *(folder.latest for folder in folded)]))
+        manifest = self._manifest.after(delivery, [*kept, written], notes)
+        write_text(self.spark, f"{self.path}/{name}/{_MANIFEST}", json.dumps(asdict(manifest)))
+        self._manifest, self._written[name] = manifest, manifest.number
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        current, grace = {folder.name for folder in self._manifest.folders}, int(self.spark.conf.get(KEEP_SETTING, "30"))
+        for name, last_listed in list(self._written.items()):
+            if name in current:
+                self._written[name] = self._manifest.number
+            elif self._manifest.number - last_listed > max(grace, 1):
+                remove_own_folder(self.spark, f"{self.path}/{name}")
+                del self._written[name]
+
+
+def _due_for_folding(folders: Sequence[_Folder]) -> Sequence[_Folder]:
+    """The latest folders, if they are many and the oldest is no larger than the others together.
+
+    So a row is rewritten only when its folder about doubles.
+    """
+    for first in range(len(folders) - _FOLD_EVERY + 2):
+        oldest, later = folders[first].size, sum(folder.size for folder in folders[first + 1 :])
+        if oldest <= max(later, _SMALL_FOLDER) and oldest + later <= _LARGEST_FOLD:
+            return folders[first:]
+    return ()
 
 
 class RowTable(_DeliveryFolders):
     """A table with the given DDL columns and no key."""
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(self._live())
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """The current rows; given ``touched``, those that the layout puts in the same place as one of its rows."""
+        return self._stored(touched).drop("_slot")
 
     def append(self, delivery: str, rows: DataFrame) -> None:
         """Add a delivery's rows."""
-        self._write(delivery, rows)
+        self._write(delivery, rows, self._manifest.folders, {})
 
     def replace(self, delivery: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; they may be derived from its current rows."""
-        self._write(delivery, rows, replaces_all=True)
+        self._write(delivery, rows, (), {})
+
+
+class ExpiringTable(_DeliveryFolders):
+    """A table with the given DDL columns whose rows are forgotten in the order of the whole number ``time``."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, time: str) -> None:
+        super().__init__(spark, path, columns, Layout(period=time))
+        self._time = time
+        self._forgotten = 0
+
+    def between(self, after: int, until: int) -> DataFrame:
+        """The rows whose time is above ``after`` and at most ``until``."""
+        folders = [folder for folder in self._manifest.folders if after < min(folder.latest, until)]
+        return self._scan(folders).where(F.col(self._time).between(after + 1, until)).drop("_slot")
+
+    def append(self, delivery: str, rows: DataFrame, latest: int, forget_until: int) -> None:
+        """Add rows whose time is at most ``latest``, and let go of those whose time is at most ``forget_until``."""
+        self._forgotten = forget_until
+        self._write(delivery, rows, [f for f in self._manifest.folders if f.latest > forget_until], {}, latest)
+
+    def _fold(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        return rows.where(F.col(self._time) > self._forgotten).hint("rebalance")
 
 
 class KeyedTable(_DeliveryFolders):
-    """A table with the given DDL columns and one row per value of ``keys``; null is a value."""
+    """A table with the given DDL columns and one row per value of ``keys``; null is a value.
+
+    Its ``layout`` may use only key columns, and by default uses them all.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{columns}, _delivery_no bigint, _present boolean")
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], layout: Layout | None = None
+    ) -> None:
+        stored_columns = f"{columns}, _delivery_no bigint, _present boolean"
+        super().__init__(spark, path, stored_columns, layout or Layout(", ".join(keys)))
         self.keys = list(keys)
-        self.columns = self._stored_schema.names[:-2]
+        self.columns = self._schema.names[:-2]
         self._values = [column for column in self.columns if column not in keys]
+        self._latest_change = f"max(struct({', '.join(['_delivery_no', '_present', *self._values])})) AS _latest"
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
-        """The current rows; given ``touched``, only those that agree with one of its rows in its key columns.
+        """The current rows; given ``touched``, those that the layout puts in the same place as one of its rows.
 
         That match, like any filter on key columns, happens before the stored changes are shuffled.
         """
-        live = self._live()
-        rows = self._scan(live)
-        if touched is not None:
-            keys = [key for key in self.keys if key in touched.columns]
-            rows = lookup(rows, touched.select(*keys).distinct(), keys, "left_semi")
-        return (self._latest(rows) if len(live) > 1 else rows).where("_present").select(*self.columns)
-
-    def set_by(self, delivery: str) -> DataFrame:
-        """The rows that an applied delivery set, read from its own folder alone."""
-        folder = self._deliveries[delivery]
-        return self._scan([folder]).where(f"_present AND _delivery_no = {folder.last}").select(*self.columns)
-
-    def upsert(self, delivery: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """In one step, remove the keys of ``remove`` and then set ``rows``, which hold each key once."""
-        changes = rows.withColumn("_present", F.lit(True))
+        rows = self._stored(touched)
+        return (self._latest(rows) if len(self._manifest.folders) > 1 else rows).where("_present").select(*self.columns)
+
+    def as_sql(self) -> str:
+        """A query for the current rows that any Spark session can run; the table must have had a delivery."""
+        names, keys = ",".join(folder.name for folder in self._manifest.folders), ", ".join(self.keys)
+        columns = ", ".join(name if name in self.keys else f"_latest.{name}" for name in self.columns)
+        files = f"parquet.`{matching_paths(self.spark, self.path)[0]}/{{{names}}}`"
+        latest = f"SELECT {keys}, {self._latest_change} FROM {files} GROUP BY {keys}"
+        return f"SELECT {columns} FROM ({latest}) WHERE _latest._present"
+
+    def last_set(self) -> DataFrame:
+        """The rows that the latest delivery set, read from its own folder alone."""
+        own = self._scan(self._manifest.folders[-1:])
+        return own.where(f"_present AND _delivery_no = {self._manifest.number}").select(*self.columns)
+
+    def upsert(
+        self, delivery: str, rows: DataFrame, remove: DataFrame | None = None, notes: Mapping[str, int] | None = None
+    ) -> None:
+        """In one step, remove the keys of ``remove``, set ``rows``, which hold each key once, and save ``notes``."""
+        changes = rows.withColumn("_present", self._is_present())
         if remove is not None and not self.is_new():
             removals = remove.select(*self.keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(delivery, changes.withColumn("_delivery_no", F.lit(self._next_number())))
+        numbered = changes.withColumn("_delivery_no", F.lit(self._manifest.number + 1))
+        self._write(delivery, numbered, self._manifest.folders, notes or {})
+
+    def add(self, delivery: str, increments: DataFrame) -> None:
+        """Add ``increments`` to the stored numbers."""
+        if not self.has(delivery):
+            both = self.read(touched=increments).unionByName(increments.select(*self.columns))
+            self.upsert(delivery, both.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._values)))
 
-    def add(self, delivery: str, increments: DataFrame, scope: Column | None = None) -> None:
-        """Add ``increments`` to the stored numbers. ``scope``, a filter that all their keys pass, prunes the read."""
-        stored = self.read(touched=increments)
-        both = (stored if scope is None else stored.where(scope)).unionByName(increments.select(*self.columns))
-        self.upsert(delivery, both.groupBy(*self.keys).agg(*(F.sum(value).alias(value) for value in self._values)))
+    def _is_present(self) -> Column:
+        return F.lit(True)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("_delivery_no", "_present", *self._values))
-        return changes.groupBy(*self.keys).agg(latest.alias("_latest")).select(*self.keys, "_latest.*")
+        latest = changes.groupBy("_slot", *self.keys).agg(F.expr(self._latest_change))
+        return latest.select("_slot", *self.keys, "_latest.*")
 
     def _fold(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
-        # Sorted by key, the files' statistics let a filter on the leading keys skip most of them.
         latest = conform(self._latest(rows), self._stored_schema)
-        return (latest.where("_present") if is_whole_table else latest).orderBy(*self.keys)
+        return latest.where("_present") if is_whole_table else latest

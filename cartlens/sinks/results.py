@@ -6,18 +6,23 @@ writes to a new folder in the cluster's shared folder.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.files import matching_paths, move, remove_own_folder
 from cartlens.sinks.database import DatabaseTables
 from cartlens.sources.tables import CATALOG_PREFIX, conform
-from cartlens.workspace import matching_paths, new_folder
+from cartlens.workspace import checkpoint, new_folder
 
 
 class ResultTables(Protocol):
-    """Named tables whose rows are replaced as a whole. Both writes return the stored table."""
+    """Named tables whose rows are replaced as a whole. Both writes return the stored table.
+
+    The old table stays as it is until all new rows have been computed.
+    """
 
     def recreate(self, name: str, rows: DataFrame) -> DataFrame:
         """Drop the table and make it anew with the columns of ``rows``."""
@@ -31,14 +36,24 @@ class ResultTables(Protocol):
 
 @dataclass(frozen=True)
 class FolderTables:
-    """One Parquet folder per table."""
+    """One Parquet folder per table. A version that is replaced stays beside it, hidden, as ``.<name>.replaced-*``."""
 
     spark: SparkSession
     folder: str
 
     def recreate(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
-        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
+        path, run = f"{self.folder}/{name}", uuid.uuid4().hex
+        draft = f"{self.folder}/.{name}.draft-{run}"
+        try:
+            rows.write.parquet(draft)
+        except Exception:
+            remove_own_folder(self.spark, draft)
+            raise
+        if matching_paths(self.spark, path):
+            move(self.spark, path, f"{self.folder}/.{name}.replaced-{run}")
+        move(self.spark, draft, path)
+        self.spark.catalog.refreshByPath(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def refill(self, name: str, rows: DataFrame) -> DataFrame:
         if matching_paths(self.spark, f"{self.folder}/{name}/*.parquet"):
@@ -57,20 +72,31 @@ class CatalogTables:
     database: str
     location: str | None = None
 
-    def recreate(self, name: str, rows: DataFrame) -> DataFrame:
+    def create_database(self) -> None:
         statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
         if self.location:
             statement += " LOCATION :location"
         self.spark.sql(statement, {"database": self.database, "location": self.location})
+
+    def recreate(self, name: str, rows: DataFrame) -> DataFrame:
+        self.create_database()
+        rows = checkpoint(rows) if self._exists(name) else rows
         rows.write.format("parquet").mode("overwrite").saveAsTable(f"{self.database}.{name}")
         return self.read(name)
 
     def refill(self, name: str, rows: DataFrame) -> DataFrame:
-        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+        if not self._exists(name):
             return self.recreate(name, rows)
-        rows.select(*self.read(name).columns).write.insertInto(f"{self.database}.{name}", overwrite=True)
+        checkpoint(conform(rows, self.read(name).schema)).write.insertInto(f"{self.database}.{name}", overwrite=True)
         return self.read(name)
 
+    def define_view(self, name: str, query: str) -> None:
+        """Create a view, or switch it to another query without a moment in which it is missing."""
+        self.spark.sql(f"{'ALTER' if self._exists(name) else 'CREATE'} VIEW {self.database}.{name} AS {query}")
+
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 

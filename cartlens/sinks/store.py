@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.sinks.incremental import KeyedTable
+from cartlens.sinks.incremental import KeyedTable, Layout
 
 # The keys that dashboards read. They are an interface, so the misspelling in the last-hour key stays.
 CITY_TOTALS_KEY = "day:area:city:ads"
@@ -14,22 +14,30 @@ LAST_HOUR_KEY = "last:hour:clcik"
 USER_COUNTERS_KEY = "day:userId:adsId"
 BLACKLIST_KEY = "blacklist"
 
+# The fields of totals and counters begin with their day.
+_BY_KEY_AND_DAY = Layout("store_field", period="store_key, if(store_field LIKE '____-__-__:%', left(store_field, 10), '')")
+
 
 class DashboardStore(KeyedTable):
-    """Rows of ``store_key``, ``store_field`` and ``store_value``."""
+    """Rows of ``store_key``, ``store_field`` and ``store_value``. Setting a value to null removes its entry."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = "store_key string, store_field string, store_value string"
-        super().__init__(spark, path, columns, keys=["store_key", "store_field"])
+        super().__init__(spark, path, columns, ["store_key", "store_field"], _BY_KEY_AND_DAY)
 
     def under(self, key: str, touched: DataFrame | None = None) -> DataFrame:
-        """The entries of one key; given ``touched``, only those with one of its ``store_field`` values."""
+        """The entries of one key; given the one-column table ``touched``, only those whose field is in it."""
+        if touched is not None:
+            touched = touched.toDF("store_field").withColumn("store_key", F.lit(key))
         return self.read(touched).where(F.col("store_key") == key)
 
     def replace_key(self, delivery: str, key: str, new_entries: DataFrame) -> None:
         """Swap everything under ``key`` for ``new_entries`` in one step."""
         self.upsert(delivery, new_entries, remove=self.under(key))
 
+    def _is_present(self) -> Column:
+        return F.col("store_value").isNotNull()
+
 
 def entries(rows: DataFrame, key: Column | str, field: str, value: Column | str) -> DataFrame:
     """``rows`` as store entries. A string as ``key`` is that very key; as ``field`` or ``value`` it names a column."""
@@ -37,6 +45,12 @@ def entries(rows: DataFrame, key: Column | str, field: str, value: Column | str)
     return named.selectExpr("store_key", "store_field", "string(store_value) AS store_value")
 
 
+def listed_counts(stored: DataFrame, name: str) -> DataFrame:
+    """The elements of values like ``[{"9":41},{"2":30}]`` as ``name`` and ``click_count``, beside key and field."""
+    elements = stored.selectExpr("*", "explode(from_json(store_value, 'array<map<string, bigint>>')) AS element")
+    return elements.selectExpr("store_key", "store_field", f"explode(element) AS ({name}, click_count)")
+
+
 def joined_field(*columns: str) -> Column:
     """A composite field, like ``2019-07-24:north:Harbin:5``."""
     return F.concat_ws(":", *columns)

@@ -14,15 +14,14 @@ from pyspark.sql.types import StructType
 from cartlens.sources.schemas import SCHEMAS
 
 TOPIC_PREFIX = "kafka://"
-CONSUMER_GROUP = "cartlens"
 
 _OFFSET_BITS = 48
 
 
-def read_ad_stream(spark: SparkSession, address: str) -> DataFrame:
-    """Ad-log records from a folder or from ``kafka://host:port,host:port/topic?option=value``."""
+def read_ad_stream(spark: SparkSession, address: str, group: str) -> DataFrame:
+    """Ad-log records from a folder or from ``kafka://host:port,host:port/topic?option=value``, read as ``group``."""
     if address.startswith(TOPIC_PREFIX):
-        return topic_records(spark.readStream.format("kafka").options(**topic_options(address)).load())
+        return topic_records(spark.readStream.format("kafka").options(**topic_options(address, group)).load())
     return read_folder_stream(spark, address, SCHEMAS["ads_log"])
 
 
@@ -31,11 +30,18 @@ def read_folder_stream(spark: SparkSession, folder: str, schema: StructType) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def topic_options(address: str) -> dict[str, str]:
+def read_clock(spark: SparkSession) -> DataFrame:
+    """A stream that tells the time as ``clock_ms`` about once a second."""
+    ticks = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
+    return ticks.select(F.unix_millis("timestamp").alias("clock_ms"))
+
+
+def topic_options(address: str, group: str) -> dict[str, str]:
     """The Kafka source's options for an address; those after its ``?`` override the defaults.
 
     A new job starts at the topic's latest position. A restarted one continues from its progress folder,
-    which moves only after a batch's results are stored; the broker's own group offsets are not used.
+    which moves only after a batch's results are stored; the broker's own group offsets are not used. Jobs that run
+    at the same time need different groups, or each would get only a part of the topic.
     """
     parts = urlsplit(address)
     if not parts.netloc or not parts.path.strip("/"):
@@ -43,7 +49,7 @@ def topic_options(address: str) -> dict[str, str]:
     return {
         "kafka.bootstrap.servers": parts.netloc,
         "subscribe": parts.path.strip("/"),
-        "kafka.group.id": CONSUMER_GROUP,
+        "kafka.group.id": f"cartlens-{group}",
         "startingOffsets": "latest",
         **dict(parse_qsl(parts.query)),
     }

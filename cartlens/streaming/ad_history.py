@@ -8,34 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlens.functions.times import MINUTE_MS
+from cartlens.functions.times import HOUR_MS, MINUTE_MS
 from cartlens.operators.gaps import gap_cell, with_runs
 from cartlens.plans.ad_totals import click_minute
 from cartlens.sinks.daily import DailyTable
-from cartlens.sinks.incremental import KeyedTable, RowTable
+from cartlens.sinks.incremental import KeyedTable, Layout, RowTable
 from cartlens.sources.ad_log import CLICK_COLUMNS, parse_clicks
 from cartlens.streaming.ad_stream import AdStream, ClickBatch, View
 from cartlens.workspace import checkpoint, new_folder, side_by_side
 
 
-class Archive:
+class Archive(View):
     """Each distinct click line once, as its first record, in the folder of its own day.
 
-    A resend has its original's day, so it is recognised from that day's folder however late it comes, and no
-    list of all lines ever seen has to be kept.
+    A resend has its original's time, so it is recognised from the few stored lines around that time however late
+    it comes, and no list of all lines ever seen has to be kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = DailyTable(
-            spark, f"{folder}/archive", StructType.fromDDL(f"{CLICK_COLUMNS}, day string, log_line string")
-        )
+        schema = StructType.fromDDL(f"{CLICK_COLUMNS}, day string, log_line string")
+        self.table = DailyTable(spark, f"{folder}/archive", schema, order="ts_ms")
 
     def update(self, batch: ClickBatch) -> None:
         firsts = batch.passed().groupBy("log_line").agg(F.min(F.struct("received_at", "record_id")).alias("first"))
-        self.table.append_new(parse_clicks(firsts.select("log_line", "first.*")), "log_line", batch.days)
+        self.table.append_new(checkpoint(parse_clicks(firsts.select("log_line", "first.*"))), "log_line", batch.days)
 
 
-class MinuteCounts:
+class MinuteCounts(View):
     """Clicks per ad and minute. A minute closes ``grace_ms`` after its end; later clicks go to a side table.
 
     Lateness is judged by each click's own arrival. A watermark would let one wrong clock close others' minutes.
@@ -44,7 +43,8 @@ class MinuteCounts:
     def __init__(self, spark: SparkSession, folder: str, grace_ms: int = 10 * MINUTE_MS) -> None:
         self.grace_ms = grace_ms
         columns = "day string, ads_id string, minute_ms bigint, on_time_count bigint, late_count bigint"
-        self.table = KeyedTable(spark, f"{folder}/minute_counts", columns, keys=["day", "ads_id", "minute_ms"])
+        layout = Layout("ads_id, minute_ms", period=f"minute_ms DIV {HOUR_MS}")
+        self.table = KeyedTable(spark, f"{folder}/minute_counts", columns, ["day", "ads_id", "minute_ms"], layout)
         self.late_clicks = RowTable(spark, f"{folder}/late_clicks", f"{CLICK_COLUMNS}, received_ms bigint")
 
     def update(self, batch: ClickBatch) -> None:
@@ -55,12 +55,12 @@ class MinuteCounts:
         )
         side_by_side(
             self.table.spark,
-            partial(self.table.add, batch.name, counts, batch.on_its_days("day")),
+            partial(self.table.add, batch.name, counts),
             partial(self.late_clicks.append, batch.name, clicks.where(is_late)),
         )
 
 
-class ClickSessions:
+class ClickSessions(View):
     """Each user's clicks in sessions that end after more than ``gap_ms`` of silence.
 
     Clicks whose clock is off by more than ``skew_ms`` are ignored, so a session is final, and moves to

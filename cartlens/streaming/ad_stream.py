@@ -7,14 +7,15 @@ Spark's stateful operators can express neither, which is why this state lives in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.files import matching_paths, write_text
 from cartlens.sinks.incremental import RowTable
 from cartlens.sinks.store import DashboardStore
 from cartlens.sources.ad_log import REJECT_COLUMNS, reject_reason, with_click_fields
@@ -24,36 +25,35 @@ from cartlens.streaming.job import StreamJob
 from cartlens.streaming.replay import replay
 from cartlens.workspace import cached, side_by_side
 
-_MOST_LISTED_DAYS = 32
+_IS_CLICK = "reason IS NULL"
+_IS_REJECT = "reason IS NOT NULL AND record_id IS NOT NULL"
 
 
 @dataclass(frozen=True)
 class ClickBatch:
-    """One micro-batch of the ad log. After screening, ``clicks`` has a column ``blocked``."""
+    """One micro-batch of the ad log. After screening, ``clicks`` has a column ``blocked``.
+
+    ``latest_arrival_ms`` is None if only the clock ticked, and ``clock_ms`` is None if it didn't.
+    """
 
     name: str
     clicks: DataFrame
+    store: DashboardStore
     days: Sequence[str]
-    latest_arrival_ms: int
+    latest_arrival_ms: int | None
+    clock_ms: int | None
     has_colon_users: bool
-    store: DashboardStore
 
     def passed(self) -> DataFrame:
         """The clicks that the gate let through."""
         return self.clicks.where("NOT blocked")
 
-    def on_its_days(self, column: str) -> Column:
-        """A filter on text that starts with a day, which lets a scan skip stored days that this batch doesn't touch."""
-        if len(self.days) > _MOST_LISTED_DAYS:
-            return F.col(column) >= min(self.days)
-        return F.expr(" OR ".join(f"{column} LIKE '{day}%'" for day in self.days) or "false")
-
 
 class StoreChanges(NamedTuple):
-    """Entries to set in the dashboard store, after removing those of ``stale``."""
+    """Entries to set in the dashboard store, or to remove if their value is null, and notes to save with them."""
 
     entries: DataFrame
-    stale: DataFrame | None = None
+    notes: Mapping[str, int] = {}
 
 
 class Screening(NamedTuple):
@@ -68,9 +68,16 @@ class Gate(Protocol):
         """Decide which of the batch's clicks pass."""
 
 
-class View(Protocol):
+class View:
+    """A result that the stream keeps current."""
+
     def update(self, batch: ClickBatch) -> StoreChanges | None:
         """Update the view's own tables, and say what changes in the store."""
+        raise NotImplementedError
+
+    def tick(self, batch: ClickBatch) -> StoreChanges | None:
+        """The same for a batch in which no record arrived; most views have nothing to do."""
+        return None
 
 
 class AdStream(StreamJob):
@@ -83,35 +90,58 @@ class AdStream(StreamJob):
         self.store = DashboardStore(spark, f"{folder}/store")
         self.quarantine = RowTable(spark, f"{folder}/quarantine", REJECT_COLUMNS)
 
-    def prepare(self, records: DataFrame) -> DataFrame:
+    def prepare(self, records: DataFrame, clock: DataFrame | None = None) -> DataFrame:
+        """Parse the records. A ``clock`` is a stream of ``clock_ms`` whose ticks make batches while no record comes.
+
+        As rows of the stream, ticks are repeated after a crash just as they were.
+        """
+        if clock is None:
+            records = records.withColumn("clock_ms", F.lit(None).cast("bigint"))
+        else:
+            records = records.unionByName(clock, allowMissingColumns=True)
         return with_click_fields(records).withColumn("reason", reject_reason())
 
     def process(self, records: DataFrame, delivery: str) -> None:
+        """The store is written last, so a repeated batch either finds it unchanged or has nothing left to do."""
+        if self.store.has(delivery):
+            return
         with cached(records):
-            days, latest_ms, has_colon_users = records.selectExpr(
-                "sort_array(collect_set(day) FILTER (WHERE reason IS NULL))",
+            *facts, has_rejects = records.selectExpr(
+                f"collect_set(day) FILTER (WHERE {_IS_CLICK})",
                 "max(received_ms)",
-                "count_if(reason IS NULL AND contains(user_id, ':')) > 0",
+                "max(clock_ms)",
+                f"count_if({_IS_CLICK} AND contains(user_id, ':')) > 0",
+                f"count_if({_IS_REJECT}) > 0",
             ).first()
-            if latest_ms is not None:
-                batch = ClickBatch(
-                    delivery, records.where("reason IS NULL"), days, latest_ms, has_colon_users, self.store
-                )
-                quarantine = partial(self.quarantine.append, delivery, records.where("reason IS NOT NULL"))
-                side_by_side(self.spark, partial(self._update, batch), quarantine)
+            clicks = records.where(_IS_CLICK).withColumn("blocked", F.lit(False))
+            steps = [partial(self._changes, ClickBatch(delivery, clicks, self.store, *facts))]
+            if has_rejects:
+                steps.append(partial(self.quarantine.append, delivery, records.where(_IS_REJECT)))
+            if changes := list(filter(None, side_by_side(self.spark, *steps)[0])):
+                entries = reduce(DataFrame.unionByName, (change.entries for change in changes))
+                notes = {name: value for change in changes for name, value in change.notes.items()}
+                self.store.upsert(delivery, entries, notes=notes)
+
+    def skip_backlog(self, *streams: DataFrame, progress: str | None = None) -> None:
+        """Make a consumer that has never run start at the latest position. One that has run keeps its position.
+
+        The progress folder is what a consumer group is for a topic. The backlog is marked as done without being read.
+        """
+        progress = progress or f"{self.folder}/progress"
+        if not matching_paths(self.spark, f"{progress}/{{joined,commits/[0-9]*}}"):
+            ignoring = self.prepare(*streams).writeStream.foreachBatch(lambda batch, number: None)
+            ignoring.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+            write_text(self.spark, f"{progress}/joined", "")
 
     def replay(self, source: str) -> None:
         """Run over the stored ad log of ``source``."""
         replay(self, ad_deliveries(read_table(self.spark, source, "ads_log")))
 
-    def _update(self, batch: ClickBatch) -> None:
-        screened = self.gate.screen(batch) if self.gate else Screening(batch.clicks.withColumn("blocked", F.lit(False)))
+    def _changes(self, batch: ClickBatch) -> list[StoreChanges | None]:
+        if batch.latest_arrival_ms is None:
+            return [] if batch.clock_ms is None else [view.tick(batch) for view in self.views]
+        screened = Screening(batch.clicks)
+        if self.gate:
+            screened = self.gate.screen(replace(batch, clicks=batch.clicks.drop("blocked")))
         updates = (partial(view.update, replace(batch, clicks=screened.clicks)) for view in self.views)
-        self._publish(batch.name, list(filter(None, [screened.changes, *side_by_side(self.spark, *updates)])))
-
-    def _publish(self, delivery: str, changes: Sequence[StoreChanges]) -> None:
-        """The store is written last, so a repeated batch either finds it unchanged or has nothing left to do."""
-        if changes:
-            stale = [change.stale for change in changes if change.stale is not None]
-            fresh = reduce(DataFrame.unionByName, (change.entries for change in changes))
-            self.store.upsert(delivery, fresh, remove=reduce(DataFrame.unionByName, stale) if stale else None)
+        return [screened.changes, *side_by_side(self.spark, *updates)]

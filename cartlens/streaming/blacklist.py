@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import lookup
+from cartlens.operators.joins import lookup, with_group_totals
 from cartlens.plans.blacklist import (
     BLOCK_INTERVAL_MS,
     CLICK_LIMIT,
@@ -17,12 +17,12 @@ from cartlens.plans.blacklist import (
     tally_clicks,
     with_blocked_flag,
 )
-from cartlens.sinks.incremental import KeyedTable, RowTable
+from cartlens.sinks.incremental import KeyedTable, Layout, RowTable
 from cartlens.sinks.store import BLACKLIST_KEY, USER_COUNTERS_KEY, DashboardStore, entries, joined_field
-from cartlens.sources.ad_log import CLICK_COLUMNS, without_listed_users
+from cartlens.sources.ad_log import CLICK_COLUMNS
 from cartlens.sources.tables import read_table
 from cartlens.streaming.ad_stream import AdStream, ClickBatch, Screening, StoreChanges, View
-from cartlens.workspace import checkpoint, new_folder
+from cartlens.workspace import checkpoint, new_folder, side_by_side
 
 
 class ClickLimit:
@@ -33,43 +33,57 @@ class ClickLimit:
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = CLICK_LIMIT) -> None:
         self.limit = limit
-        self.blocks = RowTable(spark, f"{folder}/blocks", "user_id string, listed_from_ms bigint, listed_by string")
+        columns = "user_id string, listed_from_ms bigint, listed_by string"
+        self.blocks = RowTable(spark, f"{folder}/blocks", columns, Layout("user_id"))
 
     def start_from(self, store: DashboardStore, blacklist: DataFrame, counters: DataFrame) -> None:
         """Take over an existing blacklist and counters; a job that has run before keeps its own."""
         if store.is_new():
-            listed = blacklist.selectExpr("user_id", "NULL AS listed_from_ms", "NULL AS listed_by")
+            listed = blacklist.selectExpr("user_id", "NULL AS listed_from_ms", "'initial' AS listed_by")
             self.blocks.append("initial", listed)
             counted = entries(counters, USER_COUNTERS_KEY, "counter_field", "click_count")
             store.upsert("initial", counted.unionByName(_blacklist_entries(blacklist)))
 
     def screen(self, batch: ClickBatch) -> Screening:
-        # User "a:b" on ad "c" and user "a" on ad "b:c" share a counter; without colons nobody can.
-        find, step_ms = (settle_blocks, 1) if batch.has_colon_users else (find_blocks, BLOCK_INTERVAL_MS)
-        tally = checkpoint(_tally_with_stored_counters(batch, step_ms))
-        if not self.blocks.has(batch.name):
-            unlisted = without_listed_users(tally, self.blocks.read())
-            self.blocks.append(batch.name, find(unlisted, self.limit).withColumn("listed_by", F.lit(batch.name)))
-        blocks = self.blocks.read()
-        counters = (
-            with_blocked_flag(tally, blocks)
-            .where("NOT blocked")
-            .groupBy("counter")
-            .agg((F.max("earlier") + F.sum("click_count")).alias("total"))
+        tally = checkpoint(self.tally(batch))
+        blocks = tally.where("listed_by IS NOT NULL").select("user_id", "listed_from_ms").distinct()
+        tally = tally.drop("listed_from_ms")
+        offenders = checkpoint(self._offenders(tally.where("listed_by IS NULL"), batch.has_colon_users))
+        if not offenders.coalesce(1).isEmpty():
+            self.blocks.append(batch.name, offenders.withColumn("listed_by", F.lit(batch.name)))
+            blocks = blocks.unionByName(offenders)
+        passed = with_blocked_flag(tally, blocks).where("NOT blocked")
+        counters = passed.groupBy("counter").agg((F.max("earlier") + F.sum("click_count")).alias("total"))
+        changed = entries(counters, USER_COUNTERS_KEY, "counter", "total").unionByName(_blacklist_entries(offenders))
+        return Screening(with_blocked_flag(batch.clicks, blocks), StoreChanges(changed))
+
+    def tally(self, batch: ClickBatch) -> DataFrame:
+        """The batch's ``tally_clicks``, with each counter's ``earlier`` value and each user's block from before."""
+        clicks = batch.clicks.select(joined_field(*COUNTER_GRAIN).alias("counter"), "user_id", "received_ms")
+        counters, blocks = side_by_side(
+            clicks.sparkSession,
+            lambda: batch.store.under(USER_COUNTERS_KEY, touched=clicks.select("counter")),
+            lambda: self.blocks.read(touched=clicks).where(F.col("listed_by") != batch.name),
         )
-        counted = entries(counters, USER_COUNTERS_KEY, "counter", "total")
-        listed = _blacklist_entries(blocks.where(F.col("listed_by") == batch.name))
-        return Screening(with_blocked_flag(batch.clicks, blocks), StoreChanges(counted.unionByName(listed)))
+        counters = counters.selectExpr("store_field AS counter", "try_cast(store_value AS bigint) AS earlier")
+        step_ms = F.lit(BLOCK_INTERVAL_MS)
+        if batch.has_colon_users:
+            # Only within a shared counter does the order of the clicks in an interval matter.
+            clicks, step_ms = _with_sharing(clicks), F.when(F.col("is_shared"), 1).otherwise(step_ms)
+        tally = lookup(tally_clicks(clicks, F.col("counter"), step_ms), counters, ["counter"], "left")
+        return lookup(tally.fillna(0, "earlier"), blocks, ["user_id"], "left")
 
+    def _offenders(self, tally: DataFrame, may_share: bool) -> DataFrame:
+        if not may_share:
+            return find_blocks(tally, self.limit)
+        sharers = _with_sharing(tally).where("is_shared").select("user_id").distinct()
+        alone, together = (lookup(tally, sharers, ["user_id"], how) for how in ("left_anti", "left_semi"))
+        return find_blocks(alone, self.limit).unionByName(settle_blocks(checkpoint(together), self.limit))
 
-def _tally_with_stored_counters(batch: ClickBatch, step_ms: int) -> DataFrame:
-    counter = joined_field(*COUNTER_GRAIN)
-    stored = (
-        batch.store.under(USER_COUNTERS_KEY, touched=batch.clicks.select(counter.alias("store_field")))
-        .where(batch.on_its_days("store_field"))
-        .selectExpr("store_field AS counter", "try_cast(store_value AS bigint) AS earlier")
-    )
-    return lookup(tally_clicks(batch.clicks, counter, step_ms), stored, ["counter"], "left").fillna(0, "earlier")
+
+def _with_sharing(rows: DataFrame) -> DataFrame:
+    """User ``a:b`` on ad ``c`` and user ``a`` on ad ``b:c`` share a counter; without colons nobody can."""
+    return with_group_totals(rows, ["counter"], is_shared=F.min("user_id") != F.max("user_id"))
 
 
 def _blacklist_entries(users: DataFrame) -> DataFrame:
@@ -87,7 +101,7 @@ class OutsideBlacklist:
         return Screening(with_blocked_flag(batch.clicks, blocks))
 
 
-class PassedClicks:
+class PassedClicks(View):
     """Appends the clicks that pass to a table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -97,7 +111,7 @@ class PassedClicks:
         self.table.append(batch.name, batch.passed())
 
 
-class ScreeningCounts:
+class ScreeningCounts(View):
     """Keeps each ad's numbers of passed and dropped clicks."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,15 @@ from cartlens.operators.ranking import PLACE
 from cartlens.plans.categories import COUNTS, count_categories, hottest_categories
 from cartlens.plans.page_flows import flow_rates, is_on_path, path_flows
 from cartlens.plans.requests import PURCHASE_PATH
-from cartlens.sinks.incremental import KeyedTable, RowTable
+from cartlens.sinks.incremental import KeyedTable, Layout, RowTable
 from cartlens.sources.actions import in_sessions, is_category_click, read_actions
 from cartlens.sources.deliveries import action_deliveries
 from cartlens.streaming.job import StreamJob
 from cartlens.streaming.replay import replay
 from cartlens.workspace import cached, checkpoint, in_session, new_folder, session_with
 
+_ACTIONS_PER_STATE_PARTITION = 5_000_000
+
 
 class CategoryLeaderboard(StreamJob):
     """Each filing date's hottest categories.
@@ -36,14 +39,12 @@ class CategoryLeaderboard(StreamJob):
         super().__init__(spark, folder)
         self.places = places
         columns = f"action_date string, {PLACE} int, category_id string, " + ", ".join(f"{c} bigint" for c in COUNTS)
-        self.table = KeyedTable(spark, f"{folder}/leaderboard", columns, keys=["action_date", "category_id"])
+        keys = ["action_date", "category_id"]
+        self.table = KeyedTable(spark, f"{folder}/leaderboard", columns, keys, Layout(period="action_date"))
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         relevant = actions.where(is_category_click() | F.coalesce("order_category_ids", "pay_category_ids").isNotNull())
-        # A stream drops repeats only after the shuffle. The salted first pass spreads out a flood of copies.
-        salted = relevant.select(*self.INPUT, F.spark_partition_id().alias("salt"))
-        once = salted.dropDuplicates(["event_id", "salt"]).dropDuplicates(["event_id"])
-        return count_categories(once, ["action_date"])
+        return count_categories(relevant.select(*self.INPUT).dropDuplicates(["event_id"]), ["action_date"])
 
     def process(self, changed: DataFrame, delivery: str) -> None:
         # Evaluated in full even for a repeated batch: that is what commits the state store.
@@ -73,7 +74,8 @@ class PathConversion(StreamJob):
         self.path = path
         step = "session_id string, second bigint, event_id bigint, page_id bigint"
         rate = "flow string, numerator bigint, denominator bigint, rate double"
-        self.steps, self.rates = RowTable(spark, f"{folder}/steps", step), RowTable(spark, f"{folder}/rates", rate)
+        self.steps = RowTable(spark, f"{folder}/steps", step, Layout("session_id"))
+        self.rates = RowTable(spark, f"{folder}/rates", rate)
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         return in_sessions(actions.where(is_on_path(self.path))).select("session_id", "second", "event_id", "page_id")
@@ -100,7 +102,7 @@ class PathConversion(StreamJob):
         stretches = arrived.groupBy("session_id").agg(F.min("second").alias("first"), F.max("second").alias("last"))
         step = F.struct("second", "event_id", "page_id")
         return (
-            lookup(self.steps.read(), stretches, ["session_id"])
+            lookup(self.steps.read(touched=arrived), stretches, ["session_id"])
             .selectExpr(
                 "*", "second < first AS is_before", "if(second BETWEEN first AND last, event_id, NULL) AS within"
             )
@@ -124,10 +126,13 @@ class PathConversion(StreamJob):
 
 def stream_category_top10(spark: SparkSession, source: str) -> DataFrame:
     """The live daily leaderboard of the ten hottest categories, after the whole log."""
-    # Every state partition commits files in every batch and none are ever merged, so there is one per core.
-    live = session_with(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    # The number of state partitions is fixed for good, and each commits files in every batch; so it follows the log.
+    actions = read_actions(spark, source).select(*CategoryLeaderboard.INPUT)
+    partitions = math.ceil((actions.count() + 1) / _ACTIONS_PER_STATE_PARTITION)
+    partitions = max(partitions, spark.sparkContext.defaultParallelism)
+    live = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     job = CategoryLeaderboard(live, new_folder(spark, "leaderboard"))
-    replay(job, action_deliveries(read_actions(spark, source).select(*job.INPUT)))
+    replay(job, action_deliveries(actions))
     return in_session(spark, job.table.read())
 
 

@@ -10,70 +10,115 @@ from pyspark.sql import functions as F
 from cartlens.functions.times import HOUR_MS, hour_minute_of, next_boundary
 from cartlens.plans.ad_totals import AREA_GRAIN, CITY_GRAIN, REFRESH_MS, count_clicks, minutes_json, top_ads_json
 from cartlens.plans.blacklist import CLICK_LIMIT
-from cartlens.sinks.incremental import KeyedTable, RowTable
-from cartlens.sinks.store import CITY_TOTALS_KEY, LAST_HOUR_KEY, TOP_ADS_KEY_PREFIX, entries, joined_field
+from cartlens.sinks.incremental import ExpiringTable, KeyedTable, Layout
+from cartlens.sinks.store import (
+    CITY_TOTALS_KEY,
+    LAST_HOUR_KEY,
+    TOP_ADS_KEY_PREFIX,
+    DashboardStore,
+    entries,
+    joined_field,
+    listed_counts,
+)
 from cartlens.sources.tables import read_table
 from cartlens.streaming.ad_stream import AdStream, ClickBatch, StoreChanges, View
 from cartlens.streaming.blacklist import OutsideBlacklist, limited_stream
-from cartlens.workspace import new_folder
+from cartlens.workspace import new_folder, side_by_side
 
+_SHOWN_UNTIL = "last_hour_refresh_ms"
+_DAY_OF_KEY = f"substr(store_key, {len(TOP_ADS_KEY_PREFIX) + 1}) AS day"
 
-class CityTotals:
+
+def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("click_count").alias("click_count"))
+
+
+class CityTotals(View):
     """Clicks per day, area, city and ad since the stream began. A click counts under its own day, however late."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = "day string, area string, city string, ads_id string, click_count bigint"
-        self.table = KeyedTable(spark, f"{folder}/city_totals", columns, CITY_GRAIN)
+        layout = Layout("area, city, ads_id", period="day")
+        self.table = KeyedTable(spark, f"{folder}/city_totals", columns, CITY_GRAIN, layout)
 
     def update(self, batch: ClickBatch) -> StoreChanges:
-        self.table.add(batch.name, count_clicks(batch.passed(), *CITY_GRAIN), batch.on_its_days("day"))
+        arrived = count_clicks(batch.passed(), *CITY_GRAIN)
+        # Where names hold colons, several totals make up one field; so the store's fields are added to by themselves.
         field = joined_field(*CITY_GRAIN).alias("field")
-        is_ambiguous = F.concat(*CITY_GRAIN).contains(":")
-        plain = self.table.set_by(batch.name).where(~is_ambiguous).select(field, "click_count")
-        # Where names hold colons, several totals can make up one field.
-        shared = self.table.read().where(batch.on_its_days("day") & is_ambiguous).groupBy(field).sum("click_count")
-        return StoreChanges(entries(plain.union(shared), CITY_TOTALS_KEY, "field", "click_count"))
+        _, stored = side_by_side(
+            self.table.spark,
+            partial(self.table.add, batch.name, arrived),
+            partial(batch.store.under, CITY_TOTALS_KEY, batch.clicks.select(field)),
+        )
+        stored = stored.selectExpr("store_field", "try_cast(store_value AS bigint)")
+        totals = _added_up(arrived.select(field, "click_count").union(stored), "field")
+        return StoreChanges(entries(totals, CITY_TOTALS_KEY, "field", "click_count"))
 
 
-class TopAds:
-    """Each day's three most clicked ads per area. A batch ranks only the days and areas that it touches."""
+class TopAds(View):
+    """Each day's three most clicked ads per area. Counts only grow, so they are among the old three and those clicked."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = "day string, area string, ads_id string, click_count bigint"
-        self.table = KeyedTable(spark, f"{folder}/area_totals", columns, AREA_GRAIN)
+        self.table = KeyedTable(spark, f"{folder}/area_totals", columns, AREA_GRAIN, Layout("area, ads_id", period="day"))
 
     def update(self, batch: ClickBatch) -> StoreChanges:
-        self.table.add(batch.name, count_clicks(batch.passed(), *AREA_GRAIN), batch.on_its_days("day"))
-        touched = self.table.set_by(batch.name).select("day", "area")
-        totals = self.table.read(touched).where(batch.on_its_days("day"))
         key = F.concat(F.lit(TOP_ADS_KEY_PREFIX), "day")
-        return StoreChanges(entries(top_ads_json(totals), key, "area", "top_json"))
+        _, stored = side_by_side(
+            self.table.spark,
+            partial(self.table.add, batch.name, count_clicks(batch.passed(), *AREA_GRAIN)),
+            partial(batch.store.read, batch.clicks.select(key, "area").toDF(*batch.store.keys)),
+        )
+        leaders = listed_counts(stored, "ads_id").selectExpr(_DAY_OF_KEY, "store_field AS area", "ads_id", "click_count")
+        counts = leaders.unionByName(self.table.last_set()).groupBy(*AREA_GRAIN)
+        listing = top_ads_json(counts.agg(F.max("click_count").alias("click_count")))
+        return StoreChanges(entries(listing, key, "area", "top_json"))
 
 
-class LastHour:
+class LastHour(View):
     """Each ad's clicks per clock minute, among those that arrived in the hour before the current refresh.
 
-    Arrivals are counted in six-second panes, which are forgotten as they leave the hour; a sliding window
-    would copy every click 600 times. The clock is the log's own: the refresh after the latest arrival.
+    Arrivals are counted in six-second panes; a sliding window would copy every click 600 times. A refresh adds the new
+    panes to what the store shows, takes off those that left the hour, and rewrites only the ads that this changes. Its
+    time is that of the stream's clock, or the refresh after the latest arrival if that is later.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = "pane_end_ms bigint, ads_id string, hour_minute string, click_count bigint"
-        self.panes = RowTable(spark, f"{folder}/last_hour_panes", columns)
+        self.panes = ExpiringTable(spark, f"{folder}/last_hour_panes", columns, time="pane_end_ms")
 
     def update(self, batch: ClickBatch) -> StoreChanges:
-        refresh_ms = (batch.latest_arrival_ms // REFRESH_MS + 1) * REFRESH_MS
-        arrived = count_clicks(
-            batch.passed(),
-            next_boundary(F.col("received_ms"), REFRESH_MS).alias("pane_end_ms"),
-            "ads_id",
-            hour_minute_of(F.col("ts_ms")).alias("hour_minute"),
-        )
-        panes = self.panes.read().unionByName(arrived)
-        self.panes.replace(batch.name, panes.where(F.col("pane_end_ms") > refresh_ms - HOUR_MS))
-        minutes = self.panes.read().groupBy("ads_id", "hour_minute").agg(F.sum("click_count").alias("click_count"))
-        current = entries(minutes_json(minutes), LAST_HOUR_KEY, "ads_id", "minutes_json")
-        return StoreChanges(current, stale=batch.store.under(LAST_HOUR_KEY))
+        refresh_ms = self._refresh_ms(batch)
+        before_ms = batch.store.notes.get(_SHOWN_UNTIL, refresh_ms)
+        pane = next_boundary(F.col("received_ms"), REFRESH_MS).alias("pane_end_ms")
+        recent = batch.passed().where(F.col("received_ms") >= refresh_ms - HOUR_MS)
+        arrived = count_clicks(recent, pane, "ads_id", hour_minute_of(F.col("ts_ms")).alias("hour_minute"))
+        if batch.latest_arrival_ms is not None:
+            self.panes.append(batch.name, arrived, latest=refresh_ms, forget_until=before_ms - HOUR_MS)
+        left = self.panes.between(before_ms - HOUR_MS, refresh_ms - HOUR_MS)
+        changes = arrived.unionByName(left.withColumn("click_count", -F.col("click_count"))).drop("pane_end_ms")
+
+        shown = listed_counts(batch.store.under(LAST_HOUR_KEY, touched=changes.select("ads_id")), "hour_minute")
+        minutes = _added_up(changes.union(shown.drop("store_key")), "ads_id", "hour_minute")
+        listing = F.nullif("minutes_json", F.lit("[]"))
+        return StoreChanges(entries(minutes_json(minutes), LAST_HOUR_KEY, "ads_id", listing), {_SHOWN_UNTIL: refresh_ms})
+
+    def tick(self, batch: ClickBatch) -> StoreChanges | None:
+        return None if self._refresh_ms(batch) == batch.store.notes.get(_SHOWN_UNTIL) else self.update(batch)
+
+    @staticmethod
+    def _refresh_ms(batch: ClickBatch) -> int:
+        after_arrivals = None if batch.latest_arrival_ms is None else batch.latest_arrival_ms + REFRESH_MS
+        times = (after_arrivals, batch.clock_ms, batch.store.notes.get(_SHOWN_UNTIL))
+        return max(time for time in times if time is not None) // REFRESH_MS * REFRESH_MS
+
+
+def last_hour_of(store: DashboardStore) -> DataFrame:
+    """What a store shows of the last hour: each ad's ``click_count`` and ``minutes_json``."""
+    minutes = F.from_json("store_value", "array<map<string, bigint>>")
+    total = F.aggregate(minutes, F.lit(0).cast("bigint"), lambda so_far, minute: so_far + F.map_values(minute)[0])
+    shown = store.under(LAST_HOUR_KEY).select("store_field", total, "store_value")
+    return shown.toDF("ads_id", "click_count", "minutes_json")
 
 
 def realtime_job(spark: SparkSession, folder: str, limit: int = CLICK_LIMIT, start_from: str | None = None) -> AdStream:
@@ -89,11 +134,15 @@ def realtime_ads_run(spark: SparkSession, source: str, limit: int = CLICK_LIMIT)
     return job.store.read()
 
 
-def _replayed(spark: SparkSession, source: str, view: type[View]) -> AdStream:
-    """One view after the stored log, without the clicks of the users on the stored blacklist."""
+def unlisted_stream(spark: SparkSession, source: str, view: type[View]) -> AdStream:
+    """A new stream with one view, without the clicks of the users on the source's stored blacklist."""
     folder = new_folder(spark, "dashboard")
     gate = OutsideBlacklist(partial(read_table, spark, source, "ads_blacklist"))
-    job = AdStream(spark, folder, [view(spark, folder)], gate)
+    return AdStream(spark, folder, [view(spark, folder)], gate)
+
+
+def _replayed(spark: SparkSession, source: str, view: type[View]) -> AdStream:
+    job = unlisted_stream(spark, source, view)
     job.replay(source)
     return job
 
@@ -107,11 +156,9 @@ def stream_day_area_city_ads(spark: SparkSession, source: str) -> DataFrame:
 def stream_day_area_ads_top3(spark: SparkSession, source: str) -> DataFrame:
     """Each day's three most clicked ads per area, as the JSON that the dashboard reads from the store."""
     stored = _replayed(spark, source, TopAds).store.read()
-    day = f"substr(store_key, {len(TOP_ADS_KEY_PREFIX) + 1}) AS day"
-    return stored.selectExpr(day, "store_field AS area", "store_value AS top_json")
+    return stored.selectExpr(_DAY_OF_KEY, "store_field AS area", "store_value AS top_json")
 
 
 def stream_last_hour_ads_click(spark: SparkSession, source: str) -> DataFrame:
     """Each ad's clicks per minute over the last hour of arrivals, as the JSON of the final refresh."""
-    stored = _replayed(spark, source, LastHour).store.read()
-    return stored.selectExpr("store_field AS ads_id", "store_value AS minutes_json")
+    return last_hour_of(_replayed(spark, source, LastHour).store).drop("click_count")

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.workspace import in_session
+from cartlens.workspace import in_session, scratch
 
 
 class StreamJob(ABC):
@@ -36,8 +36,9 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # The batch belongs to the stream's own session, where adaptive execution may be switched off.
-            self.process(in_session(self.spark, batch), f"{query_id}-{batch_id}")
+            with scratch(self.spark):
+                # The batch belongs to the stream's own session, where adaptive execution may be switched off.
+                self.process(in_session(self.spark, batch), f"{query_id}-{batch_id}")
 
         writer = (
             self.prepare(*streams)

@@ -7,23 +7,32 @@ pair every click of a busy account with every one of its orders.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.times import HOUR_MS, round_down, time_text
+from cartlens.functions.times import HOUR_MS, time_text
 from cartlens.operators.asof import MATCH, asof_join
 from cartlens.operators.joins import lookup
 from cartlens.plans.ad_audience import timed_clicks, timed_orders
-from cartlens.sinks.incremental import KeyedTable, RowTable
+from cartlens.sinks.incremental import KeyedTable, Layout, RowTable
 from cartlens.sources.actions import read_actions, with_valid_time
 from cartlens.sources.ad_log import parse_clicks
 from cartlens.sources.deliveries import action_deliveries, ad_deliveries
-from cartlens.sources.tables import parameter_table, read_table
+from cartlens.sources.tables import read_table
 from cartlens.streaming.job import StreamJob
 from cartlens.streaming.replay import replay
-from cartlens.workspace import cached, checkpoint, new_folder, side_by_side
+from cartlens.workspace import cached, checkpoint, new_folder
+
+_CLOCK = "latest_action_second"
+
+
+def _by_user_and_period(length: int) -> Layout:
+    return Layout("user_id", period=f"time - pmod(time, {length})")
+
+
+def _shifted(events: DataFrame, *shifts: int) -> DataFrame:
+    """Each event's user at its time plus each of the shifts, to read the periods around it."""
+    return events.select("user_id", F.explode(F.array(*(F.col("time") + shift for shift in shifts))).alias("time"))
 
 
 class AdConversions(StreamJob):
@@ -34,7 +43,8 @@ class AdConversions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within_ms: int = HOUR_MS) -> None:
         super().__init__(spark, folder)
         self.within_ms = within_ms
-        self.history = RowTable(spark, f"{folder}/history", "user_id string, time bigint, id bigint, ads_id string")
+        event = "user_id string, time bigint, id bigint, ads_id string"
+        self.history = RowTable(spark, f"{folder}/history", event, _by_user_and_period(within_ms))
         columns = "record_id bigint, ads_id string, user_id string, order_event_id bigint, delay_ms bigint"
         self.table = KeyedTable(spark, f"{folder}/conversions", columns, keys=["record_id"])
 
@@ -44,13 +54,8 @@ class AdConversions(StreamJob):
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         arrived = checkpoint(batch.distinct())
-        (first, last), _ = side_by_side(
-            self.spark, arrived.agg(F.min("time"), F.max("time")).first, partial(self.history.append, delivery, arrived)
-        )
-        if first is None:
-            return
-        recent = self.history.read().where(F.col("time").between(first - self.within_ms, last + self.within_ms))
-        events = checkpoint(self._near(recent, arrived))
+        self.history.append(delivery, arrived)
+        events = checkpoint(self.history.read(touched=_shifted(arrived, -self.within_ms, 0, self.within_ms)))
         clicks, orders = events.where("ads_id IS NOT NULL"), events.where("ads_id IS NULL").drop("ads_id")
         conversions = (
             asof_join(clicks, orders, ["user_id"], self.within_ms, forward=True)
@@ -59,13 +64,6 @@ class AdConversions(StreamJob):
         )
         self.table.upsert(delivery, conversions)
 
-    def _near(self, events: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The ``events`` whose user has an arrival in the same or an adjacent period of ``within_ms``."""
-        period = round_down(F.col("time"), self.within_ms)
-        adjacent = F.explode(F.array(period - self.within_ms, period, period + self.within_ms))
-        touched = arrived.select("user_id", adjacent.alias("period")).distinct()
-        return lookup(events.withColumn("period", period), touched, ["user_id", "period"], "left_semi").drop("period")
-
 
 class UnpaidOrders(StreamJob):
     """Alerts for orders whose user doesn't pay for the same product list within ``within_seconds``.
@@ -80,11 +78,9 @@ class UnpaidOrders(StreamJob):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
         columns = "time bigint, user_id bigint, id bigint, products string"
-        self.payments = RowTable(spark, f"{folder}/payments", columns)
-        self.unpaid = KeyedTable(
-            spark, f"{folder}/unpaid", f"{columns}, is_overdue boolean", keys=["time", "user_id", "id"]
-        )
-        self.clock = RowTable(spark, f"{folder}/clock", "time bigint")
+        layout, keys = _by_user_and_period(within_seconds), ["time", "user_id", "id"]
+        self.payments = RowTable(spark, f"{folder}/payments", columns, layout)
+        self.unpaid = KeyedTable(spark, f"{folder}/unpaid", f"{columns}, is_overdue boolean", keys, layout)
 
     def alerts(self) -> DataFrame:
         """The open alerts."""
@@ -104,21 +100,20 @@ class UnpaidOrders(StreamJob):
             return batch.where(F.col(column) != "").select("time", "user_id", "id", F.col(column).alias("products"))
 
         with cached(batch):
-            orders, payments = listing("order_product_ids"), listing("pay_product_ids")
-            times = self.clock.read().selectExpr("time", "time AS before").unionByName(batch, allowMissingColumns=True)
-            first, before, now = times.agg(F.min("time"), F.max("before"), F.max("time")).first()
-            if now is None:
+            (latest,) = batch.agg(F.max("time")).first()
+            if latest is None:
                 return
+            before = self.unpaid.notes.get(_CLOCK, latest)
+            now, within = max(before, latest), self.within_seconds
+            payments = listing("pay_product_ids")
             self.payments.append(delivery, payments.distinct())
-            in_reach = F.col("time") >= first - self.within_seconds
-            if before is not None:
-                waiting = self.unpaid.read().where(F.col("time") >= before - self.within_seconds)
-                of_payers = self.unpaid.read(touched=payments.select("user_id")).where(in_reach)
-                orders = orders.unionByName(waiting.unionByName(of_payers).drop("is_overdue"))
-            self._review(checkpoint(orders), self.payments.read().where(in_reach), now, delivery)
-        self.clock.replace(delivery, parameter_table(self.spark, [(now,)], "time bigint"))
-
-    def _review(self, orders: DataFrame, payments: DataFrame, now: int, delivery: str) -> None:
+            falling_due = self.unpaid.read().where(F.col("time").between(before - within, now - within - 1))
+            of_payers = self.unpaid.read(touched=_shifted(payments, -within, 0))
+            stored = falling_due.unionByName(of_payers).drop("is_overdue")
+            self._review(checkpoint(listing("order_product_ids").unionByName(stored)), now, delivery)
+
+    def _review(self, orders: DataFrame, now: int, delivery: str) -> None:
+        payments = self.payments.read(touched=_shifted(orders, 0, self.within_seconds))
         keys = ["user_id", "products"]
         fitting = checkpoint(lookup(payments, orders.select(*keys).distinct(), keys, "left_semi"))
         unpaid = (
@@ -126,7 +121,7 @@ class UnpaidOrders(StreamJob):
             .where(F.col(MATCH).isNull())
             .withColumn("is_overdue", F.col("time") < now - self.within_seconds)
         )
-        self.unpaid.upsert(delivery, unpaid, remove=orders)
+        self.unpaid.upsert(delivery, unpaid, remove=orders, notes={_CLOCK: now})
 
 
 def stream_ad_conversions(spark: SparkSession, source: str) -> DataFrame:

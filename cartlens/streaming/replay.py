@@ -9,9 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.files import make_folder, move
 from cartlens.sources.topic import read_folder_stream
 from cartlens.streaming.job import StreamJob
-from cartlens.workspace import make_folder, move_folder, new_folder, side_by_side
+from cartlens.workspace import new_folder, side_by_side
 
 _FEWEST_ROWS_PER_FILE = 16_000
 
@@ -33,26 +34,29 @@ class Replay:
             for number, delivery in enumerate(deliveries)
         )
         side_by_side(spark, *writes)
-        for folder in self._logs:
-            make_folder(spark, f"{folder}/inbox")
+        self.inboxes = [f"{folder}/inbox" for folder in self._logs]
+        for inbox in self.inboxes:
+            make_folder(spark, inbox)
 
     def has_more(self) -> bool:
         """Whether any delivery is still to be released."""
         return any(self._released < len(deliveries) for deliveries in self._logs.values())
 
+    def release(self) -> None:
+        """Put each log's next delivery into its inbox."""
+        for folder, deliveries in self._logs.items():
+            if self._released < len(deliveries):
+                move(self.spark, f"{folder}/waiting/{self._released}", f"{folder}/inbox/{self._released}")
+        self._released += 1
+
     @contextmanager
     def running(self, job: StreamJob) -> Iterator[Callable[[], None]]:
         """Run ``job``, and give a function that releases each log's next delivery and waits until it is processed."""
-        streams = (
-            read_folder_stream(self.spark, f"{folder}/inbox", log[0].schema) for folder, log in self._logs.items()
-        )
-        query = job.start(*streams)
+        schemas = (deliveries[0].schema for deliveries in self._logs.values())
+        query = job.start(*map(partial(read_folder_stream, self.spark), self.inboxes, schemas))
 
         def deliver() -> None:
-            for folder, deliveries in self._logs.items():
-                if self._released < len(deliveries):
-                    move_folder(self.spark, f"{folder}/waiting/{self._released}", f"{folder}/inbox/{self._released}")
-            self._released += 1
+            self.release()
             query.processAllAvailable()
 
         try:

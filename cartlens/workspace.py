@@ -7,15 +7,19 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.files import remove_own_folder
 from cartlens.sources.tables import no_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a single-machine session may leave it unset."""
@@ -44,10 +48,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: compact, prunable, and of a size the planner knows."""
     path = new_folder(rows.sparkSession, purpose)
+    _staged.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stage`` writes in this block when it ends, so that a long run piles none up."""
+    folders: list[str] = []
+    outer = _staged.set(folders)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for folder in folders:
+            remove_own_folder(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them; lost blocks are recomputed."""
@@ -61,7 +79,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps together, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
@@ -82,28 +100,3 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows, to be planned and run with the settings of ``spark``."""
     return no_rows(spark, rows.schema).union(rows)
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern on any file system Spark can read."""
-    file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents."""
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-
-
-def move_folder(spark: SparkSession, folder: str, target: str) -> None:
-    """Rename a folder, so that all its files appear at ``target`` together."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.rename(path, _locate(spark, target)[1]):
-        raise OSError(f"could not move {folder} to {target}")
-
-
-def _locate(spark: SparkSession, name: str) -> tuple[Any, Any]:
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(name)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -5,13 +5,16 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+from cartlens.sinks.incremental import KEEP_SETTING
+from cartlens.sources.ad_log import parse_clicks
 from cartlens.streaming.ad_history import Archive, ClickSessions, MinuteCounts
-from cartlens.streaming.ad_stream import AdStream
+from cartlens.streaming.ad_stream import AdStream, ClickBatch
 from cartlens.streaming.blacklist import PassedClicks, editable_blacklist, screening_stream
-from cartlens.streaming.dashboard import LastHour, realtime_job
+from cartlens.streaming.dashboard import LastHour, last_hour_of, realtime_job
+from cartlens.streaming.publishing import PublishedDashboard
 from cartlens.streaming.recovery import stop_before_progress_is_saved
 from cartlens.streaming.replay import Replay
-from tests.support import EPOCH, assert_rows, frame, ms, record, write_source
+from tests.support import EPOCH, assert_rows, frame, ms, record, settings, write_source
 
 MINUTE = 60_000
 
@@ -113,13 +116,78 @@ def test_the_last_hour_follows_arrivals_and_forgets(spark, tmp_path):
         spark,
         [(5_999, "0,n,c,u,old"), (6_000, f"{ms('2019-07-20 23:50')},n,c,u,1"), (6_000, "0,n,c,u,1")],
         [(60 * MINUTE, None)],
+        [(61 * MINUTE, None)],
+        [(62 * MINUTE, None)],
     )
     with Replay(spark, log).running(job) as deliver:
         deliver()
         assert job.store.read().count() == 2
         deliver()
-    assert_rows(job.store.read(), [("last:hour:clcik", "1", '[{"00:00":1},{"23:50":1}]')])
-    assert view.panes.read().where("ads_id = 'old'").isEmpty()
+        assert_rows(job.store.read(), [("last:hour:clcik", "1", '[{"00:00":1},{"23:50":1}]')])
+        deliver()
+        deliver()
+    assert job.store.read().isEmpty() and view.panes.between(-1, 63 * MINUTE).isEmpty()
+
+
+def test_an_ad_leaves_the_last_hour_while_only_the_clock_runs(spark, tmp_path):
+    def restarted():
+        return AdStream(spark, str(tmp_path), [LastHour(spark, str(tmp_path))])
+
+    log = _deliveries(spark, [(0, "0,n,c,u,early"), (0, "0,n,c,u,both"), (6_000, "0,n,c,u,both")])
+    times = (0, 60 * MINUTE + 5_999, 60 * MINUTE + 6_000, 90 * MINUTE)
+    replay = Replay(spark, log, [frame(spark, [(time,)], "clock_ms bigint") for time in times])
+    with replay.running(job := restarted()) as deliver:
+        deliver()
+        deliver()
+        assert_rows(last_hour_of(job.store).drop("minutes_json"), [("early", 1), ("both", 2)])
+    stop_before_progress_is_saved(replay, restarted())
+    assert_rows(last_hour_of(restarted().store), [("both", 1, '[{"00:00":1}]')])
+    replay.finish(restarted())
+    assert restarted().store.read().isEmpty() and restarted().quarantine.read().isEmpty()
+
+
+def test_a_long_run_with_a_crash_at_a_fold_equals_the_simulation_in_few_folders(spark, tmp_path):
+    def restarted():
+        return realtime_job(spark, str(tmp_path), limit=3)
+
+    def store_folders():
+        return len(list((tmp_path / "store").iterdir()))
+
+    rng = random.Random(2)
+    arrivals = range(ms("2019-07-24 23:00"), ms("2019-07-25 00:45"), MINUTE)
+    lines = [(time, f"{time},n,c{rng.randrange(2)},u{rng.randrange(8)},{rng.randrange(4)}") for time in arrivals]
+    replay = Replay(spark, _deliveries(spark, *(lines[at : at + 5] for at in range(0, len(lines), 5))))
+    with settings(spark, {KEEP_SETTING: "1"}):
+        with replay.running(restarted()) as deliver:
+            for _ in range(14):
+                deliver()
+        stop_before_progress_is_saved(replay, restarted())
+        assert store_folders() == 8 and len(restarted().store.superseded()) == 7
+        replay.finish(restarted())
+    assert_rows(restarted().store.read(), _simulated_store(lines, [], {}, 3))
+
+
+def test_a_user_with_a_colon_leaves_a_robot_at_one_row_for_two_seconds(spark, tmp_path):
+    lines = [(time, "0,n,c,robot,1") for time in range(4_000)] + [(1, "0,n,c,a:b,c"), (2, "0,n,c,a,b:c"), (3, "0,n,c,a,b:c")]
+    job, (records,) = realtime_job(spark, str(tmp_path)), _deliveries(spark, lines)
+    batch = ClickBatch("batch", parse_clicks(records), job.store, ["1970-01-01"], 3_999, None, has_colon_users=True)
+    assert_rows(job.gate.tally(batch).groupBy("user_id").count(), [("robot", 2), ("a:b", 1), ("a", 2)])
+
+
+def test_the_published_views_are_current_for_a_reader_with_nothing_but_sql(spark, tmp_path):
+    def published(name):
+        return spark.newSession().sql(f"SELECT * FROM live_ads.{name}")
+
+    job = PublishedDashboard(realtime_job(spark, str(tmp_path)), "live_ads")
+    assert all(published(name).isEmpty() for name in ("city_totals", "area_top3", "last_hour"))
+    log = _deliveries(spark, [(0, "0,n:x,c,u,1"), (0, "0,n:x,c,u,2")], [(61 * MINUTE, f"{MINUTE},n:x,c,u,2")])
+    with Replay(spark, log).running(job) as deliver:
+        deliver()
+        assert_rows(published("last_hour"), [("1", "00:00", 1), ("2", "00:00", 1)])
+        deliver()
+    assert_rows(published("last_hour"), [("2", "00:01", 1)])
+    assert_rows(published("area_top3"), [("1970-01-01", "n:x", "2", 1, 2), ("1970-01-01", "n:x", "1", 2, 1)])
+    assert_rows(published("city_totals"), [("1970-01-01", "n:x", "c", "1", 1), ("1970-01-01", "n:x", "c", "2", 2)])
 
 
 def test_outside_changes_to_the_blacklist_apply_from_the_next_batch(spark, tmp_path):

@@ -6,13 +6,23 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartlens import cli
+from cartlens.files import matching_paths
 from cartlens.plans.warehouse import daily_actions_table, daily_category_table
 from cartlens.sinks.store import BLACKLIST_KEY, CITY_TOTALS_KEY, DashboardStore
 from cartlens.sources.ad_log import parse_clicks
 from cartlens.sources.topic import topic_options, topic_records
 from cartlens.streaming.ad_history import ClickSessions
 from cartlens.streaming.orders import AdConversions
-from cartlens.workspace import CHECKPOINT_SETTING, in_session, new_folder, session_with, shared_folder
+from cartlens.workspace import (
+    CHECKPOINT_SETTING,
+    in_session,
+    new_folder,
+    scratch,
+    session_with,
+    shared_folder,
+    side_by_side,
+    stage,
+)
 from tests.support import action, assert_rows, frame, record, settings
 
 
@@ -46,6 +56,14 @@ def test_realtime_resumes_with_the_files_it_has_not_seen(spark, run, tmp_path):
     assert_rows(store.under(BLACKLIST_KEY).drop("store_key"), [("u", "1")])
 
 
+def test_realtime_can_start_at_the_latest_position_and_publish_views(spark, run, tmp_path):
+    for ad in ("backlog", "new"):
+        frame(spark, [record(1, 0, f"0,n,c,u,{ad}")], "ads_log").write.parquet(f"{tmp_path}/inbox/{ad}")
+        folders = ("--source", tmp_path / "inbox", "--store", tmp_path / "out")
+        assert run("realtime", *folders, "--from-latest", "--publish", "from_the_command_line", "--drain") == 0
+    assert_rows(spark.table("from_the_command_line.city_totals"), [("1970-01-01", "n", "c", "new", 1)])
+
+
 def test_further_live_jobs_read_the_logs_they_need(spark, run, tmp_path):
     frame(spark, [record(1, 0, "0,n,c,1,9")], "ads_log").write.parquet(f"{tmp_path}/ads")
     order = action(7, "1970-01-01 00:00:05", order_product_ids="1")
@@ -78,7 +96,7 @@ def test_jobs_are_listed_with_their_purpose(run, capsys):
 
 
 def test_a_topic_is_read_from_its_latest_position_unless_told_otherwise():
-    assert topic_options("kafka://one:9092,two:9092/clicks?kafka.group.id=billing&maxOffsetsPerTrigger=5") == {
+    assert topic_options("kafka://one:9092,two:9092/clicks?kafka.group.id=billing&maxOffsetsPerTrigger=5", "job") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "clicks",
         "kafka.group.id": "billing",
@@ -86,7 +104,21 @@ def test_a_topic_is_read_from_its_latest_position_unless_told_otherwise():
         "maxOffsetsPerTrigger": "5",
     }
     with pytest.raises(ValueError, match="topic"):
-        topic_options("kafka://one:9092")
+        topic_options("kafka://one:9092", "job")
+
+
+def test_every_live_job_reads_the_topic_as_its_own_group(spark, run, tmp_path, monkeypatch):
+    groups, topic = set(), "kafka://one:9092/clicks"
+
+    def note_group(spark, address, group):
+        groups.add(topic_options(address, group)["kafka.group.id"])
+
+    monkeypatch.setattr(cli, "read_ad_stream", note_group)
+    monkeypatch.setattr(cli, "_keep_running", lambda *arguments: None)
+    run("realtime", "--source", topic, "--store", tmp_path)
+    run("stream", "ad-history", "--ads", topic, "--store", tmp_path)
+    run("stream", "ad-conversions", "--ads", topic, "--actions", tmp_path, "--store", tmp_path)
+    assert len(groups) == 3
 
 
 def test_messages_of_different_partitions_get_different_record_ids(spark):
@@ -108,6 +140,14 @@ def test_a_tuned_session_inherits_settings_and_leaves_the_original_alone(spark):
     assert in_session(spark, tuned.range(2)).sparkSession is spark
 
 
+def test_only_what_a_block_staged_goes_at_its_end(spark):
+    lasting = stage(spark.range(1), "lasting")
+    with scratch(spark):
+        [passing] = side_by_side(spark, lambda: stage(spark.range(1), "passing"))
+        assert passing.count() == 1
+    assert lasting.count() == 1 and not matching_paths(spark, passing.inputFiles()[0])
+
+
 def _cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

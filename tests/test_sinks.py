@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlens.sinks import incremental
+from cartlens.sinks import incremental, pruning
 from cartlens.sinks.daily import DailyTable
 from cartlens.sinks.database import SETTING_PREFIX, DatabaseTables
-from cartlens.sinks.incremental import KeyedTable, RowTable
+from cartlens.sinks.incremental import KEEP_SETTING, KeyedTable, Layout, RowTable
 from cartlens.sinks.results import open_results
 from tests.support import assert_rows, frame, settings
 
@@ -40,6 +40,15 @@ def test_refilling_replaces_rows_and_keeps_the_definition(spark, results):
     assert_rows(results.read("report").select("name", "n"), ODD_ROWS)
 
 
+@pytest.mark.parametrize("write", ["refill", "recreate"])
+def test_a_failed_write_leaves_the_old_table(spark, results, write):
+    results.recreate("report", frame(spark, [("old", 1)], COLUMNS))
+    failing = spark.range(2).selectExpr("'new' AS name", "if(id = 0, id, raise_error('lost on the way')) AS n")
+    with pytest.raises(Exception, match="lost on the way"):
+        getattr(results, write)("report", failing)
+    assert_rows(results.read("report"), [("old", 1)])
+
+
 def test_the_database_comes_from_the_settings_and_is_read_in_parallel(spark):
     with pytest.raises(ValueError, match="jdbc.url"):
         DatabaseTables.from_settings(spark)
@@ -65,7 +74,7 @@ def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, monkeypatch):
 
 
 def test_a_keyed_table_follows_a_dict_through_folds_and_reopening(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "_FOLD_EVERY", 2)
+    monkeypatch.setattr(incremental, "_FOLD_EVERY", 3)
     steps = [
         ({"a": 1, None: 2}, ["x"]),
         ({"b": 3}, []),
@@ -82,10 +91,50 @@ def test_a_keyed_table_follows_a_dict_through_folds_and_reopening(spark, tmp_pat
         table.upsert(f"step-{number}", frame(spark, upserts.items(), COLUMNS), remove=removed)
         expected = {name: n for name, n in expected.items() if name not in removals} | upserts
         assert_rows(table.read(), expected.items())
-    assert len(table.superseded()) == 4
+    assert len(table.superseded()) == 6
     assert_rows(table.read(touched=frame(spark, [(None,), ("b",)], "name string")), [(None, 6)])
 
 
+def test_a_fold_above_a_large_folder_keeps_its_removals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "_FOLD_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["name"])
+    table.upsert("large", spark.range(20_000).selectExpr("string(id) AS name", "id AS n"))
+    for name in ("1", "2"):
+        gone = frame(spark, [(name, 0)], COLUMNS)
+        table.upsert(f"without-{name}", gone.limit(0), remove=gone)
+    assert len(table.superseded()) == 1
+    assert_rows(table.read().where("n < 4"), [("0", 0), ("3", 3)])
+
+
+def test_a_fold_never_reaches_behind_a_replacement(spark, tmp_path):
+    table = RowTable(spark, str(tmp_path), "n bigint")
+    for n in range(1, 19):
+        (table.replace if n == 10 else table.append)(f"step-{n}", spark.range(n, n + 1, numPartitions=1).toDF("n"))
+        if n >= 16:
+            assert_rows(table.read(), [(kept,) for kept in range(10, n + 1)])
+
+
+@pytest.mark.parametrize("most_ranges", [256, 4, 2])
+def test_touched_keys_are_found_however_coarsely_they_are_summarised(spark, tmp_path, monkeypatch, most_ranges):
+    monkeypatch.setattr(pruning, "_MOST_RANGES", most_ranges)
+    table = RowTable(spark, str(tmp_path), "n bigint", Layout("n", period="n DIV 1000"))
+    table.append("all", spark.range(20_000).toDF("n"))
+    touched = [(5,), (6,), (7,), (1_500,), (19_999,), (19_000,)]
+    assert_rows(table.read(touched=frame(spark, [*touched, (-1,)], "n int")), touched)
+
+
+def test_deliveries_are_remembered_after_their_folders_are_gone(spark, tmp_path):
+    earlier_run = RowTable(spark, str(tmp_path), "id bigint")
+    earlier_run.append("monday", spark.range(1))
+    table, names = RowTable(spark, str(tmp_path), "id bigint"), ["drop-3", "drop-1", "drop-4", "drop-007", "drop-9"]
+    with settings(spark, {KEEP_SETTING: "1"}):
+        for name in names:
+            table.replace(name, spark.range(1))
+    reopened = RowTable(spark, str(tmp_path), "id bigint")
+    assert all(map(reopened.has, ["monday", *names])) and not any(map(reopened.has, ["drop-2", "drop-7", "drop-"]))
+    assert [int(folder.name.split("-")[0]) for folder in sorted(tmp_path.iterdir())] == [1, 5, 6]
+
+
 def test_a_delivery_offered_twice_is_added_once(spark, tmp_path):
     for delivery in ("tuesday", "monday", "tuesday"):
         KeyedTable(spark, str(tmp_path), COLUMNS, ["name"]).add(
@@ -115,7 +164,7 @@ def test_delivery_names_cannot_leave_the_table(spark, tmp_path):
 
 def test_a_daily_table_leaves_other_days_alone(spark, tmp_path):
     columns = "day string, id bigint"
-    table = DailyTable(spark, str(tmp_path), StructType.fromDDL(columns))
+    table = DailyTable(spark, str(tmp_path), StructType.fromDDL(columns), order="id")
     assert table.read().isEmpty()
     table.replace_days(frame(spark, [("2019-07-01", 1), ("2019-07-02", 2)], columns))
     untouched = set(Path(tmp_path, "day=2019-07-01").iterdir())

@@ -8,7 +8,7 @@ import pytest
 from cartlens.plans import categories_sql, warehouse, warehouse_sql
 from cartlens.plans.categories import category_counts
 from cartlens.sources.actions import read_actions
-from cartlens.sources.tables import SchemaMismatch, read_table
+from cartlens.sources.tables import SchemaMismatch, check_table, read_table
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_source
 
 
@@ -54,11 +54,17 @@ def test_an_input_with_other_columns_stops_the_whole_load(spark, tmp_path, colum
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward, tmp_path):
     warehouse.actions_validate(spark, awkward, str(tmp_path))
-    accepted, quarantined = (
-        spark.read.parquet(f"{tmp_path}/checked_actions/verdict={verdict}") for verdict in ("accepted", "quarantined")
-    )
-    assert accepted.where("reason IS NOT NULL").isEmpty() and quarantined.where("reason IS NULL").isEmpty()
-    assert_rows(accepted.union(quarantined).drop("reason"), read_actions(spark, awkward))
+    check_table(spark, str(tmp_path), "user_visit_action")
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert quarantined.where("reason IS NULL").isEmpty()
+    assert_rows(read_actions(spark, str(tmp_path)).union(quarantined.drop("reason")), read_actions(spark, awkward))
+
+
+def test_a_rerun_replaces_the_named_fact_table(spark, awkward, tmp_path):
+    database = f"test{uuid.uuid4().hex}"
+    for _ in range(2):
+        warehouse.product_action_facts(spark, awkward, database, str(tmp_path))
+    assert_matches_sql(spark.table(f"{database}.product_action_facts"), awkward, warehouse_sql.PRODUCT_ACTION_FACTS)
 
 
 def test_actions_merge_once_whatever_the_deliveries(spark, awkward, shuffled_deliveries, tmp_path):
