@@ -36,11 +36,13 @@ MOST_REPEATED_PERCENT = 30
 _SYMBOLS = byte_set("#*$%&|<>")
 _NOT_LINE_FEED = ~byte_set("\n")
 _STANDARD_ERRORS = 3
-_LOSS_STEPS = 1000
+# About how far the losses of ordinary documents scatter, in nats; it says how sure the median of a few is.
+_USUAL_SPREAD = 1.0
+_LOSS_STEPS = 100
 _MOST_BROADCAST_BYTES = 1 << 20
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-    "varied boolean, loss double, loss_error double"
+    "varied boolean, loss double, loss_error double, family long"
 )
 
 
@@ -60,12 +62,14 @@ def judge_quality(
     A Kneser-Ney model of ``order`` words is counted over all documents, and broadcast with at most ``max_ngrams``
     n-grams. The bounds ``min_perplexity`` and ``max_perplexity`` are the factors of ``band`` times the median among a
     ``lang``'s documents that pass the base rules. Gibberish lies above them and stuffed keywords below. A document is
-    rejected if its ``perplexity`` is outside by more than three standard errors, so that short ones aren't lost to
-    chance. The model also knows much-copied prose by heart, of which one copy must stay; so the lower bound spares a
-    text that is ``varied``, in that two thirds of its word pairs are distinct.
+    rejected if its ``perplexity`` is outside by more than three standard errors, so that neither short texts nor rare
+    languages are lost to chance.
 
-    Every row is judged by itself, whatever its id or length, and repeated rows count repeatedly. A null text has no
-    words; without words there is no perplexity. Null is a language like any other.
+    The model knows much-copied prose by heart, yet one copy must stay for deduplication. So copies have one vote in
+    the median, and the lower bound spares a text that is ``varied``, in that two thirds of its word pairs are distinct.
+
+    Every row is judged by itself, whatever its id or length. A null text has no words, and without words there is no
+    perplexity. Null is a language like any other.
     """
     texts = docs.select("text")
     vocabulary = fit_vocabulary(texts, vocabulary_size, order)
@@ -74,7 +78,7 @@ def judge_quality(
 
     measured = annotate(pack(docs), measure, _MEASURES).withColumn("lang", F.col("row.lang"))
     low, high = (F.col("median") + math.log(factor) for factor in band)
-    loss, doubt = F.col("loss"), _STANDARD_ERRORS * F.col("loss_error")
+    loss, doubt = F.col("loss"), _STANDARD_ERRORS * F.hypot("loss_error", _USUAL_SPREAD / F.sqrt("votes"))
     verdict = {
         "perplexity": F.exp("loss"),
         "min_perplexity": F.exp(low),
@@ -82,19 +86,23 @@ def judge_quality(
         "kept": ~F.col("base_failed") & (loss <= high + doubt) & ((loss >= low - doubt) | F.col("varied")),
     }
     judged = lookup(measured, _median_losses(docs, measure), ["lang"], "left").withColumns(verdict)
-    return unpack(judged.drop("lang", "loss", "loss_error", "median"))
+    return unpack(judged.drop("lang", "loss", "loss_error", "family", "median", "votes"))
 
 
 def _median_losses(docs: DataFrame, measure: Callable[[pa.RecordBatch], dict]) -> DataFrame:
-    """Each language's ``median`` loss. Measuring twice is cheaper than storing or shuffling the texts."""
+    """Each language's ``median`` loss and ``votes``. Measuring twice is cheaper than storing or shuffling the texts."""
     histogram = (
         annotate(pack(docs.select("text", "lang")), measure, _MEASURES)
         .where(~F.col("base_failed"))
-        .groupBy(F.col("row.lang").alias("lang"), F.floor(F.col("loss") * _LOSS_STEPS).alias("step"))
+        .groupBy(F.col("row.lang").alias("lang"), "family")
+        .agg(F.floor(F.avg(F.round(F.col("loss") * _LOSS_STEPS))).alias("step"))
+        .groupBy("lang", "step")
         .count()
     )
-    middle = values_at(store(histogram, "losses"), ["lang"], "step", "count", {"step": lambda n: F.ceil(n / 2)})
-    medians = store(middle.select("lang", (F.col("step") / _LOSS_STEPS).alias("median")), "median-losses")
+    histogram = store(histogram, "losses")
+    middle = values_at(histogram, ["lang"], "step", "count", {"step": lambda votes: F.floor(votes / 2) + 1})
+    medians = lookup(middle, histogram.groupBy("lang").agg(F.sum("count").alias("votes")), ["lang"])
+    medians = store(medians.select("lang", (F.col("step") / _LOSS_STEPS).alias("median"), "votes"), "median-losses")
     size = medians.select(F.sum(F.octet_length("lang") + 32)).first()[0] or 0
     return F.broadcast(medians) if size <= _MOST_BROADCAST_BYTES else medians
 
@@ -102,10 +110,10 @@ def _median_losses(docs: DataFrame, measure: Callable[[pa.RecordBatch], dict]) -
 def _measure(model: Broadcast, vocabulary: Vocabulary, batch: pa.RecordBatch) -> dict:
     texts = Ragged.from_arrow(batch["row"].field("text"))
     words, byte_hashes = split_words(texts), RangeHashes(BYTE_CODES.take(texts.values))
-    word_hashes = Ragged(byte_hashes.between(words.starts, words.ends), words.offsets)
-    n_words, n_repeat_words = word_hashes.lengths, _repeated_words(word_hashes)
+    word_hashes = byte_hashes.between(words.starts, words.ends)
+    wording, tokens = _Wording(word_hashes, words.offsets), Ragged(vocabulary.number(word_hashes), words.offsets)
+    n_words, n_repeat_words = tokens.lengths, wording.repeated_words()
 
-    tokens = Ragged(vocabulary.number(word_hashes.values), words.offsets)
     ngrams, which = np.unique(vocabulary.ngrams(tokens), return_inverse=True)
     loss = losses(model.value, vocabulary, ngrams)[which]
     divisor = np.maximum(n_words, 1)
@@ -117,28 +125,38 @@ def _measure(model: Broadcast, vocabulary: Vocabulary, batch: pa.RecordBatch) ->
         "n_dup_lines": _repeated_lines(texts, words, byte_hashes),
         "n_repeat_words": n_repeat_words,
         "base_failed": (n_words < FEWEST_WORDS) | (100 * n_repeat_words > MOST_REPEATED_PERCENT * n_words),
-        "varied": 3 * _distinct_pairs(word_hashes) >= 2 * (n_words - 1),
+        "varied": 3 * wording.distinct_pairs() >= 2 * (n_words - 1),
         "loss": pa.array(mean, mask=n_words == 0),
         "loss_error": np.sqrt(np.maximum(mean_square - mean**2, 0) / divisor),
+        "family": wording.family(),
     }
 
 
-def _windows_in_text(words: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each window of words starts, and a hash that it shares only with equal windows of the same text."""
-    starts = np.flatnonzero(window_starts(words.offsets, width))
-    return starts, RangeHashes(words.values).windows(width)[starts] ^ scramble(row_numbers(words.offsets)[starts])
+class _Wording:
+    """Figures of each text that come from its windows of words."""
+
+    def __init__(self, word_hashes: np.ndarray, offsets: np.ndarray):
+        self._hashes, self._offsets = RangeHashes(word_hashes), offsets
+        self._text_marks = np.repeat(scramble(np.arange(len(offsets) - 1)), np.diff(offsets))
 
+    def repeated_words(self) -> np.ndarray:
+        starts, windows = self._windows(REPEAT_WIDTH)
+        _, which, counts = np.unique(windows.values ^ self._text_marks[starts], return_inverse=True, return_counts=True)
+        starts = starts[counts[which] > 1]
+        return row_sums(covered(self._offsets[-1], starts, starts + REPEAT_WIDTH), self._offsets)
 
-def _repeated_words(words: Ragged) -> np.ndarray:
-    starts, hashes = _windows_in_text(words, REPEAT_WIDTH)
-    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    starts = starts[counts[which] > 1]
-    return row_sums(covered(len(words.values), starts, starts + REPEAT_WIDTH), words.offsets)
+    def distinct_pairs(self) -> np.ndarray:
+        starts, pairs = self._windows(2)
+        return row_sums(one_of_each(pairs.values ^ self._text_marks[starts]), pairs.offsets)
 
+    def family(self) -> np.ndarray:
+        """The smallest hash of three consecutive words, which copies share and most near copies too."""
+        _, triples = self._windows(3)
+        return np.minimum.reduceat(np.append(triples.values, ~np.uint64(0)), triples.offsets[:-1]).view(np.int64)
 
-def _distinct_pairs(words: Ragged) -> np.ndarray:
-    starts, hashes = _windows_in_text(words, 2)
-    return row_sums(one_of_each(hashes), np.searchsorted(starts, words.offsets))
+    def _windows(self, width: int) -> tuple[np.ndarray, Ragged]:
+        starts = np.flatnonzero(window_starts(self._offsets, width))
+        return starts, Ragged(self._hashes.windows(width)[starts], np.searchsorted(starts, self._offsets))
 
 
 def _repeated_lines(texts: Ragged, words: Runs, byte_hashes: RangeHashes) -> np.ndarray:

@@ -17,6 +17,7 @@ from tests.llm.corpora import (
     assert_extras_are_carried,
     copied_corpus,
     documents,
+    edited,
     odd_corpus,
     prose,
     windows_of,
@@ -134,5 +135,11 @@ def test_each_language_has_its_own_band_and_copies_of_good_prose_stay(spark):
     assert_rows(judged.select("kind", "kept").distinct(), [("good", True), ("junk", False), ("usual", True)])
 
 
+def test_a_crowd_of_near_copies_does_not_drag_the_band_away_from_the_others(spark):
+    rng, [popular] = random.Random(9), essays(10, 1)
+    texts = essays(11, 100) + [edited(rng, popular, 1) for _ in range(300)]
+    assert judge_quality(frame(spark, [(text, "en") for text in texts], "text string, lang string")).where("NOT kept").isEmpty()
+
+
 def test_an_empty_table_is_judged(spark):
     assert judge_quality(documents(spark, [])).collect() == []
