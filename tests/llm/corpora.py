@@ -3,7 +3,7 @@
 import random
 import re
 
-import pyarrow as pa
+import duckdb
 from pyspark.sql import functions as F
 
 from tests.support import frame
@@ -24,7 +24,8 @@ def lower_ascii(text):
 
 
 def windows_of(units, width):
-    return [tuple(units[at : at + width]) for at in range(len(units) - width + 1)]
+    units = units if isinstance(units, bytes) else tuple(units)
+    return [units[at : at + width] for at in range(len(units) - width + 1)]
 
 
 def prose(rng, count, vocabulary=400):
@@ -95,3 +96,11 @@ def assert_extras_are_carried(result, results):
     [first] = result.limit(1).toArrow().to_pylist()
     assert {name for name in CLASHING if first.get(name) == "extra"} == {n for n in CLASHING if n.lower() not in results}
     assert len({name.lower() for name in result.columns}) == len(result.columns)
+
+
+def run_corpus_sql(source, sql):
+    """The result of DuckDB SQL over a corpus folder, as an Arrow table."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        return connection.sql(sql).to_arrow_table()
