@@ -69,7 +69,7 @@ def last_hour_counts(clicks: DataFrame, as_of_ms: int) -> DataFrame:
     return count_clicks(recent, "ads_id", click_minute(), hour_minute_of(F.col("ts_ms")).alias("hour_minute"))
 
 
-def final_refresh_ms(spark: SparkSession, source: str) -> int:
+def read_final_refresh_ms(spark: SparkSession, source: str) -> int:
     """The first dashboard refresh after the stored log's last arrival."""
     return read_table(spark, source, "ads_log").agg(next_boundary(F.max(received_ms()), REFRESH_MS)).first()[0] or 0
 
@@ -131,7 +131,7 @@ def day_area_ads_top3_json(spark: SparkSession, source: str) -> DataFrame:
 def last_hour_ads_click(spark: SparkSession, source: str, as_of_ms: int | None = None) -> DataFrame:
     """Each ad's clicks per minute in the hour of click time before ``as_of_ms``, by default the log's end."""
     return last_hour_counts(
-        read_clicks(spark, source), final_refresh_ms(spark, source) if as_of_ms is None else as_of_ms
+        read_clicks(spark, source), read_final_refresh_ms(spark, source) if as_of_ms is None else as_of_ms
     )
 
 
