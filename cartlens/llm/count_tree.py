@@ -6,6 +6,7 @@ the sum of the smaller coordinates. The same sum against the upper corner of a b
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -17,6 +18,14 @@ _LEAF_SIZE = 16
 _FAN_OUT = 4
 
 
+class Partners(NamedTuple):
+    """A set, the ``others`` that are similar to it, and how similar each is."""
+
+    member: int
+    others: np.ndarray
+    similarities: np.ndarray
+
+
 class _Box(NamedTuple):
     """A node of the tree. Only a box's upper corner and its smallest set matter to the bound."""
 
@@ -27,10 +36,9 @@ class _Box(NamedTuple):
 
 
 class SetLinker:
-    """Merges the ``labels`` of sets whose Jaccard similarity reaches ``threshold``; the smaller label wins.
+    """Finds the sets whose Jaccard similarity reaches ``threshold``. Sets with the same label are never compared.
 
-    ``tokens`` may leave out the tokens that no other set has, while ``sizes`` counts them all. Sets that have the
-    same label are not compared, so a group of near copies costs about one comparison for each member.
+    ``tokens`` may leave out the tokens that no other set has, while ``sizes`` counts them all.
     """
 
     def __init__(self, tokens: Ragged, sizes: np.ndarray, labels: np.ndarray, threshold: Fraction, groups: int):
@@ -43,10 +51,16 @@ class SetLinker:
         self.labels = labels.copy()
         self.verified = 0
 
-    def link(self, queries: np.ndarray, indexed: np.ndarray) -> None:
-        """Find every link between one of ``queries`` and one of ``indexed``."""
+    def partners(self, queries: np.ndarray, indexed: np.ndarray) -> Iterator[Partners]:
+        """The similar ``queries`` of each of the ``indexed`` sets that has any."""
         if len(indexed):
-            self._search(self._pack(indexed), queries)
+            yield from self._search(self._pack(indexed), queries)
+
+    def link(self, queries: np.ndarray, indexed: np.ndarray) -> None:
+        """Give partners their smallest label as they are found, so near copies cost about one comparison each."""
+        for member, others, _ in self.partners(queries, indexed):
+            merged = self.labels[np.append(others, member)]
+            self.labels[np.isin(self.labels, merged)] = merged.min()
 
     def _pack(self, members: np.ndarray) -> _Box:
         """Load the tree from the top, slicing each box along its longest side."""
@@ -56,7 +70,7 @@ class SetLinker:
             children = [self._pack(part) for part in np.array_split(members[along], _FAN_OUT)]
         return _Box(members, points.max(axis=0), self._sizes[members].min(), children)
 
-    def _search(self, box: _Box, queries: np.ndarray) -> None:
+    def _search(self, box: _Box, queries: np.ndarray) -> Iterator[Partners]:
         inside = self.labels[box.members]
         if (inside == inside[0]).all():
             queries = queries[self.labels[queries] != inside[0]]
@@ -64,25 +78,25 @@ class SetLinker:
         if len(queries) == 0:
             return
         for child in box.children:
-            self._search(child, queries)
+            yield from self._search(child, queries)
         for member in () if box.children else box.members:
             others = queries[self.labels[queries] != self.labels[member]]
             if len(others := self._within_reach(others, self._points[member], self._sizes[member])):
-                self._verify(member, others)
+                yield from self._verify(member, others)
 
     def _within_reach(self, queries: np.ndarray, corner: np.ndarray, size: int) -> np.ndarray:
         most_shared = np.minimum(self._points[queries], corner).sum(axis=1, dtype=np.int64)
         return queries[self._similar(most_shared, self._sizes[queries] + np.maximum(most_shared, size))]
 
-    def _verify(self, member: int, others: np.ndarray) -> None:
+    def _verify(self, member: int, others: np.ndarray) -> Iterator[Partners]:
         numbers, offsets = self._tokens
         self._holder[numbers[offsets[member] : offsets[member + 1]]] = member
         theirs = self._tokens.cut(offsets[others], offsets[others + 1])
         shared = row_sums(self._holder[theirs.values] == member, theirs.offsets)
         self.verified += len(others)
-        if len(linked := others[self._similar(shared, self._sizes[others] + self._sizes[member])]):
-            merged = self.labels[np.append(linked, member)]
-            self.labels[np.isin(self.labels, merged)] = merged.min()
+        both_sizes = self._sizes[others] + self._sizes[member]
+        if (similar := self._similar(shared, both_sizes)).any():
+            yield Partners(member, others[similar], (shared / (both_sizes - shared))[similar])
 
     def _similar(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return shared * self._threshold.denominator >= (both_sizes - shared) * self._threshold.numerator

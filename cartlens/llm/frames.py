@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +48,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def grouped(rows: DataFrame, key: str) -> GroupedData:
+    """Rows by ``key``, under fresh column ids so that they can be cogrouped with what was derived from them."""
+    return rows.toDF(*rows.columns).groupBy(key)
+
+
 def result_schema(packed: DataFrame, columns: str) -> StructType:
     """The schema of a step that passes ``row`` on and adds the DDL ``columns``."""
     return StructType([packed.schema["row"], *StructType.fromDDL(columns)])

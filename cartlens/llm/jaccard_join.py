@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -21,56 +22,97 @@ from pyspark.sql import functions as F
 from cartlens.llm.arrays import Ragged, RangeHashes, offsets_of, one_of_each, ranges, row_numbers, row_sums, scramble
 from cartlens.llm.count_tree import SetLinker
 from cartlens.llm.frames import pack, store, unpack
-from cartlens.llm.shards import Repeats, Shard, Shards
+from cartlens.llm.parcels import Routes
+from cartlens.llm.shards import Shard, Shards, corpus_counts, count_repeats
 from cartlens.llm.words import hash_words, lower_ascii, split_words
 from cartlens.operators.graph import connected_components
 from cartlens.operators.joins import lookup, with_group_totals
 
+_LINKS = "a long, b long"
 _PROFILE = "doc_id long, n_shingles long, digest binary, shared binary, rarest array<long>, n_leading long"
 # What a set costs a tile besides its shingles; it keeps a tile of tiny sets from having too many.
 _SET_OVERHEAD = 200
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    width: int = 5,
-    threshold: float = 0.8,
-    groups: int = 128,
-    tile_shingles: int = 500_000,
-    shard_bytes: int = 1 << 20,
-) -> DataFrame:
-    """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+class JaccardJoin:
+    """The links between documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     A document's set is its distinct sequences of ``width`` words, with A to Z in lower case, compared by 64-bit hash;
-    a shorter text is one shingle. Two documents link if their sets' Jaccard similarity is at least ``threshold``.
-    No link is lost and no candidate is capped. ``groups`` is the number of coordinates of the count vectors.
+    a shorter text is one shingle. No link is lost and no candidate is capped. A count vector has ``coordinates`` token
+    groups, and a tile holds about ``tile_shingles``, or its longest set.
 
-    A null or wordless text links with nothing, and so does a row without an id, whose component is null. Rows with one
-    id are one document that has the links of them all. Other columns are ignored. A tile grows to hold its longest set.
+    A null or wordless text links with nothing, and so does a row without an id. Rows with one id are one document that
+    has the links of them all. Other columns are ignored.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(10**6)
-    profiles = _profiles(Shards(docs.select("doc_id", "text"), shard_bytes), width, similarity)
-    linkable = profiles.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
-    same_for_copies = (F.any_value(name).alias(name) for name in ("n_shingles", "shared", "rarest", "n_leading"))
-    sets = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_copies), "shingle-sets")
-    copies = lookup(linkable.selectExpr("digest", "doc_id AS a"), sets.selectExpr("digest", "doc_id AS b"), ["digest"])
-
-    members = _neighbourhoods(sets, tile_shingles)
-    link = partial(_links, sets, similarity, groups)
-    components = connected_components(store(link(_own_tiles(members)).unionByName(copies.drop("digest")), "links"))
-    divided = members.where("tiles > 1")
-    if not divided.isEmpty():
-        further = store(link(_stray_tiles(divided, components, tile_shingles)), "links")
-        if not further.isEmpty():
-            components = connected_components(components.toDF("a", "b").unionByName(further))
-    return _with_components(profiles.select("doc_id", "n_shingles"), components)
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        width: int = 5,
+        threshold: float = 0.8,
+        coordinates: int = 128,
+        tile_shingles: int = 500_000,
+        shard_bytes: int = 1 << 20,
+    ):
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
+        self._similarity = Fraction(threshold).limit_denominator(10**6)
+        self._coordinates, self._tile_shingles = coordinates, tile_shingles
+        shards = Shards(docs.select("doc_id", "text"), shard_bytes)
+        counts = count_repeats(shards, lambda shard: _shingle_sets(shard.texts, width).values)
+        profiles = shards.deliver(counts, partial(_profile, shards.routes, width, self._similarity), _PROFILE)
+        self._profiles = store(profiles, "shingle-profiles")
+        self._linkable = self._profiles.dropna(subset=["doc_id", "digest"])
+        same_for_copies = (F.any_value(name).alias(name) for name in ("n_shingles", "shared", "rarest", "n_leading"))
+        sets = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_copies)
+        self._sets = store(sets, "shingle-sets")
+        self._members = _neighbourhoods(self._sets, tile_shingles)
+
+    def groups(self) -> DataFrame:
+        """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+        links = store(self._search(_own_tiles(self._members), _spanning_links, _LINKS), "links")
+        components = connected_components(store(self.copies(), "copies").toDF("a", "b").unionByName(links))
+        divided = self._members.where("tiles > 1")
+        if not divided.isEmpty():
+            strays = _stray_tiles(divided, components, self._tile_shingles)
+            further = store(self._search(strays, _spanning_links, _LINKS), "links")
+            if not further.isEmpty():
+                components = connected_components(components.toDF("a", "b").unionByName(further))
+        return _with_components(self._profiles.select("doc_id", "n_shingles"), components)
+
+    def copies(self) -> DataFrame:
+        """Each ``doc_id`` whose very set a smaller id has too, with the smallest of these as ``copy_of``."""
+        firsts = self._sets.selectExpr("digest", "doc_id AS copy_of")
+        copies = lookup(self._linkable.select("digest", "doc_id"), firsts, ["digest"])
+        return copies.where("doc_id != copy_of").drop("digest")
+
+    def pairs(self) -> DataFrame:
+        """Every link ``a`` < ``b`` between documents that aren't ``copies``, with its ``similarity``.
+
+        Unlike ``groups``, this result grows with the square of a crowd of near copies.
+        """
+        members = self._members.withColumns({"component_id": F.col("doc_id"), "blocks": F.col("tiles")})
+        found = self._search(_blocks_by_tiles(members, members), _all_links, f"{_LINKS}, similarity double")
+        return found.distinct()
+
+    def _search(self, placed: DataFrame, find: Callable[..., pa.Table], columns: str) -> DataFrame:
+        """What ``find`` makes of each tile's linker, queries and indexed sets."""
+        similarity, coordinates = self._similarity, self._coordinates
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            sizes, labels = tile["n_shingles"].to_numpy(), tile["component_id"].to_numpy()
+            linker = SetLinker(Ragged.from_arrow(tile["shared"], np.uint64), sizes, labels, similarity, coordinates)
+            return find(linker, np.flatnonzero(tile["is_query"]), np.flatnonzero(tile["is_indexed"]))
+
+        tile = ["leader", "block", "tile"]
+        placed = placed.select(*tile, "doc_id", "component_id", "is_query", "is_indexed")
+        filled = lookup(placed, self._sets.select("doc_id", "n_shingles", "shared"), ["doc_id"])
+        return filled.groupBy(*tile).applyInArrow(search_tile, columns)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows whose id is the smallest of its group by ``near_duplicate_groups``, or null."""
-    later = near_duplicate_groups(docs, width, threshold).where("doc_id != component_id").select("doc_id")
+    """The rows whose id is the smallest of its group in the ``JaccardJoin``, or null."""
+    later = JaccardJoin(docs, width, threshold).groups().where("doc_id != component_id").select("doc_id")
     rows = pack(docs, doc_id=F.col("doc_id").cast("long"))
     return unpack(lookup(rows, later, ["doc_id"], "left_anti").select("row"))
 
@@ -85,20 +127,14 @@ def _shingle_sets(texts: Ragged, width: int) -> Ragged:
     return Ragged(hashes, offsets).where(one_of_each(hashes ^ scramble(rows)))
 
 
-def _profiles(shards: Shards, width: int, similarity: Fraction) -> DataFrame:
-    repeats = Repeats(shards)
-    counts = repeats.count(shards, lambda shard: _shingle_sets(shard.texts, width).values)
-    return store(shards.deliver(counts, partial(_profile, repeats, width, similarity), _PROFILE), "shingle-profiles")
-
-
-def _profile(repeats: Repeats, width: int, similarity: Fraction, shard: Shard, counted: pa.Table) -> pa.Table:
+def _profile(routes: Routes, width: int, similarity: Fraction, shard: Shard, counted: pa.Table) -> pa.Table:
     """What the join needs of each document. One with too many shingles of its own to link gets no ``digest``.
 
     ``shared`` are the shingles that others have too. Any partner has one of the ``rarest``, and a partner that is
     not smaller has one of the first ``n_leading`` of these.
     """
     sets = _shingle_sets(shard.texts, width)
-    counts = repeats.look_up(counted, sets.values)
+    counts = corpus_counts(counted, routes.keys(sets.values))
     n_shared = row_sums(counts > 1, sets.offsets)
     n_rarest, n_leading = (
         np.clip(n_shared + 1 + -sets.lengths * share.numerator // share.denominator, 0, n_shared)
@@ -157,31 +193,34 @@ def _stray_tiles(members: DataFrame, components: DataFrame, tile_shingles: int)
     members = lookup(members, cores, ["leader"])
     members = with_group_totals(members, ["leader"], blocks=_tiles_needed(tile_shingles, is_stray)).where("blocks > 0")
     members = store(members, "strays")
+    return _blocks_by_tiles(members.where(is_stray), members)
+
 
+def _blocks_by_tiles(queries: DataFrame, indexed: DataFrame) -> DataFrame:
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    queries = members.where(is_stray).withColumn("block", _dealt("blocks", "leader")).withColumn("tile", each_of("tiles"))
-    indexed = members.withColumn("tile", _dealt("tiles", "leader")).withColumn("block", each_of("blocks"))
+    queries = queries.withColumn("block", _dealt("blocks", "leader")).withColumn("tile", each_of("tiles"))
+    indexed = indexed.withColumn("tile", _dealt("tiles", "leader")).withColumn("block", each_of("blocks"))
     placed = queries.withColumn("is_query", F.lit(True)).unionByName(indexed.withColumn("is_query", F.lit(False)))
     return placed.withColumn("is_indexed", ~F.col("is_query"))
 
 
-def _links(sets: DataFrame, similarity: Fraction, groups: int, placed: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` that join the components of all similar sets which were placed in the same tile."""
+def _spanning_links(linker: SetLinker, queries: np.ndarray, indexed: np.ndarray) -> pa.Table:
+    """At most one link for each set, which together join whatever all the tile's links would."""
+    known = linker.labels.copy()
+    linker.link(queries, indexed)
+    merged = known != linker.labels
+    return pa.table({"a": known[merged], "b": linker.labels[merged]})
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        known = tile["component_id"].to_numpy()
-        tokens = Ragged.from_arrow(tile["shared"], np.uint64)
-        linker = SetLinker(tokens, tile["n_shingles"].to_numpy(), known, similarity, groups)
-        linker.link(np.flatnonzero(tile["is_query"]), np.flatnonzero(tile["is_indexed"]))
-        merged = known != linker.labels
-        return pa.table({"a": known[merged], "b": linker.labels[merged]})
 
-    tile = ["leader", "block", "tile"]
-    placed = placed.select(*tile, "doc_id", "component_id", "is_query", "is_indexed")
-    filled = lookup(placed, sets.select("doc_id", "n_shingles", "shared"), ["doc_id"])
-    return filled.groupBy(*tile).applyInArrow(link_tile, "a long, b long")
+def _all_links(linker: SetLinker, queries: np.ndarray, indexed: np.ndarray) -> pa.Table:
+    ids = linker.labels
+    found = [pa.table({"a": ids[:0], "b": ids[:0], "similarity": np.empty(0)})]
+    for member, others, similarities in linker.partners(queries, indexed):
+        links = pa.table({"a": ids[others], "b": np.full(len(others), ids[member]), "similarity": similarities})
+        found.append(links.filter(ids[others] < ids[member]))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.decontamination import find_contamination
 from cartlens.llm.domain_score import cross_entropy_difference
-from cartlens.llm.jaccard_join import near_duplicate_groups
+from cartlens.llm.jaccard_join import JaccardJoin
 from cartlens.llm.line_dedup import remove_repeated_lines
 from cartlens.llm.mixing import mix_sources
 from cartlens.llm.quality import judge_quality
@@ -105,4 +105,4 @@ def archived_pages(spark: SparkSession, source: str, folder: str | None = None)
 
 def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of close copies: three-word shingles, a similarity of 0.9 or more."""
-    return near_duplicate_groups(_texts(spark, source), width=3, threshold=0.9)
+    return JaccardJoin(_texts(spark, source), width=3, threshold=0.9).groups()

@@ -15,7 +15,7 @@ it owns or borrows such an occurrence. Hashes only decide what is lent; the shar
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +37,15 @@ from cartlens.llm.arrays import (
     scramble,
     window_starts,
 )
-from cartlens.llm.shards import PARCELS, Repeats, Shard, Shards, receive, records, send
+from cartlens.llm.parcels import PARCELS, Routes, receive, records, send
+from cartlens.llm.shards import Shard, Shards, corpus_counts, count_repeats
 from cartlens.operators.joins import lookup
 
 _MOST_VARIANTS = 4
 _CROWDED = 0
-_PASSAGE = np.dtype([("anchor", "u4"), ("content", "u8"), ("doc_id", "i8"), ("start", "u4"), ("length", "u4")])
+_OFFER = np.dtype(
+    [("anchor", "i8"), ("content", "u8"), ("doc_id", "i8"), ("holder", "u4"), ("start", "u4"), ("length", "u4")]
+)
 _LOAN = np.dtype([("lender", "i8"), ("start", "u4"), ("length", "u4")])
 
 
@@ -57,12 +60,12 @@ def borrowed_passages(shards: Shards, windows: Windows) -> DataFrame:
     """The bytes (``passage``) that each shard (``receiver``) borrows, with the ``doc_id`` they come from."""
     if windows.width < 1:
         raise ValueError("a window must have a positive width")
-    repeats = Repeats(shards)
-    shared = repeats.count(shards, partial(_distinct_anchors, windows))
-    loans = _arrange_loans(shards.deliver(shared, partial(_offer_passages, windows, repeats, shards.buckets), PARCELS))
+    routes = shards.routes
+    shared = count_repeats(shards, partial(_distinct_anchors, windows))
+    loans = _arrange_loans(routes, shards.deliver(shared, partial(_offer_passages, windows, routes), PARCELS))
     crowded = F.col("lender") == F.col("receiver")
-    singly = shards.deliver(loans.where(crowded), partial(_offer_windows, windows, shards.buckets), PARCELS)
-    loans = loans.where(~crowded).unionByName(_arrange_loans(singly))
+    singly = shards.deliver(loans.where(crowded), partial(_offer_windows, windows, routes), PARCELS)
+    loans = loans.where(~crowded).unionByName(_arrange_loans(routes, singly))
     # A passage that every shard wants is cut once; the join that hands out its copies can be split.
     wanted = loans.select(F.col("lender").alias("receiver"), "start", "end").distinct()
     lent = shards.deliver(wanted, _lend, "lender long, start long, end long, doc_id long, passage binary")
@@ -85,15 +88,17 @@ class _Passages:
         self._texts = row_numbers(spans.offsets)
         self.anchors = scramble(anchors[spans.starts])
 
-    def describe(self, chosen: np.ndarray, ids: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-        """Records of the chosen passages, given each text's document and what makes its positions the shard's."""
+    def offers(self, routes: Routes, chosen: np.ndarray, shard: Shard, shifts: np.ndarray) -> np.ndarray:
+        """Records of the chosen passages, given what turns each text's positions into the shard's."""
         firsts, ends, texts = self._firsts[chosen], self._ends[chosen], self._texts[chosen]
+        starts = self._units.starts[firsts] + shifts[texts]
         return records(
-            _PASSAGE,
-            anchor=self.anchors[chosen] >> np.uint64(32) | np.uint64(1),
+            _OFFER,
+            anchor=routes.keys(self.anchors[chosen]) | 1,
             content=self._hashes.between(firsts, ends),
-            doc_id=ids[texts],
-            start=self._units.starts[firsts] + shifts[texts],
+            doc_id=shard.ids[rows_at(shard.texts.offsets, starts)],
+            holder=np.full(len(starts), shard.number),
+            start=starts,
             length=self._units.ends[ends - 1] - self._units.starts[firsts],
         )
 
@@ -116,57 +121,69 @@ def _distinct_anchors(windows: Windows, shard: Shard) -> np.ndarray:
     return count_distinct(_anchored(shard, windows).anchors)[0]
 
 
-def _offer_passages(windows: Windows, repeats: Repeats, buckets: int, shard: Shard, shared: pa.Table) -> pa.Table:
+def _offer_passages(windows: Windows, routes: Routes, shard: Shard, shared: pa.Table) -> pa.Table:
     passages = _anchored(shard, windows)
-    chosen = np.flatnonzero(repeats.look_up(shared, passages.anchors) > 1)
-    offers = passages.describe(chosen, shard.ids, np.zeros_like(shard.ids))
-    return _offer(offers, passages.anchors[chosen], buckets, shard.number)
+    chosen = np.flatnonzero(corpus_counts(shared, routes.keys(passages.anchors)) > 1)
+    return _offer(routes, passages.offers(routes, chosen, shard, np.zeros_like(shard.ids)), shard.number)
 
 
-def _offer_windows(windows: Windows, buckets: int, shard: Shard, crowded: pa.Table) -> pa.Table:
+def _offer_windows(windows: Windows, routes: Routes, shard: Shard, crowded: pa.Table) -> pa.Table:
     starts = crowded["start"].to_numpy()
     texts = shard.texts.cut(starts, crowded["end"].to_numpy())
     passages = _Passages(texts, windows, windows.width)
-    ids = shard.ids[rows_at(shard.texts.offsets, starts)]
-    offers = passages.describe(np.arange(len(passages.anchors)), ids, starts - texts.offsets[:-1])
-    return _offer(offers, passages.anchors, buckets, shard.number)
+    offers = passages.offers(routes, np.arange(len(passages.anchors)), shard, starts - texts.offsets[:-1])
+    return _offer(routes, offers, shard.number)
 
 
-def _offer(offers: np.ndarray, anchors: np.ndarray, buckets: int, shard: int) -> pa.Table:
+def _offer(routes: Routes, offers: np.ndarray, shard: int) -> pa.Table:
     """Send the shard's first copy of each passage to its anchor's bucket, which no anchor can flood."""
-    order = np.lexsort((offers["start"], offers["content"], anchors))
-    order = order[changes(anchors[order], offers["content"][order])]
-    offers, anchors = offers[order], anchors[order]
-    surplus = np.arange(len(anchors)) - np.searchsorted(anchors, anchors) > _MOST_VARIANTS
+    offers = offers[np.lexsort((offers["start"], offers["content"], offers["anchor"]))]
+    offers = offers[changes(offers["anchor"], offers["content"])]
+    surplus = np.arange(len(offers)) - np.searchsorted(offers["anchor"], offers["anchor"]) > _MOST_VARIANTS
     offers["anchor"][surplus] = _CROWDED
-    return send(offers, np.where(surplus, offers["content"], anchors) % np.uint64(buckets), shard)
+    return routes.forward(offers, np.where(surplus, routes.keys(offers["content"]), offers["anchor"]), shard, hop=0)
 
 
-def _arrange_loans(offers: DataFrame) -> DataFrame:
+def _arrange_loans(routes: Routes, offers: DataFrame) -> DataFrame:
     """The byte ranges that each shard needs of a ``lender``. It is its own lender where an anchor is crowded."""
-    matched = offers.groupBy("receiver").applyInArrow(_match, PARCELS)
-    return matched.groupBy("receiver").applyInArrow(_join_loans, "receiver long, lender long, start long, end long")
+
+    def matched(arriving: DataFrame, hop: int) -> DataFrame:
+        at_stops = arriving.groupBy("receiver")
+        return at_stops.applyInArrow(lambda parcels: _match(routes, hop, parcels), f"{PARCELS}, is_loan boolean")
+
+    loans = []
+    for hop in range(1, routes.hops + 1):
+        sent = matched(offers, hop)
+        loans.append(sent.where("is_loan"))
+        offers = sent.where("NOT is_loan")
+    at_shards = reduce(DataFrame.unionByName, loans).groupBy("receiver")
+    return at_shards.applyInArrow(_join_loans, "receiver long, lender long, start long, end long")
 
 
-def _match(bucket: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-    offers, holders = receive(parcels, _PASSAGE)
-    order = np.lexsort((holders, offers["doc_id"], offers["content"], offers["anchor"]))
-    offers, holders = offers[order], holders[order]
-    anchors, ids = offers["anchor"], offers["doc_id"]
+def _match(routes: Routes, hop: int, parcels: pa.Table) -> pa.Table:
+    """The loans that the offers at one stop settle. A stop before the last relays the offers that are still open."""
+    offers, _ = receive(parcels, _OFFER)
+    offers = offers[np.lexsort([offers[name] for name in ("holder", "doc_id", "content", "anchor")])]
+    anchors, ids, holders = (offers[name].copy() for name in ("anchor", "doc_id", "holder"))
     new_variant = changes(anchors, offers["content"])
-    variants = np.flatnonzero(new_variant)
-    first_copy = variants[np.cumsum(new_variant) - 1]
+    variants, variant = np.flatnonzero(new_variant), np.cumsum(new_variant) - 1
+    first_copy = variants[variant]
     copies, originals = np.flatnonzero(ids > ids[first_copy]), np.flatnonzero(ids == ids[first_copy])
 
+    is_last = hop == routes.hops
     low, high = (np.searchsorted(anchors[variants], anchors[originals], side) for side in ("left", "right"))
-    few = (high - low <= _MOST_VARIANTS) & (anchors[originals] != _CROWDED)
+    # A relay passes on one variant more than is allowed, which shows the last stop that the anchor is crowded.
+    crowded = ((high if is_last else variant[originals]) - low > _MOST_VARIANTS) | (anchors[originals] == _CROWDED)
+    few, relayed = ~crowded & is_last, offers[originals[~crowded & (not is_last)]]
     askers, others = np.repeat(originals[few], (high - low)[few]), variants[ranges(low[few], high[few])]
     needed = (ids[others] < ids[askers]) & (holders[others] != holders[askers])
 
-    borrowers = np.concatenate([copies, askers[needed], originals[~few]])
-    lent = np.concatenate([first_copy[copies], others[needed], originals[~few]])
+    borrowers = np.concatenate([copies, askers[needed], originals[crowded]])
+    lent = np.concatenate([first_copy[copies], others[needed], originals[crowded]])
     loans = records(_LOAN, lender=holders[lent], start=offers["start"][lent], length=offers["length"][lent])
-    return send(loans, holders[borrowers], bucket[0].as_py())
+    stop = parcels["receiver"][0].as_py()
+    sent = [send(loans, holders[borrowers], stop), routes.forward(relayed, relayed["anchor"], stop, hop)]
+    return pa.concat_tables(sent).append_column("is_loan", pa.array(np.repeat([True, False], list(map(len, sent)))))
 
 
 def _join_loans(shard: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:

@@ -1,8 +1,4 @@
-"""Documents dealt into shards of bounded size, and compact messages between the shards.
-
-A fingerprint is a few bytes, far less than the overhead of a Spark row. So fingerprints travel in *parcels*: one
-row for each sender and receiver, whose body is a compressed NumPy record array.
-"""
+"""Documents dealt into shards of bounded size, and the corpus counts of hashes that the shards find."""
 
 from __future__ import annotations
 
@@ -17,46 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlens.llm.arrays import Ragged, changes, count_distinct, find_sorted
-from cartlens.llm.frames import pack
+from cartlens.llm.arrays import Ragged, count_distinct, find_sorted
+from cartlens.llm.frames import grouped, pack
+from cartlens.llm.parcels import PARCELS, Routes, receive, records, send
 
-PARCELS = "receiver long, sender long, size long, body binary"
 LAST_ID = np.iinfo(np.int64).max
 
 _SHARDS_PER_BUCKET = 8
-_TALLY = np.dtype([("key", "u4"), ("count", "u4")])
-
-
-def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    """Columns of equal length as one record array."""
-    return np.rec.fromarrays([fields[name] for name in dtype.names], dtype=dtype).view(np.ndarray)
-
-
-def send(contents: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-    """One parcel for each receiver. Records are stored byte plane by byte plane, which compresses well."""
-    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
-    planes = contents.view(np.uint8).reshape(-1, contents.itemsize).take(order, axis=0).T
-    starts = np.flatnonzero(changes(receivers[order]))
-    sizes = np.diff(starts, append=len(order))
-    codec = pa.Codec("zstd")
-    bodies = [codec.compress(planes[:, at : at + size].tobytes(), asbytes=True) for at, size in zip(starts, sizes)]
-    return pa.table(
-        {
-            "receiver": receivers[order[starts]].astype(np.int64),
-            "sender": np.full(len(starts), sender),
-            "size": sizes,
-            "body": pa.array(bodies, pa.binary()),
-        }
-    )
-
-
-def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in some parcels, and the sender of each."""
-    sizes, codec = parcels["size"].to_numpy(), pa.Codec("zstd")
-    planes = [np.empty((dtype.itemsize, 0), np.uint8)]
-    for size, body in zip(sizes.tolist(), parcels["body"].to_pylist()):
-        planes.append(np.frombuffer(codec.decompress(body, size * dtype.itemsize), np.uint8).reshape(-1, size))
-    return np.hstack(planes).T.ravel().view(dtype), np.repeat(parcels["sender"].to_numpy(), sizes)
+_TALLY = np.dtype([("key", "i8"), ("count", "u4")])
 
 
 class Shard(NamedTuple):
@@ -85,55 +49,72 @@ class Shards:
 
     def __init__(self, docs: DataFrame, shard_bytes: int):
         total = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
-        self.count = math.ceil(total / shard_bytes)
-        self.buckets = math.ceil(self.count / _SHARDS_PER_BUCKET)
-        self.packed = pack(docs, shard=F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
+        count = math.ceil(total / shard_bytes)
+        self.routes = Routes.to(math.ceil(count / _SHARDS_PER_BUCKET))
+        self.packed = pack(docs, shard=F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
 
     def map(self, work: Callable[[Shard], pa.Table], schema: StructType | str) -> DataFrame:
         """Run ``work`` on every shard."""
-        return self._grouped().applyInArrow(lambda key, table: work(_open(key, table)), schema)
+        return grouped(self.packed, "shard").applyInArrow(lambda key, table: work(_open(key, table)), schema)
 
     def deliver(
         self, mail: DataFrame, work: Callable[[Shard, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Run ``work`` on every shard and the rows of ``mail`` whose ``receiver`` it is."""
-        both = self._grouped().cogroup(mail.groupBy("receiver"))
+        both = grouped(self.packed, "shard").cogroup(mail.groupBy("receiver"))
         return both.applyInArrow(lambda key, table, received: work(_open(key, table), received), schema)
 
-    def _grouped(self):
-        return self.packed.toDF("row", "shard").groupBy("shard")
-
 
-class Repeats:
-    """How often the hashes that all shards report occur in the corpus, for those that occur more than once.
+def count_repeats(shards: Shards, hashes_of: Callable[[Shard], np.ndarray]) -> DataFrame:
+    """Parcels that tell each shard how often its hashes occur in the corpus, for those that occur more than once.
 
-    Shards count their own hashes first, so the most frequent one costs a single record per shard. Only the bucket
-    and 32 further bits of a hash travel; the rare confusion makes a count too high, equally so for every shard.
+    Counts are added up in the shard and again at every stop, so the most frequent hash costs one record per sender.
+    Hashes that share a key are counted together; that is rare, and the same for every shard.
     """
+    routes = shards.routes
 
-    def __init__(self, shards: Shards):
-        self._key_space = np.uint64(shards.buckets << 32)
+    def report(shard: Shard) -> pa.Table:
+        keys, counts = count_distinct(routes.keys(hashes_of(shard)))
+        return routes.forward(records(_TALLY, key=keys, count=counts), keys, shard.number, hop=0)
 
-    def count(self, shards: Shards, hashes_of: Callable[[Shard], np.ndarray]) -> DataFrame:
-        """Parcels that tell each shard about its repeated hashes."""
+    def answered(tallies: DataFrame, hop: int) -> DataFrame:
+        def relay(stop: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+            sums, _ = _sums(receive(parcels, _TALLY)[0])
+            return routes.forward(sums, sums["key"], stop[0].as_py(), hop)
 
-        def report(shard: Shard) -> pa.Table:
-            keys, counts = count_distinct(hashes_of(shard) % self._key_space)
-            return send(records(_TALLY, key=keys, count=counts), keys >> np.uint64(32), shard.number)
+        if hop == routes.hops:
+            return tallies.groupBy("receiver").applyInArrow(_add_up, PARCELS)
+        totals = answered(tallies.groupBy("receiver").applyInArrow(relay, PARCELS), hop + 1)
+        return grouped(tallies, "receiver").cogroup(totals.groupBy("receiver")).applyInArrow(_pass_back, PARCELS)
 
-        return shards.map(report, PARCELS).groupBy("receiver").applyInArrow(_add_up, PARCELS)
+    return answered(shards.map(report, PARCELS), hop=1)
 
-    def look_up(self, parcels: pa.Table, hashes: np.ndarray) -> np.ndarray:
-        """The corpus count of each of a shard's hashes, from the parcels that it received."""
-        tallies, buckets = receive(parcels, _TALLY)
-        keys = (buckets << 32 | tallies["key"]).astype(np.uint64)
-        order = np.argsort(keys)
-        return np.append(tallies["count"][order], 1)[find_sorted(keys[order], hashes % self._key_space)]
+
+def corpus_counts(repeats: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """The count of each key, from the parcels of ``count_repeats`` that its sender received."""
+    tallies, _ = receive(repeats, _TALLY)
+    order = np.argsort(tallies["key"])
+    return np.append(tallies["count"][order], 1)[find_sorted(tallies["key"][order], keys)]
+
+
+def _sums(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One tally for each key, and which of these each given tally went into."""
+    keys, which = np.unique(tallies["key"], return_inverse=True)
+    counts = np.minimum(np.bincount(which, tallies["count"]), np.iinfo(np.uint32).max)
+    return records(_TALLY, key=keys, count=counts), which
 
 
 def _add_up(bucket: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
     tallies, senders = receive(parcels, _TALLY)
-    _, which = np.unique(tallies["key"], return_inverse=True)
-    tallies["count"] = np.minimum(np.bincount(which, tallies["count"]), np.iinfo(np.uint32).max)[which]
-    repeated = np.flatnonzero(tallies["count"] > 1)
-    return send(tallies[repeated], senders[repeated], bucket[0].as_py())
+    sums, which = _sums(tallies)
+    return _reply(tallies["key"], sums["count"][which], senders, bucket[0].as_py())
+
+
+def _pass_back(stop: tuple[pa.Scalar, ...], parcels: pa.Table, repeats: pa.Table) -> pa.Table:
+    tallies, senders = receive(parcels, _TALLY)
+    return _reply(tallies["key"], corpus_counts(repeats, tallies["key"]), senders, stop[0].as_py())
+
+
+def _reply(keys: np.ndarray, counts: np.ndarray, senders: np.ndarray, stop: int) -> pa.Table:
+    repeated = np.flatnonzero(counts > 1)
+    return send(records(_TALLY, key=keys[repeated], count=counts[repeated]), senders[repeated], stop)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from cartlens.llm.arrays import Ragged, covered, offsets_of
 from cartlens.llm.count_tree import SetLinker
 from cartlens.llm.fm_index import FMIndex, WaveletTree
-from cartlens.llm.shards import receive, records, send
+from cartlens.llm.parcels import receive, records, send
 from cartlens.llm.suffix_array import SuffixArray
 
 thorough = settings(max_examples=150, deadline=None, database=None)

@@ -1,8 +1,9 @@
 import random
+from itertools import combinations
 
 import pytest
 
-from cartlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from cartlens.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm.brute_force import shingle_groups
 from tests.llm.corpora import (
     assert_extras_are_carried,
@@ -42,10 +43,21 @@ def overlapping_choices():
 )
 def test_groups_equal_those_from_all_pairs(spark, corpus, width, threshold, tile_shingles):
     docs = documents(spark, corpus())
-    found = near_duplicate_groups(docs, width, threshold, tile_shingles=tile_shingles, shard_bytes=5000)
+    found = JaccardJoin(docs, width, threshold, tile_shingles=tile_shingles, shard_bytes=5000).groups()
     assert_rows(found, shingle_groups(corpus(), width, threshold))
 
 
+def test_pairs_and_copies_together_are_all_links(spark):
+    pairs = overlapping_choices()
+    pairs += [(1000 + doc_id, text.upper()) for doc_id, text in pairs[:20]]
+    sets = {doc_id: frozenset(text.lower().split()) for doc_id, text in pairs}
+    firsts = {words: doc_id for doc_id, words in reversed(sets.items())}
+    links = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(firsts.values()), 2)]
+    join = JaccardJoin(documents(spark, pairs), width=1, tile_shingles=6000)
+    assert_rows(join.pairs(), [link for link in links if link[2] >= 0.8])
+    assert_rows(join.copies(), [(doc_id, firsts[words]) for doc_id, words in sets.items() if firsts[words] < doc_id])
+
+
 def test_the_threshold_itself_links_and_one_of_each_group_stays(spark):
     words = [f"w{number}" for number in range(30)]
     pairs = [(3, words[:10]), (2, words[:9]), (5, words[20:29]), (4, words[20:28]), (6, []), (7, []), (None, words[:9])]
@@ -56,9 +68,10 @@ def test_the_threshold_itself_links_and_one_of_each_group_stays(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+    join = JaccardJoin(documents(spark, []))
+    assert join.groups().collect() == join.pairs().collect() == join.copies().collect() == []
 
 
 def test_a_threshold_that_links_everything_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
-        near_duplicate_groups(documents(spark, []), threshold=0)
+        JaccardJoin(documents(spark, []), threshold=0)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cartlens.llm import parcels
 from cartlens.llm.lending import borrowed_passages
 from cartlens.llm.shards import Shards
 from cartlens.llm.substring_dedup import remove_repeated_words, word_windows
@@ -61,6 +62,15 @@ def test_repeated_bytes_go_however_the_corpus_is_sharded(spark, corpus, shard_by
     assert_rows([(r.doc_id, r.n_bytes, r.n_removed, r.spans, r.text is None, bytes(r.kept_bytes)) for r in found], expected)
 
 
+@pytest.mark.parametrize("corpus", [copied_corpus, tiny_alphabet])
+def test_relaying_over_several_hops_changes_nothing(spark, monkeypatch, corpus):
+    monkeypatch.setattr(parcels, "_MOST_RECEIVERS", 2)
+    pairs, docs = corpus(), documents(spark, corpus())
+    assert Shards(docs, 500).routes.hops > 1
+    expected = [(doc_id, spans_of(marks)) for (doc_id, _), marks in zip(pairs, repeat_marks(pairs, words_of, 13))]
+    assert_rows(remove_repeated_words(docs, shard_bytes=500).select("doc_id", "spans").collect(), expected)
+
+
 def test_kept_words_keep_their_layout_and_matches_never_cross_documents(spark):
     docs = documents(spark, [(1, "a b c"), (2, "d e"), (3, " x\ta  b\nc\n\ny\n"), (4, "c d e")])
     assert_rows(
