@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from cartlens.llm.arrays import changes
+from cartlens.llm.arrays import changes, ranges
 
 _LANE_LENGTH = 64
+_SEARCH_STRIDE = 24
 
 
 def sort_suffixes(prefixes: np.ndarray, depth: int) -> np.ndarray:
@@ -59,8 +60,21 @@ class SuffixArray:
         return shared.take(self.order)
 
     def find(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For the string at each start of other ``data``, the slot of a suffix that begins with it, or -1."""
-        octets = _octets(data, self._width)
+        """For the string at each start of other ``data``, the start of a suffix that begins with it, or -1.
+
+        A match usually goes on, which places the next strings as well; so only some are searched for at first.
+        """
+        octets, found = _octets(data, self._width), np.full(len(data), -1)
+        ours = self._search(octets, starts[::_SEARCH_STRIDE])
+        ours, theirs = ours[ours >= 0], starts[::_SEARCH_STRIDE][ours >= 0]
+        limit = np.minimum(self._size - ours, len(data) - theirs).clip(max=self._width + _SEARCH_STRIDE)
+        placed = _extend(self._octets, ours, octets, theirs, np.full_like(ours, self._width), limit) - self._width + 1
+        found[ranges(theirs, theirs + placed)] = ranges(ours, ours + placed)
+        rest = starts[found[starts] < 0]
+        found[rest] = self._search(octets, rest)
+        return found[starts]
+
+    def _search(self, octets: np.ndarray, starts: np.ndarray) -> np.ndarray:
         prefixes, beyond_width = octets[starts].byteswap(), np.uint64(2**64 - 1 >> 8 * self._width)
         found = np.full(len(starts), -1)
         searching = np.argsort(prefixes)
@@ -73,7 +87,7 @@ class SuffixArray:
             limit = np.minimum(self._size - ours, self._width)
             same = _extend(self._octets, ours, octets, theirs, np.zeros_like(ours), limit)
             equal = same == self._width
-            found[searching[equal]] = middle[equal]
+            found[searching[equal]] = ours[equal]
             smaller = (same == limit) | (self._octets[ours + same] % 256 < octets[theirs + same] % 256)
             low, high = np.where(smaller, middle + 1, low), np.where(smaller & ~equal, high, middle)
         return found

@@ -52,9 +52,9 @@ def test_suffixes_are_sorted_compared_and_found(data, other, width):
     assert suffixes.common_prefixes().tolist() == shared
 
     starts = np.arange(len(other) - width + 1)
-    for start, slot in zip(starts, suffixes.find(np.frombuffer(other, np.uint8), starts)):
+    for start, found in zip(starts, suffixes.find(np.frombuffer(other, np.uint8), starts)):
         wanted = other[start : start + width]
-        assert ordered[slot].startswith(wanted) if slot >= 0 else wanted not in data
+        assert data.startswith(wanted, found) if found >= 0 else wanted not in data
 
 
 @thorough
@@ -83,7 +83,8 @@ def test_matching_statistics_are_the_longest_indexed_endings(indexed, streamed,
     longest = [max(n for n in range(min(limit, len(e)) + 1) if holders(e[len(e) - n :])) for e in endings]
     assert matches.lengths.tolist() == longest
     full = np.flatnonzero(matches.lengths == limit)
-    assert index.earliest_ids(matches.intervals[:, full]).tolist() == [min(holders(endings[at][-limit:])) for at in full]
+    earliest = [min(holders(endings[at][-limit:])) for at in full]
+    assert index.earliest_ids(matches.intervals[:, full]).tolist() == earliest
 
 
 def link_all(sets, threshold, groups):
