@@ -18,7 +18,9 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 CONTAMINATION_REPORT = f"""
-WITH items AS (SELECT item_id::VARCHAR AS item_id, regexp_extract_all({_LOWER}, '{_PLAIN_WORD}') AS words FROM benchmark),
+WITH items AS (
+    SELECT item_id::VARCHAR AS item_id, regexp_extract_all({_LOWER}, '{_PLAIN_WORD}') AS words FROM benchmark
+),
 windows AS (
     SELECT item_id, words[place : place + 12] AS phrase
     FROM (SELECT *, generate_subscripts(words, 1) AS place FROM items) WHERE place = 1 OR place + 12 <= len(words)

@@ -63,8 +63,9 @@ def mix_sources(
     stretches = stretches.select("pattern", "stretch", _sum_before(["pattern"], "stretch").alias("start"))
 
     placed = rows.join(lookup(stretches, plan, ["pattern"]), ["pattern", "stretch"])
-    placed = placed.withColumn("middle", F.col("start") + _sum_before(["pattern", "stretch"], "draw") + F.col("size") / 2)
-    visits = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda n: F.col("middle") + n * F.col("pattern_size"))
+    before = F.col("start") + _sum_before(["pattern", "stretch"], "draw")
+    placed = placed.withColumn("middle", before + F.col("size") / 2)
+    visits = F.array(*(F.col("middle") + epoch * F.col("pattern_size") for epoch in range(max_epochs)))
     drawn_for = F.transform(
         F.filter(visits, lambda at: (at < F.array_max("ends")) & (F.col("size") > 0)),
         lambda at: F.col("pattern")[F.size(F.filter("ends", lambda end: end <= at))],

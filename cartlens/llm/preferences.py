@@ -30,13 +30,14 @@ class ChatTemplate:
         return F.array_join(F.transform(turns, lambda turn: F.concat(self.heading(turn), self.body(turn))), "")
 
     def mask(self, turns: Column) -> Column:
-        """Runs of ``length`` code points that cover the rendered turns; only the trained role's bodies are ``trained``."""
+        """Runs of ``length`` code points over the rendered turns; only the trained role's bodies are ``trained``."""
 
         def run(text: Column, trained: Column) -> Column:
             return F.struct(F.length(text).alias("length"), trained.alias("trained"))
 
         def runs(turn: Column) -> Column:
-            return F.array(run(self.heading(turn), F.lit(False)), run(self.body(turn), turn["role"] == self.trained_role))
+            is_answer = turn["role"] == self.trained_role
+            return F.array(run(self.heading(turn), F.lit(False)), run(self.body(turn), is_answer))
 
         return F.flatten(F.transform(turns, runs))
 

@@ -18,7 +18,7 @@ STEPS_PER_EPOCH = 8
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_epochs: int
 ) -> dict[Source, Fraction]:
-    """Share ``total`` by weight. No source gets more than ``max_epochs`` times its size; the others share the excess."""
+    """Share ``total`` by weight. No source gets over ``max_epochs`` times its size; the others share the excess."""
     targets = dict.fromkeys(sizes, Fraction(0))
     weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     left, weight_left = Fraction(total), sum(weighted.values())

@@ -67,7 +67,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, fetche
         .where("copies > 1")
     )
     date = (fetched or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    written = lookup(rows, originals, ["content"], "left").mapInArrow(partial(_write_archive, folder, date), "path string")
+    rows = lookup(rows, originals, ["content"], "left")
+    written = rows.mapInArrow(partial(_write_archive, folder, date), "path string")
     written.write.format("noop").mode("overwrite").save()
 
 

@@ -86,7 +86,7 @@ class Archive:
                 yield first + at
 
     def _record_at(self, offset: int) -> Record | None:
-        """The record here, if a gzip member with a right checksum holds WARC headers and as long a block as they say."""
+        """The record here, if an intact gzip member holds WARC headers and as long a block as they say."""
         unpacker, data, position = zlib.decompressobj(_GZIP_FRAMING), bytearray(), offset
         while not unpacker.eof:
             packed = self._read(position, _STEP_BYTES)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import cycle
 
 import duckdb
 from pyspark.sql import functions as F
@@ -83,7 +84,8 @@ def odd_corpus():
 
 def documents(spark, pairs):
     """Pairs of id and text as a table of documents, in several partitions."""
-    rows = [(i, t, ["en", "de", None][n % 3], ["a", "b", None][n % 3], t and len(t) or 0) for n, (i, t) in enumerate(pairs)]
+    origins = cycle([("en", "a"), ("de", "b"), (None, None)])
+    rows = [(doc_id, text, *next(origins), None if text is None else len(text)) for doc_id, text in pairs]
     return frame(spark, rows, DOCUMENTS).repartition(3)
 
 
@@ -94,7 +96,7 @@ def with_clashing_columns(rows):
 def assert_extras_are_carried(result, results):
     """The clashing columns come out unchanged, but for those that a result replaces."""
     [first] = result.limit(1).toArrow().to_pylist()
-    assert {name for name in CLASHING if first.get(name) == "extra"} == {n for n in CLASHING if n.lower() not in results}
+    assert all((first.get(name) == "extra") == (name.lower() not in results) for name in CLASHING)
     assert len({name.lower() for name in result.columns}) == len(result.columns)
 
 

@@ -14,10 +14,8 @@ ITEMS = "item_id bigint, text string"
 def test_hits_equal_a_search_for_every_window(spark, automaton_bytes):
     rng = random.Random(0)
     items = [(item_id, prose(rng, count)) for item_id, count in [(2, 40), (10, 13), (9, 12), (4, 3), (5, 80)]]
-    quoted = [
-        (100 + n, f"{prose(rng, rng.randrange(300))} «X» {text[rng.choice([0, 9]) :].replace(' ', ', ')}. {prose(rng, 3)}")
-        for n, (_, text) in enumerate(items * 6)
-    ]
+    quotes = [text[rng.choice([0, 9]) :].replace(" ", ", ") for _, text in items * 6]
+    quoted = list(enumerate((f"{prose(rng, rng.randrange(300))} «X» {text}. {prose(rng, 3)}" for text in quotes), 100))
     items += [items[0], (11, items[0][1]), (None, "One!"), (6, None), (7, "?!"), (8, "la LA")]
     pairs = odd_corpus() + quoted + [(200, "la"), (201, "la")]
 

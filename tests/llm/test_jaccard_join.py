@@ -52,7 +52,8 @@ def test_pairs_and_copies_together_are_all_links(spark):
     pairs += [(1000 + doc_id, text.upper()) for doc_id, text in pairs[:20]]
     sets = {doc_id: frozenset(text.lower().split()) for doc_id, text in pairs}
     firsts = {words: doc_id for doc_id, words in reversed(sets.items())}
-    links = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(firsts.values()), 2)]
+    distinct = sorted(firsts.values())
+    links = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(distinct, 2)]
     join = JaccardJoin(documents(spark, pairs), width=1, tile_shingles=6000)
     assert_rows(join.pairs(), [link for link in links if link[2] >= 0.8])
     assert_rows(join.copies(), [(doc_id, firsts[words]) for doc_id, words in sets.items() if firsts[words] < doc_id])

@@ -29,7 +29,8 @@ def table(source, name, *columns):
 
 @pytest.mark.parametrize("name", ["repeated_word_report", "contamination_report", "near_duplicate_report"])
 def test_the_job_returns_what_its_sql_states(spark, sample, name):
-    actual, expected = getattr(jobs, name)(spark, sample).toArrow(), run_corpus_sql(sample, getattr(jobs_sql, name.upper()))
+    actual = getattr(jobs, name)(spark, sample).toArrow()
+    expected = run_corpus_sql(sample, getattr(jobs_sql, name.upper()))
     assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     assert_rows(actual, expected)
 
@@ -75,7 +76,8 @@ def test_all_pages_come_back_from_the_archives(spark, sample):
     last, expected = {html: page_id for page_id, html in pages}, []
     for page_id, html in pages:
         kind = ("response", None) if last[html] == page_id else ("revisit", last[html])
-        expected.append((page_id, len(html.encode()), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode(), *kind))
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        expected.append((page_id, len(html.encode()), digest, *kind))
     assert_rows(jobs.archived_pages(spark, sample), expected)
 
 

@@ -22,7 +22,8 @@ def trained_text(text, mask):
 
 def test_a_worked_example(spark):
     start = [("system", "Be brief."), ("user", "2+2?")]
-    pairs = spark.createDataFrame([(1, [*start, ("assistant", "4")], [*start, ("assistant", "5"), ("user", "No")])], PAIRS)
+    chosen, rejected = [*start, ("assistant", "4")], [*start, ("assistant", "5"), ("user", "No")]
+    pairs = spark.createDataFrame([(1, chosen, rejected)], PAIRS)
     row = format_preferences(pairs, ChatTemplate("[", "] ", ";")).first()
     assert (row.prompt, row.n_prompt_turns, row.usable) == ("[system] Be brief.;[user] 2+2?;", 2, True)
     assert (row.chosen, row.chosen_mask) == ("[assistant] 4;", [(12, False), (2, True)])
@@ -53,7 +54,7 @@ def test_odd_pairs_equal_a_plain_rendering(spark):
 
 
 def test_turns_are_gathered_once_and_in_a_fixed_order(spark):
-    rows = [(1, 10, "user", "c"), (1, 2, "user", "b"), (1, 2, "user", "b"), (1, 2, None, "a"), (1, None, "system", None)]
+    rows = [(1, 10, "user", "c"), *[(1, 2, "user", "b")] * 2, (1, 2, None, "a"), (1, None, "system", None)]
     turns = frame(spark, [*rows, (None, 0, "user", "lost")], "conv_id bigint, turn bigint, role string, text string")
     expected = [(1, [("system", None), (None, "a"), ("user", "b"), ("user", "c")])]
     assert gather_conversations(with_clashing_columns(turns)).collect() == expected

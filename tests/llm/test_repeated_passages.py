@@ -48,7 +48,8 @@ def test_repeated_words_go_however_the_corpus_is_sharded(spark, corpus, shard_by
         (doc_id, len(marks), sum(marks), spans_of(marks), text is None, left_of(words_of(text), marks))
         for (doc_id, text), marks in zip(pairs, repeat_marks(pairs, words_of, width))
     ]
-    assert_rows([(r.doc_id, r.n_words, r.n_removed, r.spans, r.text is None, words_of(r.text)) for r in found], expected)
+    actual = [(r.doc_id, r.n_words, r.n_removed, r.spans, r.text is None, words_of(r.text)) for r in found]
+    assert_rows(actual, expected)
 
 
 @pytest.mark.parametrize(("corpus", "shard_bytes"), CASES)
@@ -59,7 +60,8 @@ def test_repeated_bytes_go_however_the_corpus_is_sharded(spark, corpus, shard_by
         (doc_id, len(marks), sum(marks), spans_of(marks), text is None, bytes(left_of(utf8(text), marks)))
         for (doc_id, text), marks in zip(pairs, repeat_marks(pairs, utf8, 50))
     ]
-    assert_rows([(r.doc_id, r.n_bytes, r.n_removed, r.spans, r.text is None, bytes(r.kept_bytes)) for r in found], expected)
+    actual = [(r.doc_id, r.n_bytes, r.n_removed, r.spans, r.text is None, bytes(r.kept_bytes)) for r in found]
+    assert_rows(actual, expected)
 
 
 @pytest.mark.parametrize("corpus", [copied_corpus, tiny_alphabet])
