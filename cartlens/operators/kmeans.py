@@ -40,7 +40,8 @@ def _seeded_members(vectors: DataFrame, clusters: int) -> DataFrame:
     seeds = []
     while len(seeds) < clusters and (seed := measured.where("least_distance > 1e-12").orderBy(waiting_time).first()):
         seeds.append(seed.point)
-        columns = (F.sum(F.when(F.col("point") == point, F.col("value"))).alias(str(n)) for n, point in enumerate(seeds))
+        own_values = (F.when(F.col("point") == point, F.col("value")) for point in seeds)
+        columns = (F.sum(values).alias(str(n)) for n, values in enumerate(own_values))
         measured = _distances(vectors, vectors.where(F.col("point").isin(seeds)).groupBy("axis").agg(*columns))
     return stage(measured.selectExpr("point", "nearest AS cluster"), "clusters")
 

@@ -33,9 +33,8 @@ def absorption(moves: DataFrame) -> DataFrame:
     a restarted Krylov method, which recognises a cycle that holds walks for long after a few steps.
     """
     moves = stage(moves, "moves")
-    chain = _without_loops(
-        moves.selectExpr("state", "next_state", "weight AS chance", "if(success, weight, 0) AS success", "weight AS steps")
-    )
+    gains = ("if(success, weight, 0) AS success", "weight AS steps")
+    chain = _without_loops(moves.selectExpr("state", "next_state", "weight AS chance", *gains))
     most_moves = 2 * chain.count()
     for _ in range(_MOST_DOUBLINGS):
         if not 0 < _two_move_paths(chain) <= most_moves:
@@ -69,7 +68,7 @@ def _two_move_paths(chain: DataFrame) -> float:
 
 
 def _two_moves(chain: DataFrame) -> DataFrame:
-    first = chain.where("next_state IS NOT NULL").selectExpr("state AS origin", "next_state AS state", "chance AS first")
+    first = chain.selectExpr("state AS origin", "next_state AS state", "chance AS first").where("state IS NOT NULL")
     onward = lookup(first, chain, ["state"]).selectExpr(
         "origin AS state", "next_state", *(f"first * {column} AS {column}" for column in ("chance", *_GAINS))
     )
@@ -116,7 +115,8 @@ def _change_products(trails: DataFrame) -> dict[str, np.ndarray]:
             for n in steps
         )
     )
-    means = changes.selectExpr(*(f"avg({gain}{a} * {gain}{b})" for gain in _GAINS for a in steps for b in steps)).first()
+    products = (f"avg({gain}{a} * {gain}{b})" for gain in _GAINS for a in steps for b in steps)
+    means = changes.selectExpr(*products).first()
     return dict(zip(_GAINS, np.nan_to_num(np.array(means, float)).reshape(-1, len(steps), len(steps))))
 
 

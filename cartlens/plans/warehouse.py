@@ -115,7 +115,8 @@ def _own_day() -> Column:
 
 def daily_actions_table(spark: SparkSession, path: str) -> DailyTable:
     """The table that holds each action once, in the folder of the day on which it happened."""
-    return DailyTable(spark, path, StructType(list(SCHEMAS["user_visit_action"])).add("day", "string"), order="event_id")
+    schema = StructType(list(SCHEMAS["user_visit_action"])).add("day", "string")
+    return DailyTable(spark, path, schema, order="event_id")
 
 
 def merge_actions(table: DailyTable, delivery: DataFrame) -> None:
@@ -159,7 +160,8 @@ def actions_validate(spark: SparkSession, source: str, output: str | None = None
     results, actions = FolderTables(spark, output or new_folder(spark, "results")), read_actions(spark, source)
     lookups = (read_table(spark, source, name) for name in ("user_info", "city_info", "product_info"))
     quarantine = results.recreate("quarantine", with_reject_reason(actions, *lookups).where("reason IS NOT NULL"))
-    results.recreate("user_visit_action.parquet", lookup(actions, quarantine.select("event_id"), ["event_id"], "left_anti"))
+    accepted = lookup(actions, quarantine.select("event_id"), ["event_id"], "left_anti")
+    results.recreate("user_visit_action.parquet", accepted)
     return quarantine.groupBy("event_id", "reason").agg(F.count("*").alias("copies"))
 
 

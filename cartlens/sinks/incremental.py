@@ -162,7 +162,8 @@ class _DeliveryFolders:
         self._remove_superseded()
 
     def _remove_superseded(self) -> None:
-        current, grace = {folder.name for folder in self._manifest.folders}, int(self.spark.conf.get(KEEP_SETTING, "30"))
+        current = {folder.name for folder in self._manifest.folders}
+        grace = int(self.spark.conf.get(KEEP_SETTING, "30"))
         for name, last_listed in list(self._written.items()):
             if name in current:
                 self._written[name] = self._manifest.number

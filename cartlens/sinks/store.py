@@ -15,7 +15,8 @@ USER_COUNTERS_KEY = "day:userId:adsId"
 BLACKLIST_KEY = "blacklist"
 
 # The fields of totals and counters begin with their day.
-_BY_KEY_AND_DAY = Layout("store_field", period="store_key, if(store_field LIKE '____-__-__:%', left(store_field, 10), '')")
+_DAY_OF_FIELD = "if(store_field LIKE '____-__-__:%', left(store_field, 10), '')"
+_BY_KEY_AND_DAY = Layout("store_field", period=f"store_key, {_DAY_OF_FIELD}")
 
 
 class DashboardStore(KeyedTable):

@@ -56,11 +56,12 @@ class CityTotals(View):
 
 
 class TopAds(View):
-    """Each day's three most clicked ads per area. Counts only grow, so they are among the old three and those clicked."""
+    """Each day's three most clicked ads per area. Counts only grow, so only the old three and the clicked compete."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = "day string, area string, ads_id string, click_count bigint"
-        self.table = KeyedTable(spark, f"{folder}/area_totals", columns, AREA_GRAIN, Layout("area, ads_id", period="day"))
+        layout = Layout("area, ads_id", period="day")
+        self.table = KeyedTable(spark, f"{folder}/area_totals", columns, AREA_GRAIN, layout)
 
     def update(self, batch: ClickBatch) -> StoreChanges:
         key = F.concat(F.lit(TOP_ADS_KEY_PREFIX), "day")
@@ -69,8 +70,8 @@ class TopAds(View):
             partial(self.table.add, batch.name, count_clicks(batch.passed(), *AREA_GRAIN)),
             partial(batch.store.read, batch.clicks.select(key, "area").toDF(*batch.store.keys)),
         )
-        leaders = listed_counts(stored, "ads_id").selectExpr(_DAY_OF_KEY, "store_field AS area", "ads_id", "click_count")
-        counts = leaders.unionByName(self.table.last_set()).groupBy(*AREA_GRAIN)
+        leaders = listed_counts(stored, "ads_id").selectExpr(_DAY_OF_KEY, "store_field", "ads_id", "click_count")
+        counts = self.table.last_set().union(leaders).groupBy(*AREA_GRAIN)
         listing = top_ads_json(counts.agg(F.max("click_count").alias("click_count")))
         return StoreChanges(entries(listing, key, "area", "top_json"))
 
@@ -101,7 +102,8 @@ class LastHour(View):
         shown = listed_counts(batch.store.under(LAST_HOUR_KEY, touched=changes.select("ads_id")), "hour_minute")
         minutes = _added_up(changes.union(shown.drop("store_key")), "ads_id", "hour_minute")
         listing = F.nullif("minutes_json", F.lit("[]"))
-        return StoreChanges(entries(minutes_json(minutes), LAST_HOUR_KEY, "ads_id", listing), {_SHOWN_UNTIL: refresh_ms})
+        changed = entries(minutes_json(minutes), LAST_HOUR_KEY, "ads_id", listing)
+        return StoreChanges(changed, {_SHOWN_UNTIL: refresh_ms})
 
     def tick(self, batch: ClickBatch) -> StoreChanges | None:
         return None if self._refresh_ms(batch) == batch.store.notes.get(_SHOWN_UNTIL) else self.update(batch)

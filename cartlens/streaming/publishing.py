@@ -43,7 +43,11 @@ class PublishedDashboard(StreamJob):
         self.job = job
         self.catalog = CatalogTables(job.spark, database, f"{job.folder}/database")
         [totals] = (view.table for view in job.views if isinstance(view, CityTotals))
-        self.views = {"city_totals": ("{}", totals), "area_top3": (_AREA_TOP3, job.store), "last_hour": (_LAST_HOUR, job.store)}
+        self.views = {
+            "city_totals": ("{}", totals),
+            "area_top3": (_AREA_TOP3, job.store),
+            "last_hour": (_LAST_HOUR, job.store),
+        }
         self._published: dict[str, str] = {}
         for table in filter(KeyedTable.is_new, (totals, job.store)):
             table.upsert("empty", table.read())

@@ -168,7 +168,8 @@ def test_a_long_run_with_a_crash_at_a_fold_equals_the_simulation_in_few_folders(
 
 
 def test_a_user_with_a_colon_leaves_a_robot_at_one_row_for_two_seconds(spark, tmp_path):
-    lines = [(time, "0,n,c,robot,1") for time in range(4_000)] + [(1, "0,n,c,a:b,c"), (2, "0,n,c,a,b:c"), (3, "0,n,c,a,b:c")]
+    lines = [(time, "0,n,c,robot,1") for time in range(4_000)]
+    lines += [(1, "0,n,c,a:b,c"), (2, "0,n,c,a,b:c"), (3, "0,n,c,a,b:c")]
     job, (records,) = realtime_job(spark, str(tmp_path)), _deliveries(spark, lines)
     batch = ClickBatch("batch", parse_clicks(records), job.store, ["1970-01-01"], 3_999, None, has_colon_users=True)
     assert_rows(job.gate.tally(batch).groupBy("user_id").count(), [("robot", 2), ("a:b", 1), ("a", 2)])

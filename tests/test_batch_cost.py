@@ -20,7 +20,8 @@ def _ad_history(spark, rows):
     """Three days of clicks, of which more mean more users and more ads."""
     own_ms = f"{NOW} - 1 - id * {3 * DAY} DIV {rows}"
     line = f"concat_ws(',', {own_ms}, id % 5, id % 7, id, id DIV 3) AS log_line"
-    return spark.range(rows, numPartitions=1).selectExpr("id AS record_id", f"timestamp_millis({own_ms}) AS received_at", line)
+    arrival = f"timestamp_millis({own_ms}) AS received_at"
+    return spark.range(rows, numPartitions=1).selectExpr("id AS record_id", arrival, line)
 
 
 def _action_history(spark, rows):

@@ -43,7 +43,7 @@ def test_a_session_outlasts_midnight_and_a_change_of_user(run):
 
 
 def test_a_visit_survives_1800_seconds_but_not_1801(run):
-    actions = [at(1, "10:00:00"), at(2, "10:30:00", session_id="t"), at(3, "11:00:01", session_id=None), at(1, "10:00:00")]
+    actions = [at(1, "10:00:00"), at(2, "10:30:00", session_id="t"), at(3, "11:00:01", session_id=None)] * 2
     assert_rows(
         run("user_visits_by_gap", actions),
         [
@@ -124,7 +124,12 @@ def test_each_task_skips_the_pages_off_its_own_path(run):
     tasks = {"young": '{"endAge": 20, "targetPageFlow": "1,2,2"}', "all": '{"targetPageFlow": "1,9,2,1"}'}
     assert_rows(
         run("page_conversion_by_task", actions, user_info=[user(1, 20), user(2, 21)], task_conditions=tasks.items()),
-        [("young", "1->2", 1, 2, 0.5), ("young", "2->2", 1, 2, 0.5), ("all", "1->9", 1, 3, 1 / 3), ("all", "9->2", 1, 1, 1.0)],
+        [
+            ("young", "1->2", 1, 2, 0.5),
+            ("young", "2->2", 1, 2, 0.5),
+            ("all", "1->9", 1, 3, 1 / 3),
+            ("all", "9->2", 1, 1, 1.0),
+        ],
     )
 
 
@@ -151,8 +156,9 @@ def test_a_click_is_late_after_more_than_a_minute(run):
 
 
 def test_a_spike_needs_ten_clicks_and_more_than_five_times_the_mean(run):
-    lines = [(NOON + 59_999, n % 2, ad) for ad in ("above", "equal", "faded") for n in range(10)] + [(NOON, 0, "few")] * 9
-    lines += [(NOON - HOUR, 0, "above")] * 119 + [(NOON - HOUR, 0, "equal")] * 120 + [(NOON - HOUR - 1, 0, "faded")] * 120
+    lines = [(NOON, 0, "few")] * 9
+    lines += [(NOON + 59_999, n % 2, ad) for ad in ("above", "equal", "faded") for n in range(10)]
+    lines += [(NOON - HOUR, 0, "above")] * 119 + [(NOON - HOUR, 0, "equal"), (NOON - HOUR - 1, 0, "faded")] * 120
     spikes = run("ads_minute_spikes", ads_log=clicks(*lines)).where(f"minute_ms = {NOON}")
     assert_rows(spikes, [("above", NOON, 10, 119, 2), ("faded", NOON, 10, 0, 2)])
 
@@ -163,7 +169,8 @@ def test_the_sliding_hour_includes_its_start_but_not_its_end(run):
 
 
 def test_the_rolling_week_has_seven_calendar_days(run):
-    visits = [("11 23:59:59", 1, 1), ("12 00:00:00", 2, 1), ("18 23:59:59", 3, 1), ("18 10:00:00", 3, 2), ("18 10:00:00", 4, 9)]
+    visits = [("11 23:59:59", 1, 1), ("12 00:00:00", 2, 1), ("18 23:59:59", 3, 1)]
+    visits += [("18 10:00:00", 3, 2), ("18 10:00:00", 4, 9)]
     actions = [action(n, f"2019-07-{time}", user_id=who, city_id=city) for n, (time, who, city) in enumerate(visits)]
     assert_rows(
         run("active_users_rolling", actions, city_info=[(1, "c", "north"), (2, "d", None)]),

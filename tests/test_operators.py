@@ -208,7 +208,8 @@ def test_three_crawlers_that_see_everything_make_no_candidates(spark, monkeypatc
 
     monkeypatch.setattr(overlap, "_narrow_overlaps", counting)
     sessions = "explode(concat(array(-1L, -2L, -3L), sequence(7 * greatest(id, 1), 7 * greatest(id, 1) + 6))) AS group"
-    assert_rows(overlap.similar_pairs(spark.range(50_000).selectExpr("id AS item", sessions), 0.3), [(0, 1, 10, 10, 10)])
+    members = spark.range(50_000).selectExpr("id AS item", sessions)
+    assert_rows(overlap.similar_pairs(members, 0.3), [(0, 1, 10, 10, 10)])
     assert candidates == [1]
 
 
@@ -216,8 +217,8 @@ def test_the_share_summary_can_be_called_from_sql(spark):
     register_share_summary(spark)
     summaries = spark.sql(
         """SELECT shop, share_summary(collect_list(struct(colour, n)))
-           FROM VALUES (1, 'red', 4), (1, 'tan', 1), (1, '', 1), (1, NULL, 9), (2, NULL, 3), (3, 'red', 1), (3, 'tan', 799)
-                AS sales(shop, colour, n)
+           FROM VALUES (1, 'red', 4), (1, 'tan', 1), (1, '', 1), (1, NULL, 9), (2, NULL, 3),
+                       (3, 'red', 1), (3, 'tan', 799) AS sales(shop, colour, n)
            GROUP BY shop"""
     )
     expected = [(1, "red:66.67%, :16.67%, 其他:16.67%"), (2, "其他:100.00%"), (3, "tan:99.88%, red:0.12%, 其他:0.00%")]
