@@ -160,9 +160,9 @@ def _least_count(histogram: Mapping[tuple[int, int], int], max_ngrams: int | Non
     return math.inf
 
 
-def sorted_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sorted_arrays(entries: pa.Table | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of a model as sorted hashes, with masses and totals that end in a 0 for the hashes that are absent."""
-    hashes, mass, total = (entries[name].to_numpy() for name in ("hash", "mass", "total"))
+    hashes, mass, total = (np.asarray(entries[name]) for name in ("hash", "mass", "total"))
     order = np.argsort(hashes)
     return hashes[order], np.append(mass[order], np.float32(0)), np.append(total[order], np.float32(0))
 
@@ -176,6 +176,7 @@ def losses(model: tuple[np.ndarray, np.ndarray, np.ndarray], vocabulary: Vocabul
     probability = np.full(len(ngrams), 1 / (len(vocabulary.hashes) + 1))
     for endings, contexts in vocabulary.parts(ngrams):
         ending, context = find_sorted(hashes, endings), find_sorted(hashes, contexts)
-        np.divide(mass[ending] + mass[context] * probability, total[context], out=probability, where=context >= 0)
+        seen = total[context]
+        np.divide(mass[ending] + mass[context] * probability, seen, out=probability, where=seen > 0)
     unknown = ngrams & (1 << vocabulary.bits) - 1 == UNKNOWN
     return unknown * math.log(vocabulary.others + 1) - np.log(probability)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cartlens.llm import domain_score
 from cartlens.llm.arrays import Ragged
 from cartlens.llm.domain_score import cross_entropy_difference
 from cartlens.llm.ngram_model import FIRST_WORD, UNKNOWN, fit_model, fit_vocabulary, losses, sorted_arrays, tokenize
@@ -86,7 +87,9 @@ def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
         assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_scores_are_the_difference_of_two_textbook_models(spark):
+@pytest.mark.parametrize("askers_per_part", [2, 0.1], ids=["one copy of the models", "several"])
+def test_scores_are_the_difference_of_two_textbook_models(spark, monkeypatch, askers_per_part):
+    monkeypatch.setattr(domain_score, "_ASKERS_PER_PART", askers_per_part)
     general, special = essays(2, 60), [text.replace("1", "x") for text in essays(3, 50)]
     corpus, target = general + special[:10], special[10:]
     size = len(set(words_of(" ".join(corpus + target)))) + 1
