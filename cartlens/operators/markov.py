@@ -6,19 +6,19 @@ Both are solutions of x = gain + P · x. A chain of any size is solved in the sa
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup, with_group_totals
-from cartlens.workspace import checkpoint, stage
+from cartlens.workspace import cached, checkpoint, in_session, session_with, stage, task_count
 
 # What a walk gains on its way: one for a successful end, and one for each step.
 _GAINS = ("success", "steps")
 _STEPS_PER_CYCLE = 8
 _MOST_DOUBLINGS = 40
+_FEWEST_MOVES_PER_TASK = 50_000
 _TOLERANCE = 1e-13
 
 
@@ -32,7 +32,11 @@ def absorption(moves: DataFrame) -> DataFrame:
     one for as long as that leaves the table about as small, which disposes of long corridors. What remains is solved by
     a restarted Krylov method, which recognises a cycle that holds walks for long after a few steps.
     """
-    moves = stage(moves, "moves")
+    spark, moves = moves.sparkSession, stage(moves, "moves")
+    # Every pass has about the same size, so one layout is fixed for all instead of being adapted each time.
+    tasks = min(task_count(spark), moves.count() // _FEWEST_MOVES_PER_TASK + 1)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    moves = in_session(session_with(spark, {**settings, "spark.sql.shuffle.partitions": str(tasks)}), moves)
     gains = ("if(success, weight, 0) AS success", "weight AS steps")
     chain = _without_loops(moves.selectExpr("state", "next_state", "weight AS chance", *gains))
     most_moves = 2 * chain.count()
@@ -40,7 +44,8 @@ def absorption(moves: DataFrame) -> DataFrame:
         if not 0 < _two_move_paths(chain) <= most_moves:
             break
         chain = _without_loops(_two_moves(chain))
-    return lookup(moves.groupBy("state").agg(F.sum("weight").alias("weight")), _solve(chain), ["state"]).selectExpr(
+    solved = lookup(moves.groupBy("state").agg(F.sum("weight").alias("weight")), _solve(chain), ["state"])
+    return in_session(spark, solved).selectExpr(
         "state", "weight", "greatest(least(success, 1D), 0D) AS success_chance", "greatest(steps, 1D) AS expected_steps"
     )
 
@@ -77,32 +82,32 @@ def _two_moves(chain: DataFrame) -> DataFrame:
 
 def _solve(chain: DataFrame) -> DataFrame:
     """Take a few steps, jump to their combination with the least residual (reduced rank extrapolation), and repeat."""
-    values = gains = chain.where("next_state IS NULL").select("state", *_GAINS)
-    onward = chain.where("next_state IS NOT NULL").select("state", "next_state", "chance")
+    trails = chain.where("next_state IS NULL").selectExpr("state", *(f"{gain} AS {gain}0" for gain in _GAINS))
+    moves = chain.selectExpr("*", "next_state IS NULL AS ends").withColumn("source", F.coalesce("next_state", "state"))
     least_residuals = dict.fromkeys(_GAINS, math.inf)
-    while True:
-        trail = [values]
-        for _ in range(_STEPS_PER_CYCLE):
-            reached = lookup(onward, trail[-1].withColumnRenamed("state", "next_state"), ["next_state"])
-            terms = reached.selectExpr("state", *(f"chance * {gain} AS {gain}" for gain in _GAINS)).unionByName(gains)
-            trail.append(checkpoint(terms.groupBy("state").agg(*(F.sum(gain).alias(gain) for gain in _GAINS))))
-        trails = _side_by_side(trail)
-        products = _change_products(trails)
-        if all(products[gain][-1, -1] <= _TOLERANCE**2 for gain in _GAINS):
-            return trail[-1]
-        combined = []
-        for gain in _GAINS:
-            weights, least_residuals[gain] = _best_weights(products[gain], least_residuals[gain])
-            jumps = (f"{weight!r}D * ({gain}{n} - {gain}{_STEPS_PER_CYCLE})" for n, weight in enumerate(weights, 1))
-            combined.append(f"greatest({gain}{_STEPS_PER_CYCLE} + ({' + '.join(jumps)}), 0D) AS {gain}")
-        values = trails.selectExpr("state", *combined)
-
-
-def _side_by_side(trail: list[DataFrame]) -> DataFrame:
-    """One row per state, with each gain after each step as the columns ``success0``, ``success1`` and so on."""
-    numbered = reduce(DataFrame.unionByName, (values.withColumn("n", F.lit(n)) for n, values in enumerate(trail)))
-    columns = (f"max(if(n = {n}, {gain}, NULL)) AS {gain}{n}" for gain in _GAINS for n in range(len(trail)))
-    return checkpoint(numbered.groupBy("state").agg(*map(F.expr, columns)))
+    with cached(moves.repartition("source")) as moves:
+        while True:
+            for step in range(_STEPS_PER_CYCLE):
+                trails = _step(moves, trails, step)
+            trails = checkpoint(trails)
+            products = _change_products(trails)
+            if all(products[gain][-1, -1] <= _TOLERANCE**2 for gain in _GAINS):
+                return trails.selectExpr("state", *(f"{gain}{_STEPS_PER_CYCLE} AS {gain}" for gain in _GAINS))
+            combined = []
+            for gain in _GAINS:
+                weights, least_residuals[gain] = _best_weights(products[gain], least_residuals[gain])
+                last = F.col(f"{gain}{_STEPS_PER_CYCLE}")
+                jump = sum(weight * (F.col(f"{gain}{n}") - last) for n, weight in enumerate(weights, 1))
+                combined.append(F.greatest(last + jump, F.lit(0.0)).alias(f"{gain}0"))
+            trails = trails.select("state", *combined)
+
+
+def _step(moves: DataFrame, trails: DataFrame, step: int) -> DataFrame:
+    """Add one more step to the columns ``success0``, ``success1`` and so on. A state's end row carries them along."""
+    carried = (F.expr(f"max(if(ends, {name}, NULL)) AS {name}") for name in trails.columns[1:])
+    added = (F.expr(f"sum(if(ends, {gain}, chance * {gain}{step})) AS {gain}{step + 1}") for gain in _GAINS)
+    known = trails.withColumnRenamed("state", "source").hint("shuffle_hash")
+    return moves.join(known, "source").groupBy("state").agg(*carried, *added)
 
 
 def _change_products(trails: DataFrame) -> dict[str, np.ndarray]:
