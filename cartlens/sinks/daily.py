@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlens.files import matching_paths
-from cartlens.sinks.pruning import SHORT_PAGES, touched_ranges
+from cartlens.sinks.pruning import SHORT_PAGES, touched_rows
 from cartlens.sources.tables import conform, no_rows
 
 _CELL_BITS = 20
@@ -45,9 +45,7 @@ class DailyTable:
 
         No stored file is rewritten. Repeating a finished or an interrupted call adds just what is missing.
         """
-        nearby = self.read(days).where(touched_ranges(rows, self.order, _CELL_BITS)).select(key)
-        # Either join has its small side on the right, where it can be broadcast.
-        known = nearby.join(rows.select(key), key, "left_semi")
+        known = touched_rows(self.read(days), rows, self.order, _CELL_BITS).select(key)
         self._writer(rows.join(known, key, "left_anti")).mode("append").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.files import folder_bytes, matching_paths, read_text, remove_own_folder, write_text
-from cartlens.operators.joins import lookup
-from cartlens.sinks.pruning import SHORT_PAGES, touched_ranges
+from cartlens.sinks.pruning import SHORT_PAGES, touched_rows
 from cartlens.sources.tables import conform, no_rows
 
 KEEP_SETTING = "spark.cartlens.keepDeliveries"
@@ -118,20 +117,19 @@ class _DeliveryFolders:
         found = {path.rpartition("/")[2]: path for path in matching_paths(self.spark, f"{self.path}/[0-9]*-*")}
         return [found[name] for name in sorted(found.keys() - current) if name < max(current, default="")]
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder], spark: SparkSession | None = None) -> DataFrame:
+        spark = spark or self.spark
         if not folders:
-            return no_rows(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name, *_ in folders))
+            return no_rows(spark, self._stored_schema)
+        return spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name, *_ in folders))
 
     def _stored(self, touched: DataFrame | None) -> DataFrame:
-        rows = self._scan(self._manifest.folders)
-        if touched is None or self.is_new():
-            return rows
+        """The stored changes; those for a batch are planned with the settings of that batch's session."""
+        if touched is None:
+            return self._scan(self._manifest.folders)
+        rows = self._scan(self._manifest.folders, touched.sparkSession)
         slots = conform(touched, StructType([c for c in self._schema if c.name in touched.columns]))
-        slots = slots.selectExpr(self._layout.slot())
-        if sum(folder.size for folder in self._manifest.folders) > _SMALL_FOLDER:
-            rows = rows.where(touched_ranges(slots, "_slot", _KEY_BITS))
-        return lookup(rows, slots.distinct(), ["_slot"], "left_semi")
+        return rows if self.is_new() else touched_rows(rows, slots.selectExpr(self._layout.slot()), "_slot", _KEY_BITS)
 
     def _fold(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         return rows.hint("rebalance")
@@ -146,7 +144,7 @@ class _DeliveryFolders:
         is_large = not kept or kept[-1].size > _SMALL_FOLDER
         if folded := _due_for_folding(kept):
             kept = kept[: -len(folded)]
-            rows = self._fold(rows.unionByName(self._scan(folded)), is_whole_table=not kept)
+            rows = self._fold(self._scan(folded).unionByName(rows), is_whole_table=not kept)
         name = f"{self._manifest.number + 1:012d}-{uuid.uuid4().hex[:12]}"
         if self._layout == Layout():
             rows.write.parquet(f"{self.path}/{name}")

@@ -8,25 +8,30 @@ from __future__ import annotations
 
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.operators.joins import lookup
+
 # Writer options for files that are read in ranges.
 SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 
-_MOST_RANGES = 256
+# Up to this many touched values are looked up one by one.
+MOST_RANGES = 256
+
 _COARSENING_BITS = 8
 
 
-def touched_ranges(touched: DataFrame, column: str, cell_bits: int) -> Column:
-    """A filter on the whole-number ``column`` that lets every value of ``touched`` pass.
+def touched_rows(stored: DataFrame, touched: DataFrame, column: str, cell_bits: int) -> DataFrame:
+    """The ``stored`` rows whose whole number in ``column`` occurs in ``touched``.
 
     A few values are listed one by one. Of more, each cell of ``2**cell_bits`` values gives one range, and cells are
-    widened until there are few enough; so the filter is small whatever the batch, and never misses a value.
+    widened until there are few enough; so the filter is small whatever the batch, and a join does the rest.
     """
     for bits in chain([0], count(cell_bits, _COARSENING_BITS)):
         cells = touched.groupBy(F.shiftright(column, min(bits, 63))).agg(F.min(column), F.max(column))
-        found = cells.coalesce(1).limit(_MOST_RANGES + 1).collect()
-        if len(found) <= _MOST_RANGES:
-            ranges = (f"({column} >= {low}L AND {column} <= {high}L)" for _, low, high in found if low is not None)
-            return F.expr(" OR ".join(ranges) or "false")
+        if len(found := cells.coalesce(1).limit(MOST_RANGES + 1).collect()) <= MOST_RANGES:
+            break
+    ranges = (f"({column} >= {low}L AND {column} <= {high}L)" for _, low, high in found if low is not None)
+    nearby = stored.where(" OR ".join(ranges) or "false")
+    return lookup(nearby, touched.select(column).distinct(), [column], "left_semi") if bits else nearby

@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 
 from cartlens.files import matching_paths, write_text
 from cartlens.sinks.incremental import RowTable
+from cartlens.sinks.pruning import MOST_RANGES
 from cartlens.sinks.store import DashboardStore
 from cartlens.sources.ad_log import REJECT_COLUMNS, reject_reason, with_click_fields
 from cartlens.sources.deliveries import ad_deliveries
 from cartlens.sources.tables import read_table
 from cartlens.streaming.job import StreamJob
 from cartlens.streaming.replay import replay
-from cartlens.workspace import cached, side_by_side
+from cartlens.workspace import cached, in_session, session_with, side_by_side
 
 _IS_CLICK = "reason IS NULL"
 _IS_REJECT = "reason IS NOT NULL AND record_id IS NOT NULL"
 
+# For a batch so small that its keys are looked up one by one, planning and scheduling cost more than the work.
+_SMALL_BATCH_SETTINGS = {
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+}
+
 
 @dataclass(frozen=True)
 class ClickBatch:
@@ -89,6 +97,7 @@ class AdStream(StreamJob):
         self.gate = gate
         self.store = DashboardStore(spark, f"{folder}/store")
         self.quarantine = RowTable(spark, f"{folder}/quarantine", REJECT_COLUMNS)
+        self._small_batch_session = session_with(spark, _SMALL_BATCH_SETTINGS)
 
     def prepare(self, records: DataFrame, clock: DataFrame | None = None) -> DataFrame:
         """Parse the records. A ``clock`` is a stream of ``clock_ms`` whose ticks make batches while no record comes.
@@ -102,25 +111,21 @@ class AdStream(StreamJob):
         return with_click_fields(records).withColumn("reason", reject_reason())
 
     def process(self, records: DataFrame, delivery: str) -> None:
-        """The store is written last, so a repeated batch either finds it unchanged or has nothing left to do."""
-        if self.store.has(delivery):
-            return
         with cached(records):
-            *facts, has_rejects = records.selectExpr(
+            *facts, has_rejects, size = records.selectExpr(
                 f"collect_set(day) FILTER (WHERE {_IS_CLICK})",
                 "max(received_ms)",
                 "max(clock_ms)",
                 f"count_if({_IS_CLICK} AND contains(user_id, ':')) > 0",
                 f"count_if({_IS_REJECT}) > 0",
+                "count(*)",
             ).first()
-            clicks = records.where(_IS_CLICK).withColumn("blocked", F.lit(False))
-            steps = [partial(self._changes, ClickBatch(delivery, clicks, self.store, *facts))]
+            small = in_session(self._small_batch_session, records).coalesce(1)
+            arrived = small if size <= MOST_RANGES else records
+            steps = [partial(self._update, ClickBatch(delivery, arrived.where(_IS_CLICK), self.store, *facts))]
             if has_rejects:
-                steps.append(partial(self.quarantine.append, delivery, records.where(_IS_REJECT)))
-            if changes := list(filter(None, side_by_side(self.spark, *steps)[0])):
-                entries = reduce(DataFrame.unionByName, (change.entries for change in changes))
-                notes = {name: value for change in changes for name, value in change.notes.items()}
-                self.store.upsert(delivery, entries, notes=notes)
+                steps.append(partial(self.quarantine.append, delivery, arrived.where(_IS_REJECT)))
+            side_by_side(self.spark, *steps)
 
     def skip_backlog(self, *streams: DataFrame, progress: str | None = None) -> None:
         """Make a consumer that has never run start at the latest position. One that has run keeps its position.
@@ -137,11 +142,21 @@ class AdStream(StreamJob):
         """Run over the stored ad log of ``source``."""
         replay(self, ad_deliveries(read_table(self.spark, source, "ads_log")))
 
-    def _changes(self, batch: ClickBatch) -> list[StoreChanges | None]:
-        if batch.latest_arrival_ms is None:
-            return [] if batch.clock_ms is None else [view.tick(batch) for view in self.views]
-        screened = Screening(batch.clicks)
-        if self.gate:
-            screened = self.gate.screen(replace(batch, clicks=batch.clicks.drop("blocked")))
-        updates = (partial(view.update, replace(batch, clicks=screened.clicks)) for view in self.views)
-        return [screened.changes, *side_by_side(self.spark, *updates)]
+    def _update(self, batch: ClickBatch) -> None:
+        """The store is written last, so a repeated batch either finds it unchanged or has nothing left to do."""
+        if self.store.has(batch.name):
+            return
+        unscreened = Screening(batch.clicks.withColumn("blocked", F.lit(False)))
+        if batch.latest_arrival_ms is not None:
+            screened = self.gate.screen(batch) if self.gate else unscreened
+            with cached(screened.clicks):
+                updates = (partial(view.update, replace(batch, clicks=screened.clicks)) for view in self.views)
+                self._publish(batch.name, [screened.changes, *side_by_side(self.spark, *updates)])
+        elif batch.clock_ms is not None:
+            self._publish(batch.name, [view.tick(replace(batch, clicks=unscreened.clicks)) for view in self.views])
+
+    def _publish(self, delivery: str, changes: Sequence[StoreChanges | None]) -> None:
+        if changes := list(filter(None, changes)):
+            entries = reduce(DataFrame.unionByName, (change.entries for change in changes))
+            notes = {name: value for change in changes for name, value in change.notes.items()}
+            self.store.upsert(delivery, entries, notes=notes)

@@ -71,7 +71,7 @@ class TopAds(View):
             partial(batch.store.read, batch.clicks.select(key, "area").toDF(*batch.store.keys)),
         )
         leaders = listed_counts(stored, "ads_id").selectExpr(_DAY_OF_KEY, "store_field", "ads_id", "click_count")
-        counts = self.table.last_set().union(leaders).groupBy(*AREA_GRAIN)
+        counts = leaders.union(self.table.last_set()).toDF(*self.table.columns).groupBy(*AREA_GRAIN)
         listing = top_ads_json(counts.agg(F.max("click_count").alias("click_count")))
         return StoreChanges(entries(listing, key, "area", "top_json"))
 

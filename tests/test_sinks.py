@@ -116,7 +116,7 @@ def test_a_fold_never_reaches_behind_a_replacement(spark, tmp_path):
 
 @pytest.mark.parametrize("most_ranges", [256, 4, 2])
 def test_touched_keys_are_found_however_coarsely_they_are_summarised(spark, tmp_path, monkeypatch, most_ranges):
-    monkeypatch.setattr(pruning, "_MOST_RANGES", most_ranges)
+    monkeypatch.setattr(pruning, "MOST_RANGES", most_ranges)
     table = RowTable(spark, str(tmp_path), "n bigint", Layout("n", period="n DIV 1000"))
     table.append("all", spark.range(20_000).toDF("n"))
     touched = [(5,), (6,), (7,), (1_500,), (19_999,), (19_000,)]
