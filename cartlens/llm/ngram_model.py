@@ -12,7 +12,7 @@ word is a mask or a shift that Spark can group by. A model is a table of ``hash`
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -28,7 +28,8 @@ from cartlens.llm.words import LETTER_OR_DIGIT, hash_words, split_words
 START, UNKNOWN, FIRST_WORD = 1, 2, 3
 LARGEST_VOCABULARY = 2**16 - FIRST_WORD
 
-_COUNTING_BYTES = 4 << 20
+# How many bytes of either column a task counts at once: some two million words.
+_COUNTING_BYTES = {"text": 12 << 20, "tokens": 4 << 20}
 
 
 class Vocabulary(NamedTuple):
@@ -46,9 +47,14 @@ class Vocabulary(NamedTuple):
     def number(self, word_hashes: np.ndarray) -> np.ndarray:
         return (find_sorted(self.hashes, word_hashes) + FIRST_WORD).astype(np.uint16)
 
-    def tokens(self, texts: Ragged) -> Ragged:
-        words = split_words(texts)
-        return Ragged(self.number(hash_words(texts, words)), words.offsets)
+    def tokens(self, texts: pa.Array) -> pa.Array:
+        """The numbers of each text's words, two bytes each."""
+        numbered = []
+        for part in bounded_slices(texts):
+            some = Ragged.from_arrow(texts[part])
+            words = split_words(some)
+            numbered.append(Ragged(self.number(hash_words(some, words)), words.offsets).to_binary())
+        return pa.concat_arrays(numbered)
 
     def ngrams(self, tokens: Ragged) -> np.ndarray:
         """The hash of the n-gram that ends at each token; ``START`` stands for whatever precedes a text."""
@@ -72,16 +78,15 @@ def fit_vocabulary(docs: DataFrame, size: int, order: int) -> Vocabulary:
     if not 0 < size <= LARGEST_VOCABULARY or not 0 < order * (size + FIRST_WORD - 1).bit_length() < 64:
         raise ValueError(f"n-grams of {order} out of {size} words don't fit into 64-bit hashes")
 
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [np.empty(0, np.uint64)]
-            for part in bounded_slices(batch["text"]):
-                texts = Ragged.from_arrow(batch["text"][part])
-                words = split_words(texts)
-                hashes.append(hash_words(texts, words)[LETTER_OR_DIGIT[texts.values[words.starts]]])
-            yield _counted(np.concatenate(hashes).view(np.int64))
-
-    counts = store(_add_counts(docs.select("text").mapInArrow(count_words, "hash long, count long")), "word-counts")
+    def word_hashes(texts: pa.Array) -> np.ndarray:
+        hashes = []
+        for part in bounded_slices(texts):
+            some = Ragged.from_arrow(texts[part])
+            words = split_words(some)
+            hashes.append(hash_words(some, words)[LETTER_OR_DIGIT[some.values[words.starts]]])
+        return np.concatenate(hashes).view(np.int64)
+
+    counts = store(_count_hashes(docs, "text", word_hashes), "word-counts")
     chosen = counts.orderBy(F.desc("count"), "hash").limit(size).toArrow()["hash"].to_numpy()
     return Vocabulary(np.sort(chosen.view(np.uint64)), counts.count() - len(chosen), order)
 
@@ -91,27 +96,24 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def number_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = (Ragged.from_arrow(batch["text"][part]) for part in bounded_slices(batch["text"]))
-            tokens = pa.concat_arrays([vocabulary.tokens(texts).to_binary() for texts in parts])
-            yield batch.drop_columns("text").append_column("tokens", tokens)
+            yield batch.drop_columns("text").append_column("tokens", vocabulary.tokens(batch["text"]))
 
     return docs.mapInArrow(number_words, docs.drop("text").withColumn("tokens", F.lit(b"")).schema)
 
 
-def fit_model(tokenized: DataFrame, vocabulary: Vocabulary, max_ngrams: int | None = None) -> DataFrame:
-    """The model of all ``tokens``, as a table.
+def fit_model(docs: DataFrame, vocabulary: Vocabulary, max_ngrams: int | None = None) -> DataFrame:
+    """The model of all documents, given as ``text`` or as ``tokens``, as a table.
 
     With ``max_ngrams``, all n-grams are still counted, but the rarest pass their counts on to the shorter context,
     so that the table provably has at most twice that many rows. Either way the probabilities add up to one.
     """
+    column = "text" if "text" in docs.columns else "tokens"
 
-    def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch["tokens"], _COUNTING_BYTES):
-                yield _counted(vocabulary.ngrams(Ragged.from_arrow(batch["tokens"][part], np.uint16)))
+    def ngram_hashes(values: pa.Array) -> np.ndarray:
+        tokens = vocabulary.tokens(values) if column == "text" else values
+        return vocabulary.ngrams(Ragged.from_arrow(tokens, np.uint16))
 
-    longest = _add_counts(tokenized.select("tokens").mapInArrow(count_ngrams, "hash long, count long"))
-    levels = {vocabulary.order: store(longest, "ngram-counts")}
+    levels = {vocabulary.order: store(_count_hashes(docs, column, ngram_hashes), "ngram-counts")}
     for length in range(vocabulary.order - 1, 0, -1):
         # A shorter n-gram counts the different words that were seen before it.
         ending = F.col("hash").bitwiseAND((1 << length * vocabulary.bits) - 1).alias("hash")
@@ -132,12 +134,16 @@ def fit_model(tokenized: DataFrame, vocabulary: Vocabulary, max_ngrams: int | No
     return store(entries.select("hash", F.col("mass").cast("float"), F.col("total").cast("float")), "ngram-model")
 
 
-def _counted(hashes: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(count_distinct(hashes)), ["hash", "count"])
+def _count_hashes(docs: DataFrame, column: str, hashes_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The ``count`` of every ``hash`` that is found in a column. Tasks count a bounded slice at a time first."""
 
+    def count_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch[column], _COUNTING_BYTES[column]):
+                yield pa.record_batch(list(count_distinct(hashes_of(batch[column][part]))), ["hash", "count"])
 
-def _add_counts(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy("hash").agg(F.sum("count").alias("count"))
+    counts = docs.select(column).mapInArrow(count_slices, "hash long, count long")
+    return counts.groupBy("hash").agg(F.sum("count").alias("count"))
 
 
 def _discounts(histogram: Mapping[tuple[int, int], int], length: int) -> list[float]:

@@ -24,7 +24,7 @@ from cartlens.llm.arrays import (
     window_starts,
 )
 from cartlens.llm.frames import annotate, pack, store, unpack
-from cartlens.llm.ngram_model import Vocabulary, fit_model, fit_vocabulary, losses, sorted_arrays, tokenize
+from cartlens.llm.ngram_model import Vocabulary, fit_model, fit_vocabulary, losses, sorted_arrays
 from cartlens.llm.words import BYTE_CODES, NOT_SPACE, begins_character, byte_set, split_words
 from cartlens.operators.joins import lookup
 from cartlens.operators.quantiles import values_at
@@ -71,9 +71,8 @@ def judge_quality(
     Every row is judged by itself, whatever its id or length. A null text has no words, and without words there is no
     perplexity. Null is a language like any other.
     """
-    texts = docs.select("text")
-    vocabulary = fit_vocabulary(texts, vocabulary_size, order)
-    entries = fit_model(tokenize(texts, vocabulary), vocabulary, max_ngrams)
+    vocabulary = fit_vocabulary(docs, vocabulary_size, order)
+    entries = fit_model(docs, vocabulary, max_ngrams)
     measure = partial(_measure, docs.sparkSession.sparkContext.broadcast(sorted_arrays(entries.toArrow())), vocabulary)
 
     measured = annotate(pack(docs), measure, _MEASURES).withColumn("lang", F.col("row.lang"))

@@ -65,14 +65,18 @@ def essays(seed, count, vocabulary=2000):
     return [prose(rng, rng.randrange(80, 160), vocabulary) for _ in range(count)]
 
 
+def ngrams_of(vocabulary, texts):
+    return vocabulary.ngrams(Ragged.from_arrow(vocabulary.tokens(pa.array(texts)), np.uint16))
+
+
 def test_held_out_losses_equal_the_textbook_model(spark):
     texts = essays(0, 60)
     docs = documents(spark, list(enumerate(texts))).select("text")
     vocabulary = fit_vocabulary(docs, 10_000, 3)
-    model = sorted_arrays(fit_model(tokenize(docs, vocabulary), vocabulary).toArrow())
+    model = sorted_arrays(fit_model(docs, vocabulary).toArrow())
     textbook = TextbookModel(texts, 3, len(set(words_of(" ".join(texts)))) + 1)
     scored = [texts[0], *essays(1, 2)]
-    found = losses(model, vocabulary, vocabulary.ngrams(vocabulary.tokens(Ragged.from_arrow(pa.array(scored)))))
+    found = losses(model, vocabulary, ngrams_of(vocabulary, scored))
     assert found == pytest.approx([loss for text in scored for loss in textbook.losses(text)], abs=1e-3)
 
 
@@ -81,7 +85,7 @@ def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
     vocabulary = fit_vocabulary(docs, 50, 3)
     entries = fit_model(tokenize(docs, vocabulary), vocabulary, max_ngrams=300).toArrow()
     assert len(vocabulary.hashes) == 50 and 50 < entries.num_rows <= 600
-    for ngram in vocabulary.ngrams(vocabulary.tokens(Ragged.from_arrow(pa.array(essays(1, 1))))):
+    for ngram in ngrams_of(vocabulary, essays(1, 1)):
         every_ending = ngram >> vocabulary.bits << vocabulary.bits | np.arange(UNKNOWN, FIRST_WORD + 50)
         chances = np.exp(-losses(sorted_arrays(entries), vocabulary._replace(others=0), every_ending))
         assert chances.sum() == pytest.approx(1, abs=1e-5)
@@ -141,7 +145,8 @@ def test_each_language_has_its_own_band_and_copies_of_good_prose_stay(spark):
 def test_a_crowd_of_near_copies_does_not_drag_the_band_away_from_the_others(spark):
     rng, [popular] = random.Random(9), essays(10, 1)
     texts = essays(11, 100) + [edited(rng, popular, 1) for _ in range(300)]
-    assert judge_quality(frame(spark, [(text, "en") for text in texts], "text string, lang string")).where("NOT kept").isEmpty()
+    docs = frame(spark, [(text, "en") for text in texts], "text string, lang string")
+    assert judge_quality(docs).where("NOT kept").isEmpty()
 
 
 def test_an_empty_table_is_judged(spark):
