@@ -37,6 +37,7 @@ from cartlens.llm.arrays import (
     scramble,
     window_starts,
 )
+from cartlens.llm.frames import store
 from cartlens.llm.parcels import PARCELS, Routes, receive, records, send
 from cartlens.llm.shards import Shard, Shards, corpus_counts, count_repeats
 from cartlens.operators.joins import lookup
@@ -62,7 +63,8 @@ def borrowed_passages(shards: Shards, windows: Windows) -> DataFrame:
         raise ValueError("a window must have a positive width")
     routes = shards.routes
     shared = count_repeats(shards, partial(_distinct_anchors, windows))
-    loans = _arrange_loans(routes, shards.deliver(shared, partial(_offer_passages, windows, routes), PARCELS))
+    offers = shards.deliver(shared, partial(_offer_passages, windows, routes), PARCELS)
+    loans = store(_arrange_loans(routes, offers), "loans")
     crowded = F.col("lender") == F.col("receiver")
     singly = shards.deliver(loans.where(crowded), partial(_offer_windows, windows, routes), PARCELS)
     loans = loans.where(~crowded).unionByName(_arrange_loans(routes, singly))
