@@ -170,7 +170,8 @@ def _neighbourhoods(sets: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _tiles_needed(tile_shingles: int, counted: str = "true") -> Column:
-    return F.expr(f"ceil(sum(if({counted}, n_shingles + {_SET_OVERHEAD}, 0)) / {tile_shingles})")
+    by_size = F.expr(f"ceil(sum(if({counted}, n_shingles + {_SET_OVERHEAD}, 0)) / {tile_shingles})")
+    return F.least(by_size, F.count_if(F.expr(counted)))
 
 
 def _dealt(count: str, deal: Column | str) -> Column:
