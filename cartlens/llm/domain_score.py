@@ -28,30 +28,31 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Each document's ``score``: its mean loss per token under a model of ``target``, less that under one of ``docs``.
 
-    Lower means more like the target. The models are matched: both are Kneser-Ney models of the same order over one
-    vocabulary, drawn from both corpora. They keep every n-gram that was seen, so they grow with the data and stay
-    tables. Documents are dealt into blocks of about ``block_tokens``, and each block asks the parts of the models for
-    just the distinct n-grams that it has; the parts are copied so that no n-gram, however common, floods a task.
+    Lower means more like the target, which is a table of other ``text`` or, without that column, the ``doc_id`` of some
+    of the documents. The models are matched: both are Kneser-Ney models of the same order over one vocabulary, drawn
+    from both corpora. They keep every n-gram that was seen, so they grow with the data and stay tables. Documents are
+    dealt into blocks of about ``block_tokens``, and each block asks the parts of the models for just the distinct
+    n-grams that it has; the parts are copied so that no n-gram, however common, floods a task.
 
     Returns ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` (in nats) and ``score``, for every row,
     whatever its id or length; other columns are ignored. Repeated rows count repeatedly. Null has no tokens, and
     without tokens the three figures are null. An empty target has the model in which all tokens are equally likely.
     """
-    target = store(target.select("text"), "target-texts")
-    vocabulary = fit_vocabulary(docs.select("text").unionByName(target), vocabulary_size, order)
-    tokenized = store(tokenize(docs.select(F.col("doc_id").cast("long"), "text"), vocabulary), "tokens")
-    models = (
-        fit_model(store(tokenize(target, vocabulary), "tokens"), vocabulary)
-        .withColumn("of_target", F.lit(True))
-        .unionByName(fit_model(tokenized, vocabulary).withColumn("of_target", F.lit(False)))
-    )
+    docs, has_own_texts = docs.select(F.col("doc_id").cast("long"), "text"), "text" in target.columns
+    texts = docs.select("text").unionByName(target.select("text")) if has_own_texts else docs
+    vocabulary = fit_vocabulary(texts, vocabulary_size, order)
+    tokenized = store(tokenize(docs, vocabulary), "tokens")
+    if not has_own_texts:
+        target = tokenized.join(target.select("doc_id"), "doc_id", "left_semi")
+    models = fit_model(target, vocabulary).withColumn("of_target", F.lit(True))
+    models = models.unionByName(fit_model(tokenized, vocabulary).withColumn("of_target", F.lit(False)))
 
     size = tokenized.select(F.sum(F.length("tokens") / 2 + 1)).first()[0] or 1
     count = math.ceil(size / block_tokens)
     blocks = tokenized.withColumn("block", F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(count)))
     # An odd number, so that all words of an n-gram have a say in the part that it belongs to.
     parts = math.ceil(_PARTS_PER_BLOCK * models.count() / block_tokens) | 1
-    copies = math.ceil(count / (_ASKERS_PER_PART * parts))
+    copies = max(1, round(count / (_ASKERS_PER_PART * parts)))
     desks = F.explode(F.sequence(F.pmod("hash", F.lit(parts)), F.lit(parts * copies - 1), F.lit(parts)))
 
     questions = blocks.groupBy("block").applyInArrow(lambda block: _ask(vocabulary, parts, copies, block), PARCELS)

@@ -88,9 +88,8 @@ def mix_report(spark: SparkSession, source: str) -> DataFrame:
 
 def likeness_to_good_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each document's cross-entropy difference, with all documents that are labelled as good for the target."""
-    docs = _texts(spark, source)
-    good = read_corpus_table(spark, source, "labels").where("quality = 1")
-    return cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+    good = read_corpus_table(spark, source, "labels").where("quality = 1").select("doc_id")
+    return cross_entropy_difference(_texts(spark, source), good)
 
 
 def archived_pages(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
