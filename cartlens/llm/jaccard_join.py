@@ -6,6 +6,9 @@
 3. Neighbourhoods are dealt into tiles of bounded size. In each, an R-tree of count vectors finds the pairs that can
    reach the threshold, these are verified, and one link for each set comes out.
 4. Where a neighbourhood has several tiles, the sets still outside its largest group are searched in all of them.
+
+So work is linear in a crowd of copies or near copies. Only a crowd whose members all just miss the threshold costs
+its square, in bounded tasks and without any pair being written.
 """
 
 from __future__ import annotations
@@ -136,10 +139,12 @@ def _profile(routes: Routes, width: int, similarity: Fraction, shard: Shard, cou
     sets = _shingle_sets(shard.texts, width)
     counts = corpus_counts(counted, routes.keys(sets.values))
     n_shared = row_sums(counts > 1, sets.offsets)
-    n_rarest, n_leading = (
-        np.clip(n_shared + 1 + -sets.lengths * share.numerator // share.denominator, 0, n_shared)
-        for share in (similarity, 2 * similarity / (1 + similarity))
-    )
+
+    def prefix_lengths(share: Fraction) -> np.ndarray:
+        needed = (sets.lengths * share.numerator + share.denominator - 1) // share.denominator
+        return np.clip(n_shared - needed + 1, 0, n_shared)
+
+    n_rarest, n_leading = prefix_lengths(similarity), prefix_lengths(2 * similarity / (1 + similarity))
     useful = (counts > 1) & np.repeat(n_rarest > 0, sets.lengths)
     shared = sets.where(useful)
     by_rarity = shared.values[np.lexsort((shared.values, counts[useful], row_numbers(shared.offsets)))]

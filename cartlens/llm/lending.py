@@ -14,6 +14,7 @@ it owns or borrows such an occurrence. Hashes only decide what is lent; the shar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
@@ -43,6 +44,7 @@ from cartlens.llm.shards import Shard, Shards, corpus_counts, count_repeats
 from cartlens.operators.joins import lookup
 
 _MOST_VARIANTS = 4
+# Stands in for the anchor of a passage that its own shard found crowded; real anchors are odd.
 _CROWDED = 0
 _OFFER = np.dtype(
     [("anchor", "i8"), ("content", "u8"), ("doc_id", "i8"), ("holder", "u4"), ("start", "u4"), ("length", "u4")]
@@ -64,10 +66,10 @@ def borrowed_passages(shards: Shards, windows: Windows) -> DataFrame:
     routes = shards.routes
     shared = count_repeats(shards, partial(_distinct_anchors, windows))
     offers = shards.deliver(shared, partial(_offer_passages, windows, routes), PARCELS)
-    loans = store(_arrange_loans(routes, offers), "loans")
+    loans = store(_arrange_loans(routes, offers, _MOST_VARIANTS), "loans")
     crowded = F.col("lender") == F.col("receiver")
     singly = shards.deliver(loans.where(crowded), partial(_offer_windows, windows, routes), PARCELS)
-    loans = loans.where(~crowded).unionByName(_arrange_loans(routes, singly))
+    loans = loans.where(~crowded).unionByName(_arrange_loans(routes, singly, math.inf))
     # A passage that every shard wants is cut once; the join that hands out its copies can be split.
     wanted = loans.select(F.col("lender").alias("receiver"), "start", "end").distinct()
     lent = shards.deliver(wanted, _lend, "lender long, start long, end long, doc_id long, passage binary")
@@ -126,7 +128,8 @@ def _distinct_anchors(windows: Windows, shard: Shard) -> np.ndarray:
 def _offer_passages(windows: Windows, routes: Routes, shard: Shard, shared: pa.Table) -> pa.Table:
     passages = _anchored(shard, windows)
     chosen = np.flatnonzero(corpus_counts(shared, routes.keys(passages.anchors)) > 1)
-    return _offer(routes, passages.offers(routes, chosen, shard, np.zeros_like(shard.ids)), shard.number)
+    offers = passages.offers(routes, chosen, shard, np.zeros_like(shard.ids))
+    return _offer(routes, offers, shard.number, _MOST_VARIANTS)
 
 
 def _offer_windows(windows: Windows, routes: Routes, shard: Shard, crowded: pa.Table) -> pa.Table:
@@ -134,24 +137,24 @@ def _offer_windows(windows: Windows, routes: Routes, shard: Shard, crowded: pa.T
     texts = shard.texts.cut(starts, crowded["end"].to_numpy())
     passages = _Passages(texts, windows, windows.width)
     offers = passages.offers(routes, np.arange(len(passages.anchors)), shard, starts - texts.offsets[:-1])
-    return _offer(routes, offers, shard.number)
+    return _offer(routes, offers, shard.number, math.inf)
 
 
-def _offer(routes: Routes, offers: np.ndarray, shard: int) -> pa.Table:
+def _offer(routes: Routes, offers: np.ndarray, shard: int, most_variants: float) -> pa.Table:
     """Send the shard's first copy of each passage to its anchor's bucket, which no anchor can flood."""
     offers = offers[np.lexsort((offers["start"], offers["content"], offers["anchor"]))]
     offers = offers[changes(offers["anchor"], offers["content"])]
-    surplus = np.arange(len(offers)) - np.searchsorted(offers["anchor"], offers["anchor"]) > _MOST_VARIANTS
+    surplus = np.arange(len(offers)) - np.searchsorted(offers["anchor"], offers["anchor"]) > most_variants
     offers["anchor"][surplus] = _CROWDED
     return routes.forward(offers, np.where(surplus, routes.keys(offers["content"]), offers["anchor"]), shard, hop=0)
 
 
-def _arrange_loans(routes: Routes, offers: DataFrame) -> DataFrame:
+def _arrange_loans(routes: Routes, offers: DataFrame, most_variants: float) -> DataFrame:
     """The byte ranges that each shard needs of a ``lender``. It is its own lender where an anchor is crowded."""
 
     def matched(arriving: DataFrame, hop: int) -> DataFrame:
-        at_stops = arriving.groupBy("receiver")
-        return at_stops.applyInArrow(lambda parcels: _match(routes, hop, parcels), f"{PARCELS}, is_loan boolean")
+        at_stops, columns = arriving.groupBy("receiver"), f"{PARCELS}, is_loan boolean"
+        return at_stops.applyInArrow(lambda parcels: _match(routes, hop, most_variants, parcels), columns)
 
     loans = []
     for hop in range(1, routes.hops + 1):
@@ -162,7 +165,7 @@ def _arrange_loans(routes: Routes, offers: DataFrame) -> DataFrame:
     return at_shards.applyInArrow(_join_loans, "receiver long, lender long, start long, end long")
 
 
-def _match(routes: Routes, hop: int, parcels: pa.Table) -> pa.Table:
+def _match(routes: Routes, hop: int, most_variants: float, parcels: pa.Table) -> pa.Table:
     """The loans that the offers at one stop settle. A stop before the last relays the offers that are still open."""
     offers, _ = receive(parcels, _OFFER)
     offers = offers[np.lexsort([offers[name] for name in ("holder", "doc_id", "content", "anchor")])]
@@ -175,7 +178,7 @@ def _match(routes: Routes, hop: int, parcels: pa.Table) -> pa.Table:
     is_last = hop == routes.hops
     low, high = (np.searchsorted(anchors[variants], anchors[originals], side) for side in ("left", "right"))
     # A relay passes on one variant more than is allowed, which shows the last stop that the anchor is crowded.
-    crowded = ((high if is_last else variant[originals]) - low > _MOST_VARIANTS) | (anchors[originals] == _CROWDED)
+    crowded = ((high if is_last else variant[originals]) - low > most_variants) | (anchors[originals] == _CROWDED)
     few, relayed = ~crowded & is_last, offers[originals[~crowded & (not is_last)]]
     askers, others = np.repeat(originals[few], (high - low)[few]), variants[ranges(low[few], high[few])]
     needed = (ids[others] < ids[askers]) & (holders[others] != holders[askers])
