@@ -36,6 +36,8 @@ _KEY_BITS = 40
 _MANIFEST = "_manifest.json"
 _DELIVERY_NAME = re.compile(r"(?=.)(?P<series>[\w.-]*?)(?P<number>0|[1-9][0-9]*)?")
 
+Notes = Mapping[str, int | None]
+
 
 class Layout(NamedTuple):
     """The order of a table's rows, as two SQL expression lists.
@@ -64,13 +66,13 @@ class _Manifest:
     number: int = 0
     folders: Sequence[_Folder] = ()
     applied: Mapping[str, Sequence[Sequence[int]]] = field(default_factory=dict)
-    notes: Mapping[str, int] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
     def has(self, delivery: str) -> bool:
         series, number = _split_name(delivery)
         return any(low <= number <= high for low, high in self.applied.get(series, ()))
 
-    def after(self, delivery: str, folders: Sequence[_Folder], notes: Mapping[str, int]) -> _Manifest:
+    def after(self, delivery: str, folders: Sequence[_Folder], notes: Notes) -> _Manifest:
         series, number = _split_name(delivery)
         ranges = {high: low for low, high in self.applied.get(series, ())}
         ranges[number] = ranges.pop(number - 1, number)
@@ -99,7 +101,7 @@ class _DeliveryFolders:
             self._manifest = _Manifest(**{**saved, "folders": [_Folder(*folder) for folder in saved["folders"]]})
 
     @property
-    def notes(self) -> Mapping[str, int]:
+    def notes(self) -> Notes:
         """Numbers, such as a job's clock, that were committed together with a delivery."""
         return self._manifest.notes
 
@@ -135,7 +137,7 @@ class _DeliveryFolders:
         return rows.hint("rebalance")
 
     def _write(
-        self, delivery: str, changes: DataFrame, kept: Sequence[_Folder], notes: Mapping[str, int], latest: int = 0
+        self, delivery: str, changes: DataFrame, kept: Sequence[_Folder], notes: Notes, latest: int = 0
     ) -> None:
         """Commit ``changes`` on top of the ``kept`` folders."""
         if self.has(delivery):
@@ -258,7 +260,7 @@ class KeyedTable(_DeliveryFolders):
         return own.where(f"_present AND _delivery_no = {self._manifest.number}").select(*self.columns)
 
     def upsert(
-        self, delivery: str, rows: DataFrame, remove: DataFrame | None = None, notes: Mapping[str, int] | None = None
+        self, delivery: str, rows: DataFrame, remove: DataFrame | None = None, notes: Notes | None = None
     ) -> None:
         """In one step, remove the keys of ``remove``, set ``rows``, which hold each key once, and save ``notes``."""
         changes = rows.withColumn("_present", self._is_present())

@@ -33,8 +33,8 @@ class DashboardStore(KeyedTable):
         return self.read(touched).where(F.col("store_key") == key)
 
     def replace_key(self, delivery: str, key: str, new_entries: DataFrame) -> None:
-        """Swap everything under ``key`` for ``new_entries`` in one step."""
-        self.upsert(delivery, new_entries, remove=self.under(key))
+        """Swap everything under ``key`` for ``new_entries`` in one step, and clear a stream's note of that name."""
+        self.upsert(delivery, new_entries, remove=self.under(key), notes={key: None})
 
     def _is_present(self) -> Column:
         return F.col("store_value").isNotNull()

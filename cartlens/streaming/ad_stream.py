@@ -7,7 +7,7 @@ Spark's stateful operators can express neither, which is why this state lives in
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple, Protocol
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.files import matching_paths, write_text
-from cartlens.sinks.incremental import RowTable
+from cartlens.sinks.incremental import Notes, RowTable
 from cartlens.sinks.pruning import MOST_RANGES
 from cartlens.sinks.store import DashboardStore
 from cartlens.sources.ad_log import REJECT_COLUMNS, reject_reason, with_click_fields
@@ -61,7 +61,7 @@ class StoreChanges(NamedTuple):
     """Entries to set in the dashboard store, or to remove if their value is null, and notes to save with them."""
 
     entries: DataFrame
-    notes: Mapping[str, int] = {}
+    notes: Notes = {}
 
 
 class Screening(NamedTuple):

@@ -25,7 +25,6 @@ from cartlens.streaming.ad_stream import AdStream, ClickBatch, StoreChanges, Vie
 from cartlens.streaming.blacklist import OutsideBlacklist, limited_stream
 from cartlens.workspace import new_folder, side_by_side
 
-_SHOWN_UNTIL = "last_hour_refresh_ms"
 _DAY_OF_KEY = f"substr(store_key, {len(TOP_ADS_KEY_PREFIX) + 1}) AS day"
 
 
@@ -89,29 +88,32 @@ class LastHour(View):
         self.panes = ExpiringTable(spark, f"{folder}/last_hour_panes", columns, time="pane_end_ms")
 
     def update(self, batch: ClickBatch) -> StoreChanges:
-        refresh_ms = self._refresh_ms(batch)
-        before_ms = batch.store.notes.get(_SHOWN_UNTIL, refresh_ms)
+        refresh_ms, shown_ms = self._refresh_ms(batch), batch.store.notes.get(LAST_HOUR_KEY)
         pane = next_boundary(F.col("received_ms"), REFRESH_MS).alias("pane_end_ms")
         recent = batch.passed().where(F.col("received_ms") >= refresh_ms - HOUR_MS)
         arrived = count_clicks(recent, pane, "ads_id", hour_minute_of(F.col("ts_ms")).alias("hour_minute"))
         if batch.latest_arrival_ms is not None:
-            self.panes.append(batch.name, arrived, latest=refresh_ms, forget_until=before_ms - HOUR_MS)
-        left = self.panes.between(before_ms - HOUR_MS, refresh_ms - HOUR_MS)
-        changes = arrived.unionByName(left.withColumn("click_count", -F.col("click_count"))).drop("pane_end_ms")
-
-        shown = listed_counts(batch.store.under(LAST_HOUR_KEY, touched=changes.select("ads_id")), "hour_minute")
-        minutes = _added_up(changes.union(shown.drop("store_key")), "ads_id", "hour_minute")
+            self.panes.append(batch.name, arrived, latest=refresh_ms, forget_until=(shown_ms or 0) - HOUR_MS)
+        if shown_ms is None:
+            # Whatever the store shows doesn't come from these panes, so all of it gives way to them.
+            changes = self.panes.between(refresh_ms - HOUR_MS, refresh_ms)
+            shown = listed_counts(batch.store.under(LAST_HOUR_KEY), "hour_minute").withColumn("click_count", F.lit(0))
+        else:
+            left = self.panes.between(shown_ms - HOUR_MS, refresh_ms - HOUR_MS)
+            changes = arrived.unionByName(left.withColumn("click_count", -F.col("click_count")))
+            shown = listed_counts(batch.store.under(LAST_HOUR_KEY, touched=changes.select("ads_id")), "hour_minute")
+        minutes = _added_up(changes.drop("pane_end_ms").union(shown.drop("store_key")), "ads_id", "hour_minute")
         listing = F.nullif("minutes_json", F.lit("[]"))
         changed = entries(minutes_json(minutes), LAST_HOUR_KEY, "ads_id", listing)
-        return StoreChanges(changed, {_SHOWN_UNTIL: refresh_ms})
+        return StoreChanges(changed, {LAST_HOUR_KEY: refresh_ms})
 
     def tick(self, batch: ClickBatch) -> StoreChanges | None:
-        return None if self._refresh_ms(batch) == batch.store.notes.get(_SHOWN_UNTIL) else self.update(batch)
+        return None if self._refresh_ms(batch) == batch.store.notes.get(LAST_HOUR_KEY) else self.update(batch)
 
     @staticmethod
     def _refresh_ms(batch: ClickBatch) -> int:
         after_arrivals = None if batch.latest_arrival_ms is None else batch.latest_arrival_ms + REFRESH_MS
-        times = (after_arrivals, batch.clock_ms, batch.store.notes.get(_SHOWN_UNTIL))
+        times = (after_arrivals, batch.clock_ms, batch.store.notes.get(LAST_HOUR_KEY))
         return max(time for time in times if time is not None) // REFRESH_MS * REFRESH_MS
 
 

@@ -17,7 +17,10 @@ from cartlens.streaming.ad_stream import AdStream
 from cartlens.streaming.dashboard import CityTotals, realtime_job
 from cartlens.streaming.job import StreamJob
 from cartlens.streaming.replay import replay
-from cartlens.workspace import new_folder, side_by_side
+from cartlens.workspace import new_folder, session_with, side_by_side
+
+# Otherwise Spark looks for a file sink's log under each view's path pattern, and warns that there is none.
+_VIEW_SETTINGS = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 _LISTED = "LATERAL VIEW posexplode(from_json(store_value, 'array<map<string, bigint>>')) AS position, entry"
 
@@ -41,7 +44,7 @@ class PublishedDashboard(StreamJob):
     def __init__(self, job: AdStream, database: str) -> None:
         super().__init__(job.spark, job.folder)
         self.job = job
-        self.catalog = CatalogTables(job.spark, database, f"{job.folder}/database")
+        self.catalog = CatalogTables(session_with(job.spark, _VIEW_SETTINGS), database, f"{job.folder}/database")
         [totals] = (view.table for view in job.views if isinstance(view, CityTotals))
         self.views = {
             "city_totals": ("{}", totals),
@@ -79,7 +82,7 @@ def realtime_dashboard_publish(
     database = database or folder.rpartition("/")[2].replace("-", "_")
     job = PublishedDashboard(realtime_job(spark, folder, limit, start_from=source), database)
     replay(job, ad_deliveries(read_table(spark, source, "ads_log")))
-    reports = (job.catalog.read(name).withColumn("report", F.lit(name)) for name in job.views)
+    reports = (spark.table(f"{database}.{name}").withColumn("report", F.lit(name)) for name in job.views)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports).select(
         "report", "day", "area", "city", "ads_id", "hour_minute", "place", "click_count"
     )

@@ -41,6 +41,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage."""
+    if _staged.get(None) is not None:
+        # Inside ``scratch``, a table can be removed on time, whereas a checkpoint waits for garbage collection.
+        return stage(rows, "checkpoint")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -55,7 +58,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stage`` writes in this block when it ends, so that a long run piles none up."""
+    """Remove what ``checkpoint`` and ``stage`` write in this block when it ends, so that a long run piles none up."""
     folders: list[str] = []
     outer = _staged.set(folders)
     try:

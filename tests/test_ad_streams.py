@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 from cartlens.sinks.incremental import KEEP_SETTING
+from cartlens.sinks.store import LAST_HOUR_KEY
 from cartlens.sources.ad_log import parse_clicks
 from cartlens.streaming.ad_history import Archive, ClickSessions, MinuteCounts
 from cartlens.streaming.ad_stream import AdStream, ClickBatch
@@ -146,6 +147,16 @@ def test_an_ad_leaves_the_last_hour_while_only_the_clock_runs(spark, tmp_path):
     assert restarted().store.read().isEmpty() and restarted().quarantine.read().isEmpty()
 
 
+def test_the_live_last_hour_takes_over_from_a_batch_rebuild(spark, tmp_path):
+    job = AdStream(spark, str(tmp_path), [LastHour(spark, str(tmp_path))])
+    first, second = map(job.prepare, _deliveries(spark, [(0, "0,n,c,u,1")], [(MINUTE, "0,n,c,u,2")]))
+    job.process(first, "batch-0")
+    rebuilt = frame(spark, [(LAST_HOUR_KEY, "other", '[{"09:00":5}]')], "ads_result_store")
+    job.store.replace_key("rebuild", LAST_HOUR_KEY, rebuilt)
+    job.process(second, "batch-1")
+    assert_rows(last_hour_of(job.store).drop("minutes_json"), [("1", 1), ("2", 1)])
+
+
 def test_a_long_run_with_a_crash_at_a_fold_equals_the_simulation_in_few_folders(spark, tmp_path):
     def restarted():
         return realtime_job(spark, str(tmp_path), limit=3)
