@@ -13,29 +13,34 @@ from cartlens.operators.ranking import top_per_group
 # The label under which reports show everything outside the leading labels ("others").
 REST_LABEL = "其他"
 
-_SQL_FUNCTION = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION share_summary(
-    counts ARRAY<STRUCT<label: STRING, weight: BIGINT>>, total BIGINT DEFAULT NULL
-) RETURNS STRING
-RETURN aggregate(
+_COUNTS = "ARRAY<STRUCT<label: STRING, weight: BIGINT>>"
+
+_SHARE_LISTING = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION share_listing(leaders {_COUNTS}, whole BIGINT) RETURNS STRING
+RETURN array_join(
     transform(
-        array(array_sort(transform(filter(counts, c -> c.label IS NOT NULL), c -> struct(-c.weight AS rank, c.label)))),
-        ranked -> struct(
-            transform(slice(ranked, 1, 2), c -> struct(c.label AS label, -c.rank AS part)) AS leaders,
-            greatest(coalesce(total, aggregate(ranked, 0L, (so_far, c) -> so_far - c.rank)), 1L) AS whole
-        )
+        array_append(
+            leaders,
+            struct('{REST_LABEL}' AS label, aggregate(leaders, whole, (rest, c) -> rest - c.weight) AS weight)
+        ),
+        c -> c.label || ':' || bround(CAST(c.weight * 100 AS DECIMAL(19)) / whole, 2) || '%'
     ),
-    '',
-    (_, g) -> array_join(
-        transform(
-            array_append(
-                coalesce(g.leaders, array()),
-                struct('{REST_LABEL}' AS label, aggregate(g.leaders, g.whole, (rest, c) -> rest - c.part) AS part)
-            ),
-            c -> c.label || ':' || bround(CAST(c.part * 100 AS DECIMAL(19)) / g.whole, 2) || '%'
+    ', '
+)"""
+
+_SHARE_SUMMARY = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION share_summary(counts {_COUNTS}, total BIGINT DEFAULT NULL) RETURNS STRING
+RETURN share_listing(
+    slice(
+        array_sort(
+            filter(counts, c -> c.label IS NOT NULL),
+            (a, b) -> CASE WHEN a.weight != b.weight THEN int(sign(b.weight - a.weight))
+                           WHEN a.label < b.label THEN -1 WHEN a.label > b.label THEN 1 ELSE 0 END
         ),
-        ', '
-    )
+        1,
+        2
+    ),
+    greatest(coalesce(total, aggregate(counts, 0L, (so_far, c) -> so_far + if(c.label IS NULL, 0, c.weight))), 1)
 )"""
 
 
@@ -45,7 +50,8 @@ def register_share_summary(spark: SparkSession) -> None:
     ``counts`` is an array of (label, weight) with each label once, such as ``collect_list(struct(label, n))``. It
     may be cut down to the two leading labels if ``total``, the weight of all non-null labels, is given.
     """
-    spark.sql(_SQL_FUNCTION)
+    spark.sql(_SHARE_LISTING)
+    spark.sql(_SHARE_SUMMARY)
 
 
 def share_summary(
