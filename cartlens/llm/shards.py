@@ -43,8 +43,8 @@ def _open(key: tuple[pa.Scalar], table: pa.Table) -> Shard:
 class Shards:
     """Whole documents, dealt by a hash of id and text into shards of about ``shard_bytes``.
 
-    Neither a source nor a group of copies can crowd a shard. All steps of one plan read the same single shuffle of
-    the texts, and a retried task sees exactly the rows that the lost one saw.
+    Neither a source nor a group of copies can crowd a shard; only rows that are equal in id as well stay together. All
+    steps of one plan read the same shuffle of the texts, and a retried task sees exactly the rows the lost one saw.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int):
