@@ -182,8 +182,8 @@ class RangeHashes:
         return scramble((self._sums[ends] - self._sums[starts]) * self._shifts[starts])
 
     def windows(self, width: int) -> np.ndarray:
-        """The hash of every ``width`` consecutive codes."""
-        return scramble((self._sums[width:] - self._sums[:-width]) * self._shifts[:-width])
+        """The hash of every ``width`` consecutive codes; unlike ``between``, not scrambled for use as a code."""
+        return (self._sums[width:] - self._sums[:-width]) * self._shifts[:-width]
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -43,6 +43,7 @@ from cartlens.llm.parcels import PARCELS, Routes, receive, records, send
 from cartlens.llm.shards import Shard, Shards, corpus_counts, count_repeats
 from cartlens.operators.joins import lookup
 
+_CACHE_BLOCK = 1 << 14
 _MOST_VARIANTS = 4
 # Stands in for the anchor of a passage that its own shard found crowded; real anchors are odd.
 _CROWDED = 0
@@ -82,9 +83,7 @@ class _Passages:
     def __init__(self, texts: Ragged, windows: Windows, anchor_width: int):
         self._units, codes = windows.split(texts)
         self._hashes = RangeHashes(codes)
-        smallest = _sliding_minimum(self._hashes.windows(anchor_width), windows.width - anchor_width + 1)
-        anchors = np.zeros(len(codes), np.uint64)
-        anchors[: len(smallest)] = smallest | np.uint64(1)
+        anchors = _anchors(self._hashes.windows(anchor_width), windows.width - anchor_width + 1, len(codes))
         anchors *= window_starts(self._units.offsets, windows.width)
         spans = runs(anchors, self._units.offsets)
         self._firsts = spans.starts
@@ -107,13 +106,16 @@ class _Passages:
         )
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    reached = 1
-    while reached < width:
-        step = min(reached, width - reached)
-        values = np.minimum(values[:-step], values[step:])
-        reached += step
-    return values
+def _anchors(hashes: np.ndarray, count: int, size: int) -> np.ndarray:
+    """The smallest of ``count`` consecutive hashes at each position, made odd; in blocks that fit the CPU's cache."""
+    anchors = np.zeros(size, np.uint64)
+    for start in range(0, len(hashes), _CACHE_BLOCK):
+        smallest, reached = hashes[start : start + _CACHE_BLOCK + count - 1], 1
+        while reached < count:
+            step = min(reached, count - reached)
+            smallest, reached = np.minimum(smallest[:-step], smallest[step:]), reached + step
+        anchors[start : start + len(smallest)] = smallest | np.uint64(1)
+    return anchors
 
 
 def _anchored(shard: Shard, windows: Windows) -> _Passages:

@@ -10,27 +10,37 @@ _LANE_LENGTH = 64
 _SEARCH_STRIDE = 24
 
 
-def sort_suffixes(prefixes: np.ndarray, depth: int) -> np.ndarray:
-    """The start of every suffix in ascending order, given sortable ``prefixes`` of their first ``depth`` symbols.
+def sort_suffixes(prefixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes' starts and ``prefixes`` in ascending order; a prefix is the first ``depth`` symbols as a number.
 
     Larsson and Sadakane's refinement (2007): a suffix's rank is the first slot of its group of equals. Each round
     sorts only the groups that still have several members, by the rank ``depth`` symbols on, and doubles the depth.
     """
     size = len(prefixes)
-    order, rank = np.empty(size, np.int64), np.empty(size, np.int32)
-    slots = suffixes = np.arange(size)
-    keys = prefixes
+    order, rank = np.argsort(prefixes), np.empty(size, np.int32)
+    slots, suffixes = np.arange(size, dtype=np.int32), order
+    keys = prefixes = prefixes.take(order)
     while len(slots):
-        by_key = np.argsort(keys)
-        order[slots] = suffixes = suffixes.take(by_key)
-        opens = changes(keys.take(by_key))
+        opens = changes(keys)
         rank[suffixes] = group = np.maximum.accumulate(slots * opens)
         unsorted = np.flatnonzero(~(opens & np.roll(opens, -1)))
-        slots, suffixes = slots.take(unsorted), suffixes.take(unsorted)
-        ahead = suffixes + depth
-        keys = (group.take(unsorted) << 32) + np.where(ahead < size, rank.take(ahead, mode="clip"), size - 1 - ahead)
+        slots, ahead = slots.take(unsorted), suffixes.take(unsorted) + depth
+        keys = group.take(unsorted) * np.int64(size + depth) + depth
+        keys += np.where(ahead < size, rank.take(ahead, mode="clip"), size - 1 - ahead)
+        keys, suffixes = _sort_together(keys, ahead - depth, size.bit_length())
+        order[slots] = suffixes
         depth *= 2
-    return order
+    return order, prefixes
+
+
+def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of the keys. Sorting them as one number is twice as fast, where they fit into one."""
+    if keys.max(initial=0) >> (63 - value_bits):
+        by_key = np.argsort(keys)
+        return keys.take(by_key), values.take(by_key)
+    both = keys << value_bits | values
+    both.sort()
+    return both >> value_bits, both & (1 << value_bits) - 1
 
 
 class SuffixArray:
@@ -39,9 +49,7 @@ class SuffixArray:
     def __init__(self, data: np.ndarray, width: int):
         self._width, self._size = width, len(data)
         self._octets = _octets(data, width)
-        prefixes = self._octets[: len(data)].byteswap()
-        self.order = sort_suffixes(prefixes, 8)
-        self._prefixes = prefixes.take(self.order)
+        self.order, self._prefixes = sort_suffixes(self._octets[: len(data)].view(">u8").astype(np.uint64), 8)
 
     def common_prefixes(self) -> np.ndarray:
         """How many bytes, up to the width, each suffix shares with the one before it in the order.
@@ -49,15 +57,16 @@ class SuffixArray:
         Kasai et al. (2001): going through the text, a suffix shares at most one byte less than the previous one did,
         so comparing resumes there. The text is walked in many lanes at once.
         """
-        before, shared = np.empty(self._size, np.int32), np.empty(self._size, np.int32)
-        before[self.order] = np.append(self._size, self.order)[:-1]
-        known = np.zeros(self._size // _LANE_LENGTH + 1, np.int64)
-        for step in range(min(_LANE_LENGTH, self._size)):
-            here, there = np.arange(step, self._size, _LANE_LENGTH), before[step::_LANE_LENGTH]
-            limit = np.minimum(self._size - np.maximum(here, there), self._width)
-            known = _extend(self._octets, here, self._octets, there, np.maximum(known[: len(here)] - 1, 0), limit)
-            shared[step::_LANE_LENGTH] = known
-        return shared.take(self.order)
+        lanes = self._size // _LANE_LENGTH + 1
+        before = np.full(lanes * _LANE_LENGTH, self._size, np.int32)
+        before[self.order[1:]] = self.order[:-1]
+        shared, known = np.empty((_LANE_LENGTH, lanes), np.min_scalar_type(self._width)), np.zeros(lanes, np.int64)
+        for step, there in enumerate(before.reshape(lanes, -1).T.astype(np.int64, order="C")):
+            here = np.arange(step, len(before), _LANE_LENGTH)
+            limit = (self._size - np.maximum(here, there)).clip(0, self._width)
+            known = _extend(self._octets, here, self._octets, there, np.maximum(known - 1, 0), limit)
+            shared[step] = known
+        return shared.T.ravel().take(self.order)
 
     def find(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For the string at each start of other ``data``, the start of a suffix that begins with it, or -1.
