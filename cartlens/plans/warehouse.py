@@ -115,14 +115,13 @@ def _own_day() -> Column:
 
 def daily_actions_table(spark: SparkSession, path: str) -> DailyTable:
     """The table that holds each action once, in the folder of the day on which it happened."""
-    schema = StructType(list(SCHEMAS["user_visit_action"])).add("day", "string")
-    return DailyTable(spark, path, schema, order="event_id")
+    return DailyTable(spark, path, StructType(list(SCHEMAS["user_visit_action"])).add("day", "string"))
 
 
 def merge_actions(table: DailyTable, delivery: DataFrame) -> None:
     """Add a delivery's new actions to their own days; those without a real time go to ``unknown``."""
     dated = delivery.withColumn("day", _own_day())
-    table.append_new(dated.dropDuplicates(["event_id"]), "event_id", days_of(dated))
+    table.append_new(dated.dropDuplicates(["event_id"]), "event_id", days_of(dated), order="event_id")
 
 
 def daily_category_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -17,15 +17,11 @@ _CELL_BITS = 20
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table whose writes open only the folders of the days they touch.
-
-    Files are sorted by the whole-number column ``order``, so that a part of a day can be read by itself.
-    """
+    """A table whose writes open only the folders of the days they touch."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    order: str
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all days."""
@@ -40,17 +36,18 @@ class DailyTable:
         """Replace the days that occur in ``rows`` and leave the others alone."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
-    def append_new(self, rows: DataFrame, key: str, days: Collection[str]) -> None:
-        """Append the ``rows`` whose ``key`` isn't stored yet. It must fix the day and the order; ``days`` are theirs.
+    def append_new(self, rows: DataFrame, key: str, days: Collection[str], order: str) -> None:
+        """Append the ``rows`` whose ``key`` isn't stored yet. ``days`` are the days of ``rows``.
 
+        The key must fix the day and the whole number ``order``, by which files are sorted so that only parts are read.
         No stored file is rewritten. Repeating a finished or an interrupted call adds just what is missing.
         """
-        known = touched_rows(self.read(days), rows, self.order, _CELL_BITS).select(key)
-        self._writer(rows.join(known, key, "left_anti")).mode("append").parquet(self.path)
+        known = touched_rows(self.read(days), rows, order, _CELL_BITS).select(key)
+        self._writer(rows.join(known, key, "left_anti"), order).mode("append").parquet(self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *order: str) -> DataFrameWriter:
         # Rebalancing gives quiet days one file and splits a busy day over many tasks.
-        ordered = conform(rows, self.schema).hint("rebalance", "day").sortWithinPartitions("day", self.order)
+        ordered = conform(rows, self.schema).hint("rebalance", "day").sortWithinPartitions("day", *order)
         return ordered.write.options(**SHORT_PAGES).partitionBy("day")
 
 

@@ -27,11 +27,12 @@ class Archive(View):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType.fromDDL(f"{CLICK_COLUMNS}, day string, log_line string")
-        self.table = DailyTable(spark, f"{folder}/archive", schema, order="ts_ms")
+        self.table = DailyTable(spark, f"{folder}/archive", schema)
 
     def update(self, batch: ClickBatch) -> None:
         firsts = batch.passed().groupBy("log_line").agg(F.min(F.struct("received_at", "record_id")).alias("first"))
-        self.table.append_new(checkpoint(parse_clicks(firsts.select("log_line", "first.*"))), "log_line", batch.days)
+        clicks = checkpoint(parse_clicks(firsts.select("log_line", "first.*")))
+        self.table.append_new(clicks, "log_line", batch.days, order="ts_ms")
 
 
 class MinuteCounts(View):

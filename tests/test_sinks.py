@@ -164,11 +164,11 @@ def test_delivery_names_cannot_leave_the_table(spark, tmp_path):
 
 def test_a_daily_table_leaves_other_days_alone(spark, tmp_path):
     columns = "day string, id bigint"
-    table = DailyTable(spark, str(tmp_path), StructType.fromDDL(columns), order="id")
+    table = DailyTable(spark, str(tmp_path), StructType.fromDDL(columns))
     assert table.read().isEmpty()
     table.replace_days(frame(spark, [("2019-07-01", 1), ("2019-07-02", 2)], columns))
     untouched = set(Path(tmp_path, "day=2019-07-01").iterdir())
     table.replace_days(frame(spark, [("2019-07-02", 3)], columns))
-    table.append_new(frame(spark, [("2019-07-02", 3), ("2019-07-02", 4)], columns), "id", {"2019-07-02"})
+    table.append_new(frame(spark, [("2019-07-02", 3), ("2019-07-02", 4)], columns), "id", {"2019-07-02"}, order="id")
     assert set(Path(tmp_path, "day=2019-07-01").iterdir()) == untouched
     assert_rows(table.read(), [("2019-07-01", 1), ("2019-07-02", 3), ("2019-07-02", 4)])
