@@ -65,7 +65,8 @@ def mix_sources(
     placed = rows.join(lookup(stretches, plan, ["pattern"]), ["pattern", "stretch"])
     before = F.col("start") + _sum_before(["pattern", "stretch"], "draw")
     placed = placed.withColumn("middle", before + F.col("size") / 2)
-    visits = F.array(*(F.col("middle") + epoch * F.col("pattern_size") for epoch in range(max_epochs)))
+    laps = F.sequence(F.lit(0), F.lit(max_epochs - 1))
+    visits = F.transform(laps, lambda epoch: F.col("middle") + epoch * F.col("pattern_size"))
     drawn_for = F.transform(
         F.filter(visits, lambda at: (at < F.array_max("ends")) & (F.col("size") > 0)),
         lambda at: F.col("pattern")[F.size(F.filter("ends", lambda end: end <= at))],

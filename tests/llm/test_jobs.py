@@ -71,6 +71,11 @@ def test_the_standard_mix_meets_its_weights_and_caps(spark, sample):
         assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
 
 
+def test_the_mix_report_carries_no_texts_through_its_shuffle(spark, sample, capsys):
+    jobs.mix_report(spark, sample).explain()
+    assert " AS row#" not in capsys.readouterr().out
+
+
 def test_all_pages_come_back_from_the_archives(spark, sample):
     pages = table(sample, "pages", "page_id", "html")
     last, expected = {html: page_id for page_id, html in pages}, []
