@@ -88,6 +88,31 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """The positions of integers in ascending order, equal ones as they stand.
+
+    NumPy sorts numbers several times faster than it sorts positions by them. So this is a radix sort of one or two
+    passes, each of which sorts as many bits as fit into one number beside the position.
+    """
+    if len(values) == 0:
+        return np.empty(0, np.int64)
+    bits, positions = len(values).bit_length(), np.arange(len(values), dtype=np.uint64)
+    keys = values.astype(np.uint64)
+    keys -= values.min().astype(np.uint64)
+
+    def by_low_bits(digits: np.ndarray) -> np.ndarray:
+        packed = digits << bits
+        packed |= positions
+        packed.sort()
+        packed &= (1 << bits) - 1
+        return packed.view(np.int64)
+
+    order = by_low_bits(keys)
+    for shift in range(64 - bits, int(keys.max()).bit_length(), 64 - bits):
+        order = order.take(by_low_bits(keys.take(order) >> shift))
+    return order
+
+
 def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     return np.unique(values, return_counts=True)
@@ -119,7 +144,7 @@ def merge_overlaps(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Marks the positions below ``size`` that lie in any of the ranges."""
-    order = np.argsort(starts)
+    order = sort_order(starts)
     borders = np.stack(merge_overlaps(starts[order], ends[order]), axis=1).ravel()
     return np.repeat(np.arange(len(borders) + 1) % 2 == 1, np.diff(borders, prepend=0, append=size))
 

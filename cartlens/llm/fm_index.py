@@ -84,7 +84,7 @@ class FMIndex:
 
     def __init__(self, texts: Ragged, ids: np.ndarray, alphabet: int):
         symbols = np.insert(texts.values.astype(np.int64), texts.offsets[1:], 0)
-        order, _ = sort_suffixes(symbols << 32 | np.append(symbols[1:], 0), 2)
+        order = sort_suffixes(symbols << 32 | np.append(symbols[1:], 0), 2).order
         self._first_rows = offsets_of(np.bincount(symbols, minlength=alphabet + 1))
         self.transform = WaveletTree(symbols[order - 1], alphabet + 1)
         self._ids, numbers = np.unique(ids, return_inverse=True)

@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from cartlens.llm.arrays import changes, ranges
+from cartlens.llm.arrays import changes, ranges, sort_order
 
 _LANE_LENGTH = 64
 _SEARCH_STRIDE = 24
 
 
-def sort_suffixes(prefixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes' starts and ``prefixes`` in ascending order; a prefix is the first ``depth`` symbols as a number.
+class SortedSuffixes(NamedTuple):
+    """Starts and prefixes in ascending order, and the slots whose suffix may repeat the one before it."""
+
+    order: np.ndarray
+    prefixes: np.ndarray
+    tied: np.ndarray
+
+
+def sort_suffixes(prefixes: np.ndarray, depth: int, width: int = 0) -> SortedSuffixes:
+    """Sort all suffixes, given the first ``depth`` symbols of each as a number.
 
     Larsson and Sadakane's refinement (2007): a suffix's rank is the first slot of its group of equals. Each round
     sorts only the groups that still have several members, by the rank ``depth`` symbols on, and doubles the depth.
+    Neighbours are ``tied`` unless a round told them apart within ``width`` symbols.
     """
     size = len(prefixes)
-    order, rank = np.argsort(prefixes), np.empty(size, np.int32)
+    order, rank = sort_order(prefixes), np.empty(size, np.int32)
     slots, suffixes = np.arange(size, dtype=np.int32), order
     keys = prefixes = prefixes.take(order)
+    tied = slots if width < depth else slots[:0]
     while len(slots):
         opens = changes(keys)
+        if depth <= width < 2 * depth:
+            tied = slots[~opens]
         rank[suffixes] = group = np.maximum.accumulate(slots * opens)
         unsorted = np.flatnonzero(~(opens & np.roll(opens, -1)))
         slots, ahead = slots.take(unsorted), suffixes.take(unsorted) + depth
@@ -30,13 +44,13 @@ def sort_suffixes(prefixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndar
         keys, suffixes = _sort_together(keys, ahead - depth, size.bit_length())
         order[slots] = suffixes
         depth *= 2
-    return order, prefixes
+    return SortedSuffixes(order, prefixes, tied)
 
 
 def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Both in the order of the keys. Sorting them as one number is twice as fast, where they fit into one."""
     if keys.max(initial=0) >> (63 - value_bits):
-        by_key = np.argsort(keys)
+        by_key = sort_order(keys)
         return keys.take(by_key), values.take(by_key)
     both = keys << value_bits | values
     both.sort()
@@ -49,24 +63,29 @@ class SuffixArray:
     def __init__(self, data: np.ndarray, width: int):
         self._width, self._size = width, len(data)
         self._octets = _octets(data, width)
-        self.order, self._prefixes = sort_suffixes(self._octets[: len(data)].view(">u8").astype(np.uint64), 8)
+        prefixes = self._octets[: len(data)].view(">u8").astype(np.uint64)
+        self.order, self._prefixes, self._tied = sort_suffixes(prefixes, 8, width)
 
-    def common_prefixes(self) -> np.ndarray:
-        """How many bytes, up to the width, each suffix shares with the one before it in the order.
+    def common_prefixes(self, slots: np.ndarray | None = None) -> np.ndarray:
+        """How many bytes, up to the width, each suffix (or each in ``slots``) shares with the one before it.
 
-        Kasai et al. (2001): going through the text, a suffix shares at most one byte less than the previous one did,
-        so comparing resumes there. The text is walked in many lanes at once.
+        Kasai et al. (2001): going through the text, each step loses at most one of the shared bytes, so comparing
+        resumes there. The text is walked in many lanes at once.
         """
-        lanes = self._size // _LANE_LENGTH + 1
-        before = np.full(lanes * _LANE_LENGTH, self._size, np.int32)
-        before[self.order[1:]] = self.order[:-1]
-        shared, known = np.empty((_LANE_LENGTH, lanes), np.min_scalar_type(self._width)), np.zeros(lanes, np.int64)
-        for step, there in enumerate(before.reshape(lanes, -1).T.astype(np.int64, order="C")):
-            here = np.arange(step, len(before), _LANE_LENGTH)
-            limit = (self._size - np.maximum(here, there)).clip(0, self._width)
-            known = _extend(self._octets, here, self._octets, there, np.maximum(known - 1, 0), limit)
-            shared[step] = known
-        return shared.T.ravel().take(self.order)
+        slots = np.arange(self._size) if slots is None else slots
+        in_text = sort_order(self.order[slots])
+        here, there = self.order[slots][in_text], np.where(slots > 0, self.order[slots - 1], self._size)[in_text]
+        limit, gaps = np.minimum(self._size - np.maximum(here, there), self._width), np.diff(here, prepend=0)
+        shared = np.zeros(len(slots), np.int64)
+        for step in range(_LANE_LENGTH):
+            at = np.arange(step, len(slots), _LANE_LENGTH)
+            known = np.maximum(shared[in_text[at - 1]] - gaps[at], 0)
+            shared[in_text[at]] = _extend(self._octets, here[at], self._octets, there[at], known, limit[at])
+        return shared
+
+    def repeats(self) -> np.ndarray:
+        """The slots, ascending, whose suffix shares the whole width with the one before it."""
+        return self._tied[self.common_prefixes(self._tied) == self._width]
 
     def find(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For the string at each start of other ``data``, the start of a suffix that begins with it, or -1.
@@ -86,7 +105,7 @@ class SuffixArray:
     def _search(self, octets: np.ndarray, starts: np.ndarray) -> np.ndarray:
         prefixes, beyond_width = octets[starts].byteswap(), np.uint64(2**64 - 1 >> 8 * self._width)
         found = np.full(len(starts), -1)
-        searching = np.argsort(prefixes)
+        searching = sort_order(prefixes)
         low = np.searchsorted(self._prefixes, prefixes[searching] & ~beyond_width, "left")
         high = np.searchsorted(self._prefixes, prefixes[searching] | beyond_width, "right")
         while len(going := np.flatnonzero(low < high)):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlens.llm.arrays import Ragged, Runs, changes, covered, marked_spans, row_sums, window_starts
+from cartlens.llm.arrays import Ragged, Runs, changes, covered, marked_spans, row_sums, rows_at, window_starts
 from cartlens.llm.frames import arrow_table, result_schema, unpack
 from cartlens.llm.lending import Windows, borrowed_passages
 from cartlens.llm.shards import LAST_ID, Shard, Shards
@@ -62,18 +62,18 @@ def _cut_repeats(width: int, schema: StructType, shard: Shard, borrowed: pa.Tabl
 def _repeat_starts(shard: Shard, passages: Ragged, passage_ids: np.ndarray, width: int) -> np.ndarray:
     suffixes = SuffixArray(shard.texts.values, width)
     # A block is known by its first suffix; those that follow it begin with the same string.
-    follows = np.flatnonzero(suffixes.common_prefixes() == width)
+    follows = suffixes.repeats()
     firsts = np.maximum.accumulate(follows * changes(follows - np.arange(len(follows)))) - 1
-    followers, block = suffixes.order[follows], np.arange(len(suffixes.order))
+    followers, block = suffixes.order[follows], np.arange(len(suffixes.order), dtype=np.int32)
     block[followers] = suffixes.order[firsts]
 
-    whole = window_starts(shard.texts.offsets, width)
-    owner = np.where(whole, np.repeat(shard.ids, shard.texts.lengths), LAST_ID)
-    earliest = owner.copy()
-    np.minimum.at(earliest, block[followers], owner[followers])
-
     foreign = np.flatnonzero(window_starts(passages.offsets, width))
     found = suffixes.find(passages.values, foreign)
-    lenders = np.repeat(passage_ids, passages.lengths)[foreign]
-    np.minimum.at(earliest, block[found[found >= 0]], lenders[found >= 0])
-    return np.flatnonzero(whole & (earliest.take(block) < owner))
+    found, lenders = found[found >= 0], np.repeat(passage_ids, passages.lengths)[foreign[found >= 0]]
+
+    recurs = np.zeros(len(block), bool)
+    recurs[np.concatenate([followers, block[followers], found])] = True
+    starts = np.flatnonzero(recurs & window_starts(shard.texts.offsets, width))
+    owners, earliest = shard.ids[rows_at(shard.texts.offsets, starts)], np.full(len(block), LAST_ID)
+    np.minimum.at(earliest, block[np.concatenate([starts, found])], np.concatenate([owners, lenders]))
+    return starts[earliest[block[starts]] < owners]

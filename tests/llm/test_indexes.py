@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlens.llm.arrays import Ragged, covered, offsets_of
+from cartlens.llm.arrays import Ragged, covered, offsets_of, sort_order
 from cartlens.llm.count_tree import SetLinker
 from cartlens.llm.fm_index import FMIndex, WaveletTree
 from cartlens.llm.parcels import receive, records, send
@@ -16,6 +16,11 @@ from cartlens.llm.suffix_array import SuffixArray
 
 thorough = settings(max_examples=150, deadline=None, database=None)
 repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11]), max_size=40).map(b"".join)
+integer_arrays = st.builds(
+    lambda values, dtype: np.array(values, np.uint64).astype(dtype),
+    st.lists(st.sampled_from([0, 1, 2**62, 2**63 - 1, 2**63, 2**64 - 1]) | st.integers(0, 2**64 - 1)),
+    st.sampled_from([np.uint64, np.int64, np.int32, np.uint8]),
+)
 small_texts = st.lists(st.lists(st.integers(1, 3), max_size=15), min_size=1, max_size=5)
 
 
@@ -31,6 +36,12 @@ def test_covered_is_the_union_of_the_ranges(spans):
     assert covered(26, starts, starts + lengths).tolist() == [at in inside for at in range(26)]
 
 
+@thorough
+@given(integer_arrays)
+def test_sort_order_is_stable_over_the_whole_range_of_any_integer_type(values):
+    assert sort_order(values).tolist() == sorted(range(len(values)), key=values.tolist().__getitem__)
+
+
 @thorough
 @given(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1))))
 def test_parcels_deliver_every_record_to_its_receiver(mail):
@@ -50,6 +61,8 @@ def test_suffixes_are_sorted_compared_and_found(data, other, width):
     assert [data[at:] for at in suffixes.order] == ordered
     shared = [min(width, len(commonprefix(pair))) for pair in zip([b"", *ordered], ordered)]
     assert suffixes.common_prefixes().tolist() == shared
+    assert suffixes.common_prefixes(np.arange(0, len(data), 3)).tolist() == shared[::3]
+    assert suffixes.repeats().tolist() == [slot for slot, length in enumerate(shared) if length == width]
 
     starts = np.arange(len(other) - width + 1)
     for start, found in zip(starts, suffixes.find(np.frombuffer(other, np.uint8), starts)):
