@@ -118,6 +118,14 @@ def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first position of each distinct value, in ascending order of values, and which of these each value is."""
+    order, which = sort_order(values), np.empty(len(values), np.int64)
+    opens = changes(values.take(order))
+    which[order] = np.cumsum(opens) - 1
+    return order[opens], which
+
+
 def one_of_each(values: np.ndarray) -> np.ndarray:
     """Marks one position, not always the first, of each distinct value."""
     order = np.argsort(values)

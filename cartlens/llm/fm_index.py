@@ -6,11 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cartlens.llm.arrays import Ragged, offsets_of
+from cartlens.llm.arrays import Ragged, number_distinct, offsets_of
 from cartlens.llm.suffix_array import sort_suffixes
 
-_SEARCHES_AT_ONCE = 1 << 15
-_LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+_RANKS_AT_ONCE = 1 << 13
 
 
 class _BitVector:
@@ -23,7 +22,7 @@ class _BitVector:
 
     def ones_before(self, positions: np.ndarray) -> np.ndarray:
         word = positions >> 6
-        return self.counts.take(word) + np.bitwise_count(self.words.take(word) & _LOW_BITS.take(positions & 63))
+        return self.counts[1:].take(word) - np.bitwise_count(self.words.take(word) >> (positions & 63).view(np.uint64))
 
 
 class WaveletTree:
@@ -57,15 +56,16 @@ class WaveletTree:
 
     def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         depths = self._depths[symbols]
-        order = np.argsort(depths, kind="stable")
-        paths, positions = self._paths[symbols[order]], positions.take(order, axis=1)
-        for level, arrived in enumerate(np.cumsum(np.bincount(depths))[:-1]):
-            bits, going = self.levels[level], positions[:, arrived:]
-            ones = bits.ones_before(going)
-            going -= ones
-            going += (paths[arrived:] >> level & 1) * (bits.zeros + ones - going)
-        result = np.empty_like(positions)
-        result[:, order] = positions
+        order, result = np.argsort(depths, kind="stable"), np.empty_like(positions)
+        # Blocks of about equally long paths, small enough to stay in the CPU's cache on the way down.
+        for block in np.array_split(order, len(order) // _RANKS_AT_ONCE + 1):
+            paths, places = self._paths[symbols[block]], positions.take(block, axis=1)
+            for level, arrived in enumerate(np.cumsum(np.bincount(depths[block]))[:-1]):
+                bits, going = self.levels[level], places[:, arrived:]
+                ones = bits.ones_before(going).astype(np.int64)
+                going -= ones
+                going += (paths[arrived:] >> level & 1) * (bits.zeros + ones - going)
+            result[:, block] = places
         return result
 
 
@@ -84,29 +84,35 @@ class FMIndex:
 
     def __init__(self, texts: Ragged, ids: np.ndarray, alphabet: int):
         symbols = np.insert(texts.values.astype(np.int64), texts.offsets[1:], 0)
-        order = sort_suffixes(symbols << 32 | np.append(symbols[1:], 0), 2).order
+        order = sort_suffixes(symbols * (alphabet + 1) + np.append(symbols[1:], 0), 2).order
         self._first_rows = offsets_of(np.bincount(symbols, minlength=alphabet + 1))
         self.transform = WaveletTree(symbols[order - 1], alphabet + 1)
         self._ids, numbers = np.unique(ids, return_inverse=True)
         self._owners = np.repeat(numbers.astype(np.min_scalar_type(len(ids))), texts.lengths + 1)[order]
 
     def matching_statistics(self, texts: Ragged, limit: int, occurrences: int = 1) -> Matches:
-        """The longest string, of at most ``limit`` symbols, that ends at each position and is indexed often enough."""
-        symbols = texts.values
-        room = np.arange(1, len(symbols) + 1) - np.repeat(texts.offsets[:-1], texts.lengths)
+        """The longest string, of at most ``limit`` symbols, that ends at each position and is indexed often enough.
+
+        All searches grow by one symbol at a time. One goes on only if the search just before it got as far, since
+        that found the longer string without its end, and searches for equal strings share their steps.
+        """
+        symbols, ends = texts.values, np.arange(len(texts.values))
+        room = ends + 1 - np.repeat(texts.offsets[:-1], texts.lengths)
         found = Matches(np.zeros(len(symbols), np.int64), np.zeros((2, len(symbols)), np.int64))
-        for first in range(0, len(symbols), _SEARCHES_AT_ONCE):
-            ends = np.arange(first, min(first + _SEARCHES_AT_ONCE, len(symbols)))
-            intervals = self._first_rows[[symbols[ends], symbols[ends] + 1],]
-            for length in range(1, limit + 1):
-                if length > 1:
-                    before = symbols[ends - length + 1]
-                    intervals = self._first_rows[before] + self.transform.rank(before, intervals)
-                alive = np.flatnonzero((intervals[1] - intervals[0] >= occurrences) & (room[ends] >= length))
-                ends, intervals = ends[alive], intervals.take(alive, axis=1)
-                if len(ends) == 0:
-                    break
-                found.lengths[ends], found.intervals[:, ends] = length, intervals
+        # Each search knows ``which`` of the distinct strings it is at, and each string has an interval.
+        which, intervals = symbols, np.stack([self._first_rows[:-1], self._first_rows[1:]])
+        for length in range(1, limit + 1):
+            alive = np.flatnonzero((intervals[1] - intervals[0] >= occurrences).take(which))
+            ends, which = ends.take(alive), which.take(alive)
+            found.lengths[ends], found.intervals[:, ends] = length, intervals.take(which, axis=1)
+            going = (np.diff(ends, prepend=-2) == 1) & (room.take(ends) > length)
+            if length == limit or not going.any():
+                break
+            ends, shorter = ends[going], which[going]
+            before = symbols.take(ends - length)
+            steps, which = number_distinct(before * intervals.shape[1] + shorter)
+            before, intervals = before.take(steps), intervals.take(shorter.take(steps), axis=1)
+            intervals = self._first_rows.take(before) + self.transform.rank(before, intervals)
         return found
 
     def earliest_ids(self, intervals: np.ndarray) -> np.ndarray:
