@@ -45,12 +45,12 @@ class ChatTemplate:
 def gather_conversations(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one array of ``turns`` for each conversation.
 
-    Repeated rows count once, and are dropped before anything is gathered. Turns without a number come first, and
-    equal numbers are ordered by role and text. Rows without a ``conv_id`` belong to no conversation.
+    Repeated rows count once, and each task drops its own before the one shuffle. Turns without a number come first,
+    and equal numbers are ordered by role and text. Rows without a ``conv_id`` belong to no conversation.
     """
-    distinct = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", "text").distinct()
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    return distinct.groupBy("conv_id").agg(F.transform(ordered, lambda turn: turn.dropFields("turn")).alias("turns"))
+    conversations = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id")
+    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
+    return conversations.agg(F.transform(ordered, lambda turn: turn.dropFields("turn")).alias("turns"))
 
 
 def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

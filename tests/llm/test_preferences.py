@@ -58,6 +58,7 @@ def test_turns_are_gathered_once_and_in_a_fixed_order(spark):
     turns = frame(spark, [*rows, (None, 0, "user", "lost")], "conv_id bigint, turn bigint, role string, text string")
     expected = [(1, [("system", None), (None, "a"), ("user", "b"), ("user", "c")])]
     assert gather_conversations(with_clashing_columns(turns)).collect() == expected
+    assert gather_conversations(turns.union(turns).union(turns).repartition(5)).collect() == expected
 
 
 def test_empty_tables_and_clashing_columns(spark):
