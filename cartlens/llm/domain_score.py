@@ -2,91 +2,33 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.arrays import Ragged, count_distinct, find_sorted, row_sums
-from cartlens.llm.frames import grouped, store
-from cartlens.llm.ngram_model import Vocabulary, fit_model, fit_vocabulary, losses, sorted_arrays, tokenize
-from cartlens.llm.parcels import PARCELS, receive, records, send
-
-# A part of the models has a quarter as many entries as a block has tokens, and gets two blocks' worth of questions.
-_PARTS_PER_BLOCK = 4
-_ASKERS_PER_PART = 2
-_QUESTION = np.dtype([("hash", "i8")])
-_ANSWER = np.dtype([("hash", "i8"), ("mass", "f4"), ("total", "f4"), ("of_target", "?")])
-_SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
+from cartlens.llm.kneser_ney import mean_losses
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, order: int = 2, vocabulary_size: int = 16_000, block_tokens: int = 2_000_000
+    docs: DataFrame, target: DataFrame, order: int = 2, block_tokens: int = 500_000
 ) -> DataFrame:
     """Each document's ``score``: its mean loss per token under a model of ``target``, less that under one of ``docs``.
 
     Lower means more like the target, which is a table of other ``text`` or, without that column, the ``doc_id`` of some
-    of the documents. The models are matched: both are Kneser-Ney models of the same order over one vocabulary, drawn
-    from both corpora. They keep every n-gram that was seen, so they grow with the data and stay tables. Documents are
-    dealt into blocks of about ``block_tokens``, and each block asks the parts of the models for just the distinct
-    n-grams that it has; the parts are copied so that no n-gram, however common, floods a task.
+    of the documents. The models are matched: both are Kneser-Ney models of the same order over one vocabulary, which is
+    every word of both corpora. They keep every n-gram that was seen, so they grow with the data and stay distributed.
+    A task works on about ``block_tokens`` at a time, which has no effect on the result.
 
     Returns ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` (in nats) and ``score``, for every row,
     whatever its id or length; other columns are ignored. Repeated rows count repeatedly. Null has no tokens, and
     without tokens the three figures are null. An empty target has the model in which all tokens are equally likely.
     """
-    docs, has_own_texts = docs.select(F.col("doc_id").cast("long"), "text"), "text" in target.columns
-    texts = docs.select("text").unionByName(target.select("text")) if has_own_texts else docs
-    vocabulary = fit_vocabulary(texts, vocabulary_size, order)
-    tokenized = store(tokenize(docs, vocabulary), "tokens")
-    if not has_own_texts:
-        target = tokenized.join(target.select("doc_id"), "doc_id", "left_semi")
-    models = fit_model(target, vocabulary).withColumn("of_target", F.lit(True))
-    models = models.unionByName(fit_model(tokenized, vocabulary).withColumn("of_target", F.lit(False)))
-
-    size = tokenized.select(F.sum(F.length("tokens") / 2 + 1)).first()[0] or 1
-    count = math.ceil(size / block_tokens)
-    blocks = tokenized.withColumn("block", F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(count)))
-    # An odd number, so that all words of an n-gram have a say in the part that it belongs to.
-    parts = math.ceil(_PARTS_PER_BLOCK * models.count() / block_tokens) | 1
-    copies = max(1, round(count / (_ASKERS_PER_PART * parts)))
-    desks = F.explode(F.sequence(F.pmod("hash", F.lit(parts)), F.lit(parts * copies - 1), F.lit(parts)))
-
-    questions = blocks.groupBy("block").applyInArrow(lambda block: _ask(vocabulary, parts, copies, block), PARCELS)
-    asked = models.withColumn("desk", desks).groupBy("desk").cogroup(questions.groupBy("receiver"))
-    informed = grouped(blocks, "block").cogroup(asked.applyInArrow(_answer, PARCELS).groupBy("receiver"))
-    return informed.applyInArrow(lambda block, parcels: _score(vocabulary, block, parcels), _SCORES)
-
-
-def _ask(vocabulary: Vocabulary, parts: int, copies: int, block: pa.Table) -> pa.Table:
-    ngrams, _ = count_distinct(vocabulary.ngrams(Ragged.from_arrow(block["tokens"], np.uint16)))
-    hashes, _ = count_distinct(np.concatenate([hashes for both in vocabulary.parts(ngrams) for hashes in both]))
-    number = block["block"][0].as_py()
-    return send(records(_QUESTION, hash=hashes), number % copies * parts + hashes % parts, number)
-
-
-def _answer(part: tuple[pa.Scalar, ...], entries: pa.Table, parcels: pa.Table) -> pa.Table:
-    questions, askers = receive(parcels, _QUESTION)
-    replies = []
-    for side in (True, False):
-        hashes, mass, total = sorted_arrays(entries.filter(pc.equal(entries["of_target"], side)))
-        known = records(_ANSWER, hash=hashes, mass=mass[:-1], total=total[:-1], of_target=np.full(len(hashes), side))
-        at = find_sorted(hashes, questions["hash"])
-        replies.append(send(known[at[at >= 0]], askers[at >= 0], part[0].as_py()))
-    return pa.concat_tables(replies)
-
-
-def _score(vocabulary: Vocabulary, block: pa.Table, parcels: pa.Table) -> pa.Table:
-    tokens, (entries, _) = Ragged.from_arrow(block["tokens"], np.uint16), receive(parcels, _ANSWER)
-    ngrams, which = np.unique(vocabulary.ngrams(tokens), return_inverse=True)
-    target, background = (
-        losses(sorted_arrays(entries[entries["of_target"] == side]), vocabulary, ngrams) for side in (True, False)
-    )
-    means = {
-        name: pa.array(row_sums(loss[which], tokens.offsets) / np.maximum(tokens.lengths, 1), mask=tokens.lengths == 0)
-        for name, loss in (("target_loss", target), ("background_loss", background), ("score", target - background))
-    }
-    return pa.table({"doc_id": block["doc_id"], "n_tokens": tokens.lengths, **means})
+    doc_id, of_target = F.col("doc_id").cast("long"), F.lit(True).alias("of_target")
+    texts = docs.select(doc_id, "text", F.lit(True).alias("of_corpus"))
+    if "text" in target.columns:
+        texts = texts.unionByName(target.select("text", of_target), allowMissingColumns=True)
+    else:
+        texts = texts.join(target.select(doc_id, of_target).distinct(), "doc_id", "left")
+    scored = mean_losses(texts, [F.col("of_target"), F.col("of_corpus")], order, block_tokens).where("row.of_corpus")
+    ours, theirs = F.col("losses")[0], F.col("losses")[1]
+    figures = {"target_loss": ours, "background_loss": theirs, "score": ours - theirs}
+    return scored.select("row.doc_id", "n_tokens", *(figure.alias(name) for name, figure in figures.items()))

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartlens.llm import domain_score
 from cartlens.llm.arrays import Ragged
 from cartlens.llm.domain_score import cross_entropy_difference
 from cartlens.llm.ngram_model import FIRST_WORD, UNKNOWN, fit_model, fit_vocabulary, losses, sorted_arrays, tokenize
@@ -91,21 +90,30 @@ def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
         assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
-@pytest.mark.parametrize("askers_per_part", [2, 0.1], ids=["one copy of the models", "several"])
-def test_scores_are_the_difference_of_two_textbook_models(spark, monkeypatch, askers_per_part):
-    monkeypatch.setattr(domain_score, "_ASKERS_PER_PART", askers_per_part)
+@pytest.mark.parametrize("block_tokens", [100_000, 1500], ids=["the models in one part", "in several"])
+def test_scores_are_the_difference_of_two_textbook_models(spark, block_tokens):
     general, special = essays(2, 60), [text.replace("1", "x") for text in essays(3, 50)]
     corpus, target = general + special[:10], special[10:]
     size = len(set(words_of(" ".join(corpus + target)))) + 1
     models = TextbookModel(target, 2, size), TextbookModel(corpus, 2, size)
     tables = (documents(spark, list(enumerate(texts))) for texts in (corpus, target))
-    found = sorted(cross_entropy_difference(*tables, block_tokens=1500).collect(), key=lambda row: row.score)
+    found = sorted(cross_entropy_difference(*tables, block_tokens=block_tokens).collect(), key=lambda row: row.score)
     for row in found:
         ours, theirs = (np.mean(model.losses(corpus[row.doc_id])) for model in models)
         assert row[2:] == pytest.approx((ours, theirs, ours - theirs), abs=1e-3)
     assert len(found) == 70 and {row.doc_id for row in found[:10]} == set(range(60, 70))
 
 
+def test_the_rarest_target_terms_score_better_than_gibberish(spark):
+    # Made up for the test: more frequent words than 16 bits can number, rare terms, and as many random strings.
+    common = " ".join(f"w{number}" for number in range(70_000))
+    terms, gibberish = (" ".join(f"{stem}{number}" for number in range(30)) for stem in ("term", "zqx"))
+    docs = documents(spark, list(enumerate([terms, gibberish, common, common])))
+    target = documents(spark, list(enumerate([terms, common])))
+    scores = dict(cross_entropy_difference(docs, target).select("doc_id", "score").collect())
+    assert scores[0] < scores[1] - 1
+
+
 def test_odd_rows_and_empty_tables_are_scored(spark):
     nothing = documents(spark, [])
     found = cross_entropy_difference(with_clashing_columns(documents(spark, odd_corpus())), nothing).collect()
