@@ -35,14 +35,16 @@ MOST_REPEATED_PERCENT = 30
 
 _SYMBOLS = byte_set("#*$%&|<>")
 _NOT_LINE_FEED = ~byte_set("\n")
-_STANDARD_ERRORS = 3
+_STANDARD_DEVIATIONS = 3
+# How many standard deviations the upper quartile of a normal distribution lies above its median.
+_QUARTILE_DEVIATIONS = 0.6745
 # About how far the losses of ordinary documents scatter, in nats; it says how sure the median of a few is.
 _USUAL_SPREAD = 1.0
 _LOSS_STEPS = 100
 _MOST_BROADCAST_BYTES = 1 << 20
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-    "varied boolean, loss double, loss_error double, family long"
+    "varied boolean, loss double, family long"
 )
 
 
@@ -60,10 +62,13 @@ def judge_quality(
     that the text has twice). ``base_failed`` means fewer than 20 words, or more than 30% of them repeated.
 
     A Kneser-Ney model of ``order`` words is counted over all documents, and broadcast with at most ``max_ngrams``
-    n-grams. The bounds ``min_perplexity`` and ``max_perplexity`` are the factors of ``band`` times the median among a
-    ``lang``'s documents that pass the base rules. Gibberish lies above them and stuffed keywords below. A document is
-    rejected if its ``perplexity`` is outside by more than three standard errors, so that neither short texts nor rare
-    languages are lost to chance.
+    n-grams.
+
+    A document is rejected if its ``perplexity`` is above ``max_perplexity``, like gibberish, or below
+    ``min_perplexity``, like stuffed keywords. The bounds are the factors of ``band`` times the median among a
+    ``lang``'s documents that pass the base rules. The upper one is raised, where that is more, to three standard
+    deviations of the language's losses. These are estimated from the upper quartile, which junk hardly moves, and
+    include the doubt about a median of few documents, so that rare languages are not lost to chance.
 
     The model knows much-copied prose by heart, yet one copy must stay for deduplication. So copies have one vote in
     the median, and the lower bound spares a text that is ``varied``, in that two thirds of its word pairs are distinct.
@@ -77,19 +82,20 @@ def judge_quality(
 
     measured = annotate(pack(docs), measure, _MEASURES).withColumn("lang", F.col("row.lang"))
     low, high = (F.col("median") + math.log(factor) for factor in band)
-    loss, doubt = F.col("loss"), _STANDARD_ERRORS * F.hypot("loss_error", _USUAL_SPREAD / F.sqrt("votes"))
+    spread = F.hypot(F.col("spread"), _USUAL_SPREAD / F.sqrt("votes"))
+    loss, high = F.col("loss"), F.greatest(high, F.col("median") + _STANDARD_DEVIATIONS * spread)
     verdict = {
         "perplexity": F.exp("loss"),
         "min_perplexity": F.exp(low),
         "max_perplexity": F.exp(high),
-        "kept": ~F.col("base_failed") & (loss <= high + doubt) & ((loss >= low - doubt) | F.col("varied")),
+        "kept": ~F.col("base_failed") & (loss <= high) & ((loss >= low) | F.col("varied")),
     }
     judged = lookup(measured, _median_losses(docs, measure), ["lang"], "left").withColumns(verdict)
-    return unpack(judged.drop("lang", "loss", "loss_error", "family", "median", "votes"))
+    return unpack(judged.drop("lang", "loss", "family", "median", "spread", "votes"))
 
 
 def _median_losses(docs: DataFrame, measure: Callable[[pa.RecordBatch], dict]) -> DataFrame:
-    """Each language's ``median`` loss and ``votes``. Measuring twice is cheaper than storing or shuffling the texts."""
+    """Each language's ``median`` loss, ``spread`` and ``votes``. Measuring twice is cheaper than storing the texts."""
     histogram = (
         annotate(pack(docs.select("text", "lang")), measure, _MEASURES)
         .where(~F.col("base_failed"))
@@ -99,9 +105,12 @@ def _median_losses(docs: DataFrame, measure: Callable[[pa.RecordBatch], dict]) -
         .count()
     )
     histogram = store(histogram, "losses")
-    middle = values_at(histogram, ["lang"], "step", "count", {"step": lambda votes: F.floor(votes / 2) + 1})
-    medians = lookup(middle, histogram.groupBy("lang").agg(F.sum("count").alias("votes")), ["lang"])
-    medians = store(medians.select("lang", (F.col("step") / _LOSS_STEPS).alias("median"), "votes"), "median-losses")
+    positions = {"middle": lambda votes: F.floor(votes / 2) + 1, "upper": lambda votes: F.ceil(votes * 3 / 4)}
+    steps = values_at(histogram, ["lang"], "step", "count", positions)
+    medians = lookup(steps, histogram.groupBy("lang").agg(F.sum("count").alias("votes")), ["lang"])
+    median, upper = F.col("middle") / _LOSS_STEPS, F.col("upper") / _LOSS_STEPS
+    spread = (upper - median) / _QUARTILE_DEVIATIONS
+    medians = store(medians.select("lang", median.alias("median"), spread.alias("spread"), "votes"), "median-losses")
     size = medians.select(F.sum(F.octet_length("lang") + 32)).first()[0] or 0
     return F.broadcast(medians) if size <= _MOST_BROADCAST_BYTES else medians
 
@@ -115,8 +124,7 @@ def _measure(model: Broadcast, vocabulary: Vocabulary, batch: pa.RecordBatch) ->
 
     ngrams, which = np.unique(vocabulary.ngrams(tokens), return_inverse=True)
     loss = losses(model.value, vocabulary, ngrams)[which]
-    divisor = np.maximum(n_words, 1)
-    mean, mean_square = row_sums(loss, words.offsets) / divisor, row_sums(loss**2, words.offsets) / divisor
+    mean = row_sums(loss, words.offsets) / np.maximum(n_words, 1)
     return {
         "n_words": n_words,
         "word_chars": row_sums(NOT_SPACE.take(texts.values) & begins_character(texts.values), texts.offsets),
@@ -126,7 +134,6 @@ def _measure(model: Broadcast, vocabulary: Vocabulary, batch: pa.RecordBatch) ->
         "base_failed": (n_words < FEWEST_WORDS) | (100 * n_repeat_words > MOST_REPEATED_PERCENT * n_words),
         "varied": 3 * wording.distinct_pairs() >= 2 * (n_words - 1),
         "loss": pa.array(mean, mask=n_words == 0),
-        "loss_error": np.sqrt(np.maximum(mean_square - mean**2, 0) / divisor),
         "family": wording.family(),
     }
 

@@ -150,6 +150,19 @@ def test_each_language_has_its_own_band_and_copies_of_good_prose_stay(spark):
     assert_rows(judged.select("kind", "kept").distinct(), [("good", True), ("junk", False), ("usual", True)])
 
 
+def test_the_verdict_follows_the_reported_band(spark):
+    rng = random.Random(12)
+    # Deliberate junk, made up for the test: short prose with more and more random strings, and stuffed keywords.
+    noisy = [" ".join([prose(rng, 24 - n), *(f"#{rng.random()}" for _ in range(n))]) for n in range(24)]
+    stuffed = [" ".join(f"buy buy buy buy buy buy #{rng.random()}" for _ in range(n)) for n in range(3, 9)]
+    rows = [(text, "en") for text in essays(13, 200) + noisy + stuffed]
+    judged = judge_quality(frame(spark, rows, "text string, lang string")).collect()
+    above = {row.text for row in judged if row.perplexity > row.max_perplexity}
+    below = {row.text for row in judged if row.perplexity < row.min_perplexity and not row.varied}
+    assert {row.text for row in judged if not row.kept} == above | below
+    assert set() < above <= set(noisy) and set() < below <= set(stuffed)
+
+
 def test_a_crowd_of_near_copies_does_not_drag_the_band_away_from_the_others(spark):
     rng, [popular] = random.Random(9), essays(10, 1)
     texts = essays(11, 100) + [edited(rng, popular, 1) for _ in range(300)]
