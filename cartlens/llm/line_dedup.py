@@ -21,7 +21,10 @@ def line_chunks(text: Column, window: int = 2) -> Column:
     depends on the nearby lines alone, so a block is cut in the same places wherever it stands. Chunks have three
     lines on average, and at least two unless the text has only one.
     """
+    return F.when(text.isNotNull(), bind(F.split(text, "\n"), lambda lines: _chunks(lines, window))["block"])
 
+
+def _chunks(lines: Column, window: int) -> Column:
     def rolling(hashes: Column) -> Column:
         def at(_: Column, line: Column) -> Column:
             terms = (F.shiftleft(F.coalesce(F.get(hashes, line - back), F.lit(0)), back) for back in range(window))
@@ -37,21 +40,36 @@ def line_chunks(text: Column, window: int = 2) -> Column:
 
         return F.filter(F.sequence(F.lit(0), F.size(rolled)), is_border)
 
-    def chunks(lines: Column) -> Column:
-        def between(cuts: Column) -> Column:
-            ends = F.slice(cuts, 2, F.size(cuts))
-            return F.transform(ends, lambda end, at: F.array_join(F.slice(lines, cuts[at] + 1, end - cuts[at]), "\n"))
+    def between(cuts: Column) -> Column:
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, at: _block(lines, cuts[at], end))
+
+    return bind(bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), rolling), borders), between)
+
+
+def _pairs(lines: Column) -> Column:
+    """The blocks from each line with a word through the next such line."""
 
-        return bind(bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), rolling), borders), between)
+    def between(worded: Column) -> Column:
+        return F.transform(F.slice(worded, 2, F.size(worded)), lambda last, at: _block(lines, worded[at], last + 1))
 
-    return F.when(text.isNotNull(), bind(F.split(text, "\n"), chunks))
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    return bind(F.filter(numbers, lambda line: lines[line].rlike(f"[^{WHITE_SPACE}]")), between)
+
+
+def _block(lines: Column, start: Column, end: Column) -> Column:
+    text = F.array_join(F.slice(lines, start + 1, end - start), "\n")
+    return F.struct(start.alias("start"), end.alias("end"), text.alias("block"))
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Remove every chunk of ``line_chunks`` whose very bytes came before, in the same or an earlier document.
+    """Remove every block of lines whose very bytes came before, in the same or an earlier document.
 
-    Only chunks with words on at least two lines count, so a lone heading or blank lines are never a repeat. Hashes
-    pick the chunks that may repeat; the decision is made on their text.
+    The chunks of ``line_chunks`` are compared whole, blank lines at their ends included. Their borders miss short
+    blocks and the ends of long ones, so every two successive lines with words are compared as well, together with the
+    blank lines between them. A repeated block consists of such pairs, whatever its length and its neighbours.
+
+    Only blocks with words on at least two lines count, so a lone heading or blank lines are never a repeat, and neither
+    is a block that overlaps its first copy. Hashes pick the blocks that may repeat; the decision is made on their text.
 
     ``text`` becomes what is kept, which is empty for a copy of a whole text, and ``n_lines`` and ``n_removed_lines``
     are added. A null text has no lines and stays null. A null id comes after all others. Different texts under one
@@ -60,37 +78,58 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     rows = pack(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     text, removed = F.col("row.text"), F.col("removed")
 
-    def without_removed(chunks: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed)
-        return F.array_join(F.transform(kept, lambda position: chunks[position]), "\n")
+    def without_removed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
-    cleaned = lookup(rows, _repeated_chunks(rows, window), _DOCUMENT, "left").select(
+    cleaned = lookup(rows, _repeated_lines(rows, window), _DOCUMENT, "left").select(
         "row",
-        F.when(removed.isNull(), text).otherwise(bind(line_chunks(text, window), without_removed)).alias("text"),
+        F.when(removed.isNull(), text).otherwise(bind(F.split(text, "\n"), without_removed)).alias("text"),
         F.coalesce(_line_count(text), F.lit(0)).alias("n_lines"),
-        F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines"),
+        F.coalesce(F.array_size(removed), F.lit(0)).cast("long").alias("n_removed_lines"),
     )
     return unpack(cleaned)
 
 
-def _repeated_chunks(rows: DataFrame, window: int) -> DataFrame:
-    """For each document that loses something, the positions of its ``removed`` chunks."""
-    chunks = (
-        rows.select(*_DOCUMENT, F.posexplode(line_chunks(F.col("row.text"), window)).alias("position", "chunk"))
-        .where(F.btrim("chunk", F.lit(WHITE_SPACE)).contains("\n"))
-        .withColumn("chunk_hash", F.xxhash64("chunk"))
+def _repeated_lines(rows: DataFrame, window: int) -> DataFrame:
+    """For each document that loses something, the numbers of its ``removed`` lines."""
+
+    def blocks_of(lines: Column) -> Column:
+        # A chunk of two lines that counts is one of the pairs already.
+        longer = F.filter(_chunks(lines, window), lambda chunk: chunk["end"] - chunk["start"] > 2)
+        return F.concat(longer, _pairs(lines))
+
+    blocks = (
+        rows.where(F.col("row.text").contains("\n"))
+        .select(*_DOCUMENT, F.inline(bind(F.split("row.text", "\n"), blocks_of)))
+        .where(F.btrim("block", F.lit(WHITE_SPACE)).contains("\n"))
+        .withColumn("block_hash", F.xxhash64("block"))
+    )
+    frequent = blocks.groupBy("block_hash").count().where("count > 1").select("block_hash")
+    # Blocks overlap, so they are picked by their hashes alone, and only the suspects' texts are cut out again.
+    picked = (
+        lookup(blocks.drop("block"), frequent, ["block_hash"], "left_semi")
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    frequent = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    suspects = store(lookup(chunks, frequent, ["chunk_hash"], "left_semi"), "suspect-chunks")
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "position")
-    return (
-        with_group_totals(suspects, ["chunk"], first=F.min(place))
-        .where(place != F.col("first"))
-        .select(*_DOCUMENT, "position", _line_count(F.col("chunk")).alias("lines"))
-        .distinct()
+
+    def picked_blocks(lines: Column) -> Column:
+        return F.transform("spans", lambda span: _block(lines, span["start"], span["end"]))
+
+    cut_out = F.inline(bind(F.split("row.text", "\n"), picked_blocks))
+    suspects = store(lookup(rows, picked, _DOCUMENT).select(*_DOCUMENT, cut_out), "suspect-blocks")
+
+    def place(line: str) -> Column:
+        return F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, F.col(line).alias("line"))
+
+    removed = (
+        with_group_totals(suspects, ["block"], first_end=F.min(place("end")))
+        .where(place("start") >= F.col("first_end"))
+        .select(*_DOCUMENT, F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_list("position").alias("removed"), F.sum("lines").alias("n_removed_lines"))
+        .agg(F.collect_set("line").alias("removed"))
     )
+    return store(removed, "removed-lines")
 
 
 def _line_count(text: Column) -> Column:

@@ -1,4 +1,5 @@
 import random
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,24 +40,45 @@ def test_a_block_is_cut_alike_wherever_it_stands(spark):
 
 
 @pytest.mark.parametrize("corpus", [copied_corpus, odd_corpus])
-def test_only_the_first_of_equal_chunks_stays(spark, corpus):
-    seen, cleaned = set(), {}
+def test_only_the_first_of_equal_blocks_stays(spark, corpus):
+    first_end, cleaned = {}, {}
     rows = sorted(chunked(spark, corpus()), key=lambda row: (LAST if row.doc_id is None else row.doc_id, row.tie))
-    for row in rows:
+    for number, row in enumerate(rows):
         if (row.doc_id, row.text) not in cleaned:
-            kept, removed = [], 0
-            for chunk in row.chunks or []:
-                if chunk in seen and sum(bool(words_of(line)) for line in chunk.split("\n")) > 1:
-                    removed += chunk.count("\n") + 1
-                else:
-                    kept.append(chunk)
-                seen.add(chunk)
+            own, removed = (row.text or "").split("\n"), set()
+            chunks = pairwise(accumulate((chunk.count("\n") + 1 for chunk in row.chunks or []), initial=0))
+            runs = ((start, end + 1) for start in range(len(own)) for end in range(start, min(start + 9, len(own))))
+            worded = ((start, end) for start, end in runs if words_of(own[start]) and words_of(own[end - 1]))
+            for start, end in sorted({*chunks, *worded}):
+                block = tuple(own[start:end])
+                repeats = first_end.setdefault(block, (number, end)) <= (number, start)
+                if repeats and sum(bool(words_of(line)) for line in block) > 1:
+                    removed.update(range(start, end))
+            kept = [line for at, line in enumerate(own) if at not in removed]
             whole = (None, 0) if row.text is None else ("\n".join(kept), row.text.count("\n") + 1)
-            cleaned[row.doc_id, row.text] = (row.doc_id, *whole, removed)
+            cleaned[row.doc_id, row.text] = (row.doc_id, *whole, len(removed))
     found = remove_repeated_lines(documents(spark, corpus())).select("doc_id", "text", "n_lines", "n_removed_lines")
     assert_rows(found, [cleaned[row.doc_id, row.text] for row in rows])
 
 
+def test_short_blocks_between_different_neighbours_go_whole(spark):
+    pairs, expected = [], []
+    for size in range(2, 9):
+        for trial in range(10):
+            block = ("\n\n" if trial % 2 else "\n").join(lines(f"block {size} {trial}", size))
+            for is_first in (True, False):
+                doc_id = len(pairs)
+                head, foot = lines(f"head {doc_id}", 3), lines(f"foot {doc_id}", 3)
+                pairs.append((doc_id, "\n".join([*head, block, *foot])))
+                expected.append(pairs[-1] if is_first else (doc_id, "\n".join(head + foot)))
+    assert_rows(remove_repeated_lines(documents(spark, pairs)).select("doc_id", "text"), expected)
+
+
+def test_a_block_that_overlaps_its_first_copy_stays(spark):
+    found = remove_repeated_lines(documents(spark, [(1, "a\na\na"), (2, "b\nb\nb\nb\nb")]))
+    assert_rows(found.select("doc_id", "text"), [(1, "a\na\na"), (2, "b\nb")])
+
+
 def test_copies_vanish_but_single_lines_and_blank_lines_stay(spark):
     pairs = [(1, "a\nb\nc"), (2, "a\nb\nc"), (3, "Contents\n\n"), (4, "Contents\n\n"), (5, "a\nb \nc")]
     found = remove_repeated_lines(documents(spark, pairs)).select("doc_id", "text")
