@@ -100,7 +100,9 @@ def _store_blocks(packed: DataFrame, block_tokens: int) -> DataFrame:
         rows, *others = zip(*pieces)
         hashes, symbols, lengths, members = map(np.concatenate, others)
         firsts, tokens = number_distinct(hashes)
-        arrays = {"words": hashes[firsts], "tokens": tokens.astype(np.uint32), "symbols": np.packbits(symbols)}
+        # Byte plane by byte plane, which compresses better.
+        planes = tokens.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+        arrays = {"words": hashes[firsts], "tokens": planes, "symbols": np.packbits(symbols)}
         arrays |= {"lengths": lengths, "members": members}
         columns = {name: [array.tobytes()] for name, array in arrays.items()}
         rows = pa.ListArray.from_arrays([0, len(lengths)], pa.concat_arrays(rows))
@@ -160,7 +162,7 @@ class _Block:
         self.number, self.lengths = stored["block"][0].as_py(), array("lengths", np.int64)
         self.offsets = offsets_of(self.lengths)
         self.texts = row_numbers(self.offsets)
-        self.words = array("words", np.uint64)[array("tokens", np.uint32)]
+        self.words = array("words", np.uint64)[array("tokens", np.uint8).reshape(4, -1).T.ravel().view(np.uint32)]
         self.symbols = np.unpackbits(array("symbols", np.uint8), count=len(self.words)).view(bool)
         self.members = array("members", np.bool).reshape(-1, layout.models).T.take(self.texts, axis=1)
 
@@ -246,7 +248,8 @@ class _Model(NamedTuple):
         self, block: _Block, sums: dict[int, np.ndarray], model: int, held_out: bool, predict_symbols: bool
     ) -> np.ndarray:
         """Minus the natural logarithm of each token's probability."""
-        probability = np.full(len(block.words), 1 / (self.words + 1))
+        # ``_START`` is among the words; as it is never predicted, its share is that of a word outside the corpus.
+        probability = np.full(len(block.words), 1 / self.words)
         ngrams = {length: block.ngrams(length) for length in sums}
         terms, counted = [], block.members[model]
         for length in sorted(sums, reverse=True):

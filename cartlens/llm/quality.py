@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +21,7 @@ from cartlens.llm.arrays import (
     window_starts,
 )
 from cartlens.llm.frames import annotate, pack, store, unpack
-from cartlens.llm.ngram_model import Vocabulary, fit_model, fit_vocabulary, losses, sorted_arrays
+from cartlens.llm.kneser_ney import mean_losses
 from cartlens.llm.words import BYTE_CODES, NOT_SPACE, begins_character, byte_set, split_words
 from cartlens.operators.joins import lookup
 from cartlens.operators.quantiles import values_at
@@ -44,7 +41,7 @@ _LOSS_STEPS = 100
 _MOST_BROADCAST_BYTES = 1 << 20
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-    "varied boolean, loss double, family long"
+    "varied boolean, family long"
 )
 
 
@@ -52,8 +49,7 @@ def judge_quality(
     docs: DataFrame,
     band: tuple[float, float] = (1 / 10, 3),
     order: int = 3,
-    vocabulary_size: int = 4000,
-    max_ngrams: int = 1_000_000,
+    block_tokens: int = 500_000,
 ) -> DataFrame:
     """Measure each document, and say whether it is ``kept``.
 
@@ -61,8 +57,10 @@ def judge_quality(
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in a sequence of eight
     that the text has twice). ``base_failed`` means fewer than 20 words, or more than 30% of them repeated.
 
-    A Kneser-Ney model of ``order`` words is counted over all documents, and broadcast with at most ``max_ngrams``
-    n-grams.
+    A Kneser-Ney model of ``order`` words is counted over all distinct texts, ``block_tokens`` at a time, and keeps
+    every word and n-gram of every language. Each word is predicted from the other texts and from what precedes it in
+    its own, so neither a text nor its exact copies vouch for it; a near copy does. A word that begins with a symbol
+    always counts as new.
 
     A document is rejected if its ``perplexity`` is above ``max_perplexity``, like gibberish, or below
     ``min_perplexity``, like stuffed keywords. The bounds are the factors of ``band`` times the median among a
@@ -76,11 +74,11 @@ def judge_quality(
     Every row is judged by itself, whatever its id or length. A null text has no words, and without words there is no
     perplexity. Null is a language like any other.
     """
-    vocabulary = fit_vocabulary(docs, vocabulary_size, order)
-    entries = fit_model(docs, vocabulary, max_ngrams)
-    measure = partial(_measure, docs.sparkSession.sparkContext.broadcast(sorted_arrays(entries.toArrow())), vocabulary)
+    texts = docs.select("text").distinct().withColumn("digest", F.sha2("text", 256))
+    scored = mean_losses(texts, [F.lit(True)], order, block_tokens, held_out=True, predict_symbols=False)
+    losses = store(scored.select("row.digest", F.col("losses")[0].alias("loss")), "text-losses")
 
-    measured = annotate(pack(docs), measure, _MEASURES).withColumn("lang", F.col("row.lang"))
+    measured = _measured(docs, losses)
     low, high = (F.col("median") + math.log(factor) for factor in band)
     spread = F.hypot(F.col("spread"), _USUAL_SPREAD / F.sqrt("votes"))
     loss, high = F.col("loss"), F.greatest(high, F.col("median") + _STANDARD_DEVIATIONS * spread)
@@ -90,16 +88,23 @@ def judge_quality(
         "max_perplexity": F.exp(high),
         "kept": ~F.col("base_failed") & (loss <= high) & ((loss >= low) | F.col("varied")),
     }
-    judged = lookup(measured, _median_losses(docs, measure), ["lang"], "left").withColumns(verdict)
+    judged = lookup(measured, _median_losses(docs, losses), ["lang"], "left").withColumns(verdict)
     return unpack(judged.drop("lang", "loss", "family", "median", "spread", "votes"))
 
 
-def _median_losses(docs: DataFrame, measure: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+def _measured(docs: DataFrame, losses: DataFrame) -> DataFrame:
+    """The packed documents with their ``lang``, their measures and the ``loss`` of their text."""
+    keys = {"lang": F.col("row.lang"), "digest": F.sha2("row.text", 256)}
+    measured = annotate(pack(docs), _measure, _MEASURES).withColumns(keys)
+    return lookup(measured, losses, ["digest"], "left").drop("digest")
+
+
+def _median_losses(docs: DataFrame, losses: DataFrame) -> DataFrame:
     """Each language's ``median`` loss, ``spread`` and ``votes``. Measuring twice is cheaper than storing the texts."""
     histogram = (
-        annotate(pack(docs.select("text", "lang")), measure, _MEASURES)
+        _measured(docs.select("text", "lang"), losses)
         .where(~F.col("base_failed"))
-        .groupBy(F.col("row.lang").alias("lang"), "family")
+        .groupBy("lang", "family")
         .agg(F.floor(F.avg(F.round(F.col("loss") * _LOSS_STEPS))).alias("step"))
         .groupBy("lang", "step")
         .count()
@@ -115,16 +120,12 @@ def _median_losses(docs: DataFrame, measure: Callable[[pa.RecordBatch], dict]) -
     return F.broadcast(medians) if size <= _MOST_BROADCAST_BYTES else medians
 
 
-def _measure(model: Broadcast, vocabulary: Vocabulary, batch: pa.RecordBatch) -> dict:
+def _measure(batch: pa.RecordBatch) -> dict:
     texts = Ragged.from_arrow(batch["row"].field("text"))
     words, byte_hashes = split_words(texts), RangeHashes(BYTE_CODES.take(texts.values))
     word_hashes = byte_hashes.between(words.starts, words.ends)
-    wording, tokens = _Wording(word_hashes, words.offsets), Ragged(vocabulary.number(word_hashes), words.offsets)
-    n_words, n_repeat_words = tokens.lengths, wording.repeated_words()
-
-    ngrams, which = np.unique(vocabulary.ngrams(tokens), return_inverse=True)
-    loss = losses(model.value, vocabulary, ngrams)[which]
-    mean = row_sums(loss, words.offsets) / np.maximum(n_words, 1)
+    wording = _Wording(word_hashes, words.offsets)
+    n_words, n_repeat_words = np.diff(words.offsets), wording.repeated_words()
     return {
         "n_words": n_words,
         "word_chars": row_sums(NOT_SPACE.take(texts.values) & begins_character(texts.values), texts.offsets),
@@ -133,7 +134,6 @@ def _measure(model: Broadcast, vocabulary: Vocabulary, batch: pa.RecordBatch) ->
         "n_repeat_words": n_repeat_words,
         "base_failed": (n_words < FEWEST_WORDS) | (100 * n_repeat_words > MOST_REPEATED_PERCENT * n_words),
         "varied": 3 * wording.distinct_pairs() >= 2 * (n_words - 1),
-        "loss": pa.array(mean, mask=n_words == 0),
         "family": wording.family(),
     }
 

@@ -5,12 +5,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cartlens.llm.arrays import Ragged
 from cartlens.llm.domain_score import cross_entropy_difference
-from cartlens.llm.ngram_model import FIRST_WORD, UNKNOWN, fit_model, fit_vocabulary, losses, sorted_arrays, tokenize
+from cartlens.llm.kneser_ney import mean_losses
 from cartlens.llm.quality import judge_quality
 from tests.llm.brute_force import base_counts
 from tests.llm.corpora import (
@@ -64,30 +63,43 @@ def essays(seed, count, vocabulary=2000):
     return [prose(rng, rng.randrange(80, 160), vocabulary) for _ in range(count)]
 
 
-def ngrams_of(vocabulary, texts):
-    return vocabulary.ngrams(Ragged.from_arrow(vocabulary.tokens(pa.array(texts)), np.uint16))
+def total_losses(spark, texts, scored):
+    """The summed loss of each of ``scored`` under the trigram model of ``texts``."""
+    rows = [(None, text) for text in texts] + list(enumerate(scored))
+    found = mean_losses(frame(spark, rows, "n long, text string"), [F.isnull("n")], 3, 5000).where("row.n >= 0")
+    return np.array([row.n_tokens * row.losses[0] for row in sorted(found.collect())])
 
 
 def test_held_out_losses_equal_the_textbook_model(spark):
     texts = essays(0, 60)
-    docs = documents(spark, list(enumerate(texts))).select("text")
-    vocabulary = fit_vocabulary(docs, 10_000, 3)
-    model = sorted_arrays(fit_model(docs, vocabulary).toArrow())
-    textbook = TextbookModel(texts, 3, len(set(words_of(" ".join(texts)))) + 1)
     scored = [texts[0], *essays(1, 2)]
-    found = losses(model, vocabulary, ngrams_of(vocabulary, scored))
-    assert found == pytest.approx([loss for text in scored for loss in textbook.losses(text)], abs=1e-3)
-
-
-def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
-    docs = documents(spark, list(enumerate(essays(0, 60)))).select("text")
-    vocabulary = fit_vocabulary(docs, 50, 3)
-    entries = fit_model(tokenize(docs, vocabulary), vocabulary, max_ngrams=300).toArrow()
-    assert len(vocabulary.hashes) == 50 and 50 < entries.num_rows <= 600
-    for ngram in ngrams_of(vocabulary, essays(1, 1)):
-        every_ending = ngram >> vocabulary.bits << vocabulary.bits | np.arange(UNKNOWN, FIRST_WORD + 50)
-        chances = np.exp(-losses(sorted_arrays(entries), vocabulary._replace(others=0), every_ending))
-        assert chances.sum() == pytest.approx(1, abs=1e-5)
+    textbook = TextbookModel(texts, 3, len(set(words_of(" ".join(texts + scored)))) + 1)
+    beginnings = [" ".join(words[: n + 1]) for words in map(words_of, scored) for n in range(len(words))]
+    totals = iter(total_losses(spark, texts, beginnings))
+    for text in scored:
+        found = np.diff([0, *(next(totals) for _ in words_of(text))])
+        assert found == pytest.approx(textbook.losses(text), abs=1e-3)
+
+
+def test_the_model_is_a_distribution(spark):
+    texts = essays(0, 60, 50)
+    # Two words have the chance of one never seen: the new one here, and any that is outside the corpus.
+    endings, words = [*set(words_of(" ".join(texts))), "new", "new"], words_of(essays(1, 1, 50)[0])
+    scored = [f"{first} {second} {last}" for first, second in windows_of(words, 2) for last in ["", *endings]]
+    totals = total_losses(spark, texts, scored).reshape(-1, len(endings) + 1)
+    assert np.exp(totals[:, :1] - totals[:, 1:]).sum(axis=1) == pytest.approx(1, abs=1e-5)
+
+
+def test_a_word_is_predicted_without_the_rest_of_its_text(spark):
+    others, words = essays(0, 60), words_of(essays(1, 1)[0])[:15] * 2
+    texts = [*others, " ".join(words)]
+    whole, expected = TextbookModel(texts, 3, len(set(words_of(" ".join(texts)))) + 1), []
+    for n in range(len(words)):
+        so_far = TextbookModel([*others, " ".join(words[:n])], 3, whole.size)
+        so_far.discounts = whole.discounts
+        expected.append(so_far.losses(texts[-1])[n])
+    found = mean_losses(documents(spark, list(enumerate(texts))), [F.lit(True)], 3, 1500, held_out=True)
+    assert found.where("row.doc_id = 60").collect()[0].losses == pytest.approx([np.mean(expected)], abs=1e-3)
 
 
 @pytest.mark.parametrize("block_tokens", [100_000, 1500], ids=["the models in one part", "in several"])
@@ -145,11 +157,21 @@ def test_each_language_has_its_own_band_and_copies_of_good_prose_stay(spark):
     stuffed = " ".join(f"buy buy buy buy buy buy A{number}" for number in range(2, 90, 3))
     rows = [("good", text, "en") for text in essays(7, 200) + essays(8, 1) * 40]
     rows += [("junk", gibberish(), "en"), ("junk", stuffed, "en")] + [("usual", gibberish(), None) for _ in range(20)]
-    judged = judge_quality(frame(spark, rows, "kind string, text string, lang string"), vocabulary_size=300)
+    judged = judge_quality(frame(spark, rows, "kind string, text string, lang string"))
     assert judged.where("base_failed").isEmpty()
     assert_rows(judged.select("kind", "kept").distinct(), [("good", True), ("junk", False), ("usual", True)])
 
 
+def test_a_small_language_tells_its_prose_from_copied_gibberish(spark):
+    rng = random.Random(14)
+    # Made up for the test: 5,000 words that are all more frequent than any of the small language, and random strings.
+    large = [("large", " ".join(f"big{n}" for n in rng.sample(range(5000), 5000)), "en") for _ in range(60)]
+    small = [("prose", " ".join(f"tiny{rng.randrange(50)}" for _ in range(40)), "xx") for _ in range(30)]
+    junk = [("junk", " ".join(f"z{rng.randrange(10**9)}" for _ in range(40)), "xx")] * 3
+    judged = judge_quality(frame(spark, large + small + junk, "kind string, text string, lang string"))
+    assert_rows(judged.select("kind", "kept").distinct(), [("large", True), ("prose", True), ("junk", False)])
+
+
 def test_the_verdict_follows_the_reported_band(spark):
     rng = random.Random(12)
     # Deliberate junk, made up for the test: short prose with more and more random strings, and stuffed keywords.
