@@ -17,7 +17,8 @@ CLICK_FIELDS = ["ts_ms", "area", "city", "user_id", "ads_id"]
 CLICK_COLUMNS = "record_id bigint, ts_ms bigint, area string, city string, user_id string, ads_id string"
 REJECT_COLUMNS = "record_id bigint, log_line string, reason string"
 
-_TIME_FIELD = r"\A[0-9]{1,13},"
+_TIME_DIGITS = 13
+_TIME_FIELD = rf"\A[0-9]{{1,{_TIME_DIGITS}}},"
 _CLICK_LINE = _TIME_FIELD + r"[^,]++,[^,]++,[^,]++,[^,]"
 
 
@@ -46,7 +47,8 @@ def reject_reason() -> Column:
 def with_click_fields(records: DataFrame) -> DataFrame:
     """Add ``received_ms``, and the five fields and own ``day``, which mean something only for clicks."""
     fields = {name: F.get("fields", position) for position, name in enumerate(CLICK_FIELDS)}
-    fields["ts_ms"] = fields["ts_ms"].try_cast("bigint")
+    # A longer number, such as a time in nanoseconds, is no click's time, and its day would overflow the calendar.
+    fields["ts_ms"] = F.when(F.length(fields["ts_ms"]) <= _TIME_DIGITS, fields["ts_ms"].try_cast("bigint"))
     return (
         records.withColumn("fields", F.split("log_line", ",", len(CLICK_FIELDS) + 1))
         .withColumns({"received_ms": received_ms(), **fields})

@@ -249,3 +249,14 @@ def test_archive_and_minute_counts_survive_a_crash(spark, tmp_path):
     )
     assert_rows(counts.table.read().drop("day"), [("1", 0, 3, 1), ("1", ms("2030-01-01"), 1, 0)])
     assert_rows(counts.late_clicks.read().select("record_id"), [(1_001,)])
+
+
+def test_a_time_beyond_the_calendar_is_quarantined_and_the_stream_goes_on(spark, tmp_path):
+    now = ms("2019-07-18 12:00")
+    # Made up for the test: a time in nanoseconds, and the smallest and largest 64-bit numbers.
+    bad = [f"{time},north,c1,u1,7" for time in (now * 10**6, -(2**63), 2**63 - 1)]
+    minutes = MinuteCounts(spark, str(tmp_path))
+    job = AdStream(spark, str(tmp_path), [minutes])
+    Replay(spark, _deliveries(spark, [(now, line) for line in [*bad, f"{now},north,c1,u1,7"]])).finish(job)
+    assert_rows(job.quarantine.read().select("log_line", "reason"), [(line, "bad_time") for line in bad])
+    assert_rows(minutes.table.read(), [("2019-07-18", "7", now, 1, 0)])
