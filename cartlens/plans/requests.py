@@ -13,6 +13,7 @@ from cartlens.functions.text import id_list
 from cartlens.operators.joins import lookup
 from cartlens.sources.actions import read_actions
 from cartlens.sources.tables import parameter_table, read_table
+from cartlens.workspace import sized_session
 
 PURCHASE_PATH = (1, 2, 3, 4, 5, 6, 7)
 
@@ -202,5 +203,6 @@ def filtered_actions(spark: SparkSession, source: str, request: Request = STANDA
 
 def task_audience_counts(spark: SparkSession, source: str) -> DataFrame:
     """How large the audience of each stored request is under all of its conditions."""
+    spark = sized_session(read_actions(spark, source))
     users = read_table(spark, source, "user_info")
     return audience_counts(read_actions(spark, source), users, read_valid_tasks(spark, source))

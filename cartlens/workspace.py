@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -17,6 +18,10 @@ from cartlens.files import remove_own_folder
 from cartlens.sources.tables import no_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.cartlens.taskRows"
+
+# Spark sizes tasks by compressed bytes, which swell more than tenfold in a sort or a hash table.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 _staged: ContextVar[list[str]] = ContextVar("staged")
 
@@ -91,6 +96,18 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many input rows a task gets in a step that holds them all in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
+
+
+def sized_session(log: DataFrame) -> SparkSession:
+    """A session for jobs that keep state for most rows of ``log``: a longer log gets more tasks, not larger ones."""
+    spark = log.sparkSession
+    tasks = max(task_count(spark), math.ceil(log.count() / task_rows(spark)))
+    return session_with(spark, {**_SMALL_TASKS, "spark.sql.shuffle.partitions": str(tasks)})
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, so that a job never changes the caller's own."""
     other = spark.newSession()
