@@ -16,7 +16,7 @@ from cartlens.operators.sliding import with_sliding_sum
 from cartlens.sinks.daily import DailyTable
 from cartlens.sources.ad_log import read_clicks, read_unlisted_clicks, received_ms
 from cartlens.sources.tables import read_table
-from cartlens.workspace import new_folder
+from cartlens.workspace import new_folder, sized_session
 
 REFRESH_MS = 6 * SECOND_MS
 
@@ -142,7 +142,8 @@ def last_hour_ads_click_json(spark: SparkSession, source: str, as_of_ms: int | N
 
 def ads_click_rollup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Backfill the totals at every grain into a table kept by day; days outside the log stay as they are."""
-    totals = rollup_clicks(read_unlisted_clicks(spark, source))
+    sized = sized_session(read_table(spark, source, "ads_log"))
+    totals = rollup_clicks(read_unlisted_clicks(sized, source))
     table = DailyTable(spark, output or new_folder(spark, "ad-rollup"), totals.schema)
     table.replace_days(totals)
     return table.read()

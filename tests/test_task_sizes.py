@@ -53,3 +53,7 @@ def assert_is_spread(spark, logs):
 
 def test_audiences_are_counted_in_tasks_that_follow_the_log(assert_is_spread):
     assert_is_spread("task_audience_counts")
+
+
+def test_clicks_are_rolled_up_in_tasks_that_follow_the_log(assert_is_spread):
+    assert_is_spread("ads_click_rollup")
