@@ -2,9 +2,9 @@
 
 A window over a session or a user sorts the whole group in one task, which a crawler holding a third
 of the log would never leave. ``order_groups`` therefore first estimates the group sizes from a thin
-sample of the key columns. Ordinary groups then take one shuffle and plain windows. Oversized groups
-are range-partitioned into consecutive slices of bounded size; each operation runs inside the slices
-and repairs the rows at their borders from a few rows per slice.
+sample of the key columns. Ordinary groups then take one shuffle, into as many tasks as their rows need,
+and plain windows. Oversized groups are range-partitioned into consecutive slices of bounded size; each
+operation runs inside the slices and repairs the rows at their borders from a few rows per slice.
 
 The sample only decides which way a group goes. Every row is processed and both ways give the same
 result.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup
-from cartlens.workspace import stage, task_count
+from cartlens.workspace import stage, task_count, task_rows
 
 SLICE = ("task_no", "slice_no")
 COPIES = "copies"
@@ -30,19 +30,19 @@ SLICE_ROWS_SETTING = "spark.cartlens.sliceRows"
 """Fixes the most rows of one group that a task may hold; unset, it follows the input and the cluster."""
 
 _HARMLESS_GROUP_ROWS = 20_000
-_MOST_GROUP_ROWS = 1_000_000
 _SAMPLED_PER_GROUP = 50
 _MOST_LISTED_GROUPS = 10_000
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order``; the oversized groups are in ``sliced``."""
+    """Rows grouped by ``keys`` and ordered by ``order``; the oversized groups are ``sliced`` into ``ranges``."""
 
     keys: Sequence[str]
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None
+    ranges: int = 0
 
     def rows(self) -> DataFrame:
         """All rows as one ordinary DataFrame."""
@@ -61,7 +61,7 @@ class OrderedGroups:
 
         def across_slices(rows: DataFrame) -> DataFrame:
             marks = {"_open": beyond_slice(reach), "_border": beyond_slice(2 * reach)}
-            inside = _dealt_out(rows).withColumns({**columns(self._window(*SLICE)), **marks})
+            inside = self._dealt_out(rows).withColumns({**columns(self._window(*SLICE)), **marks})
             repaired = inside.where("_border").withColumns(columns(self._window())).where("_open")
             return inside.where("NOT _open").unionByName(repaired).drop(*marks)
 
@@ -85,7 +85,7 @@ class OrderedGroups:
             carried = F.struct(*(last_before(name, slices).alias(name) for name in values))
             found = {name: F.coalesce(last_before(value, window), f"_carried.{name}") for name, value in values.items()}
             starts = ends.select(*self.keys, *SLICE, carried.alias("_carried"))
-            return _dealt_out(lookup(rows, starts, [*self.keys, *SLICE])).withColumns(found).drop("_carried")
+            return self._dealt_out(lookup(rows, starts, [*self.keys, *SLICE])).withColumns(found).drop("_carried")
 
         return self._apply(inside_groups, across_slices)
 
@@ -97,9 +97,13 @@ class OrderedGroups:
         """
         if self.sliced is None:
             return self.whole
-        survivors = thin_out(_dealt_out(self.sliced), [*self.keys, *SLICE]).drop(*SLICE)
+        survivors = thin_out(self._dealt_out(self.sliced), [*self.keys, *SLICE]).drop(*SLICE)
         return self.whole.unionByName(thin_out(survivors, self.keys))
 
+    def _dealt_out(self, sliced: DataFrame) -> DataFrame:
+        """Give each range its own task again; hashing or adaptive merging could reunite a group in one."""
+        return sliced.repartitionById(max(self.ranges, task_count(sliced.sparkSession)), "task_no")
+
     def _window(self, *extra_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *extra_keys).orderBy(*self.order)
 
@@ -123,8 +127,10 @@ def order_groups(
     from which the group sizes are estimated instead, by those of the ``keys`` that it has.
     """
     sized_by = rows if sized_by is None else sized_by
-    oversized = _find_oversized(sized_by, [key for key in keys if key in sized_by.columns])
+    ordinary_rows, oversized = _estimate_sizes(sized_by, [key for key in keys if key in sized_by.columns])
     whole = rows if oversized is None else rows.where(~oversized.contains_row)
+    if (tasks := math.ceil(ordinary_rows / task_rows(rows.sparkSession))) > 1:
+        whole = whole.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
     if keep_copies:
         whole = whole.withColumn(COPIES, F.lit(1).cast("bigint"))
     else:
@@ -145,12 +151,7 @@ def order_groups(
         .withColumns({"task_no": F.spark_partition_id(), "slice_no": slice_no})
     )
     # The ranges differ from one evaluation to the next, so they are written down before anything reads them twice.
-    return OrderedGroups(keys, order, whole, stage(sliced, "slices"))
-
-
-def _dealt_out(sliced: DataFrame) -> DataFrame:
-    """Give each range its own task again; hashing or adaptive merging could reunite a group in one."""
-    return sliced.repartitionById(task_count(sliced.sparkSession), "task_no")
+    return OrderedGroups(keys, order, whole, stage(sliced, "slices"), oversized.tasks)
 
 
 class _Oversized(NamedTuple):
@@ -161,8 +162,8 @@ class _Oversized(NamedTuple):
     slice_rows: int
 
 
-def _find_oversized(rows: DataFrame, keys: Sequence[str]) -> _Oversized | None:
-    tasks = task_count(rows.sparkSession)
+def _estimate_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[float, _Oversized | None]:
+    """About how many rows the ordinary groups have together, and the oversized groups, if any."""
     fixed = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
     harmless = fixed or _HARMLESS_GROUP_ROWS
     fraction = min(1.0, _SAMPLED_PER_GROUP / harmless)
@@ -178,10 +179,13 @@ def _find_oversized(rows: DataFrame, keys: Sequence[str]) -> _Oversized | None:
         .collect()
     )
     all_rows = largest[0].size if largest else 0
-    most_rows = fixed or min(_MOST_GROUP_ROWS, max(harmless, math.ceil(all_rows / tasks)))
+    tasks = max(task_count(rows.sparkSession), math.ceil(all_rows / task_rows(rows.sparkSession)))
+    most_rows = fixed or max(harmless, math.ceil(all_rows / tasks))
     if len(largest) == _MOST_LISTED_GROUPS and largest[-1].size > most_rows:
-        return _Oversized(F.lit(True), tasks, most_rows)
+        return 0, _Oversized(F.lit(True), tasks, most_rows)
     sizes = {row.group: row.size for row in largest if row.group is not None and row.size > most_rows}
     if not sizes:
-        return None
-    return _Oversized(group.isin(*sizes), min(tasks, math.ceil(sum(sizes.values()) / harmless)), most_rows)
+        return all_rows, None
+    sliced_rows = sum(sizes.values())
+    ranges = min(tasks, math.ceil(sliced_rows / harmless))
+    return all_rows - sliced_rows, _Oversized(group.isin(*sizes), ranges, most_rows)

@@ -57,3 +57,7 @@ def test_audiences_are_counted_in_tasks_that_follow_the_log(assert_is_spread):
 
 def test_clicks_are_rolled_up_in_tasks_that_follow_the_log(assert_is_spread):
     assert_is_spread("ads_click_rollup")
+
+
+def test_sessions_are_ordered_in_tasks_that_follow_the_log(assert_is_spread):
+    assert_is_spread("top_page_paths", **{"spark.cartlens.sliceRows": str(TASK_ROWS)})
