@@ -7,11 +7,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import with_group_totals
-from cartlens.workspace import cached, checkpoint, in_session, session_with, stage, task_count
+from cartlens.operators.joins import lookup, with_group_totals
+from cartlens.workspace import cached, checkpoint, in_session, session_with, stage
 
 _STEPS_PER_CHECKPOINT = 10
 _FEWEST_LINKS_PER_TASK = 50_000
+_MOST_LINKS_PER_TASK = 1_000_000
 _LINKS_PER_PART = 100_000
 
 
@@ -54,7 +55,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
     A walker without a link to follow jumps to any node. Scores add up to 1, and the iteration ends when
     their errors provably add up to less than ``tolerance``. The links are partitioned once, a hub's into
-    several parts, and only scores are shuffled from step to step.
+    several parts, and only scores are shuffled from step to step. Neither nodes nor links are broadcast.
     """
     spark = nodes.sparkSession
     flows = checkpoint(_flows(nodes, links, damping))
@@ -65,7 +66,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         return scores.selectExpr("source AS node", "score")
 
     # Every step has the same known size, so one layout is fixed for all instead of being adapted each time.
-    tasks = min(task_count(spark), math.ceil(flow_count / _FEWEST_LINKS_PER_TASK))
+    # Each task of each step reports back, so there are more tasks than cores only where memory calls for them.
+    cores = min(spark.sparkContext.defaultParallelism, math.ceil(flow_count / _FEWEST_LINKS_PER_TASK))
+    tasks = max(cores, math.ceil(flow_count / _MOST_LINKS_PER_TASK))
     fixed = session_with(spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"})
     mass, change = count, math.inf
     keys = ["source", "part"] if most_parts > 1 else ["source"]
@@ -84,8 +87,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Each link's ``share`` of its source's score. A link without weight to itself keeps every node in the result."""
     links = links.unionByName(nodes.selectExpr("node AS source", "node AS target", "0 AS weight"))
-    totals = with_group_totals(links, ["source"], total=F.sum("weight"), parts=F.ceil(F.count("*") / _LINKS_PER_PART))
-    return totals.select(
+    parts = F.ceil(F.count("*") / _LINKS_PER_PART)
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"), parts.alias("parts"))
+    return lookup(links, totals.hint("merge"), ["source"]).select(
         "source",
         "target",
         "parts",

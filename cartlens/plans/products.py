@@ -94,7 +94,8 @@ def browse_rank(actions: DataFrame) -> DataFrame:
     is_link = F.col("source").isNotNull()
     in_weight = F.sum(F.when(is_link, F.col("weight")).otherwise(0)).alias("in_weight")
     nodes = arrivals.groupBy(F.col("target").alias("node")).agg(in_weight)
-    return page_rank(nodes, arrivals.where(is_link)).join(nodes, "node").withColumnRenamed("node", "product_id")
+    scores = page_rank(nodes, arrivals.where(is_link))
+    return scores.join(nodes.hint("merge"), "node").withColumnRenamed("node", "product_id")
 
 
 def _clicked_product() -> Column:

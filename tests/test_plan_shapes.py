@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.cli import available_jobs
+from cartlens.operators import graph
 from cartlens.operators.joins import with_group_totals
 from cartlens.plans.categories import busiest_sessions, count_categories
 from cartlens.plans.journeys import page_dwells
+from cartlens.plans.products import browse_rank
 from cartlens.plans.requests import filtered_actions
 from cartlens.sources.actions import read_actions
-from tests.support import settings
+from cartlens.workspace import checkpoint
+from tests.support import action, assert_rows, frame, settings
 
 
 @pytest.fixture
@@ -61,3 +64,16 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, plan_of):
         joined = with_group_totals(rows, ["key"], size=F.count("*"))
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_browse_rank_broadcasts_neither_products_nor_links(spark, plan_of, monkeypatch):
+    steps = []
+
+    def recorded(rows):
+        steps.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(graph, "checkpoint", recorded)
+    ranked = browse_rank(frame(spark, [action(n, click_product_id=n % 2) for n in range(5)], "user_visit_action"))
+    assert_rows(ranked.collect(), [(0, 0.5, 2), (1, 0.5, 2)])
+    assert not any("Broadcast" in plan_of(rows) for rows in [*steps, ranked])
