@@ -17,7 +17,7 @@ from cartlens.functions.times import start_of
 from cartlens.operators.joins import lookup, with_group_totals
 from cartlens.operators.ranking import PLACE, most_counted, top_per_group, with_position
 from cartlens.sources.actions import is_product_click, read_actions, with_valid_time
-from cartlens.workspace import checkpoint, stage, task_count
+from cartlens.workspace import checkpoint, sized_session, stage, task_count
 
 # How many clicked products it takes for a user's own taste to weigh as much as everyone's.
 _PRIOR_PRODUCTS = 10
@@ -47,7 +47,7 @@ def recommend(actions: DataFrame, before_day: str, places: int = 10) -> DataFram
     scored = (
         lookup(_chart_positions(tastes, places), _charts(products), ["category_id", "position"])
         .select("user_id", "product_id", (own + _PRIOR_PRODUCTS * everyone).alias("score"))
-        .join(seen, ["user_id", "product_id"], "left_anti")
+        .join(seen.hint("merge"), ["user_id", "product_id"], "left_anti")
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
     )
@@ -75,4 +75,5 @@ def _chart_positions(tastes: DataFrame, places: int) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, source: str, before_day: str = "2019-07-25") -> DataFrame:
     """Ten new products for each user, learned from everyone's clicks before ``before_day``."""
+    spark = sized_session(read_actions(spark, source))
     return recommend(read_actions(spark, source), before_day)

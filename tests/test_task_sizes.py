@@ -61,3 +61,7 @@ def test_clicks_are_rolled_up_in_tasks_that_follow_the_log(assert_is_spread):
 
 def test_sessions_are_ordered_in_tasks_that_follow_the_log(assert_is_spread):
     assert_is_spread("top_page_paths", **{"spark.cartlens.sliceRows": str(TASK_ROWS)})
+
+
+def test_products_are_recommended_in_tasks_that_follow_the_log(assert_is_spread):
+    assert_is_spread("product_recommendations")
