@@ -5,6 +5,8 @@ outside each item's n - 1 widest groups. So every item sets its widest groups as
 only from the rest. The smaller item of a pair sets more aside, since a partner of at least its own size
 needs more shared groups; so crawlers' sessions pair up only items that they could make similar. The groups set
 aside are then looked up for just those candidates that they could still lift over the threshold.
+
+The stored steps compress too well for their size to tell what a broadcast would cost, so they are joined by merging.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import lookup, with_group_totals
-from cartlens.workspace import checkpoint, task_count
+from cartlens.operators.joins import lookup
+from cartlens.workspace import stage, task_count
 
 _ITEMS_PER_TILE = 500
 
@@ -32,15 +34,16 @@ def overlapping_pairs(
     ``needed_by_item(size)`` is the least that an item of that size shares with any partner that qualifies.
     """
     needs = {"larger": needed_by_item, "smaller": lambda size: needed_by_pair(size, size)}
-    placed = checkpoint(_with_cutoffs(checkpoint(members), needs))
+    placed = stage(_with_cutoffs(_with_widths(members), needs), "cutoffs")
     needed = needed_by_pair(F.col("size"), F.col("other_size"))
     hopeful = _narrow_overlaps(placed, needed).where(F.col("shared") + F.col("cutoff.set_aside") >= needed)
 
     # All shared groups not yet counted are wider than the lower cutoff of the two, which is that of ``item``.
     aside = placed.where(F.col("width") > F.least("smaller.width", "larger.width")).select("item", "group", "width")
     present = placed.select(F.col("item").alias("other"), "group", F.lit(True).alias("_found"))
+    asked = lookup(hopeful, aside.hint("merge"), ["item"], "left")
     totals = (
-        lookup(lookup(hopeful, aside, ["item"], "left"), present, ["other", "group"], "left")
+        lookup(asked, present.hint("merge"), ["other", "group"], "left")
         .groupBy("item", "other", "size", "other_size", F.col("shared").alias("_narrow"))
         .agg(F.count_if(F.col("_found") & (F.col("width") > F.col("cutoff.width"))).alias("_wide"))
         .withColumn("shared", F.col("_narrow") + F.col("_wide"))
@@ -75,12 +78,24 @@ def similar_pairs(members: DataFrame, jaccard: float) -> DataFrame:
     )
 
 
-def _with_cutoffs(members: DataFrame, needs: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Add each group's ``width``, each item's ``size``, and its cutoff as the ``smaller`` and ``larger`` of a pair.
+def with_numbered_groups(members: DataFrame) -> DataFrame:
+    """Replace each ``group`` by a number of its own, which the search shuffles far more cheaply than a long name."""
+    groups = stage(members.select("group").distinct().withColumn("number", F.monotonically_increasing_id()), "groups")
+    return lookup(members, groups.hint("merge"), ["group"]).selectExpr("item", "number AS group")
+
+
+def _with_widths(members: DataFrame) -> DataFrame:
+    """Add the number of items in each group as its ``width``."""
+    members = stage(members, "members")
+    widths = members.groupBy("group").agg(F.count("*").alias("width"))
+    return stage(lookup(members, widths.hint("merge"), ["group"]), "widths")
+
+
+def _with_cutoffs(sized: DataFrame, needs: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Add each item's ``size``, and its cutoff as the ``smaller`` and ``larger`` of a pair.
 
     A cutoff is the greatest ``width`` that the item keeps and the number of groups that it has ``set_aside``.
     """
-    sized = with_group_totals(members, ["group"], width=F.count("*"))
     item = Window.partitionBy("item")
 
     def cutoff(needed: Column) -> Column:
@@ -100,7 +115,7 @@ def _with_cutoffs(members: DataFrame, needs: Mapping[str, Callable[[Column], Col
         .agg(*(cutoff(needed(F.col("size"))).alias(role) for role, needed in needs.items()))
         .where(F.col("larger.width") > 1)
     )
-    return lookup(sized.where(F.col("width") > 1), cutoffs, ["item"])
+    return lookup(sized.where(F.col("width") > 1), cutoffs.hint("merge"), ["item"])
 
 
 def _narrow_overlaps(placed: DataFrame, needed: Column) -> DataFrame:
@@ -115,7 +130,7 @@ def _narrow_overlaps(placed: DataFrame, needed: Column) -> DataFrame:
     lower, higher = F.least("smaller", "larger"), F.greatest("smaller", "larger")
     return (
         kept_as("smaller", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .join(kept_as("larger", F.pmod(F.xxhash64("item"), tiles)), ["group", "_tile"])
+        .join(kept_as("larger", F.pmod(F.xxhash64("item"), tiles)).hint("merge"), ["group", "_tile"])
         .where("(smaller.size, smaller.item) < (larger.size, larger.item)")
         .select(lower["item"], higher["item"], lower["size"], higher["size"], lower["cutoff"])
         .toDF("item", "other", "size", "other_size", "cutoff")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.text import id_set, plain_number
 from cartlens.operators.graph import page_rank
-from cartlens.operators.joins import with_group_totals
-from cartlens.operators.overlap import similar_pairs
+from cartlens.operators.joins import lookup
+from cartlens.operators.overlap import similar_pairs, with_numbered_groups
 from cartlens.sources.actions import each_once, is_order, is_payment, is_product_click, ordered_sessions, read_actions
 from cartlens.sources.tables import read_table
-from cartlens.workspace import checkpoint, task_count
+from cartlens.workspace import checkpoint, sized_session, stage, task_count
 
 
 def conversion_by_product(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,13 +66,11 @@ def similar_products(actions: DataFrame, min_similarity: float = 0.3, min_sessio
     At so low a threshold, hashing schemes would put most of a crawler's products into common buckets. An
     exact search that sets the widest sessions aside proposes fewer candidates and misses none.
     """
-    views = checkpoint(
-        actions.where(is_product_click() & F.col("session_id").isNotNull())
-        .selectExpr("click_product_id AS item", "session_id AS group")
-        .distinct()
-    )
-    compared = with_group_totals(views, ["item"], sessions=F.count("*")).where(F.col("sessions") >= min_sessions)
-    return similar_pairs(compared.drop("sessions"), min_similarity).selectExpr(
+    clicks = actions.where(is_product_click() & F.col("session_id").isNotNull())
+    numbered = with_numbered_groups(clicks.selectExpr("click_product_id AS item", "session_id AS group"))
+    views = stage(numbered.distinct(), "views")
+    compared = views.groupBy("item").count().where(F.col("count") >= min_sessions)
+    return similar_pairs(lookup(views, compared, ["item"], "left_semi"), min_similarity).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
         "size_a AS sessions_a",
@@ -114,6 +112,7 @@ def approx_hot_products(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_similar_products(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of products that largely the same sessions look at."""
+    spark = sized_session(read_actions(spark, source))
     return similar_products(read_actions(spark, source))
 
 

@@ -10,7 +10,7 @@ from cartlens.operators import graph
 from cartlens.operators.joins import with_group_totals
 from cartlens.plans.categories import busiest_sessions, count_categories
 from cartlens.plans.journeys import page_dwells
-from cartlens.plans.products import browse_rank
+from cartlens.plans.products import browse_rank, similar_products
 from cartlens.plans.requests import filtered_actions
 from cartlens.sources.actions import read_actions
 from cartlens.workspace import checkpoint
@@ -77,3 +77,11 @@ def test_browse_rank_broadcasts_neither_products_nor_links(spark, plan_of, monke
     ranked = browse_rank(frame(spark, [action(n, click_product_id=n % 2) for n in range(5)], "user_visit_action"))
     assert_rows(ranked.collect(), [(0, 0.5, 2), (1, 0.5, 2)])
     assert not any("Broadcast" in plan_of(rows) for rows in [*steps, ranked])
+
+
+def test_similar_products_are_searched_without_the_ids_of_their_sessions(spark, plan_of):
+    views = [(product, name * 40) for product, names in enumerate(["abcc", "abd", "de", "e"]) for name in names]
+    actions = [action(n, click_product_id=product, session_id=name) for n, (product, name) in enumerate(views)]
+    pairs = similar_products(frame(spark, actions, "user_visit_action"), min_sessions=2)
+    assert_rows(pairs, [(0, 1, 3, 3, 0.5)])
+    assert set(re.findall(r"group:(\w+)", plan_of(pairs, "formatted"))) == {"bigint"}
