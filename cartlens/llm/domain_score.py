@@ -27,7 +27,8 @@ def cross_entropy_difference(
     if "text" in target.columns:
         texts = texts.unionByName(target.select("text", of_target), allowMissingColumns=True)
     else:
-        texts = texts.join(target.select(doc_id, of_target).distinct(), "doc_id", "left")
+        # The target's ids grow with the corpus, so they are kept away from the driver at every size.
+        texts = texts.join(target.select(doc_id, of_target).distinct().hint("merge"), "doc_id", "left")
     scored = mean_losses(texts, [F.col("of_target"), F.col("of_corpus")], order, block_tokens).where("row.of_corpus")
     ours, theirs = F.col("losses")[0], F.col("losses")[1]
     figures = {"target_loss": ours, "background_loss": theirs, "score": ours - theirs}

@@ -7,12 +7,15 @@ The most common n-gram thus costs its part one record per block.
 
 A shorter n-gram counts the different words that were seen before it. So each reply makes one block the ``owner`` of
 an n-gram, and only that block tallies it for the next length.
+
+Shuffling a stored table takes its size in disk once more. So the blocks and parts of a large corpus take their turns
+in a few *waves*, each of which frees its shuffle files before the next one begins.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -36,9 +39,12 @@ from cartlens.llm.arrays import (
 from cartlens.llm.frames import arrow_table, bounded_slices, grouped, result_schema, store
 from cartlens.llm.parcels import PARCELS, receive, records, send
 from cartlens.llm.words import LETTER_OR_DIGIT, hash_words, split_words
+from cartlens.workspace import scratch
 
 _START = 1
 _SUMMARY = -1
+_WAVES = 4
+_FEWEST_PARTS_PER_CORE = 4
 _BLOCK = "size long, words binary, tokens binary, symbols binary, lengths binary, members binary"
 # The tallies of an n-gram: its count and, as a context, the count of all that follows it and how many different words
 # do so once, twice and more often. The longest n-grams are no contexts and have only the first.
@@ -66,30 +72,60 @@ def mean_losses(
     if order < 1 or block_tokens < 1:
         raise ValueError("order and block_tokens must be positive")
     packed = docs.select(F.struct(*docs.drop("text").columns).alias("row"), "text", F.array(*corpora).alias("members"))
-    blocks = _store_blocks(packed, block_tokens)
-    parts = math.ceil((blocks.select(F.sum("size")).first()[0] or 1) / block_tokens)
-    layout, replies, histograms = _Layout(order, len(corpora), parts), {}, {}
-
-    for length in range(order, 0, -1):
+    with scratch(docs.sparkSession) as outside:
+        blocks = _store_blocks(packed, block_tokens)
+        parts = math.ceil((blocks.select(F.sum("size")).first()[0] or 1) / block_tokens)
+        is_large = parts >= _WAVES * _FEWEST_PARTS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+        layout = _Layout(order, len(corpora), parts, _WAVES if is_large else 1)
+        models, replies = _fit(blocks, layout)
+        schema = result_schema(packed, "n_tokens long, losses array<double>")
+        return outside(_by_waves, layout, _scoring(layout, models, schema, held_out, predict_symbols), blocks, replies)
+
+
+def _fit(blocks: DataFrame, layout: _Layout) -> tuple[list[_Model], DataFrame]:
+    """What all blocks share of each model, and the parts' replies for every ``length``."""
+    replies, histograms = {}, {}
+    for length in range(layout.order, 0, -1):
         sums = _count(blocks, layout, length, replies.get(length + 1))
         replies[length] = sums.where(F.col("receiver") != _SUMMARY).withColumn("length", F.lit(length))
         summaries, _ = receive(sums.where(F.col("receiver") == _SUMMARY).toArrow(), _HISTOGRAM)
         histograms[length] = summaries.reshape(-1, layout.models)
 
     models = [_Model.of({n: both[:, model] for n, both in histograms.items()}) for model in range(layout.models)]
-    schema = result_schema(packed, "n_tokens long, losses array<double>")
+    return models, reduce(DataFrame.unionByName, replies.values())
+
+
+def _scoring(
+    layout: _Layout, models: Sequence[_Model], schema: StructType, held_out: bool, predict_symbols: bool
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The step that stores the losses of some blocks' texts, given the replies to these blocks."""
 
     def score(stored: pa.Table, parcels: pa.Table) -> pa.Table:
         block = _Block(stored, layout)
-        sums = {n: _Level(layout, n).sums(parcels)["tallies"] for n in range(1, order + 1)}
+        sums = {n: _Level(layout, n).sums(parcels)["tallies"] for n in range(1, layout.order + 1)}
         losses = (model.losses(block, sums, number, held_out, predict_symbols) for number, model in enumerate(models))
         means = np.stack([row_sums(loss, block.offsets) / np.maximum(block.lengths, 1) for loss in losses], axis=1)
         offsets = np.arange(len(means) + 1) * layout.models
         lists = pa.ListArray.from_arrays(offsets, means.ravel(), mask=pa.array(block.lengths == 0))
         return arrow_table(schema, {"row": pc.list_flatten(stored["rows"]), "n_tokens": block.lengths, "losses": lists})
 
-    every_reply = reduce(DataFrame.unionByName, replies.values())
-    return grouped(blocks, "block").cogroup(every_reply.groupBy("receiver")).applyInArrow(score, schema)
+    def store_losses(blocks: DataFrame, replies: DataFrame) -> DataFrame:
+        informed = grouped(blocks, "block").cogroup(replies.groupBy("receiver"))
+        return store(informed.applyInArrow(score, schema), "mean-losses")
+
+    return store_losses
+
+
+def _store_for_waves(rows: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Store ``rows`` with a folder for each ``wave``, which follows from the block or part in ``key``."""
+    return store(rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(_WAVES))), purpose, partition_by="wave")
+
+
+def _by_waves(layout: _Layout, step: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+    """All that ``step`` stores when it is given one wave after the other of ``tables``."""
+    turns = (F.col("wave") % layout.waves == turn for turn in range(layout.waves))
+    results = [step(*(table.where(turn).drop("wave") for table in tables)) for turn in turns]
+    return reduce(DataFrame.unionByName, results)
 
 
 def _store_blocks(packed: DataFrame, block_tokens: int) -> DataFrame:
@@ -123,25 +159,38 @@ def _store_blocks(packed: DataFrame, block_tokens: int) -> DataFrame:
         if pieces:
             yield from block_of(pieces)
 
-    return store(packed.mapInArrow(tokenize, schema).withColumn("block", F.monotonically_increasing_id()), "tokens")
+    blocks = packed.mapInArrow(tokenize, schema).withColumn("block", F.monotonically_increasing_id())
+    return _store_for_waves(blocks, "block", "tokens")
 
 
 def _count(blocks: DataFrame, layout: _Layout, length: int, longer: DataFrame | None) -> DataFrame:
     """The parts' replies and histograms for one length, given their replies for the ``longer`` n-grams, if any."""
     level, blocks = _Level(layout, length), blocks.drop("rows")
+
+    def tally(some: DataFrame, replies: DataFrame) -> DataFrame:
+        informed = grouped(some, "block").cogroup(replies.groupBy("receiver"))
+        return informed.applyInArrow(lambda stored, parcels: level.tally(stored, parcels), PARCELS)
+
+    def store_tallies(some: DataFrame, replies: DataFrame) -> DataFrame:
+        return _store_for_waves(tally(some, replies), "receiver", "ngram-tallies")
+
+    def store_sums(tallies: DataFrame) -> DataFrame:
+        sums = tallies.groupBy("receiver").applyInArrow(lambda parcels: level.add_up(parcels), PARCELS)
+        return _store_for_waves(sums, "receiver", "ngram-counts")
+
     if longer is None:
-        tallies = blocks.mapInArrow(partial(_tally_longest, layout), PARCELS)
-    else:
-        informed = grouped(blocks, "block").cogroup(longer.groupBy("receiver"))
-        tallies = informed.applyInArrow(lambda stored, parcels: level.tally(stored, parcels), PARCELS)
-    sums = tallies.groupBy("receiver").applyInArrow(lambda parcels: level.add_up(parcels), PARCELS)
-    return store(sums, "ngram-counts")
+        return store_sums(blocks.mapInArrow(partial(_tally_longest, layout), PARCELS))
+    if layout.waves == 1:
+        return store_sums(tally(blocks, longer))
+    with scratch(blocks.sparkSession) as outside:
+        return outside(_by_waves, layout, store_sums, _by_waves(layout, store_tallies, blocks, longer))
 
 
 class _Layout(NamedTuple):
     order: int
     models: int
     parts: int
+    waves: int
 
 
 class _Ngrams(NamedTuple):

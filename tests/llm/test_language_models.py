@@ -194,3 +194,29 @@ def test_a_crowd_of_near_copies_does_not_drag_the_band_away_from_the_others(spar
 
 def test_an_empty_table_is_judged(spark):
     assert judge_quality(documents(spark, [])).collect() == []
+
+
+def test_waves_give_the_same_losses_and_leave_no_model_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartlens.workspace.shared_folder", lambda _: str(tmp_path))
+    docs = documents(spark, list(enumerate([*essays(15, 40), None])))
+
+    def losses():
+        found = mean_losses(docs, [F.lit(True)], 3, 300, held_out=True)
+        return found.select("row.doc_id", "n_tokens", F.col("losses")[0])
+
+    at_once = losses()
+    assert [table.name.rpartition("-")[0] for table in tmp_path.glob("cartlens/*")] == ["mean-losses"]
+    monkeypatch.setattr("cartlens.llm.kneser_ney._FEWEST_PARTS_PER_CORE", 0)
+    assert_rows(losses(), at_once)
+    assert [table.name.rpartition("-")[0] for table in tmp_path.glob("cartlens/*")] == ["mean-losses"] * 5
+
+
+def test_the_ids_of_a_target_are_not_broadcast(spark, monkeypatch, capsys):
+    def explained(texts, *arguments):
+        texts.explain()
+        return mean_losses(texts, *arguments)
+
+    monkeypatch.setattr("cartlens.llm.domain_score.mean_losses", explained)
+    docs = documents(spark, [(0, "a b a b"), (1, "c d c d")])
+    scores = dict(cross_entropy_difference(docs, spark.range(1).toDF("doc_id")).select("doc_id", "score").collect())
+    assert scores[0] < scores[1] and "Broadcast" not in capsys.readouterr().out
