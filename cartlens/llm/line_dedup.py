@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.frames import bind, pack, store, unpack
 from cartlens.llm.words import WHITE_SPACE
 from cartlens.operators.joins import lookup, with_group_totals
+from cartlens.workspace import scratch
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -82,7 +83,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
-    cleaned = lookup(rows, _repeated_lines(rows, window), _DOCUMENT, "left").select(
+    with scratch(docs.sparkSession) as outside:
+        repeated = outside(store, _repeated_lines(rows, window), "removed-lines")
+    # Line numbers compress too well for their stored size to tell what a broadcast would cost the driver.
+    cleaned = lookup(rows, repeated.hint("merge"), _DOCUMENT, "left").select(
         "row",
         F.when(removed.isNull(), text).otherwise(bind(F.split(text, "\n"), without_removed)).alias("text"),
         F.coalesce(_line_count(text), F.lit(0)).alias("n_lines"),
@@ -122,14 +126,13 @@ def _repeated_lines(rows: DataFrame, window: int) -> DataFrame:
     def place(line: str) -> Column:
         return F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, F.col(line).alias("line"))
 
-    removed = (
+    return (
         with_group_totals(suspects, ["block"], first_end=F.min(place("end")))
         .where(place("start") >= F.col("first_end"))
         .select(*_DOCUMENT, F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set("line").alias("removed"))
     )
-    return store(removed, "removed-lines")
 
 
 def _line_count(text: Column) -> Column:

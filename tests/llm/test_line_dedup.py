@@ -100,3 +100,12 @@ def test_a_text_of_very_many_lines_takes_no_quadratic_time(spark):
 def test_empty_tables_and_clashing_columns(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
     assert_extras_are_carried(remove_repeated_lines(with_clashing_columns(documents(spark, [(1, "a\nb")]))), set())
+
+
+def test_only_the_removed_lines_stay_on_disk_and_are_not_broadcast(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("cartlens.workspace.shared_folder", lambda _: str(tmp_path))
+    found = remove_repeated_lines(documents(spark, [(1, "a\nb"), (2, "a\nb")]))
+    assert_rows(found.select("doc_id", "text"), [(1, "a\nb"), (2, "")])
+    assert [table.name.rpartition("-")[0] for table in tmp_path.glob("cartlens/*")] == ["removed-lines"]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
