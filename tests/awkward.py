@@ -170,3 +170,11 @@ def write_awkward_source(folder):
             ("other", "", ""),
         ],
     )
+
+
+def write_overlong_times(folder):
+    """An ad log in which two clicks arrive beside lines whose time is far beyond the calendar."""
+    now = ms("2019-07-24 12:00")
+    times = (now, now * 10**6, -(2**63), 2**63 - 1, now + 1)
+    records = [record(number, now, f"{time},north,c1,u1,7") for number, time in enumerate(times)]
+    return write_source(folder, ads_log=records, ads_user_counters=[("2019-07-24:u1:7", 99)])
