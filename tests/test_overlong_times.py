@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql
 STREAMS = [
     "ads_topic_consume",
     "realtime_ads_run",
+    "realtime_dashboard_publish",
 ]
 
 
