@@ -12,6 +12,7 @@ STREAMS = [
     "ads_topic_consume",
     "realtime_ads_run",
     "realtime_dashboard_publish",
+    "realtime_restart_recovery",
 ]
 
 
