@@ -13,6 +13,7 @@ STREAMS = [
     "realtime_ads_run",
     "realtime_dashboard_publish",
     "realtime_restart_recovery",
+    "stream_ad_click_sessions",
 ]
 
 
