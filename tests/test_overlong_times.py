@@ -14,6 +14,7 @@ STREAMS = [
     "realtime_dashboard_publish",
     "realtime_restart_recovery",
     "stream_ad_click_sessions",
+    "stream_ads_archive",
 ]
 
 
