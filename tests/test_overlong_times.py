@@ -15,6 +15,7 @@ STREAMS = [
     "realtime_restart_recovery",
     "stream_ad_click_sessions",
     "stream_ads_archive",
+    "stream_ads_minute_counts",
 ]
 
 
