@@ -16,6 +16,7 @@ STREAMS = [
     "stream_ad_click_sessions",
     "stream_ads_archive",
     "stream_ads_minute_counts",
+    "stream_blacklist_users",
 ]
 
 
