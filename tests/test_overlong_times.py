@@ -20,6 +20,7 @@ STREAMS = [
     "stream_day_area_city_ads",
     "stream_day_area_ads_top3",
     "stream_last_hour_ads_click",
+    "stream_user_counters",
 ]
 
 
