@@ -113,6 +113,22 @@ def sort_order(values: np.ndarray) -> np.ndarray:
     return order
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``sort_order`` of 64-bit hashes, which their high bits nearly always settle, and the hashes in that order."""
+    bits = len(hashes).bit_length()
+    packed = hashes >> bits
+    packed <<= bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << bits) - 1
+    order = packed.view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        order = sort_order(hashes)
+        ascending = hashes.take(order)
+    return order, ascending
+
+
 def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     return np.unique(values, return_counts=True)

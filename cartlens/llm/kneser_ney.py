@@ -3,13 +3,14 @@
 A token is a word as it stands between white space, and an n-gram is known by a 64-bit hash of its words. The models
 grow with the corpus, so no task holds one. Texts are stored in *blocks*. For each length of n-gram, longest first, the
 blocks send their tallies to *parts*, which are ranges of hashes, and get the corpus's sums back in the same order.
-The most common n-gram thus costs its part one record per block.
+The most common n-gram thus costs its part one record per block. A first such exchange numbers the words, as a number
+takes less than half the room of a hash in every block that has the word.
 
-A shorter n-gram counts the different words that were seen before it. So each reply makes one block the ``owner`` of
+A shorter n-gram counts the different words that were seen before it. So each reply makes one block the *owner* of
 an n-gram, and only that block tallies it for the next length.
 
-Shuffling a stored table takes its size in disk once more. So the blocks and parts of a large corpus take their turns
-in a few *waves*, each of which frees its shuffle files before the next one begins.
+Shuffling or rewriting a table takes its size in disk once more. So the texts, blocks and parts of a large corpus take
+their turns in a few *waves*, each of which frees its shuffle files and what it replaces before the next one begins.
 """
 
 from __future__ import annotations
@@ -22,37 +23,67 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from cartlens.llm.arrays import (
     Ragged,
+    RangeHashes,
+    Runs,
     changes,
-    number_distinct,
     offsets_of,
-    row_numbers,
     row_sums,
     scramble,
+    sort_hashes,
     sort_order,
 )
-from cartlens.llm.frames import arrow_table, bounded_slices, grouped, result_schema, store
-from cartlens.llm.parcels import PARCELS, receive, records, send
-from cartlens.llm.words import LETTER_OR_DIGIT, hash_words, split_words
-from cartlens.workspace import scratch
+from cartlens.llm.frames import arrow_table, bounded_slices, for_storing, grouped
+from cartlens.llm.parcels import PARCELS, expand, receive, receive_columns, records, send, send_columns, squeeze
+from cartlens.llm.words import BYTE_CODES, LETTER_OR_DIGIT, split_words
+from cartlens.workspace import StagedTable, in_session, scratch
 
 _START = 1
+_HASH_FACTOR = np.uint64(0xD1342543DE82EF95)
 _SUMMARY = -1
-_WAVES = 4
+_FEWEST_WAVES, _MOST_WAVES = 4, 6
+_WAVE_PARTS = 32
 _FEWEST_PARTS_PER_CORE = 4
-_BLOCK = "size long, words binary, tokens binary, symbols binary, lengths binary, members binary"
-# The tallies of an n-gram: its count and, as a context, the count of all that follows it and how many different words
-# do so once, twice and more often. The longest n-grams are no contexts and have only the first.
-_COUNT, _TOTAL, _FOLLOWERS, _TALLIES = 0, 1, slice(2, 5), 5
+_USUAL_TOKEN_BYTES = 6
+_TASK_BLOCKS = 10
+_BLOCK = (
+    "size long, n_words long, words binary, symbols binary, tokens binary, lengths binary, members binary, "
+    "owned binary, sums array<struct<tallies: binary, ranks: binary>>"
+)
+_LOSSES = "n_tokens long, losses array<double>"
+# The tallies of an n-gram: its count and, as a context, how many different words follow it once, twice and more often,
+# and how often they do so beyond their third time. The longest n-grams are no contexts and have only the first.
+_COUNT, _FOLLOWERS, _SURPLUS = 0, slice(1, 4), 4
 # For one model and length: the sum of all counts, and how many n-grams have a count of 0 to 4, and of more.
 _HISTOGRAM = np.dtype([("total", "i8"), ("ngrams", "i8", (6,))])
 
 
+class SplitTexts(NamedTuple):
+    """Some texts, where their words lie, and the hashes of their stretches of bytes and of their words."""
+
+    texts: Ragged
+    words: Runs
+    byte_hashes: RangeHashes
+    word_hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Ragged) -> SplitTexts:
+        words, byte_hashes = split_words(texts), RangeHashes(BYTE_CODES.take(texts.values))
+        return cls(texts, words, byte_hashes, byte_hashes.between(words.starts, words.ends))
+
+
+class Measures(NamedTuple):
+    """Further figures of each text: their DDL ``columns``, and the function that ``finds`` them, in that order."""
+
+    columns: str
+    finds: Callable[[SplitTexts], dict[str, np.ndarray]]
+
+
 def mean_losses(
     docs: DataFrame,
     corpora: Sequence[Column],
@@ -60,6 +91,8 @@ def mean_losses(
     block_tokens: int,
     held_out: bool = False,
     predict_symbols: bool = True,
+    distinct: bool = False,
+    measures: Measures | None = None,
 ) -> DataFrame:
     """Each ``text``'s mean loss per token, in nats, under a model of the rows that each of ``corpora`` selects.
 
@@ -67,91 +100,194 @@ def mean_losses(
 
     With ``held_out``, a token is predicted from the other rows and from what precedes it in its own text, so that no
     text is known by heart; only the discounts and the size of the vocabulary remain the whole corpus's. Without
-    ``predict_symbols``, a token that begins with neither letter nor digit costs as much as a word never seen.
+    ``predict_symbols``, a token that begins with neither letter nor digit costs as much as a word never seen. With
+    ``distinct``, equal rows are counted and returned once. ``measures`` are added to ``row``, which spares a caller
+    splitting the texts again.
+
+    ``docs`` is read several times, so store it first if it is costly or could give other rows the next time.
     """
     if order < 1 or block_tokens < 1:
         raise ValueError("order and block_tokens must be positive")
-    packed = docs.select(F.struct(*docs.drop("text").columns).alias("row"), "text", F.array(*corpora).alias("members"))
-    with scratch(docs.sparkSession) as outside:
-        blocks = _store_blocks(packed, block_tokens)
-        parts = math.ceil((blocks.select(F.sum("size")).first()[0] or 1) / block_tokens)
-        is_large = parts >= _WAVES * _FEWEST_PARTS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
-        layout = _Layout(order, len(corpora), parts, _WAVES if is_large else 1)
-        models, replies = _fit(blocks, layout)
-        schema = result_schema(packed, "n_tokens long, losses array<double>")
-        return outside(_by_waves, layout, _scoring(layout, models, schema, held_out, predict_symbols), blocks, replies)
-
-
-def _fit(blocks: DataFrame, layout: _Layout) -> tuple[list[_Model], DataFrame]:
-    """What all blocks share of each model, and the parts' replies for every ``length``."""
-    replies, histograms = {}, {}
-    for length in range(layout.order, 0, -1):
-        sums = _count(blocks, layout, length, replies.get(length + 1))
-        replies[length] = sums.where(F.col("receiver") != _SUMMARY).withColumn("length", F.lit(length))
-        summaries, _ = receive(sums.where(F.col("receiver") == _SUMMARY).toArrow(), _HISTOGRAM)
-        histograms[length] = summaries.reshape(-1, layout.models)
-
-    models = [_Model.of({n: both[:, model] for n, both in histograms.items()}) for model in range(layout.models)]
-    return models, reduce(DataFrame.unionByName, replies.values())
-
-
-def _scoring(
-    layout: _Layout, models: Sequence[_Model], schema: StructType, held_out: bool, predict_symbols: bool
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The step that stores the losses of some blocks' texts, given the replies to these blocks."""
-
-    def score(stored: pa.Table, parcels: pa.Table) -> pa.Table:
-        block = _Block(stored, layout)
-        sums = {n: _Level(layout, n).sums(parcels)["tallies"] for n in range(1, layout.order + 1)}
-        losses = (model.losses(block, sums, number, held_out, predict_symbols) for number, model in enumerate(models))
-        means = np.stack([row_sums(loss, block.offsets) / np.maximum(block.lengths, 1) for loss in losses], axis=1)
-        offsets = np.arange(len(means) + 1) * layout.models
-        lists = pa.ListArray.from_arrays(offsets, means.ravel(), mask=pa.array(block.lengths == 0))
-        return arrow_table(schema, {"row": pc.list_flatten(stored["rows"]), "n_tokens": block.lengths, "losses": lists})
-
-    def store_losses(blocks: DataFrame, replies: DataFrame) -> DataFrame:
-        informed = grouped(blocks, "block").cogroup(replies.groupBy("receiver"))
-        return store(informed.applyInArrow(score, schema), "mean-losses")
-
-    return store_losses
-
-
-def _store_for_waves(rows: DataFrame, key: str, purpose: str) -> DataFrame:
-    """Store ``rows`` with a folder for each ``wave``, which follows from the block or part in ``key``."""
-    return store(rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(_WAVES))), purpose, partition_by="wave")
-
-
-def _by_waves(layout: _Layout, step: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-    """All that ``step`` stores when it is given one wave after the other of ``tables``."""
-    turns = (F.col("wave") % layout.waves == turn for turn in range(layout.waves))
-    results = [step(*(table.where(turn).drop("wave") for table in tables)) for turn in turns]
-    return reduce(DataFrame.unionByName, results)
-
-
-def _store_blocks(packed: DataFrame, block_tokens: int) -> DataFrame:
-    """One row for each ``block`` of whole texts, whose ``tokens`` are positions among its distinct ``words``."""
-    schema = StructType.fromDDL(_BLOCK).add("rows", ArrayType(packed.schema["row"].dataType))
+    spark, others = docs.sparkSession, F.struct(*docs.drop("text").columns)
+    packed = for_storing(docs.select(others.alias("row"), "text", F.array(*corpora).alias("members")))
+    with scratch(spark) as outside:
+        corpus = _Corpus(packed, block_tokens, distinct, measures)
+        models, replies = _fit(corpus, order, len(corpora))
+        score = partial(_score, models, held_out, predict_symbols)
+        schema = StructType([StructField("row", corpus.row), *StructType.fromDDL(_LOSSES)])
+        return in_session(spark, _union(outside(corpus.consume, replies, score, schema, "mean-losses")))
+
+
+def _fit(corpus: _Corpus, order: int, models: int) -> tuple[list[_Model], StagedTable]:
+    """What all blocks share of each model, and the parts' replies for single words. The blocks take in all others."""
+    corpus.update(corpus.ask(["words"], _Block.list_words, _number_words, corpus.n_words), _Block.renumbered)
+    histograms = {}
+    for length in range(order, 0, -1):
+        columns = ["words", "tokens", "lengths", "members" if length == order else "owned"]
+        level, most_records = _Level(length, length == order, models), corpus.size if length > 1 else corpus.n_words
+        # Single words are few, and the longest n-grams have only one tally.
+        replies = corpus.ask(columns, level.tally, level.add_up, most_records, bulky=1 < length < order)
+        summaries, _ = receive(replies.rows.where(F.col("wave") == _SUMMARY).toArrow(), _HISTOGRAM)
+        histograms[length] = summaries.reshape(-1, models)
+        if length > 1:
+            corpus.update(replies, level.take_in)
+    return [_Model.of({n: both[:, model] for n, both in histograms.items()}) for model in range(models)], replies
+
+
+def _score(models: Sequence[_Model], held_out: bool, predict_symbols: bool, block: _Block, replies: pa.Table) -> dict:
+    longer = dict(enumerate(reversed(block.field("sums")), 2))
+    ngrams = {length: _Groups.of(block.hashes(length)) for length in (1, *longer)}
+    sums = {1: _Sums(receive_columns(replies)[0][1:], ngrams[1].at)}
+    for length, stored in longer.items():
+        tallies = expand(stored["tallies"])
+        sums[length] = _Sums(tallies, _ranks(stored["ranks"], tallies.shape[1]).take(ngrams[length].at))
+    means, tokens = np.empty((len(block.lengths), len(models))), offsets_of(block.lengths)
+    for number, model in enumerate(models):
+        its_sums = {length: _Sums(np.split(tallies, len(models))[number], at) for length, (tallies, at) in sums.items()}
+        losses = model.losses(block, ngrams, its_sums, block.members()[number] if held_out else None, predict_symbols)
+        means[:, number] = row_sums(losses, tokens) / np.maximum(block.lengths, 1)
+    offsets = np.arange(len(means) + 1) * len(models)
+    lists = pa.ListArray.from_arrays(offsets, means.ravel(), mask=pa.array(block.lengths == 0))
+    return {"row": pc.list_flatten(block.stored["rows"]), "n_tokens": block.lengths, "losses": lists}
+
+
+def _union(tables: Iterable[StagedTable]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (table.rows for table in tables))
+
+
+def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of some equal ranges each hash is in."""
+    return (hashes >> 32) * ranges >> 32
+
+
+def _wave_count(docs: DataFrame, block_tokens: int) -> int:
+    """One wave for a corpus whose waves would leave cores idle, and otherwise more as it grows, up to a limit."""
+    parts = (docs.select(F.sum(F.octet_length("text"))).first()[0] or 0) // (_USUAL_TOKEN_BYTES * block_tokens)
+    if parts < _FEWEST_WAVES * _FEWEST_PARTS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism:
+        return 1
+    return min(max(parts // _WAVE_PARTS, _FEWEST_WAVES), _MOST_WAVES)
+
+
+def _task_count(spark: SparkSession, blocks: float) -> int:
+    """The tasks for one wave's blocks or parts. Starting one costs as much as a block's work, so each gets several."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(blocks), cores * math.ceil(blocks / _TASK_BLOCKS / cores)))
+
+
+class _Corpus:
+    """The stored blocks, in a table for each wave. ``size`` and ``n_words`` are the sums of theirs."""
+
+    def __init__(self, packed: DataFrame, block_tokens: int, distinct: bool, measures: Measures | None):
+        added = StructType.fromDDL(measures.columns) if measures else []
+        self.row = StructType([*packed.schema["row"].dataType, *added])
+        self._block_tokens, self._waves, self._tables = block_tokens, _wave_count(packed, block_tokens), []
+        for wave in range(self._waves):
+            texts = packed.where(F.pmod(F.xxhash64("text"), F.lit(self._waves)) == wave)
+            blocks = _tokenize(texts.distinct() if distinct else texts, block_tokens, self.row, measures)
+            number = F.monotonically_increasing_id() * self._waves + wave
+            self._tables.append(StagedTable(blocks.withColumn("block", number), "tokens"))
+        self.size, self.n_words = (n or 0 for n in _union(self._tables).select(F.sum("size"), F.sum("n_words")).first())
+        self._tasks = _task_count(packed.sparkSession, self.size / block_tokens / self._waves)
+
+    def ask(
+        self,
+        columns: Sequence[str],
+        report: Callable[[_Block, _Wave], np.ndarray],
+        answer: Callable[[pa.Table, int, int], pa.Table],
+        most_records: int,
+        bulky: bool = False,
+    ) -> StagedTable:
+        """The parts' answers to what the blocks ``report`` from some of their ``columns``, by the blocks' ``wave``.
+
+        A report is a matrix whose first row has the block's hashes that belong to a wave of parts, in ascending order.
+        Each such wave reads all blocks, so there are half as many unless the exchange is ``bulky``.
+        """
+        blocks = _union(self._tables).select("block", *columns).coalesce(self._tasks)
+        waves = self._waves if bulky else math.ceil(self._waves / 2)
+        parts = waves * max(1, math.ceil(most_records / self._block_tokens / waves))
+
+        def reports(wave: _Wave, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+                numbers = report(block, wave)
+                receivers = _range_of(numbers[0].view(np.uint64), parts)
+                yield from send_columns(numbers, receivers, block.field("block"), compress=False).to_batches()
+
+        def reply(part: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+            return answer(parcels, part[0].as_py(), parts)
+
+        def answers(wave: int) -> DataFrame:
+            parcels = blocks.mapInArrow(partial(reports, _Wave(wave, waves)), PARCELS)
+            by_part = parcels.repartition(self._tasks, "receiver").groupBy("receiver")
+            of_block = F.when(F.col("receiver") == _SUMMARY, _SUMMARY).otherwise(F.col("receiver") % self._waves)
+            return by_part.applyInArrow(reply, PARCELS).withColumn("wave", of_block)
+
+        replies = StagedTable(answers(0), "ngram-counts", partition_by="wave")
+        for wave in range(1, waves):
+            replies.append(answers(wave))
+        return replies
+
+    def consume(
+        self, replies: StagedTable, work: Callable[[_Block, pa.Table], dict], schema: StructType, purpose: str
+    ) -> list[StagedTable]:
+        """Store the columns that ``work`` makes of each block and its ``replies``, removing both wave by wave."""
+
+        def apply(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+            return arrow_table(schema, work(_Block(stored), parcels))
+
+        results = []
+        for wave, blocks in enumerate(self._tables):
+            theirs = replies.rows.where(F.col("wave") == wave).drop("wave").repartition(self._tasks, "receiver")
+            by_block = grouped(blocks.rows.repartition(self._tasks, "block"), "block")
+            informed = by_block.cogroup(theirs.groupBy("receiver"))
+            results.append(StagedTable(informed.applyInArrow(apply, schema), purpose))
+            blocks.discard()
+            replies.discard_partition(wave)
+        return results
+
+    def update(self, replies: StagedTable, changed: Callable[[_Block, pa.Table], dict]) -> None:
+        """Give each block the fields that are ``changed`` by its ``replies``."""
+
+        def updated(block: _Block, parcels: pa.Table) -> dict:
+            fields = changed(block, parcels)
+            return {name: [fields[name]] if name in fields else block.stored[name] for name in schema.names}
+
+        schema = self._tables[0].rows.schema
+        self._tables = self.consume(replies, updated, schema, "tokens")
+
+
+def _tokenize(packed: DataFrame, block_tokens: int, row: StructType, measures: Measures | None) -> DataFrame:
+    """One row for each block of whole texts, as ``_Block`` reads it."""
+    schema = StructType.fromDDL(_BLOCK).add("rows", ArrayType(row))
 
     def block_of(pieces: list[tuple]) -> list[pa.RecordBatch]:
         rows, *others = zip(*pieces)
         hashes, symbols, lengths, members = map(np.concatenate, others)
-        firsts, tokens = number_distinct(hashes)
-        # Byte plane by byte plane, which compresses better.
-        planes = tokens.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
-        arrays = {"words": hashes[firsts], "tokens": planes, "symbols": np.packbits(symbols)}
-        arrays |= {"lengths": lengths, "members": members}
-        columns = {name: [array.tobytes()] for name, array in arrays.items()}
+        starts = offsets_of(lengths)[:-1]
+        hashes, symbols = np.insert(hashes, starts, _START), np.insert(symbols, starts, False)
+        firsts, tokens = _rank(hashes)
+        fields = {
+            "size": len(hashes),
+            "n_words": len(firsts),
+            "words": squeeze(hashes[firsts]),
+            "symbols": np.packbits(symbols[firsts]).tobytes(),
+            "tokens": tokens,
+            "lengths": lengths.tobytes(),
+            "members": members.tobytes(),
+            "owned": None,
+            "sums": [],
+        }
         rows = pa.ListArray.from_arrays([0, len(lengths)], pa.concat_arrays(rows))
-        return arrow_table(schema, {"size": [len(tokens)], **columns, "rows": rows}).to_batches()
+        return arrow_table(schema, {**{name: [field] for name, field in fields.items()}, "rows": rows}).to_batches()
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, size = [], 0
         for some in (batch[part] for batch in batches for part in bounded_slices(batch["text"], block_tokens)):
-            texts = Ragged.from_arrow(some["text"])
-            words = split_words(texts)
-            symbols = ~LETTER_OR_DIGIT[texts.values[words.starts]]
+            rows, split = some["row"], SplitTexts.of(Ragged.from_arrow(some["text"]))
+            if measures:
+                rows = pa.StructArray.from_arrays([*rows.flatten(), *measures.finds(split).values()], row.names)
+            symbols = ~LETTER_OR_DIGIT[split.texts.values[split.words.starts]]
             members = some["members"].flatten().fill_null(False).to_numpy(zero_copy_only=False)
-            pieces.append((some["row"], hash_words(texts, words), symbols, np.diff(words.offsets), members))
+            pieces.append((rows, split.word_hashes, symbols, np.diff(split.words.offsets), members))
             size += len(symbols) + len(some)
             if size >= block_tokens:
                 yield from block_of(pieces)
@@ -159,125 +295,176 @@ def _store_blocks(packed: DataFrame, block_tokens: int) -> DataFrame:
         if pieces:
             yield from block_of(pieces)
 
-    blocks = packed.mapInArrow(tokenize, schema).withColumn("block", F.monotonically_increasing_id())
-    return _store_for_waves(blocks, "block", "tokens")
+    return packed.mapInArrow(tokenize, schema)
 
 
-def _count(blocks: DataFrame, layout: _Layout, length: int, longer: DataFrame | None) -> DataFrame:
-    """The parts' replies and histograms for one length, given their replies for the ``longer`` n-grams, if any."""
-    level, blocks = _Level(layout, length), blocks.drop("rows")
+class _Wave(NamedTuple):
+    """One of ``waves`` equal ranges of hashes."""
 
-    def tally(some: DataFrame, replies: DataFrame) -> DataFrame:
-        informed = grouped(some, "block").cogroup(replies.groupBy("receiver"))
-        return informed.applyInArrow(lambda stored, parcels: level.tally(stored, parcels), PARCELS)
+    number: int
+    waves: int
 
-    def store_tallies(some: DataFrame, replies: DataFrame) -> DataFrame:
-        return _store_for_waves(tally(some, replies), "receiver", "ngram-tallies")
+    def among(self, hashes: np.ndarray) -> np.ndarray:
+        """Where the hashes are that ``_range_of`` puts into this wave."""
+        low, high = (-(-number * 2**32 // self.waves) * 2**32 for number in (self.number, self.number + 1))
+        return np.flatnonzero((hashes >= np.uint64(low)) & (hashes <= np.uint64(high - 1)))
 
-    def store_sums(tallies: DataFrame) -> DataFrame:
-        sums = tallies.groupBy("receiver").applyInArrow(lambda parcels: level.add_up(parcels), PARCELS)
-        return _store_for_waves(sums, "receiver", "ngram-counts")
 
-    if longer is None:
-        return store_sums(blocks.mapInArrow(partial(_tally_longest, layout), PARCELS))
-    if layout.waves == 1:
-        return store_sums(tally(blocks, longer))
-    with scratch(blocks.sparkSession) as outside:
-        return outside(_by_waves, layout, store_sums, _by_waves(layout, store_tallies, blocks, longer))
+class _Groups(NamedTuple):
+    """The distinct hashes of a sequence in ascending order: their ``firsts`` places, and which is ``at`` each place.
 
+    ``order`` has all places by their hash, and ``opens`` marks each hash's first in it.
+    """
 
-class _Layout(NamedTuple):
-    order: int
-    models: int
-    parts: int
-    waves: int
+    firsts: np.ndarray
+    at: np.ndarray
+    order: np.ndarray
+    opens: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> _Groups:
+        order, ascending = sort_hashes(hashes.view(np.uint64))
+        opens, at = changes(ascending), np.empty(len(order), np.int64)
+        numbers = opens.astype(np.int64)
+        numbers[:1] = 0
+        at[order] = np.cumsum(numbers, out=numbers)
+        return cls(order.take(np.flatnonzero(opens)), at, order, opens)
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.at, values, len(self.firsts)).astype(np.int64)
 
-class _Ngrams(NamedTuple):
-    """A block's sorted ``hashes`` of one length, and which of them ends ``at`` and just ``before`` each token."""
 
-    hashes: np.ndarray
-    at: np.ndarray
-    before: np.ndarray
+def _rank(hashes: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The first places of the distinct hashes, by frequency and then by appearance, and each place's rank, compressed.
+
+    Those that occur once come last and in their own order, so one code stands for whichever of them is next.
+    """
+    groups = _Groups.of(hashes)
+    counts = np.bincount(groups.at)
+    ranking, codes = sort_order(groups.firsts - counts * len(hashes)), np.empty(len(counts), np.int64)
+    codes[ranking] = np.arange(1, len(counts) + 1)
+    return groups.firsts[ranking], squeeze((codes * (counts > 1)).take(groups.at))
+
+
+def _ranks(compressed: bytes, distinct: int) -> np.ndarray:
+    """Each place's rank, from what ``_rank`` made of so many distinct hashes."""
+    ranks = expand(compressed)[0]
+    ranks -= 1
+    single = np.flatnonzero(ranks < 0)
+    ranks[single] = np.arange(distinct - len(single), distinct)
+    return ranks
 
 
 class _Block:
-    """One stored block inside a task."""
-
-    def __init__(self, stored: pa.Table | pa.RecordBatch, layout: _Layout):
-        def array(name: str, dtype: type) -> np.ndarray:
-            return np.frombuffer(stored[name][0].as_py(), dtype)
-
-        self.number, self.lengths = stored["block"][0].as_py(), array("lengths", np.int64)
-        self.offsets = offsets_of(self.lengths)
-        self.texts = row_numbers(self.offsets)
-        self.words = array("words", np.uint64)[array("tokens", np.uint8).reshape(4, -1).T.ravel().view(np.uint32)]
-        self.symbols = np.unpackbits(array("symbols", np.uint8), count=len(self.words)).view(bool)
-        self.members = array("members", np.bool).reshape(-1, layout.models).T.take(self.texts, axis=1)
-
-    def ngrams(self, length: int) -> _Ngrams:
-        """Each text gets one more place in front, where ``_START`` stands for whatever precedes it."""
-        places = np.arange(len(self.words)) + self.texts + 1
-        hashes = np.full(len(self.words) + len(self.lengths), _START, np.uint64)
-        hashes[places] = self.words
+    """One stored block inside a task.
+
+    Each text has one more *place* in front of its tokens, where the word ``_START`` stands for whatever precedes it.
+    ``tokens`` has each place's rank among the distinct ``words``. For each length counted so far, ``sums`` has the
+    distinct ``tallies`` that the corpus has for the block's n-grams, and the n-grams' ``ranks`` among them. ``owned``
+    has the count of each n-gram of the latest length that the block owns, at the first place where it ends.
+    """
+
+    def __init__(self, stored: pa.Table | pa.RecordBatch):
+        self.stored = stored
+        self.words = expand(self.field("words"))[0].view(np.uint64)
+        if "tokens" in stored.schema.names:
+            self.lengths = np.frombuffer(self.field("lengths"), np.int64)
+            self.starts = offsets_of(self.lengths + 1)[:-1]
+            self.tokens = _ranks(self.field("tokens"), len(self.words))
+
+    def field(self, name: str) -> int | bytes | list[dict]:
+        return self.stored[name][0].as_py()
+
+    def symbols(self) -> np.ndarray:
+        return np.unpackbits(np.frombuffer(self.field("symbols"), np.uint8)).view(bool).take(self.tokens)
+
+    def members(self) -> np.ndarray:
+        """For each model, marks the places of the tokens that it counts."""
+        of_texts = np.frombuffer(self.field("members"), bool).reshape(len(self.lengths), -1)
+        members = np.repeat(of_texts.T, self.lengths + 1, axis=1)
+        members[:, self.starts] = False
+        return members
+
+    def hashes(self, length: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each place."""
+        hashes = codes = scramble(self.words + 1).take(self.tokens)
         for _ in range(1, length):
-            hashes[places] = scramble(hashes[places - 1]) + self.words
-        firsts, which = number_distinct(hashes)
-        return _Ngrams(hashes[firsts], which[places], which[places - 1])
+            shorter, hashes = hashes, np.empty_like(hashes)
+            np.multiply(shorter[:-1], _HASH_FACTOR, out=hashes[1:])
+            hashes[self.starts] = 0
+            hashes += codes
+        return hashes
 
+    def list_words(self, wave: _Wave) -> np.ndarray:
+        return np.sort(self.words.take(wave.among(self.words)))[None]
 
-def _tally_longest(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (_Block(batch.slice(row, 1), layout) for batch in batches for row in range(len(batch))):
-        ngrams = block.ngrams(layout.order)
-        counts = np.stack([np.bincount(ngrams.at[member], minlength=len(ngrams.hashes)) for member in block.members], 1)
-        yield from _Level(layout, layout.order).report(block, ngrams, counts[:, :, None]).to_batches()
+    def renumbered(self, replies: pa.Table) -> dict:
+        """The ``words`` as the numbers that the parts gave them."""
+        numbers = np.empty(len(self.words), np.int64)
+        numbers[sort_hashes(self.words)[0]] = receive_columns(replies)[0][0]
+        return {"words": squeeze(numbers)}
 
 
-class _Level:
+def _number_words(parcels: pa.Table, part: int, parts: int) -> pa.Table:
+    """A part's reply to every word that it was sent: a number that no other word of the corpus gets."""
+    (hashes,), senders = receive_columns(parcels)
+    return send_columns(_Groups.of(hashes).at[None] * parts + part, senders, part, compress=False)
+
+
+class _Level(NamedTuple):
     """The counting of the n-grams of one length."""
 
-    def __init__(self, layout: _Layout, length: int):
-        self._layout, self._length = layout, length
-        tallies = ("tallies", "i8", (layout.models, 1 if length == layout.order else _TALLIES))
-        self._report, self._reply = np.dtype([("hash", "u8"), tallies]), np.dtype([("owner", "?"), tallies])
-
-    def tally(self, stored: pa.Table, parcels: pa.Table) -> pa.Table:
-        """A block's report, from the sums of the n-grams that are one word longer."""
-        block, sums = _Block(stored, self._layout), _Level(self._layout, self._length + 1).sums(parcels)
-        ngrams, token = block.ngrams(self._length), np.zeros(len(sums), np.int64)
-        token[block.ngrams(self._length + 1).at] = np.arange(len(block.words))
-        size = len(ngrams.hashes)
-        tallies = np.empty((size, self._layout.models, _TALLIES), np.int64)
-        for model, counts in enumerate(sums["tallies"][:, :, _COUNT].T):
-            owned = np.flatnonzero(sums["owner"] & (counts > 0))
-            endings, contexts, counts = ngrams.at[token[owned]], ngrams.before[token[owned]], counts[owned]
-            followers = np.bincount(3 * contexts + np.minimum(counts, 3) - 1, minlength=3 * size)
-            tallies[:, model, _COUNT] = np.bincount(endings, minlength=size)
-            tallies[:, model, _TOTAL] = np.bincount(contexts, counts, size)
-            tallies[:, model, _FOLLOWERS] = followers.reshape(size, 3)
-        return self.report(block, ngrams, tallies)
-
-    def report(self, block: _Block, ngrams: _Ngrams, tallies: np.ndarray) -> pa.Table:
-        parts = (ngrams.hashes >> 32) * self._layout.parts >> 32
-        return send(records(self._report, hash=ngrams.hashes, tallies=tallies), parts, block.number)
-
-    def add_up(self, parcels: pa.Table) -> pa.Table:
-        """A part's reply to every record that it was sent, and its histograms."""
-        (reports, senders), part = receive(parcels.sort_by("sender"), self._report), parcels["receiver"][0].as_py()
-        firsts, which = number_distinct(reports["hash"])
-        owner = np.zeros(len(reports), bool)
-        owner[firsts] = True
-        sums = reports["tallies"][firsts]
-        np.add.at(sums, which[~owner], reports["tallies"][~owner])
-        counts = sums[:, :, _COUNT].T
-        ngrams = np.stack([np.bincount(np.minimum(of_model, 5), minlength=6) for of_model in counts])
-        histograms = records(_HISTOGRAM, total=counts.sum(axis=1), ngrams=ngrams)
-        replies = send(records(self._reply, owner=owner, tallies=sums[which]), senders, part)
-        return pa.concat_tables([replies, send(histograms, np.full(len(histograms), _SUMMARY), part)])
-
-    def sums(self, parcels: pa.Table) -> np.ndarray:
-        """The replies to a block, in the order of its sorted hashes."""
-        return receive(parcels.filter(pc.equal(parcels["length"], self._length)).sort_by("sender"), self._reply)[0]
+    length: int
+    is_longest: bool
+    models: int
+
+    def tally(self, block: _Block, wave: _Wave) -> np.ndarray:
+        """A block's report: a row of hashes, then each model's tallies."""
+        hashes = block.hashes(self.length)
+        places = wave.among(hashes)
+        ngrams = _Groups.of(hashes.take(places))
+        distinct = hashes.take(places.take(ngrams.firsts)).view(np.int64)
+        if self.is_longest:
+            return np.stack([distinct, *map(ngrams.sums, block.members().take(places, axis=1))])
+        terms = []
+        for owned in expand(block.field("owned")):
+            # A block's first place is a start and owns nothing, so it can stand for what follows the last.
+            ending, following = owned.take(places), owned.take(places + 1, mode="wrap")
+            terms += [ending > 0, following == 1, following == 2, following > 2, np.maximum(following - 3, 0)]
+        return np.stack([distinct, *map(ngrams.sums, terms)])
+
+    def add_up(self, parcels: pa.Table, part: int, parts: int) -> pa.Table:
+        """A part's histograms, and its reply to every record: whether the sender owns the n-gram, then the sums."""
+        reports, senders = receive_columns(parcels)
+        ngrams = _Groups.of(reports[0])
+        sums = np.stack([ngrams.sums(tallies) for tallies in reports[1:]])
+        counts = sums.reshape(self.models, -1, len(ngrams.firsts))[:, _COUNT]
+        frequencies = np.stack([np.bincount(np.minimum(of_model, 5), minlength=6) for of_model in counts])
+        histograms = records(_HISTOGRAM, total=counts.sum(axis=1), ngrams=frequencies)
+        replies = reports
+        replies[0] = 0
+        replies[0, ngrams.firsts] = 1
+        sums.take(ngrams.at, axis=1, out=replies[1:], mode="clip")
+        summary = send(histograms, np.full(len(histograms), _SUMMARY), part)
+        return pa.concat_tables([send_columns(replies, senders, part, compress=not self.is_longest), summary])
+
+    def take_in(self, block: _Block, parcels: pa.Table) -> dict:
+        """A block's new fields, from the replies to it, which are in the order of its sorted hashes."""
+        replies, ngrams = receive_columns(parcels)[0], _Groups.of(block.hashes(self.length))
+        is_owner, sums = replies[0], replies[1:]
+        owned = np.zeros((self.models, len(ngrams.at)), np.int64)
+        for of_model, tallies in zip(owned, np.split(sums, self.models)):
+            of_model[ngrams.firsts] = tallies[_COUNT] * is_owner
+        firsts, ranks = _rank(reduce(lambda hashes, row: scramble(hashes + row), sums.view(np.uint64), np.uint64(0)))
+        added = {"tallies": squeeze(sums.take(firsts, axis=1)), "ranks": ranks}
+        return {"owned": squeeze(owned), "sums": [*block.field("sums"), added]}
+
+
+class _Sums(NamedTuple):
+    """The corpus's ``tallies`` for one length, and which column is that of the n-gram ``at`` each place of a block."""
+
+    tallies: np.ndarray
+    at: np.ndarray
 
 
 class _Model(NamedTuple):
@@ -285,56 +472,78 @@ class _Model(NamedTuple):
 
     words: int
     discounts: dict[int, np.ndarray]
-    no_context: np.ndarray
+    total: int
+    followers: np.ndarray
 
     @classmethod
     def of(cls, histograms: dict[int, np.ndarray]) -> _Model:
         ngrams = {length: parts["ngrams"].sum(axis=0) for length, parts in histograms.items()}
-        no_context = np.array([[0, histograms[1]["total"].sum(), *ngrams[1][1:3], ngrams[1][3:].sum()]])
-        return cls(int(ngrams[1].sum()), {length: _discounts(n) for length, n in ngrams.items()}, no_context)
+        discounts = {length: _discounts(n) for length, n in ngrams.items()}
+        followers = np.array([*ngrams[1][1:3], ngrams[1][3:].sum()])
+        return cls(int(ngrams[1].sum()), discounts, int(histograms[1]["total"].sum()), followers)
 
     def losses(
-        self, block: _Block, sums: dict[int, np.ndarray], model: int, held_out: bool, predict_symbols: bool
+        self,
+        block: _Block,
+        ngrams: dict[int, _Groups],
+        sums: dict[int, _Sums],
+        held_out: np.ndarray | None,
+        predict_symbols: bool,
     ) -> np.ndarray:
-        """Minus the natural logarithm of each token's probability."""
-        # ``_START`` is among the words; as it is never predicted, its share is that of a word outside the corpus.
-        probability = np.full(len(block.words), 1 / self.words)
-        ngrams = {length: block.ngrams(length) for length in sums}
-        terms, counted = [], block.members[model]
+        """Minus the natural logarithm of each token's probability. ``held_out`` marks the places that were counted."""
+        size, terms, counted = len(block.tokens), [], held_out
+        predicted = True if predict_symbols else ~block.symbols()
+        if held_out is not None:
+            texts = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths + 1)
+            same = {n: _Remainders.of(groups, texts) for n, groups in ngrams.items()}
+            same[0] = _Remainders(np.arange(size), np.repeat(block.starts + block.lengths + 1, block.lengths + 1))
         for length in sorted(sums, reverse=True):
-            at, discounts = ngrams[length].at, self.discounts[length]
-            before = ngrams[length - 1].before if length > 1 else np.zeros_like(at)
-            contexts = sums[length - 1][:, model] if length > 1 else self.no_context
-            count, total = sums[length][:, model, _COUNT][at], contexts[:, _TOTAL][before]
-            reserved = (contexts[:, _FOLLOWERS] @ discounts[1:])[before]
-            if held_out:
-                same_context = _Remainders(before, block.texts)
-                count -= _Remainders(at, block.texts).sums(counted)
-                total -= same_context.sums(counted)
-                step = discounts[np.minimum(count + 1, 3)] - discounts[np.minimum(count, 3)]
-                reserved -= same_context.sums(counted * step)
+            count, discounts = sums[length].tallies[_COUNT].take(sums[length].at), self.discounts[length]
+            if length > 1:
+                contexts, before = sums[length - 1].tallies, np.roll(sums[length - 1].at, 1)
+                once, twice, more = contexts[_FOLLOWERS]
+                total = (once + 2 * twice + 3 * more + contexts[_SURPLUS]).take(before)
+                reserved = (discounts[1] * once + discounts[2] * twice + discounts[3] * more).take(before)
+            else:
+                total, reserved = np.full(size, self.total), np.full(size, self.followers @ discounts[1:])
+            if held_out is not None:
+                same[length].deduct(counted, count)
+                step = np.append(np.diff(discounts), 0).take(count, mode="clip")
+                # A context ends one place earlier. The last place is no one's, so it may wrap round to a start.
+                followers = same[length - 1].places + 1
+                followers[followers == size] = 0
+                same_context = same[length - 1]._replace(places=followers)
+                same_context.deduct(counted, total)
+                same_context.deduct(counted * step, reserved)
                 # Only the first sight of an n-gram adds to the count of its ending.
                 counted = counted & (count == 0)
-            mass = count - discounts[np.minimum(count, 3)]
-            terms.append((mass if predict_symbols else mass * ~block.symbols, reserved, total))
+            mass = count - discounts.take(count, mode="clip")
+            terms.append((mass * predicted, reserved, total))
+        # ``_START`` is among the words; as it is never predicted, its share is that of a word outside the corpus.
+        probability = np.full(size, 1 / self.words)
         for mass, reserved, total in reversed(terms):
             np.divide(mass + reserved * probability, total, out=probability, where=total > 0)
-        return -np.log(probability)
+        return -np.log(np.delete(probability, block.starts))
 
 
-class _Remainders:
-    """Sums over each token and the later ones of its text that have the same key."""
+class _Remainders(NamedTuple):
+    """The ``places`` of n-grams that a text has more than once, group by group, and where each one's group ``ends``."""
 
-    def __init__(self, keys: np.ndarray, texts: np.ndarray):
-        self._order = sort_order(keys)[::-1]
-        opens = changes(keys[self._order], texts[self._order])
-        self._last = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+    places: np.ndarray
+    ends: np.ndarray
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        running = np.append(0, np.cumsum(values[self._order]))
-        sums = np.empty(len(values), running.dtype)
-        sums[self._order] = running[1:] - running[self._last]
-        return sums
+    @classmethod
+    def of(cls, ngrams: _Groups, texts: np.ndarray) -> _Remainders:
+        opens = ngrams.opens | changes(texts.take(ngrams.order))
+        in_company = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        borders = np.append(np.flatnonzero(opens.take(in_company)), len(in_company))
+        return cls(ngrams.order.take(in_company), np.repeat(borders[1:], np.diff(borders)))
+
+    def deduct(self, values: np.ndarray, totals: np.ndarray) -> None:
+        """Take off each place's total its own value and those of the later places in its group."""
+        totals -= values
+        running = np.cumsum(values.take(self.places))
+        totals[self.places] -= running.take(self.ends - 1) - running
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:

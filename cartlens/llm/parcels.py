@@ -1,12 +1,13 @@
 """Shuffling fingerprints in bulk.
 
 A fingerprint is a few bytes, far less than the overhead of a Spark row. So fingerprints travel in *parcels*: one
-row for each sender and receiver, whose body is a compressed NumPy record array.
+row for each sender and receiver, whose body is a compressed NumPy record array or matrix.
 """
 
 from __future__ import annotations
 
 import math
+import struct
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,11 @@ from cartlens.llm.arrays import changes
 PARCELS = "receiver long, sender long, size long, body binary"
 
 _MOST_RECEIVERS = 8192
+_LARGE = 255
+# Shorter byte planes don't repay a call of the codec, and are left to Spark's own compression.
+_LONG_PLANES = 1 << 16
+# A matrix's rows and columns, its small numbers' length if compressed, and how many large ones of which width follow.
+_HEADER = "<IIIIB"
 
 
 def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -32,14 +38,7 @@ def send(contents: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     sizes = np.diff(starts, append=len(order))
     codec = pa.Codec("zstd")
     bodies = [codec.compress(planes[:, at : at + size].tobytes(), asbytes=True) for at, size in zip(starts, sizes)]
-    return pa.table(
-        {
-            "receiver": receivers[order[starts]].astype(np.int64),
-            "sender": np.full(len(starts), sender),
-            "size": sizes,
-            "body": pa.array(bodies, pa.binary()),
-        }
-    )
+    return _parcels(receivers[order[starts]], sender, sizes, bodies)
 
 
 def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +50,63 @@ def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]
     return np.hstack(planes).T.ravel().view(dtype), np.repeat(parcels["sender"].to_numpy(), sizes)
 
 
+def squeeze(numbers: np.ndarray, compress: bool = True) -> bytes:
+    """A matrix of 64-bit numbers as a byte for each and then the byte planes of those that need more.
+
+    Without ``compress``, the single bytes are left to Spark's compression, which is faster and less thorough.
+    """
+    numbers = np.atleast_2d(numbers).view(np.uint64)
+    small = np.minimum(numbers, _LARGE).astype(np.uint8)
+    large = numbers[small == _LARGE]
+    large = large.astype(np.min_scalar_type(large.max(initial=0)), copy=False)
+    head = pa.compress(small.tobytes(), "zstd", asbytes=True) if compress else small.tobytes()
+    planes = large.view(np.uint8).reshape(-1, large.itemsize).T.ravel().tobytes()
+    tail = pa.compress(planes, "zstd", asbytes=True) if len(planes) >= _LONG_PLANES else planes
+    return struct.pack(_HEADER, *numbers.shape, len(head) * compress, len(large), large.itemsize) + head + tail
+
+
+def expand(body: bytes) -> np.ndarray:
+    """The matrix that ``squeeze`` was given, as signed numbers."""
+    rows, columns, compressed, count, width = struct.unpack_from(_HEADER, body)
+    body, size = memoryview(body)[struct.calcsize(_HEADER) :], rows * columns
+    head, tail = body[: compressed or size], body[compressed or size :]
+    small = np.frombuffer(pa.decompress(head, size, "zstd", asbytes=True) if compressed else head, np.uint8)
+    numbers = small.astype(np.int64)
+    if count:
+        large = np.empty((count, width), np.uint8)
+        planes = pa.decompress(tail, large.size, "zstd", asbytes=True) if large.size >= _LONG_PLANES else tail
+        for byte, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
+            large[:, byte] = plane
+        numbers.view(np.uint64)[np.flatnonzero(small == _LARGE)] = large.view(f"u{width}")[:, 0]
+    return numbers.reshape(rows, columns)
+
+
+def send_columns(numbers: np.ndarray, receivers: np.ndarray, sender: int, compress: bool) -> pa.Table:
+    """Like ``send`` for the columns of a matrix of mostly small numbers, which must be in order of ``receivers``."""
+    starts = np.flatnonzero(changes(receivers))
+    sizes = np.diff(starts, append=len(receivers))
+    bodies = [squeeze(numbers[:, at : at + size], compress) for at, size in zip(starts, sizes)]
+    return _parcels(receivers[starts], sender, sizes, bodies)
+
+
+def receive_columns(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The columns in one or more parcels of ``send_columns``, in order of senders, and the sender of each."""
+    parcels = parcels.sort_by("sender")
+    numbers = np.hstack([expand(body) for body in parcels["body"].to_pylist()])
+    return numbers, np.repeat(parcels["sender"].to_numpy(), parcels["size"].to_numpy())
+
+
+def _parcels(receivers: np.ndarray, sender: int, sizes: np.ndarray, bodies: list[bytes]) -> pa.Table:
+    return pa.table(
+        {
+            "receiver": receivers.astype(np.int64),
+            "sender": np.full(len(receivers), sender),
+            "size": sizes,
+            "body": pa.array(bodies, pa.binary()),
+        }
+    )
+
+
 class Routes(NamedTuple):
     """How records reach the bucket of their key: in ``hops`` shuffles, each of which settles one digit of the bucket.
 
