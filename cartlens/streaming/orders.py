stream_ad_conversions: stop reading whole batches back for the match

Symptom: Each batch was added to the history, searched for there, copied, and scanned up to six more times for the as-of join, though few clicks have an order nearby.
Evidence: On 2M ad records and 4M actions: 69,378,596 rows read, 470 MB shuffled, 95 stages, 206 s of task CPU, 55 MB in the largest task. The history look-ups and the as-of join took 145 s of that.
Fix: Read the history before the batch is added, and give the as-of join only the orders and the clicks whose user orders in the same or the next period.
Effect: at 1 GB of input CPU 2843 -> 1550 s, shuffle 5.24 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 5.68 GB, longest task 61 -> 42 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 13690 -> 6239 s, shuffle 32.44 -> 23.78 GB, spill 0.00 -> 0.00 GB, read 49.06 -> 33.75 GB, longest task 159 -> 128 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2363 -> 1408 s, shuffle 5.29 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 5.69 GB, longest task 59 -> 30 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.times import HOUR_MS, time_text
+from cartlens.functions.times import HOUR_MS, round_down, time_text
 from cartlens.operators.asof import MATCH, asof_join
 from cartlens.operators.joins import lookup
 from cartlens.plans.ad_audience import timed_clicks, timed_orders
@@ -54,9 +54,12 @@ class AdConversions(StreamJob):
 
     def process(self, batch: DataFrame, delivery: str) -> None:
         arrived = checkpoint(batch.distinct())
+        # Read before the batch is added. Only a repeated batch finds itself here, and the as-of join drops copies.
+        earlier = checkpoint(self.history.read(touched=_shifted(arrived, -self.within_ms, 0, self.within_ms)))
         self.history.append(delivery, arrived)
-        events = checkpoint(self.history.read(touched=_shifted(arrived, -self.within_ms, 0, self.within_ms)))
-        clicks, orders = events.where("ads_id IS NOT NULL"), events.where("ads_id IS NULL").drop("ads_id")
+        events = arrived.unionByName(earlier)
+        orders = checkpoint(events.where("ads_id IS NULL").drop("ads_id"))
+        clicks = checkpoint(self._near_orders(events.where("ads_id IS NOT NULL"), orders))
         conversions = (
             asof_join(clicks, orders, ["user_id"], self.within_ms, forward=True)
             .where(F.col(MATCH).isNotNull())
@@ -64,6 +67,12 @@ class AdConversions(StreamJob):
         )
         self.table.upsert(delivery, conversions)
 
+    def _near_orders(self, clicks: DataFrame, orders: DataFrame) -> DataFrame:
+        """The clicks that can convert: their user orders in the same period of ``within_ms`` or in the next."""
+        period = round_down(F.col("time"), self.within_ms).alias("period")
+        ordering = _shifted(orders, -self.within_ms, 0).select("user_id", period).distinct()
+        return lookup(clicks.select("*", period), ordering, ["user_id", "period"], "left_semi").drop("period")
+
 
 class UnpaidOrders(StreamJob):
     """Alerts for orders whose user doesn't pay for the same product list within ``within_seconds``.

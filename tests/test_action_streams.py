@@ -71,6 +71,30 @@ def test_conversions_are_found_and_corrected_whichever_stream_runs_ahead(spark,
     assert_rows(job.table.read(), [(1, "9", "1", 13, 1_800_000), (2, "9", "2", 12, 0)])
 
 
+def test_conversions_survive_null_and_repeated_rows_and_an_interrupted_batch(spark, tmp_path, monkeypatch):
+    def click(record_id, clock, user):
+        return record(record_id, 0, f"{ms('2019-07-18 ' + clock)},n,c,{user},9")
+
+    def order(event_id, clock, user):
+        return _at(event_id, clock, user_id=user, order_product_ids="")
+
+    def deliver(job, name, clicks, orders):
+        job.process(job.prepare(frame(spark, 2 * clicks, "ads_log"), *_log(spark, 2 * orders)), name)
+
+    # Made up for the test: every row comes twice, id 1 has two clicks, and some rows lack a line, id, user or time.
+    clicks = [click(1, "10:00:00", 1), click(1, "10:59:59", 1), click(2, "09:59:59", 1), click(None, "12:00:00", 2)]
+    orders = [order(11, "11:00:00", 1), order(12, "10:00:00", None), action(13, None, order_product_ids="")]
+    interrupted = AdConversions(spark, str(tmp_path))
+    deliver(interrupted, "batch-0", [], [])
+    monkeypatch.setattr(interrupted.table, "upsert", lambda *arguments: None)
+    deliver(interrupted, "batch-1", clicks, orders)
+    job = AdConversions(spark, str(tmp_path))
+    deliver(job, "batch-1", clicks, orders)
+    assert_rows(job.table.last_set(), [(1, "9", "1", 11, 3_600_000), (1, "9", "1", 11, 1_000)])
+    deliver(job, "batch-2", [record(3, 0, None)], [order(14, "12:00:00", 2)])
+    assert_rows(job.table.read(), [(1, "9", "1", 11, 3_600_000), (None, "9", "2", 14, 0)])
+
+
 def test_an_alert_is_raised_when_due_and_withdrawn_by_a_late_payment(spark, tmp_path):
     def restarted():
         return UnpaidOrders(spark, str(tmp_path))

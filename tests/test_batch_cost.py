@@ -6,10 +6,11 @@ import pytest
 
 from cartlens.streaming.ad_history import Archive, MinuteCounts
 from cartlens.streaming.ad_stream import AdStream
+from cartlens.streaming.blacklist import limited_stream
 from cartlens.streaming.browsing import PathConversion
 from cartlens.streaming.dashboard import realtime_job
 from cartlens.streaming.orders import AdConversions, UnpaidOrders
-from cartlens.workspace import side_by_side, stage
+from cartlens.workspace import scratch, side_by_side, stage
 from tests.support import action, frame, ms, record
 
 NOW, DAY = ms("2019-07-27 12:00"), 86_400_000
@@ -88,3 +89,12 @@ def test_ten_times_the_state_is_not_read(spark, tmp_path, make_job, logs, record
     small, large = side_by_side(spark, lambda: cost(STORED_ROWS), lambda: cost(10 * STORED_ROWS))
     record_property("records read", (small, large))
     assert 0 < large < 2 * small < STORED_ROWS
+
+
+def test_ad_conversions_do_not_read_a_batch_back_from_the_history(spark, tmp_path):
+    job = AdConversions(spark, str(tmp_path))
+    batch = stage(job.prepare(_ad_history(spark, STORED_ROWS), _action_history(spark, STORED_ROWS // 10)), "batch")
+    with scratch(spark):
+        read = _records_read(spark, lambda: job.process(batch, "large"))
+    # Once to drop copies, twice for the sorted history, and once each for the orders and the clicks.
+    assert STORED_ROWS < read < 6 * batch.count()
